@@ -5,7 +5,7 @@ The changes are read more than once, so callers cache those that are costly to c
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import join_with_nulls
@@ -17,11 +17,11 @@ def replace_rows(
 ) -> Write:
     """Remove the stored rows that equal a row of `outgoing` in its columns, and add `incoming`.
 
-    Of a table that is split by day, only the days named on either side are read and rewritten, so
-    `outgoing` must have the day column. Table columns that `incoming` lacks are null.
+    Of a table that is split by day, only the days in `outgoing`, which must have the day column,
+    are read and rewritten. Table columns that `incoming` lacks are null.
     """
     day_column = table.current.day_column
-    days = _days(day_column, outgoing, incoming) if day_column else None
+    days = distinct_days(outgoing, F.col(day_column)) if day_column else None
     kept = join_with_nulls(table.read(days), outgoing, outgoing.columns, "left_anti")
     rows = kept.unionByName(incoming, allowMissingColumns=True)
     if day_column:
@@ -39,7 +39,6 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
     return table.append(rows.join(table.read().select(*keys), list(keys), "left_anti"))
 
 
-def _days(day_column: str, outgoing: DataFrame, incoming: DataFrame) -> list[str]:
-    """The days that a change touches. The calendar bounds their number."""
-    day = F.col(day_column).cast("string")
-    return [row[0] for row in outgoing.select(day).union(incoming.select(day)).distinct().collect()]
+def distinct_days(rows: DataFrame, day: Column) -> set[str]:
+    """The days, as ISO text, on which some rows fall. The calendar bounds their number."""
+    return {text for (text,) in rows.select(day.cast("string")).distinct().collect()}

@@ -18,17 +18,17 @@ from paystrata.operators.reuse import stage
 SLICE = "_slice"
 IS_GUEST = "_is_guest"
 
+# Short slices spread a hot group well, and long ones repeat few rows. This repeats a fifth.
+_REACHES_PER_SLICE = 5
 
-def overlapping_slices(
-    rows: DataFrame, moment: str, length: timedelta, reach: timedelta
-) -> DataFrame:
+
+def overlapping_slices(rows: DataFrame, moment: str, reach: timedelta) -> DataFrame:
     """Give each row the `SLICE` of time that holds it, for windows that see only so far.
 
     A row whose time plus `reach`, which may be negative, falls in another slice is repeated there
     with `IS_GUEST` true. Partition the window by group and `SLICE`, then drop the guests.
     """
-    if abs(reach) > length:
-        raise ValueError("a row may reach only into the neighbouring slice")
+    length = max(abs(reach) * _REACHES_PER_SLICE, timedelta(seconds=1))
     own = time_slice(moment, length)
     reached = floor_divide(F.unix_micros(moment) + micros(reach), micros(length))
     slices = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))

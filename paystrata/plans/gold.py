@@ -84,11 +84,16 @@ def daily_kpis(silver: DataFrame, *, keep_ties: bool = False) -> DataFrame:
     return daily_totals(silver).join(leaders, "txn_date", "left")
 
 
+def with_update_time(mart: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Stamp a mart's rows with the time at which they were computed."""
+    return mart.withColumn(UPDATED_AT, processing_time(now))
+
+
 def build_merchant_mart(
     warehouse: Warehouse, silver: DataFrame, now: datetime | None = None, tags: Tags | None = None
 ) -> Write:
     """Replace the merchant mart."""
-    rows = _stamped(merchant_daily(silver), now)
+    rows = with_update_time(merchant_daily(silver), now)
     return warehouse.table(MERCHANT_MART).overwrite(rows, tags=tags)
 
 
@@ -96,7 +101,8 @@ def build_kpi_mart(
     warehouse: Warehouse, silver: DataFrame, now: datetime | None = None, tags: Tags | None = None
 ) -> Write:
     """Replace the KPI mart."""
-    return warehouse.table(KPI_MART).overwrite(_stamped(daily_kpis(silver), now), tags=tags)
+    rows = with_update_time(daily_kpis(silver), now)
+    return warehouse.table(KPI_MART).overwrite(rows, tags=tags)
 
 
 def refresh_merchant_mart(warehouse: Warehouse, now: datetime | None = None) -> list[str]:
@@ -107,9 +113,9 @@ def refresh_merchant_mart(warehouse: Warehouse, now: datetime | None = None) ->
     """
     silver, mart = warehouse.table(SILVER), warehouse.table(MERCHANT_MART)
     days, tags = _stale_days(silver, mart)
-    rows = _stamped(merchant_daily(silver.read(days)), now)
+    rows = with_update_time(merchant_daily(silver.read(days)), now)
     if days is None:
-        return sorted(mart.overwrite(rows, "txn_date", tags).parts)
+        return mart.overwrite(rows, "txn_date", tags).days
     if days:
         mart.replace_days(days, rows, tags)
     return days
@@ -119,7 +125,7 @@ def refresh_kpi_mart(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Recompute the KPIs of the days that changed in the silver table since the last refresh."""
     silver, mart = warehouse.table(SILVER), warehouse.table(KPI_MART)
     days, tags = _stale_days(silver, mart)
-    rows = _stamped(daily_kpis(silver.read(days)), now)
+    rows = with_update_time(daily_kpis(silver.read(days)), now)
     if days is None:
         mart.overwrite(rows, tags=tags)
     elif days:
@@ -131,7 +137,7 @@ def _stale_days(silver: Table, mart: Table) -> tuple[list[str] | None, Tags]:
     """The days in which a mart lags silver, None for all, and the tag that it has caught up."""
     tags = {_SILVER_VERSION: silver.current.version}
     seen = mart.tags.get(_SILVER_VERSION)
-    return None if seen is None else silver.changed_since(seen), tags
+    return None if seen is None else silver.days_changed_since(seen), tags
 
 
 def _dated(silver: DataFrame) -> DataFrame:
@@ -140,7 +146,3 @@ def _dated(silver: DataFrame) -> DataFrame:
 
 def _category_spend(silver: DataFrame) -> DataFrame:
     return _dated(silver).groupBy("txn_date", "merchant_category").agg(spend().alias("spend_usd"))
-
-
-def _stamped(rows: DataFrame, now: datetime | None) -> DataFrame:
-    return rows.withColumn(UPDATED_AT, processing_time(now))

@@ -48,7 +48,7 @@ def replay_quarantine(
         latest = first_per_group(released, ["transaction_id"], latest_first)
         good, _ = split_payments(latest, policy, now)
         merge_newer(warehouse.table(SILVER), good)
-        replace_rows(quarantine, released.select(*DELIVERY_KEY), quarantine.read(parts=[]))
+        replace_rows(quarantine, released.select(*DELIVERY_KEY), quarantine.read(days=[]))
     return rechecked.select(
         "transaction_id",
         "currency",

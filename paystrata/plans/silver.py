@@ -51,6 +51,16 @@ def split_payments(
     )
 
 
+def create_silver_tables(warehouse: Warehouse, policy: Policy = STANDARD) -> tuple[Table, Table]:
+    """The silver and quarantine tables, made empty where they are missing."""
+    nothing = warehouse.spark.createDataFrame([], schemas.ddl(schemas.BRONZE))
+    _, bad = split_payments(flag_payments(nothing, policy), policy)
+    return (
+        warehouse.table(SILVER).create(schemas.SILVER, "txn_date"),
+        warehouse.table(QUARANTINE).create(dict(bad.dtypes), INGEST_DATE),
+    )
+
+
 def write_silver(warehouse: Warehouse, payments: DataFrame, tags: Tags | None = None) -> Write:
     """Replace the silver table by clean payments, split by day."""
     schemas.require_columns(payments, schemas.SILVER)
@@ -120,14 +130,15 @@ def catch_up_silver(
     from one table to the other. If bronze was reloaded in the meantime, both are built afresh.
     """
     bronze = warehouse.table(BRONZE)
-    state = bronze.current
+    tags = {_BRONZE_VERSION: bronze.current.version}
     seen = warehouse.table(SILVER).tags.get(_BRONZE_VERSION)
-    loads = None if seen is None else bronze.changed_since(seen)
-    tags = {_BRONZE_VERSION: state.version}
-    if loads is None or not state.parts.keys() >= set(loads):
-        build_silver(warehouse, bronze.read(state.parts), policy, now, tags)
-    elif loads:
-        with cached(flag_payments(bronze.read(loads), policy)) as flagged:
+    if seen == tags[_BRONZE_VERSION]:
+        return
+    loaded = None if seen is None else bronze.appended_since(seen)
+    if loaded is None:
+        build_silver(warehouse, bronze.read(), policy, now, tags)
+    else:
+        with cached(flag_payments(loaded, policy)) as flagged:
             _supersede(warehouse, flagged, policy, now, tags)
 
 

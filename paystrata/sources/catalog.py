@@ -1,68 +1,65 @@
 """Offer warehouse tables to SQL users through the session's catalog.
 
-Each version of a table is declared as an external table over its folders, and a view under the
-table's own name is switched to it in one step. Queries get partition pruning, never meet a version
-that is half declared, and can't write behind the back of the table's history.
+Two external tables, blue and green, take turns: the idle one is declared over the new folders, and
+a view under the table's own name is switched to it in one step. Queries get partition pruning,
+never meet a half-declared table, and can't write behind the back of the table's history.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
 from paystrata.schemas import Columns, ddl
 
-# The partition column of tables that are not split by day: the write that brought a row.
+# The first partition column of every table: the write that brought a row.
 WRITE_ID = "write_id"
 
+_SIDES = ("blue", "green")
 
-def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> str:
-    """Create a schema, optionally `catalog.schema`, unless it exists; return its location."""
+
+def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
+    """Create a schema, optionally `catalog.schema`, unless it exists."""
     if not re.fullmatch(r"\w+(\.\w+)?", schema, re.ASCII):
         raise ValueError(f"not a plain schema name: {schema!r}")
     placed = f"LOCATION {_quoted(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {placed}")
-    return spark.catalog.getDatabase(schema).locationUri
 
 
 def offer(
     spark: SparkSession,
     name: str,
-    version: int,
     columns: Columns,
     day_column: str | None,
     root: str,
-    folders: Mapping[str, str],
+    folders: Collection[str],
 ) -> None:
-    """Point the view `name` at a version, whose `folders` are keyed by day or by write."""
-    files = _files_table(name, version)
-    partition = day_column or WRITE_ID
-    declared = columns if day_column else {**columns, WRITE_ID: "string"}
+    """Make the view `name` show the rows in some partition folders below `root`."""
+    is_offered = spark.catalog.tableExists(name)
+    shown = spark.sql(f"SHOW CREATE TABLE {name}").first()[0] if is_offered else ""
+    idle = next(f"{name}__{side}" for side in _SIDES if f"{name}__{side}" not in shown)
+    spark.sql(f"DROP TABLE IF EXISTS {idle}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {files} ({ddl(declared)}) USING parquet "
-        f"PARTITIONED BY ({partition}) LOCATION {_quoted(root)}"
+        f"CREATE TABLE {idle} ({ddl({**columns, WRITE_ID: 'string'})}) USING parquet "
+        f"PARTITIONED BY ({', '.join(filter(None, [WRITE_ID, day_column]))}) "
+        f"LOCATION {_quoted(root)}"
     )
     if folders:
-        partitions = " ".join(
-            f"PARTITION ({partition} = {_quoted(key)}) LOCATION {_quoted(folder)}"
-            for key, folder in folders.items()
-        )
-        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
-    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+        spark.sql(f"ALTER TABLE {idle} ADD {' '.join(map(_partition, folders))}")
     selected = ", ".join(f"`{column}`" for column in columns)
-    spark.sql(f"{verb} VIEW {name} AS SELECT {selected} FROM {files}")
-    if version:
-        spark.sql(f"DROP TABLE IF EXISTS {_files_table(name, version - 1)}")
+    spark.sql(f"{'ALTER' if is_offered else 'CREATE'} VIEW {name} AS SELECT {selected} FROM {idle}")
 
 
-def withdraw(spark: SparkSession, name: str, version: int) -> None:
-    """Take a table out of the catalog as of a version. Being external, it keeps its files."""
+def withdraw(spark: SparkSession, name: str) -> None:
+    """Take a table out of the catalog. Being external, it keeps its files."""
     spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {_files_table(name, version - 1)}")
+    for side in _SIDES:
+        spark.sql(f"DROP TABLE IF EXISTS {name}__{side}")
 
 
-def _files_table(name: str, version: int) -> str:
-    return f"{name}__v{version}"
+def _partition(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in levels)})"
 
 
 def _quoted(text: str) -> str:

@@ -1,5 +1,6 @@
 """Folders on any storage that Spark can reach, and scratch space that all executors share."""
 
+import copy
 import re
 import tempfile
 import uuid
@@ -20,6 +21,12 @@ class Folder:
         """The full path of something below the folder."""
         return f"{self.root}/{name}"
 
+    def below(self, name: str) -> "Folder":
+        """A folder inside this one."""
+        inner = copy.copy(self)
+        inner.root = self.path(name)
+        return inner
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._at(""))

@@ -9,14 +9,15 @@ is replacing. Stored files are never changed or removed. A table has one writer
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.schemas import Columns, ddl, require_columns
+from paystrata.session import defaults
 from paystrata.sources import catalog
 from paystrata.sources.folders import Folder, literal_path, scratch_path
 
@@ -31,6 +32,7 @@ _HISTORY = {
     "rows_written": "bigint",
     "table_rows": "bigint",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class VerificationError(RuntimeError):
@@ -43,22 +45,26 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Write:
-    """One line of a table's history.
+    """One line of a table's history: a write, and the table as it left it.
 
-    `parts` gives the folder and row count of each part of the table after the write. A part is a
-    day if the table has a `day_column`, and the rows of one write otherwise. `tags` are the notes
-    that jobs keep about their progress; being on the same line, they change with the rows.
+    `folders` maps the table's folders to their row counts. With a `day_column`, each holds rows of
+    one day. `tags` are notes that jobs keep about their progress; they change along with the rows.
     """
 
-    version: int
-    written_at: str
-    operation: str
-    rows_written: int
-    table_rows: int
     columns: Columns
-    day_column: str | None
-    parts: Mapping[str, Mapping]
-    tags: Tags
+    day_column: str | None = None
+    folders: Mapping[str, int] = field(default_factory=dict)
+    tags: Tags = field(default_factory=dict)
+    version: int = 0
+    written_at: str = ""
+    operation: str = ""
+    rows_written: int = 0
+    table_rows: int = 0
+
+    @property
+    def days(self) -> list[str]:
+        """The days, as ISO text, on which a table that is split by day has rows."""
+        return _days_of(self.folders)
 
 
 class Warehouse:
@@ -66,14 +72,14 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None, schema: str | None = None):
         """Open the tables in `location`, by default the schema's own, creating the schema."""
-        if schema is not None:
-            schema_location = catalog.create_schema(spark, schema, location)
-            location = location or schema_location
-        if location is None:
+        if not (location or schema):
             raise ValueError("a warehouse needs a location or a schema")
+        folder = Folder(spark, location) if location else None
+        if schema:
+            catalog.create_schema(spark, schema, folder and folder.root)
         self.spark = spark
         self.schema = schema
-        self.folder = Folder(spark, location)
+        self.folder = folder or Folder(spark, spark.catalog.getDatabase(schema).locationUri)
 
     def table(self, name: str) -> "Table":
         """The table of this name, whether or not it exists yet."""
@@ -92,7 +98,7 @@ class Table:
         self.name = name
         self._spark = warehouse.spark
         self._schema = warehouse.schema
-        self._folder = warehouse.folder
+        self._folder = warehouse.folder.below(name)
 
     @property
     def exists(self) -> bool:
@@ -105,7 +111,7 @@ class Table:
         """The write whose outcome readers see now."""
         last = self._last_write()
         if last is None or last.operation == "drop":
-            raise MissingTableError(self._folder.path(self.name))
+            raise MissingTableError(self._folder.root)
         return last
 
     @property
@@ -114,182 +120,156 @@ class Table:
         last = self._last_write()
         return last.tags if last else {}
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some parts. Later writes don't affect the result."""
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some days. Later writes don't affect the result."""
         state = self.current
-        wanted = state.parts.keys() if parts is None else state.parts.keys() & set(parts)
-        folders = [state.parts[part]["folder"] for part in sorted(wanted)]
-        return self._scan(state.columns, folders)
+        wanted = [name for name in state.folders if days is None or _day_of(name) in days]
+        return self._scan(state.columns, wanted)
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows added after a version; None if rows of that version have been replaced."""
+        before, state = self._write_at(version).folders.keys(), self.current
+        if before - state.folders.keys():
+            return None
+        return self._scan(state.columns, state.folders.keys() - before)
+
+    def days_changed_since(self, version: int) -> list[str]:
+        """The days that gained, lost or changed rows after a version."""
+        return _days_of(self._write_at(version).folders.keys() ^ self._by_day().folders.keys())
 
     def history(self) -> DataFrame:
         """Version, time, operation and row counts of every write, also before overwrites."""
-        lines = literal_path(self._folder.path(f"{self.name}/history"))
+        lines = literal_path(self._folder.path("history"))
         return self._spark.read.schema(ddl(_HISTORY)).json(lines, pathGlobFilter="*.json")
 
-    def changed_since(self, version: int) -> list[str]:
-        """The parts that were added, rewritten or emptied after a version."""
-        before, now = self._write_at(version).parts, self.current.parts
-        return sorted(part for part in {*before, *now} if before.get(part) != now.get(part))
-
     def create(self, columns: Columns, day_column: str | None = None) -> "Table":
         """Make the table, empty, unless it exists."""
         if not self.exists:
-            self._record("create", columns, day_column, kept={}, added={}, tags={})
+            self._record("create", Write(columns, day_column))
         return self
 
     def overwrite(
         self, rows: DataFrame, day_column: str | None = None, tags: Tags | None = None
     ) -> Write:
         """Replace rows, schema and tags. With a `day_column`, days can later be replaced singly."""
-        added = self._store(rows, day_column)
-        return self._record("overwrite", dict(rows.dtypes), day_column, {}, added, tags or {})
+        return self._add("overwrite", Write(dict(rows.dtypes), day_column), rows, tags)
 
     def append(self, rows: DataFrame, tags: Tags | None = None) -> Write:
-        """Add rows, which must have exactly the table's columns, to a table not split by day."""
-        state = self.current
-        if state.day_column:
-            raise ValueError(f"{self.name} is split by day; replace days instead of appending")
-        require_columns(rows, state.columns, allow_extra=False)
-        return self._extend("append", state, state.parts, self._store(rows, None), tags)
+        """Add rows, which must have exactly the table's columns."""
+        return self._add("append", self.current, rows, tags)
 
     def replace_days(
         self, days: Collection[str], rows: DataFrame, tags: Tags | None = None
     ) -> Write:
-        """Make `rows` the whole contents of some days at once. Other days keep their files."""
-        state = self.current
-        if not state.day_column:
-            raise ValueError(f"{self.name} is not split by day")
-        require_columns(rows, state.columns, allow_extra=False)
-        added = self._store(rows, state.day_column)
-        if stray := added.keys() - set(days):
-            raise VerificationError(f"{self.name}: rows for days not replaced: {sorted(stray)}")
-        kept = {day: state.parts[day] for day in state.parts.keys() - set(days)}
-        return self._extend("replace_days", state, kept, added, tags)
+        """Take out the rows of some days and add `rows`, at once. Other days keep their files."""
+        state = self._by_day()
+        kept = {name: count for name, count in state.folders.items() if _day_of(name) not in days}
+        return self._add("replace_days", replace(state, folders=kept), rows, tags)
 
     def add_columns(self, columns: Columns) -> None:
         """Add the columns that the table lacks. Stored rows stay as they are and read as null."""
         state = self.current
         if new := {name: kind for name, kind in columns.items() if name not in state.columns}:
-            widened = {**state.columns, **new}
-            self._record("add_columns", widened, state.day_column, state.parts, {}, state.tags)
+            self._record("add_columns", replace(state, columns={**state.columns, **new}))
 
     def drop(self) -> None:
         """Withdraw the table if it exists. Its history and files stay."""
         if self.exists:
-            self._record("drop", columns={}, day_column=None, kept={}, added={}, tags={})
+            self._record("drop", Write(columns={}))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, for a retention job to clear."""
-        used = {part["folder"].split("/")[0] for part in self.current.parts.values()}
-        names = self._folder.names(f"{self.name}/{catalog.WRITE_ID}=*")
-        return [self._path(name) for name in names if name not in used]
+        used = {name.split("/")[0] for name in self.current.folders}
+        written = self._folder.names(f"{catalog.WRITE_ID}=*")
+        return [self._folder.path(name) for name in written if name not in used]
 
     def publish(self) -> None:
         """Bring the catalog's view of the table up to date. Every write does this itself."""
         if self._schema is None:
             return
-        state = self._last_write()
-        name = f"{self._schema}.{self.name}"
+        name, state = f"{self._schema}.{self.name}", self._last_write()
         if state.operation == "drop":
-            catalog.withdraw(self._spark, name, state.version)
-            return
-        folders = {key: self._path(part["folder"]) for key, part in state.parts.items()}
-        root = self._folder.path(self.name)
-        catalog.offer(
-            self._spark, name, state.version, state.columns, state.day_column, root, folders
-        )
-
-    def _store(self, rows: DataFrame, day_column: str | None) -> dict[str, dict]:
-        """Write rows to a new folder, count them there and return the parts that they form."""
-        write_id = f"w{uuid.uuid4().hex}"
-        folder = f"{catalog.WRITE_ID}={write_id}"
+            catalog.withdraw(self._spark, name)
+        else:
+            root = self._folder.root
+            catalog.offer(self._spark, name, state.columns, state.day_column, root, state.folders)
+
+    def _add(self, operation: str, base: Write, rows: DataFrame, tags: Tags | None) -> Write:
+        require_columns(rows, base.columns, allow_extra=False)
+        added = self._store(rows, base.day_column)
+        grown = replace(base, folders={**base.folders, **added}, tags={**base.tags, **(tags or {})})
+        return self._record(operation, grown, rows_written=sum(added.values()))
+
+    def _store(self, rows: DataFrame, day_column: str | None) -> dict[str, int]:
+        """Write rows below a new folder, read them back, and return the row count per folder."""
+        folder = f"{catalog.WRITE_ID}=w{uuid.uuid4().hex}"
         if day_column:
             # Few files for quiet days, and a busy day is still spread over many tasks.
             rows = rows.hint("rebalance", day_column)
         sent = Observation()
         writer = rows.observe(sent, F.count("*").alias("rows")).write
-        writer.parquet(self._path(folder), partitionBy=day_column)
+        writer.parquet(self._folder.path(folder), partitionBy=day_column)
 
         stored = self._scan(dict(rows.dtypes), [folder])
         if day_column:
             days = dict(stored.groupBy(F.col(day_column).cast("string")).count().collect())
             if None in days:
                 raise VerificationError(f"{self.name}: {days[None]} rows have no {day_column}")
-            parts = {
-                day: {"folder": f"{folder}/{day_column}={day}", "rows": count}
-                for day, count in days.items()
-            }
+            counts = {f"{folder}/{day_column}={day}": count for day, count in days.items()}
         else:
-            count = stored.count()
-            parts = {write_id: {"folder": folder, "rows": count}} if count else {}
-        if _row_count(parts) != sent.get["rows"]:
-            raise VerificationError(
-                f"{self.name}: wrote {sent.get['rows']} rows but read back {_row_count(parts)}"
-            )
-        return parts
-
-    def _extend(
-        self, operation: str, state: Write, kept: Mapping, added: Mapping, tags: Tags | None
-    ) -> Write:
-        tags = {**state.tags, **(tags or {})}
-        return self._record(operation, state.columns, state.day_column, kept, added, tags)
-
-    def _record(
-        self,
-        operation: str,
-        columns: Columns,
-        day_column: str | None,
-        kept: Mapping,
-        added: Mapping,
-        tags: Tags,
-    ) -> Write:
+            counts = {folder: stored.count()}
+        if (found := sum(counts.values())) != sent.get["rows"]:
+            raise VerificationError(f"{self.name}: wrote {sent.get['rows']} rows, found {found}")
+        return {name: count for name, count in sorted(counts.items()) if count}
+
+    def _record(self, operation: str, state: Write, rows_written: int = 0) -> Write:
         """Add the history line that makes a write visible."""
-        parts = {**kept, **added}
-        write = Write(
+        write = replace(
+            state,
             version=self._versions(),
             written_at=datetime.now(timezone.utc).isoformat(),
             operation=operation,
-            rows_written=_row_count(added),
-            table_rows=_row_count(parts),
-            columns=dict(columns),
-            day_column=day_column,
-            parts=parts,
-            tags=dict(tags),
+            rows_written=rows_written,
+            table_rows=sum(state.folders.values()),
         )
-        self._folder.write_text(self._history_file(write.version), json.dumps(asdict(write)))
+        self._folder.write_text(_history_file(write.version), json.dumps(asdict(write)))
+        log.info("%s: %s, %d of %d rows new", self.name, operation, rows_written, write.table_rows)
         self.publish()
-        log.info(
-            "%s: %s of %d rows, %d in all",
-            self.name,
-            operation,
-            write.rows_written,
-            write.table_rows,
-        )
         return write
 
-    def _scan(self, columns: Columns, folders: list[str]) -> DataFrame:
+    def _scan(self, columns: Columns, folders: Collection[str]) -> DataFrame:
         reader = self._spark.read.schema(ddl(columns))
         if folders:
-            reader = reader.option("basePath", self._folder.path(self.name))
-        paths = [literal_path(self._path(folder)) for folder in folders]
-        return reader.parquet(*paths).select(*columns)
-
-    def _path(self, folder: str) -> str:
-        return self._folder.path(f"{self.name}/{folder}")
+            reader = reader.option("basePath", self._folder.root)
+        paths = [literal_path(self._folder.path(name)) for name in folders]
+        # Spark would list each folder in a task of its own, which takes longer than the listing.
+        with defaults(self._spark, {_LISTING_TASKS: self._spark.sparkContext.defaultParallelism}):
+            return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in columns))
 
-    def _history_file(self, version: int) -> str:
-        return f"{self.name}/history/{version:08d}.json"
+    def _by_day(self) -> Write:
+        state = self.current
+        if not state.day_column:
+            raise ValueError(f"{self.name} is not split by day")
+        return state
 
     def _versions(self) -> int:
-        return self._folder.count(f"{self.name}/history/*.json")
+        return self._folder.count("history/*.json")
 
     def _write_at(self, version: int) -> Write:
-        return Write(**json.loads(self._folder.read_text(self._history_file(version))))
+        return Write(**json.loads(self._folder.read_text(_history_file(version))))
 
     def _last_write(self) -> Write | None:
         versions = self._versions()
         return self._write_at(versions - 1) if versions else None
 
 
-def _row_count(parts: Mapping[str, Mapping]) -> int:
-    return sum(part["rows"] for part in parts.values())
+def _history_file(version: int) -> str:
+    return f"history/{version:08d}.json"
+
+
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _days_of(folders: Iterable[str]) -> list[str]:
+    return sorted(set(map(_day_of, folders)))
