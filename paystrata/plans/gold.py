@@ -133,6 +133,12 @@ def refresh_kpi_mart(warehouse: Warehouse, now: datetime | None = None) -> None:
         mart.overwrite(other_days.unionByName(rows), tags=tags)
 
 
+def refresh_marts(warehouse: Warehouse, now: datetime | None = None) -> None:
+    """Bring both marts level with the silver table."""
+    refresh_merchant_mart(warehouse, now)
+    refresh_kpi_mart(warehouse, now)
+
+
 def _stale_days(silver: Table, mart: Table) -> tuple[list[str] | None, Tags]:
     """The days in which a mart lags silver, None for all, and the tag that it has caught up."""
     tags = {_SILVER_VERSION: silver.current.version}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paystrata.functions.exact import with_doubles
 from paystrata.operators.rules import PASSED, route
 from paystrata.plans import gold
-from paystrata.plans.cleaning import PAYMENT_RULES, flag_payments, flag_rows
+from paystrata.plans.cleaning import PAYMENT_RULES, conform, flag_payments, flag_rows
 from paystrata.plans.tables import KPI_MART, MERCHANT_MART
 from paystrata.quality import audits, landing_checks, profile
 from paystrata.quality.drift import daily_drift
@@ -13,6 +13,7 @@ from paystrata.quality.gate import gate_files
 from paystrata.quality.reconciliation import reconcile_marts
 from paystrata.quality.registry import run_registry
 from paystrata.quality.sampling import stratified_sample
+from paystrata.quality.suggestions import suggest_rules
 from paystrata.sources.inputs import read_input
 from paystrata.sources.warehouse import scratch_warehouse
 
@@ -68,6 +69,12 @@ def dq_registry_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_registry(_bronze(spark, data_dir), read_input(spark, data_dir, "dq_rules"))
 
 
+def dq_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate rules learned from silver, with how bronze's deliveries fare under each."""
+    history = read_input(spark, data_dir, "silver_txns")
+    return with_doubles(suggest_rules(history, conform(_bronze(spark, data_dir))))
+
+
 def dq_silent_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning would lose if it treated nulls the way plain SQL does."""
     return audits.rows_at_risk(_bronze(spark, data_dir))

@@ -10,6 +10,7 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
+from paystrata.functions.sql_text import quoted
 from paystrata.schemas import Columns, ddl
 
 # The first partition column of every table: the write that brought a row.
@@ -22,7 +23,7 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     """Create a schema, optionally `catalog.schema`, unless it exists."""
     if not re.fullmatch(r"\w+(\.\w+)?", schema, re.ASCII):
         raise ValueError(f"not a plain schema name: {schema!r}")
-    placed = f"LOCATION {_quoted(location)}" if location else ""
+    placed = f"LOCATION {quoted(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {placed}")
 
 
@@ -42,7 +43,7 @@ def offer(
     spark.sql(
         f"CREATE TABLE {idle} ({ddl({**columns, WRITE_ID: 'string'})}) USING parquet "
         f"PARTITIONED BY ({', '.join(filter(None, [WRITE_ID, day_column]))}) "
-        f"LOCATION {_quoted(root)}"
+        f"LOCATION {quoted(root)}"
     )
     if folders:
         spark.sql(f"ALTER TABLE {idle} ADD {' '.join(map(_partition, folders))}")
@@ -59,8 +60,4 @@ def withdraw(spark: SparkSession, name: str) -> None:
 
 def _partition(folder: str) -> str:
     levels = (level.split("=") for level in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in levels)})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+    return f"PARTITION ({', '.join(f'{column} = {quoted(value)}' for column, value in levels)})"

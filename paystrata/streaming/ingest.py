@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.plans.bronze import load_files
 from paystrata.plans.cleaning import STANDARD, Policy
-from paystrata.plans.gold import refresh_kpi_mart, refresh_merchant_mart
+from paystrata.plans.gold import refresh_marts
 from paystrata.plans.silver import catch_up_silver
 from paystrata.sources.landing import watch_data_files
 from paystrata.sources.warehouse import Warehouse
@@ -53,8 +53,7 @@ def stream_into_marts(
     def carry(batch: Batch) -> None:
         load_files(warehouse, landing, _with_ingest_time(batch.rows, arrivals))
         catch_up_silver(warehouse, policy)
-        refresh_merchant_mart(warehouse)
-        refresh_kpi_mart(warehouse)
+        refresh_marts(warehouse)
 
     return start_job(warehouse, "marts", files, carry, every)
 
