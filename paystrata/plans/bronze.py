@@ -30,12 +30,14 @@ from paystrata.sources.warehouse import Tags, Warehouse
 log = logging.getLogger(__name__)
 
 LOAD_NO = "load_no"
-LINEAGE = ("_ingest_timestamp", "_source_file", LOAD_NO)
+LINEAGE = {"_ingest_timestamp": "timestamp", "_source_file": "string", LOAD_NO: "int"}
 
 # Up to this many new files are given to the reader by name. A larger backlog is read by scanning
 # the landing folder, which spends time on old files but needs no list.
 MAX_NAMED_FILES = 100_000
 
+_LAYOUT = "layout"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -47,6 +49,11 @@ class LoadReport:
     rows: int
 
 
+def create_bronze(warehouse: Warehouse, layout: Layout = SENDER_LAYOUT) -> None:
+    """Make the bronze table, empty, if it is missing."""
+    warehouse.table(BRONZE).create({**dict.fromkeys(layout.fields, "string"), **LINEAGE})
+
+
 def reload_bronze(
     warehouse: Warehouse,
     landing: str,
@@ -66,7 +73,7 @@ def load_new_files(
 
     If the last load was stopped, this run is its restart: it finishes that load and no more.
     """
-    _require_same_fields(warehouse, layout)
+    _require_same_layout(warehouse, layout)
     if not _has_unfinished_load(warehouse):
         _enter_files(warehouse, landing, _landed_files(warehouse, landing, now), layout)
     return _copy_records(warehouse, landing, layout)
@@ -79,7 +86,7 @@ def load_files(
 
     `files` has the columns of `list_data_files` and the `_ingest_timestamp` for each file's rows.
     """
-    _require_same_fields(warehouse, layout)
+    _require_same_layout(warehouse, layout)
     if _has_unfinished_load(warehouse):
         _copy_records(warehouse, landing, layout)
     _enter_files(warehouse, landing, files, layout)
@@ -97,11 +104,10 @@ def _landed_files(warehouse: Warehouse, landing: str, now: datetime | None) -> D
     return files.withColumn("_ingest_timestamp", processing_time(now))
 
 
-def _require_same_fields(warehouse: Warehouse, layout: Layout) -> None:
-    """Refuse an append under another layout before any file is entered under it."""
-    bronze = warehouse.table(BRONZE)
-    if bronze.exists and (misfits := bronze.current.columns.keys() ^ {*layout.fields, *LINEAGE}):
-        raise SchemaError(f"the load and bronze differ in {sorted(misfits)}; reload bronze instead")
+def _require_same_layout(warehouse: Warehouse, layout: Layout) -> None:
+    """Refuse an append that can't fit bronze before any file is entered for it."""
+    if warehouse.table(LANDING_FILES).tags.get(_LAYOUT, repr(layout)) != repr(layout):
+        raise SchemaError(f"earlier files were not loaded under {layout}; reload bronze instead")
 
 
 def _has_unfinished_load(warehouse: Warehouse) -> bool:
@@ -122,7 +128,7 @@ def _enter_files(
     entries = with_headers(files, landing).withColumns(
         {"accepted": layout.accepts(F.col("header")), LOAD_NO: F.lit(load_no)}
     )
-    write(entries, tags={LOAD_NO: load_no})
+    write(entries, tags={LOAD_NO: load_no, _LAYOUT: repr(layout)})
 
 
 def _copy_records(
@@ -150,7 +156,7 @@ def _copy_records(
     paths = [folder.root]
     if copied and found.accepted <= MAX_NAMED_FILES:
         paths = [folder.path(name) for (name,) in bindings.select("_source_file").collect()]
-    records = read_records(join_hint(bindings, found.size), paths, layout.fields, found.width or 1)
+    records = read_records(join_hint(bindings, found.size), paths, layout.fields, found.width or 0)
     write = bronze.append if copied else bronze.overwrite
     rows = write(records, tags={**(tags or {}), LOAD_NO: load_no}).rows_written
     if found.refused:

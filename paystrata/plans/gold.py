@@ -89,6 +89,14 @@ def with_update_time(mart: DataFrame, now: datetime | None = None) -> DataFrame:
     return mart.withColumn(UPDATED_AT, processing_time(now))
 
 
+def create_marts(warehouse: Warehouse) -> None:
+    """Make both marts, empty, where they are missing."""
+    nothing = warehouse.table(SILVER).read(days=[])
+    for name, mart in ((MERCHANT_MART, merchant_daily), (KPI_MART, daily_kpis)):
+        if not warehouse.table(name).exists:
+            warehouse.table(name).create(dict(with_update_time(mart(nothing)).dtypes))
+
+
 def build_merchant_mart(
     warehouse: Warehouse, silver: DataFrame, now: datetime | None = None, tags: Tags | None = None
 ) -> Write:

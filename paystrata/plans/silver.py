@@ -53,12 +53,12 @@ def split_payments(
 
 def create_silver_tables(warehouse: Warehouse, policy: Policy = STANDARD) -> tuple[Table, Table]:
     """The silver and quarantine tables, made empty where they are missing."""
-    nothing = warehouse.spark.createDataFrame([], schemas.ddl(schemas.BRONZE))
-    _, bad = split_payments(flag_payments(nothing, policy), policy)
-    return (
-        warehouse.table(SILVER).create(schemas.SILVER, "txn_date"),
-        warehouse.table(QUARANTINE).create(dict(bad.dtypes), INGEST_DATE),
-    )
+    quarantine = warehouse.table(QUARANTINE)
+    if not quarantine.exists:
+        nothing = warehouse.spark.createDataFrame([], schemas.ddl(schemas.BRONZE))
+        _, bad = split_payments(flag_payments(nothing, policy), policy)
+        quarantine.create(dict(bad.dtypes), INGEST_DATE)
+    return warehouse.table(SILVER).create(schemas.SILVER, "txn_date"), quarantine
 
 
 def write_silver(warehouse: Warehouse, payments: DataFrame, tags: Tags | None = None) -> Write:

@@ -79,14 +79,12 @@ def frequent_values(bronze: DataFrame, fields: Sequence[str], min_share: float)
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})").alias(name) for name in fields),
     )
-    merged = sketches.agg(
-        F.sum("rows").alias("rows"),
-        *(F.expr(f"approx_top_k_combine(`{name}`, {tracked})").alias(name) for name in fields),
-    )
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked})")
     leaders = F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share) + 1})")
     return (
-        merged.where(F.col("rows") > 0)
-        .unpivot("rows", list(fields), "field_name", "sketch")
+        sketches.unpivot("rows", list(fields), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("rows").alias("rows"), combined.alias("sketch"))
         .select("rows", "field_name", F.inline(leaders).alias("field_value", "approx_rows"))
         .where(F.col("field_value").isNotNull())
         .where(F.col("approx_rows") > F.greatest(F.col("rows") * min_share, F.lit(1)))

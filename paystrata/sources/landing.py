@@ -100,7 +100,8 @@ def read_records(
     cover these files, and `width` is the length of their longest header. A short record is padded
     with nulls and a long one is cut.
     """
-    slots = {f"field_{position}": "string" for position in range(width)}
+    # The slots are filled by position. Spark only warns about a header that names them otherwise.
+    slots = dict.fromkeys([*fields, *(f"surplus_{i}" for i in range(len(fields), width))], "string")
     records = (
         bindings.sparkSession.read.schema(ddl(slots))
         .options(**_CSV_DIALECT, **_CSV_FILES_AT_ANY_DEPTH, mode="PERMISSIVE")

@@ -8,6 +8,7 @@ is replacing. Stored files are never changed or removed. A table has one writer
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -95,6 +96,8 @@ class Table:
     """One table of a warehouse. It keeps nothing in memory, so any job can pick it up."""
 
     def __init__(self, warehouse: Warehouse, name: str):
+        if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+            raise ValueError(f"not a plain table name: {name!r}")
         self.name = name
         self._spark = warehouse.spark
         self._schema = warehouse.schema

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paystrata.plans.bronze import load_files
+from paystrata.plans.bronze import create_bronze, load_files
 from paystrata.plans.cleaning import STANDARD, Policy
-from paystrata.plans.gold import refresh_marts
-from paystrata.plans.silver import catch_up_silver
+from paystrata.plans.gold import create_marts, refresh_marts
+from paystrata.plans.silver import catch_up_silver, create_silver_tables
 from paystrata.sources.landing import watch_data_files
 from paystrata.sources.warehouse import Warehouse
 from paystrata.streaming.batches import Batch, start_job
@@ -26,6 +26,7 @@ def stream_into_bronze(
     The stream carries the files, not their records, since a file's header must be known before its
     records can be bound. Each batch is then an ordinary load, which reads the records once.
     """
+    create_bronze(warehouse)
     files = watch_data_files(warehouse.spark, landing, files_per_batch)
 
     def load(batch: Batch) -> None:
@@ -48,6 +49,9 @@ def stream_into_marts(
     stop left undone. `arrivals` is an optional delivery log, with `file_path` and `arrived_at`,
     whose times then count as the ingest times that decide between copies of a payment.
     """
+    create_bronze(warehouse)
+    create_silver_tables(warehouse, policy)
+    create_marts(warehouse)
     files = watch_data_files(warehouse.spark, landing, files_per_batch)
 
     def carry(batch: Batch) -> None:

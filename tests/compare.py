@@ -1,8 +1,10 @@
 """Compare DataFrames with each other and with the results of DuckDB statements."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,6 +58,13 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-13)

@@ -1,7 +1,7 @@
 """The session and folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from paystrata.session import build_session
 from paystrata.sources.warehouse import Warehouse
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
@@ -33,3 +35,43 @@ def sample_dir() -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["odd_dir", "sample_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each set of input tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Change session settings until the test ends."""
+    before = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure: Callable[[Mapping[str, str]], None]) -> None:
+    """Keep Spark from merging the partitions of a small test input into one."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
