@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.times import month_start
 
-# A sketch has 2 ** 14 registers: at most about 8 kB, for a standard error of 0.8%.
+# A sketch has at most 2 ** 14 registers of one byte, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
 # The name of each grain, in the order of the cube's grouping ids.

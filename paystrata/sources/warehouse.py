@@ -3,7 +3,8 @@
 Spark writes every change to a folder of its own. The folder is read back and counted, and a line
 in the table's history then names the folders that make up the table. Until that line exists
 readers see the table as it was, so a job may stop at any moment, and may read the table that it
-is replacing. Stored files are never changed or removed. A table has one writer at a time.
+is replacing. Stored files are never changed or removed. A table has one writer at a time; a write
+that another one has overtaken is refused.
 """
 
 import json
@@ -81,10 +82,13 @@ class Warehouse:
         self.spark = spark
         self.schema = schema
         self.folder = folder or Folder(spark, spark.catalog.getDatabase(schema).locationUri)
+        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> "Table":
         """The table of this name, whether or not it exists yet."""
-        return Table(self, name)
+        if name not in self._tables:
+            self._tables[name] = Table(self, name)
+        return self._tables[name]
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -93,7 +97,7 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 
 class Table:
-    """One table of a warehouse. It keeps nothing in memory, so any job can pick it up."""
+    """One table of a warehouse. All of its state is stored, so any job can pick it up."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
@@ -102,6 +106,7 @@ class Table:
         self._spark = warehouse.spark
         self._schema = warehouse.schema
         self._folder = warehouse.folder.below(name)
+        self._last_seen: Write | None = None
 
     @property
     def exists(self) -> bool:
@@ -148,14 +153,14 @@ class Table:
     def create(self, columns: Columns, day_column: str | None = None) -> "Table":
         """Make the table, empty, unless it exists."""
         if not self.exists:
-            self._record("create", Write(columns, day_column))
+            self._record("create", self._emptied(columns, day_column))
         return self
 
     def overwrite(
         self, rows: DataFrame, day_column: str | None = None, tags: Tags | None = None
     ) -> Write:
         """Replace rows, schema and tags. With a `day_column`, days can later be replaced singly."""
-        return self._add("overwrite", Write(dict(rows.dtypes), day_column), rows, tags)
+        return self._add("overwrite", self._emptied(dict(rows.dtypes), day_column), rows, tags)
 
     def append(self, rows: DataFrame, tags: Tags | None = None) -> Write:
         """Add rows, which must have exactly the table's columns."""
@@ -178,7 +183,7 @@ class Table:
     def drop(self) -> None:
         """Withdraw the table if it exists. Its history and files stay."""
         if self.exists:
-            self._record("drop", Write(columns={}))
+            self._record("drop", self._emptied(columns={}))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, for a retention job to clear."""
@@ -226,16 +231,17 @@ class Table:
         return {name: count for name, count in sorted(counts.items()) if count}
 
     def _record(self, operation: str, state: Write, rows_written: int = 0) -> Write:
-        """Add the history line that makes a write visible."""
+        """Make a changed state visible, as the history line after the one that it started from."""
         write = replace(
             state,
-            version=self._versions(),
+            version=state.version + 1,
             written_at=datetime.now(timezone.utc).isoformat(),
             operation=operation,
             rows_written=rows_written,
             table_rows=sum(state.folders.values()),
         )
         self._folder.write_text(_history_file(write.version), json.dumps(asdict(write)))
+        self._last_seen = write
         log.info("%s: %s, %d of %d rows new", self.name, operation, rows_written, write.table_rows)
         self.publish()
         return write
@@ -255,15 +261,19 @@ class Table:
             raise ValueError(f"{self.name} is not split by day")
         return state
 
-    def _versions(self) -> int:
-        return self._folder.count("history/*.json")
+    def _emptied(self, columns: Columns, day_column: str | None = None) -> Write:
+        last = self._last_write()
+        return Write(columns, day_column, version=last.version if last else -1)
 
     def _write_at(self, version: int) -> Write:
         return Write(**json.loads(self._folder.read_text(_history_file(version))))
 
     def _last_write(self) -> Write | None:
-        versions = self._versions()
-        return self._write_at(versions - 1) if versions else None
+        """History lines never change, so the history is only listed if it has grown."""
+        unseen = self._last_seen.version + 1 if self._last_seen else 0
+        if self._folder.exists(_history_file(unseen)):
+            self._last_seen = self._write_at(self._folder.count("history/*.json") - 1)
+        return self._last_seen
 
 
 def _history_file(version: int) -> str:

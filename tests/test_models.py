@@ -44,10 +44,10 @@ def scores(result):
 
 def test_failure_risk_beats_the_base_rate(spark, sample_dir):
     scored = queries.failure_risk_model(spark, sample_dir).dropna().toPandas()
-    (base_rate,) = connect(sample_dir).sql(
+    [(base_rate,)] = connect(sample_dir).sql(
         """SELECT avg((status = 'failed')::INT) FROM silver_txns
         WHERE txn_date < '2025-03-01' AND status <> 'pending'"""
-    ).fetchone()
+    ).fetchall()
 
     def log_loss(probability):
         return -np.log(np.where(scored.is_failed, probability, 1 - probability)).mean()
@@ -69,7 +69,7 @@ def test_failure_risk_scores_every_later_payment_blind_to_its_status(odd_silver,
 def test_inflation_model_halves_the_error_of_the_base_rate(spark, sample_dir):
     scored = queries.inflated_amount_model(spark, sample_dir).dropna().toPandas()
     earlier = f"silver_txns JOIN {VERDICTS} USING (transaction_id) WHERE txn_date < '2025-03-01'"
-    (share,) = connect(sample_dir).sql(f"SELECT avg(reviewed_inflated::INT) FROM {earlier}").fetchone()
+    [(share,)] = connect(sample_dir).sql(f"SELECT avg(reviewed_inflated::INT) FROM {earlier}").fetchall()
     truth = scored.reviewed_inflated
     assert area_under_roc(truth, scored.inflated_probability) >= 0.93
     assert ((truth - scored.inflated_probability) ** 2).mean() <= ((truth - share) ** 2).mean() / 2
@@ -90,14 +90,14 @@ def test_inflation_model_scores_every_later_payment_blind_to_its_verdict(spark,
 def test_categories_are_right_also_for_unseen_names(spark, sample_dir):
     connection = connect(sample_dir)
     connection.register("predicted", queries.category_imputation(spark, sample_dir).toArrow())
-    overall, unseen = connection.sql(
+    [(overall, unseen)] = connection.sql(
         """SELECT avg(hit), avg(hit) FILTER (merchant_name NOT IN (
             SELECT merchant_name FROM silver_txns
             WHERE txn_date < '2025-03-01' AND merchant_name || merchant_category IS NOT NULL))
         FROM (
             SELECT merchant_name, (predicted_category = s.merchant_category)::INT AS hit
             FROM predicted JOIN silver_txns s USING (transaction_id) WHERE merchant_name IS NOT NULL)"""
-    ).fetchone()
+    ).fetchall()
     assert overall >= 0.95
     assert unseen >= 0.8
 
@@ -156,7 +156,7 @@ def test_five_kinds_of_user_fill_five_segments_though_one_is_far_the_commonest(s
 def test_the_forecast_beats_each_categorys_mean(spark, sample_dir):
     connection = connect(sample_dir)
     connection.register("forecast", queries.revenue_forecast(spark, sample_dir).toArrow())
-    payments_error, revenue_error = connection.sql(
+    [(payments_error, revenue_error)] = connection.sql(
         """SELECT sum(abs(forecast_txns - actual_txns)) / sum(abs(payments - actual_txns)),
             sum(abs(forecast_revenue_usd - actual_revenue_usd)) / sum(abs(usd - actual_revenue_usd))
         FROM forecast JOIN (
@@ -164,7 +164,7 @@ def test_the_forecast_beats_each_categorys_mean(spark, sample_dir):
                 sum(amount_usd) FILTER (status = 'completed') / 76 AS usd
             FROM silver_txns WHERE txn_date BETWEEN '2025-01-01' AND '2025-03-17' GROUP BY 1
         ) ON merchant_category IS NOT DISTINCT FROM category"""
-    ).fetchone()
+    ).fetchall()
     assert payments_error <= 0.85
     assert revenue_error <= 0.95
 

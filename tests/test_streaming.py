@@ -39,9 +39,13 @@ def payments(spark, tmp_path):
 def run_twice(monkeypatch):
     """Run a job whose batch is written but not acknowledged, so that Spark hands it over again."""
 
+    def get_lost(table):
+        if table.current.operation != "create":
+            raise ConnectionError("lost after the write")
+
     def run(start):
         with monkeypatch.context() as patch:
-            patch.setattr(Table, "publish", lambda table: pytest.fail("lost after the write"))
+            patch.setattr(Table, "publish", get_lost)
             with pytest.raises(StreamingQueryException, match="lost after the write"):
                 start().awaitTermination()
         start().awaitTermination()

@@ -72,6 +72,21 @@ def test_a_write_that_reads_back_short_is_not_published(spark, warehouse, monkey
     assert not warehouse.table("t").exists
 
 
+def test_a_write_that_another_has_overtaken_is_refused(spark, warehouse, monkeypatch):
+    table = warehouse.table("t")
+    table.overwrite(spark.range(1))
+    store = table._store
+
+    def store_while_a_rival_appends(*arguments):
+        Warehouse(spark, warehouse.folder.root).table("t").append(spark.range(1, 2))
+        return store(*arguments)
+
+    monkeypatch.setattr(table, "_store", store_while_a_rival_appends)
+    with pytest.raises(FileExistsError):
+        table.append(spark.range(2, 3))
+    assert rows_of(table.read()) == [(0,), (1,)]
+
+
 def test_rows_without_a_day_are_refused_by_a_table_split_by_day(warehouse, rows):
     with pytest.raises(VerificationError, match="no day"):
         warehouse.table("t").overwrite(rows((None, "a", 1)), "day")
