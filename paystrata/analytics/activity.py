@@ -1,6 +1,7 @@
 """When and how payments are made: by hour, by slice, over time, and how late they arrive."""
 
 from collections.abc import Sequence
+from itertools import compress, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.exact import cents, percent
 from paystrata.functions.measures import failures, is_completed, revenue, spend, sum_if
 from paystrata.functions.times import floor_divide
+from paystrata.operators.bitsets import BIT, WORD, with_member_bits
 from paystrata.operators.quantiles import order_statistics
 from paystrata.operators.reuse import stage
 
@@ -32,22 +34,28 @@ def hourly_profile(silver: DataFrame) -> DataFrame:
 def slice_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
     """Payments, revenue, exact users and failure rate for every subset of the dimensions.
 
-    `rolled_up` has a bit for each dimension left out, which tells a total from a real null. Each
-    user's payments are added up before the cube multiplies the rows.
+    `rolled_up` has a bit for each dimension left out, which tells a total from a real null. Users
+    are packed into words of bits before the cube multiplies the rows.
     """
-    payments = F.sum("payments")
+    sums = [F.sum(name).alias(name) for name in ("payments", "revenue", "failed")]
+    per_user = silver.groupBy(*dimensions, "user_id").agg(
+        F.count("*").alias("payments"), revenue().alias("revenue"), failures().alias("failed")
+    )
+    choices = product((True, False), repeat=len(dimensions))
+    slices = [[*WORD, *compress(dimensions, kept)] for kept in choices]
     return (
-        silver.groupBy(*dimensions, "user_id")
-        .agg(F.count("*").alias("payments"), revenue().alias("revenue"), failures().alias("failed"))
-        .cube(*dimensions)
+        with_member_bits(per_user, "user_id")
+        .groupBy(*WORD, *dimensions)
+        .agg(*sums, F.bit_or(BIT).alias("users"))
+        .groupingSets(slices, *WORD, *dimensions)
+        .agg(*sums, F.bit_or("users").alias("users"), F.grouping_id().alias("rolled_up"))
+        .groupBy(F.col("rolled_up").cast("int"), *dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            payments.alias("txn_count"),
+            F.sum("payments").alias("txn_count"),
             cents(F.sum("revenue")).alias("revenue_usd"),
-            F.count_distinct("user_id").alias("unique_users"),
-            percent(F.sum("failed"), payments, 2).alias("failed_pct"),
+            F.sum(F.bit_count("users")).alias("unique_users"),
+            percent(F.sum("failed"), F.sum("payments"), 2).alias("failed_pct"),
         )
-        .select("rolled_up", *dimensions, "txn_count", "revenue_usd", "unique_users", "failed_pct")
     )
 
 

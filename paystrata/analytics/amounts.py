@@ -52,7 +52,7 @@ def monthly_quantiles(silver: DataFrame, accuracy: int = 5_000) -> DataFrame:
 
 
 def trimmed_ceilings(silver: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """A ceiling per category, from trimming its log amounts until none is `deviations` from the mean.
+    """A ceiling per category, from trimming its log amounts until none is `deviations` out.
 
     Silver is read once, into counts per distinct amount. What a category keeps is always one range
     of amounts, so a pass only has to narrow that range; categories drop out as they settle.

@@ -52,7 +52,8 @@ def spend_by_owner(silver: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def plain_name(name: Column | str) -> Column:
     """A merchant name in lower case and without a branch number such as " #12"."""
-    return F.regexp_replace(F.lower(name), r" #\d+\z", "")
+    has_sign = F.contains(name, F.lit(" #"))
+    return F.lower(F.coalesce(F.when(has_sign, F.regexp_replace(name, r" #\d+\z", "")), name))
 
 
 def spelling_clusters(silver: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def spelling_clusters(silver: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_names"),
         F.sum("payments").alias("cluster_txns"),
     )
-    return members.select("merchant_name", "component").join(clusters, "component").drop("component")
+    spellings = members.select("merchant_name", "component")
+    return spellings.join(clusters, "component").drop("component")
 
 
 def _name_key() -> Column:

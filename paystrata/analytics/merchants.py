@@ -76,7 +76,7 @@ def failure_spikes(
     min_failures: int = 3,
     min_baseline: int = 10,
 ) -> DataFrame:
-    """Each merchant's days with failures, and whether the rate was `factor` times its recent one."""
+    """Each merchant's days with failures, and whether the rate was `factor` times the usual."""
     by_day = Window.partitionBy("merchant_name").orderBy(F.unix_date("txn_date"))
     recent = by_day.rangeBetween(-baseline_days, -1)
     failed, baseline = F.col("failed_count"), F.col("baseline_txns")

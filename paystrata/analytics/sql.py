@@ -23,7 +23,8 @@ DAILY_TRENDS = f"""
         SELECT unnest(generate_series(min(txn_date), max(txn_date), INTERVAL 1 DAY))::DATE AS today
         FROM silver_txns),
     days AS (
-        SELECT today, round({REVENUE}, 2) AS revenue, lag(revenue, 7) OVER (ORDER BY today) AS before
+        SELECT today, round({REVENUE}, 2) AS revenue,
+            lag(revenue, 7) OVER (ORDER BY today) AS before
         FROM calendar LEFT JOIN silver_txns ON txn_date = today GROUP BY 1)
     SELECT today AS txn_date, revenue::DOUBLE AS daily_revenue_usd,
         (sum(revenue) OVER (ORDER BY today ROWS 6 PRECEDING))::DOUBLE AS revenue_7d_usd,
@@ -88,13 +89,15 @@ MONTHLY_FIGURES = f"""
         {percent("m.spend", "sum(m.spend) OVER (PARTITION BY m.month_start)", 2)}
             AS market_share_pct,
         {percent("m.spend - before.spend", "before.spend", 2)} AS growth_pct
-    FROM months m LEFT JOIN months before ON m.merchant_name IS NOT DISTINCT FROM before.merchant_name
+    FROM months m
+    LEFT JOIN months before ON m.merchant_name IS NOT DISTINCT FROM before.merchant_name
         AND m.month_start = before.month_start + INTERVAL 1 MONTH"""
 
 WEEKLY_LEADERS = """
     SELECT date_trunc('week', txn_date)::DATE AS week_start, merchant_category, merchant_name,
         sum(amount_usd)::DOUBLE AS spend_usd, count(*) AS txn_count,
-        (rank() OVER (PARTITION BY week_start, merchant_category ORDER BY sum(amount_usd) DESC))::INT
+        (rank() OVER (
+            PARTITION BY week_start, merchant_category ORDER BY sum(amount_usd) DESC))::INT
             AS spend_rank
     FROM silver_txns GROUP BY 1, 2, 3 QUALIFY spend_rank <= 3"""
 
@@ -106,7 +109,8 @@ SHARED_CUSTOMERS = """
         (row_number() OVER (PARTITION BY a.merchant_name ORDER BY count(*) DESC, b.merchant_name)
             )::INT AS other_rank,
         count(*) AS shared_users, count(*) / (a.size + b.size - count(*)) AS overlap
-    FROM customers a JOIN customers b ON a.user_id = b.user_id AND a.merchant_name <> b.merchant_name
+    FROM customers a
+    JOIN customers b ON a.user_id = b.user_id AND a.merchant_name <> b.merchant_name
     GROUP BY 1, 2, a.size, b.size HAVING count(*) >= 2 QUALIFY other_rank <= 5"""
 
 FAILURE_SPIKES = f"""
@@ -140,7 +144,8 @@ SPEND_BY_OWNER = f"""
         SELECT merchant_id, merchant_id AS root_id FROM merchants
         WHERE parent_id IS NULL OR parent_id NOT IN (SELECT merchant_id FROM merchants)
         UNION ALL
-        SELECT m.merchant_id, root_id FROM merchants m JOIN owned ON m.parent_id = owned.merchant_id)
+        SELECT m.merchant_id, root_id
+        FROM merchants m JOIN owned ON m.parent_id = owned.merchant_id)
     SELECT root_id, count(DISTINCT merchant_id) AS merchant_count, count(*) AS txn_count,
         count(DISTINCT user_id) AS unique_users, round(sum(amount_usd), 2)::DOUBLE AS spend_usd
     FROM {_WITH_ENTRIES} LEFT JOIN owned USING (merchant_id) GROUP BY 1"""
@@ -153,7 +158,8 @@ SPEND_PROFILES = f"""
             PARTITION BY user_id ORDER BY sum(amount_usd) DESC, merchant_category))
     SELECT user_id, min(txn_timestamp) AS first_txn, max(txn_timestamp) AS last_txn,
         count(*) AS txn_count, count(DISTINCT txn_date) AS active_days,
-        count(DISTINCT merchant_name) AS merchant_count, round({REVENUE}, 2)::DOUBLE AS completed_usd,
+        count(DISTINCT merchant_name) AS merchant_count,
+        round({REVENUE}, 2)::DOUBLE AS completed_usd,
         {percent("count(*) FILTER (is_online)", "count(*)", 1)} AS online_pct,
         {percent(FAILURES, "count(*)", 2)} AS failed_pct, top_category
     FROM {SILVER} LEFT JOIN favourites USING (user_id) GROUP BY user_id, top_category"""

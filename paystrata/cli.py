@@ -14,8 +14,9 @@ from paystrata.plans import bronze, gold, medallion, repairs, reports, silver, s
 from paystrata.plans import queries as plan_queries
 from paystrata.plans.tables import KPI_MART, MERCHANT_MART, QUARANTINE
 from paystrata.quality import queries as quality_queries
-from paystrata.quality.audits import reason_counts
+from paystrata.quality.audits import reason_counts, stored_balance
 from paystrata.session import build_session
+from paystrata.sources.folders import clear_scratch
 from paystrata.sources.landing import export_batches
 from paystrata.sources.synthetic import generate_payments
 from paystrata.sources.warehouse import Warehouse
@@ -74,15 +75,26 @@ def repair(spark: SparkSession, options: argparse.Namespace) -> None:
     gold.refresh_marts(warehouse)
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that many updates have left in a table that is split by day."""
+    print(*_warehouse(spark, options).table(options.table).compact(), sep="\n")
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show the tables' sizes, the reasons for quarantine and the business report."""
+    """Show the tables' sizes, the pass rate, the reasons for quarantine and the business report."""
     warehouse = _warehouse(spark, options)
     merchants, kpis = warehouse.table(MERCHANT_MART).read(), warehouse.table(KPI_MART).read()
     medallion.layer_listing(warehouse).show()
+    stored_balance(warehouse).show()
     reason_counts(warehouse.table(QUARANTINE).read()).show(truncate=False)
     reports.business_report(merchants, kpis).show(truncate=False)
 
 
+def show(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a few rows of a table."""
+    _warehouse(spark, options).table(options.table).read().show(options.rows)
+
+
 def history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the latest writes to a table."""
     writes = _warehouse(spark, options).table(options.table).history()
@@ -119,10 +131,13 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     command.add_argument("--seed", type=int, default=42)
     add(build, "landing")
     add(update, "landing")
-    add(watch, "landing").add_argument("--every", help='such as "1 minute" (default: catch up once)')
+    command = add(watch, "landing")
+    command.add_argument("--every", help='such as "10 minutes" (default: catch up once)')
     add(notices, "feed")
     add(repair)
+    add(compact, "table")
     add(report)
+    add(show, "table").add_argument("--rows", type=int, default=10)
     add(history, "table").add_argument("--rows", type=int, default=5)
     command = add(query, warehouse=False)
     command.add_argument("name", choices=sorted(named_queries()), metavar="name")
@@ -138,7 +153,10 @@ def main() -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("paystrata").setLevel(logging.INFO)
     with build_session() as spark:
-        options.run(spark, options)
+        try:
+            options.run(spark, options)
+        finally:
+            clear_scratch(spark)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:

@@ -43,7 +43,8 @@ def forecast_categories(silver: DataFrame, first_day: date, days: int = 14) -> D
     category, volume = Window.partitionBy("merchant_category"), F.col("expected")
     part = F.sum(past(F.col("actual_txns"))).over(category) / F.sum(past(volume)).over(category)
     takings = F.percentile(past(F.try_divide("actual_revenue_usd", volume)), 0.5).over(category)
-    grid = totals.where(is_past).select("merchant_category").distinct().withColumn("txn_date", calendar)
+    categories = totals.where(is_past).select("merchant_category").distinct()
+    grid = categories.withColumn("txn_date", calendar)
     return (
         join_with_nulls(grid, totals, ["merchant_category", "txn_date"], "left")
         .withColumns({name: F.zeroifnull(name) for name in ("actual_txns", "actual_revenue_usd")})

@@ -17,7 +17,7 @@ MAX_LEVELS = 100
 
 @dataclass(frozen=True)
 class Classifier:
-    """The fitted log odds: an intercept, a slope per number, and a weight per value of a category."""
+    """The fitted log odds: an intercept, a slope per number, a weight per value of a category."""
 
     intercept: float
     slopes: Mapping[str, float]

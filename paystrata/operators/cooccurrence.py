@@ -74,6 +74,8 @@ def top_partners(
         .where(F.size("basket") > 1)
         .select(F.pmod(F.xxhash64("group"), F.lit(shards)).alias("shard"), "basket")
         .withColumn("block", F.explode(touched))
+        # Cells are small for the work in them, so Spark must not merge them by their size.
+        .repartition(2 * shards * blocks, "shard", "block")
         .groupBy("shard", "block")
         .applyInArrow(multiply, "item_no bigint, partner_no bigint, shared bigint")
         .groupBy("item_no", "partner_no")
@@ -93,20 +95,22 @@ def _cell_counts(
     baskets: pa.ListArray, block: int, blocks: int, leaders: int | None
 ) -> Iterator[pa.RecordBatch]:
     """For each item of a block, how many of the baskets it shares with each other item."""
-    members = baskets.flatten().to_numpy()
+    numbers, members = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
     sizes = baskets.value_lengths().to_numpy()
     ends = np.cumsum(sizes)
     basket_of = np.repeat(np.arange(len(sizes)), sizes)
-    own = np.flatnonzero(members % blocks == block)
+    own = np.flatnonzero(numbers[members] % blocks == block)
     own = own[np.argsort(members[own])]
-    numbers, firsts = np.unique(members[own], return_index=True)
-    for number, holders in zip(numbers, np.split(basket_of[own], firsts[1:])):
+    items, firsts = np.unique(members[own], return_index=True)
+    for item, holders in zip(items, np.split(basket_of[own], firsts[1:])):
         # The places in `members` of all baskets that hold this item, laid end to end.
         shifts = np.repeat(ends[holders] - np.cumsum(sizes[holders]), sizes[holders])
-        company = members[shifts + np.arange(len(shifts))]
-        partners, shared = np.unique(company[company != number], return_counts=True)
-        best = np.argsort(-shared, kind="stable")[:leaders]
+        shared = np.bincount(members[shifts + np.arange(len(shifts))])
+        shared[item] = 0
+        partners = np.flatnonzero(shared)
+        if leaders:
+            partners = partners[np.argsort(-shared[partners], kind="stable")[:leaders]]
         yield pa.record_batch(
-            [np.full(len(best), number), partners[best], shared[best]],
+            [np.full(len(partners), numbers[item]), numbers[partners], shared[partners]],
             names=["item_no", "partner_no", "shared"],
         )

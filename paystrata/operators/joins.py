@@ -1,4 +1,4 @@
-"""Joins of a large table with a smaller one whose size is not known in advance."""
+"""Joins whose sides are of unknown size, or have most of their rows under a few keys."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.reuse import stage_and_measure
 
-BROADCAST_BYTES = 256 * 1024 * 1024
+BROADCAST_BYTES = 128 * 1024 * 1024
+
+# A key is hot if it has more rows than this, and is then cut into parts of about that many.
+ROWS_PER_SALT = 50_000
+# Only the hottest keys are salted. Any other holds less than one part in this many of the rows.
+SALTED_KEYS = 10_000
 
 
 def lookup_side(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -20,6 +25,11 @@ def lookup_side(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     return join_hint(staged, measured["size"], limit)
 
 
+def sized(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Like `lookup_side`, for rows that are cached or stored and so cheap to read twice."""
+    return join_hint(rows, rows.agg(total_bytes(rows)).first()[0], limit)
+
+
 def join_hint(rows: DataFrame, size: int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Broadcast rows of a measured `size` up to `limit` bytes.
 
@@ -46,3 +56,32 @@ def join_with_nulls(
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def salted_join(
+    skewed: DataFrame,
+    other: DataFrame,
+    key: str,
+    spread_by: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner join in which the hot keys of one side are spread over many tasks.
+
+    Adaptive execution leaves a hot key whole if the next step groups by the same key. Here its rows
+    are dealt out by the column `spread_by`, and its rows in `other` are repeated for every part.
+    """
+    hottest = (
+        skewed.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("parts"))
+        .where(F.col("parts") > 1)
+        .orderBy(F.desc("parts"))
+    )
+    hot = dict(hottest.take(SALTED_KEYS))
+    if not hot:
+        return skewed.join(other, key)
+    parts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    parts = F.when(F.col(key).isin(*hot), parts_by_key[F.col(key)]).otherwise(1)
+    dealt = skewed.withColumn("salt", F.pmod(F.hash(spread_by), parts))
+    repeated = other.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(repeated, [key, "salt"]).drop("salt")

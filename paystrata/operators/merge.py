@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import join_with_nulls
+from paystrata.operators.joins import join_hint, join_with_nulls, total_bytes
 from paystrata.sources.warehouse import Table, Tags, Write
 
 
@@ -20,13 +20,16 @@ def replace_rows(
     Of a table that is split by day, only the days in `outgoing`, which must have the day column,
     are read and rewritten. Table columns that `incoming` lacks are null.
     """
-    day_column = table.current.day_column
-    days = distinct_days(outgoing, F.col(day_column)) if day_column else None
-    kept = join_with_nulls(table.read(days), outgoing, outgoing.columns, "left_anti")
-    rows = kept.unionByName(incoming, allowMissingColumns=True)
-    if day_column:
+    state = table.current
+    incoming = table.read(days=[]).unionByName(incoming, allowMissingColumns=True)
+    size, days = _extent(outgoing, state.day_column) if state.table_rows else (0, None)
+    if not size:
+        return table.append(incoming, tags)
+    leaving = join_hint(outgoing, size)
+    rows = join_with_nulls(table.read(days), leaving, outgoing.columns, "left_anti").union(incoming)
+    if state.day_column:
         return table.replace_days(days, rows, tags)
-    return table.overwrite(rows, tags={**table.tags, **(tags or {})})
+    return table.overwrite(rows, tags={**state.tags, **(tags or {})})
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
@@ -39,6 +42,16 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
     return table.append(rows.join(table.read().select(*keys), list(keys), "left_anti"))
 
 
-def distinct_days(rows: DataFrame, day: Column) -> set[str]:
-    """The days, as ISO text, on which some rows fall. The calendar bounds their number."""
-    return {text for (text,) in rows.select(day.cast("string")).distinct().collect()}
+def distinct_days(rows: DataFrame, first: Column, last: Column) -> set[str]:
+    """The days, as ISO text, that some rows span. The calendar bounds their number."""
+    spans = rows.select(first.alias("first"), last.alias("last")).distinct()
+    days = spans.select(F.explode(F.sequence("first", "last")))
+    return {day.isoformat() for (day,) in days.collect()}
+
+
+def _extent(rows: DataFrame, day_column: str | None) -> tuple[int, set[str] | None]:
+    """The size of some rows in bytes and, given a day column, their days, from one pass."""
+    if day_column is None:
+        return rows.agg(total_bytes(rows)).first()[0], None
+    sizes = dict(rows.groupBy(F.col(day_column).cast("string")).agg(total_bytes(rows)).collect())
+    return sum(sizes.values()), set(sizes)

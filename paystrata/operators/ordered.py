@@ -65,7 +65,7 @@ def value_periods(
     keys: Sequence[str],
     moment: str,
     value: str,
-    slice_length: timedelta = timedelta(hours=1),
+    slice_length: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
     """Turn events, at most one per key and moment, into the periods in which a value held.
 

@@ -14,7 +14,7 @@ REASON = "_quarantine_reason"
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """A condition, as SQL text or as a column, that good rows meet. Its name is that of its flag."""
+    """A condition, as SQL text or as a column, that good rows meet. Its flag takes its name."""
 
     name: str
     condition: str | Column

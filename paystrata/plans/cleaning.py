@@ -1,4 +1,4 @@
-"""What turns delivered text into a clean payment: types, dollars, rules and the choice of a copy."""
+"""What turns delivered text into a clean payment: types, dollars, rules and the choice of copy."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -11,10 +11,10 @@ from paystrata.functions.exact import cents
 from paystrata.functions.parsing import parse_amount, parse_flag, parse_timestamp
 from paystrata.functions.times import utc_date, utc_hour
 from paystrata.operators.ranking import deduplicate
-from paystrata.operators.rules import Rule, apply_rules
+from paystrata.operators.rules import PASSED, Rule, apply_rules
 from paystrata.schemas import BRONZE, CURRENCIES, SENDER_FIELDS, STATUSES, require_columns
 
-# The delivered text of a row, kept beside its typed values.
+# The delivered text of a failing row, kept beside its typed values.
 RAW = "_raw"
 
 # Dollars per unit, as payments are booked.
@@ -55,8 +55,8 @@ STANDARD = Policy()
 
 def to_usd(amount: Column, currency: Column, rates: Mapping[str, Decimal] = USD_RATES) -> Column:
     """An amount in dollars, to the cent. Without a rate for the currency it stays as it is."""
-    converted = [F.when(currency == code, cents(amount * F.lit(r))) for code, r in rates.items()]
-    return F.coalesce(*converted, amount).try_cast(_CONVERTED)
+    rate = F.coalesce(*(F.when(currency == code, usd) for code, usd in rates.items()), F.lit(None))
+    return F.coalesce(cents(amount * rate), amount).try_cast(_CONVERTED)
 
 
 def clean_status(status: Column | str) -> Column:
@@ -97,7 +97,7 @@ def flag_rows(bronze: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def flag_payments(
     bronze: DataFrame, policy: Policy = STANDARD, *, earliest: bool = False
 ) -> DataFrame:
-    """One delivery of each payment, conformed and flagged, with its delivered text in `RAW`.
+    """One delivery of each payment, conformed and flagged. If it fails, `RAW` has its text.
 
     The latest delivery counts, or on request the earliest, whether or not it passes. Copies within
     one file are told apart by their text, so the choice never depends on the order of the rows.
@@ -113,4 +113,5 @@ def flag_payments(
     kept = deduplicate(
         bronze.select(*BRONZE), ["transaction_id"], order, merge_null_keys=policy.merge_null_ids
     )
-    return flag_rows(kept.withColumn(RAW, F.struct(*SENDER_FIELDS)), policy)
+    flagged = flag_rows(kept.withColumn(RAW, F.struct(*SENDER_FIELDS)), policy)
+    return flagged.withColumn(RAW, F.when(~F.col(PASSED), F.col(RAW)))

@@ -148,8 +148,8 @@ def refresh_marts(warehouse: Warehouse, now: datetime | None = None) -> None:
 
 
 def _stale_days(silver: Table, mart: Table) -> tuple[list[str] | None, Tags]:
-    """The days in which a mart lags silver, None for all, and the tag that it has caught up."""
-    tags = {_SILVER_VERSION: silver.current.version}
+    """The days in which a mart lags silver, None for all, and its tags once it has caught up."""
+    tags = {**mart.tags, _SILVER_VERSION: silver.current.version}
     seen = mart.tags.get(_SILVER_VERSION)
     return None if seen is None else silver.days_changed_since(seen), tags
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paystrata.plans.bronze import reload_bronze
 from paystrata.plans.cleaning import STANDARD, Policy
 from paystrata.plans.gold import build_kpi_mart, build_merchant_mart
-from paystrata.plans.silver import build_silver
+from paystrata.plans.silver import rebuild_silver
 from paystrata.plans.tables import BRONZE, KPI_MART, LAYERS, MERCHANT_MART, SILVER
 from paystrata.sources.warehouse import Tags, Warehouse
 
@@ -46,7 +46,7 @@ def build_layers(
     if BRONZE not in finished:
         reload_bronze(warehouse, landing, now=now, tags=tags)
     if SILVER not in finished:
-        build_silver(warehouse, warehouse.table(BRONZE).read(), policy, now, tags)
+        rebuild_silver(warehouse, policy, now, tags)
     silver = warehouse.table(SILVER).read()
     if MERCHANT_MART not in finished:
         build_merchant_mart(warehouse, silver, now, tags)

@@ -22,6 +22,7 @@ from paystrata.sources.archive import file_arrivals, restore_files
 from paystrata.sources.folders import scratch_path
 from paystrata.sources.inputs import read_as_stored, read_input
 from paystrata.sources.landing import Layout, export_batches, read_batches
+from paystrata.sources.synthetic import imitate_payments
 from paystrata.sources.warehouse import Warehouse, scratch_warehouse
 
 QUARTER_END = date(2025, 4, 1)
@@ -30,11 +31,14 @@ LOAD_TIMES = [datetime(2025, 5, day, tzinfo=timezone.utc) for day in (5, 9)]
 APPEND_TIMES = [datetime(2025, 4, day, tzinfo=timezone.utc) for day in (6, 11, 16, 21, 26)]
 
 
+def landing_lookalike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Made-up raw payments with silver's volumes, landed as daily CSV batches and read back."""
+    return _exported(imitate_payments(read_input(spark, data_dir, "silver_txns")))
+
+
 def landing_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payments, exported as daily CSV batches and read back."""
-    landing = scratch_path(spark, "landing")
-    batches = export_batches(read_input(spark, data_dir, "bronze_txns"), landing)
-    return read_batches(spark, landing, batches)
+    return _exported(read_input(spark, data_dir, "bronze_txns"))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +148,13 @@ def pending_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(statuses.pending_by_age(payments, notices, QUARTER_END))
 
 
+def pending_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments and dollars that were pending at the end of each day."""
+    payments, notices = _payments_and_notices(spark, data_dir)
+    periods = statuses.status_periods(payments, notices)
+    return with_doubles(statuses.pending_balance(payments, periods))
+
+
 def gold_merchant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant mart."""
     warehouse = scratch_warehouse(spark)
@@ -195,9 +206,10 @@ def gold_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI mart at the end of a run of all layers over the landing files."""
-    landing, location = _restored_landing(spark, data_dir), scratch_path(spark, "warehouse")
-    return _mart(medallion.run_medallion(spark, landing, _scratch_schema(), location), KPI_MART)
+    """The KPI mart, as SQL users see it, after a run of all layers over the landing files."""
+    landing, schema = _restored_landing(spark, data_dir), _scratch_schema()
+    medallion.run_medallion(spark, landing, schema, scratch_path(spark, "warehouse"))
+    return with_doubles(spark.table(f"{schema}.{KPI_MART}").drop(gold.UPDATED_AT))
 
 
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,6 +229,11 @@ def _scratch_schema() -> str:
     return f"paystrata_{uuid.uuid4().hex}"
 
 
+def _exported(raw: DataFrame) -> DataFrame:
+    landing = scratch_path(raw.sparkSession, "landing")
+    return read_batches(raw.sparkSession, landing, export_batches(raw, landing))
+
+
 def _restored_landing(spark: SparkSession, data_dir: str) -> str:
     landing = scratch_path(spark, "landing")
     restore_files(read_input(spark, data_dir, "landing_lines"), landing)

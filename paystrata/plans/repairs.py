@@ -42,8 +42,8 @@ def replay_quarantine(
         .where(F.col("transaction_id").isNotNull())
         .select(f"{RAW}.*", "_ingest_timestamp", "_source_file", INGEST_DATE)
     )
-    rechecked = flag_rows(repair_formats(raw), policy)
-    with cached(rechecked.where(PASSED)) as released:
+    with cached(flag_rows(repair_formats(raw), policy)) as rechecked:
+        released = rechecked.where(PASSED)
         latest_first = [F.desc("_ingest_timestamp"), F.desc("_source_file")]
         latest = first_per_group(released, ["transaction_id"], latest_first)
         good, _ = split_payments(latest, policy, now)

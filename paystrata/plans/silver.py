@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paystrata import schemas
 from paystrata.functions.times import processing_time, utc_date
+from paystrata.operators.joins import sized
 from paystrata.operators.merge import replace_rows, upsert
 from paystrata.operators.reuse import cached
 from paystrata.operators.rules import route
@@ -87,6 +88,18 @@ def build_silver(
     return report
 
 
+def rebuild_silver(
+    warehouse: Warehouse,
+    policy: Policy = STANDARD,
+    now: datetime | None = None,
+    tags: Tags | None = None,
+) -> CleaningReport:
+    """`build_silver` from the bronze table, noting from where `catch_up_silver` can carry on."""
+    bronze = warehouse.table(BRONZE)
+    tags = {**(tags or {}), _BRONZE_VERSION: bronze.current.version}
+    return build_silver(warehouse, bronze.read(), policy, now, tags)
+
+
 def upsert_deliveries(
     warehouse: Warehouse, bronze: DataFrame, policy: Policy = STANDARD, now: datetime | None = None
 ) -> Write:
@@ -104,21 +117,20 @@ def upsert_deliveries(
 def merge_newer(silver: Table, payments: DataFrame) -> Write:
     """Insert clean payments, one per id; replace stored ones that were ingested strictly earlier.
 
-    A replacement may move a payment to another day, so ids are looked up in all days. That scan
-    reads three columns; only the days that gain or lose a row are rewritten.
+    A replacement may move a payment to another day, so ids are looked up in all days. That join
+    moves three columns; only the days that lose a row are rewritten.
     """
-    stored = silver.read().select(
-        "transaction_id",
-        F.col("_ingest_timestamp").alias("stored_at"),
-        F.col("txn_date").alias("stored_date"),
-    )
-    is_new = F.col("stored_at").isNull()
-    winning = payments.join(stored, "transaction_id", "left").where(
-        is_new | (F.col("_ingest_timestamp") > F.col("stored_at"))
-    )
-    with cached(winning) as winners:
-        replaced = winners.where(~is_new).selectExpr("transaction_id", "stored_date AS txn_date")
-        return replace_rows(silver, replaced, winners.drop("stored_at", "stored_date"))
+    stored = silver.read().select("transaction_id", "txn_date", "_ingest_timestamp")
+    offered = payments.select("transaction_id", F.col("_ingest_timestamp").alias("offered_at"))
+    with cached(stored.join(sized(offered), "transaction_id")) as rivals:
+        stays = F.col("_ingest_timestamp") >= F.col("offered_at")
+        replaced = rivals.where(~stays).select("transaction_id", "txn_date")
+        return replace_rows(silver, replaced, without_ids(payments, rivals.where(stays)))
+
+
+def without_ids(payments: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The payments whose id no row of `unwanted`, which should be cached, has."""
+    return payments.join(sized(unwanted.select("transaction_id")), "transaction_id", "left_anti")
 
 
 def catch_up_silver(
@@ -136,7 +148,7 @@ def catch_up_silver(
         return
     loaded = None if seen is None else bronze.appended_since(seen)
     if loaded is None:
-        build_silver(warehouse, bronze.read(), policy, now, tags)
+        rebuild_silver(warehouse, policy, now)
     else:
         with cached(flag_payments(loaded, policy)) as flagged:
             _supersede(warehouse, flagged, policy, now, tags)
@@ -156,10 +168,9 @@ def _supersede(
     stored = stored.union(quarantine.read().select(*located, F.lit(False)))
     offered = flagged.select("transaction_id", delivery.alias("offered"))
 
-    with cached(stored.join(offered, "transaction_id")) as rivals:
+    with cached(stored.join(sized(offered), "transaction_id")) as rivals:
         stays = delivery > F.col("offered")
-        winners = flagged.join(rivals.where(stays), "transaction_id", "left_anti")
-        good, bad = split_payments(winners, policy, now)
+        good, bad = split_payments(without_ids(flagged, rivals.where(stays)), policy, now)
         losers = rivals.where(~stays).withColumn(INGEST_DATE, utc_date("_ingest_timestamp"))
         leaving = losers.where(~F.col("in_silver")).select(*DELIVERY_KEY)
         replace_rows(quarantine, leaving.union(bad.select(*DELIVERY_KEY)), bad)

@@ -234,7 +234,8 @@ REFRESHED_MERCHANT_MART = f"""
     WITH merged AS MATERIALIZED {_MERGED},
     touched AS (
         SELECT txn_date FROM merged WHERE incoming
-        UNION SELECT s.txn_date FROM silver_txns s JOIN merged USING (transaction_id) WHERE incoming)
+        UNION
+        SELECT s.txn_date FROM silver_txns s JOIN merged USING (transaction_id) WHERE incoming)
     SELECT *, txn_date IN (SELECT * FROM touched) AS refreshed FROM ({merchant_mart("merged")})"""
 
 _REPAIRED = rf"""(
@@ -272,6 +273,21 @@ STATUS_PERIODS = f"""
         lead(valid_from) OVER payment AS valid_to
     FROM changes WINDOW payment AS (PARTITION BY transaction_id ORDER BY valid_from)"""
 
+PENDING_BALANCE = f"""
+    WITH waits AS (
+        SELECT valid_from::DATE AS first_day, valid_to::DATE AS last_day, amount_usd
+        FROM ({STATUS_PERIODS}) periods JOIN silver_txns USING (transaction_id)
+        WHERE periods.status = 'pending'),
+    days AS (
+        SELECT unnest(generate_series(
+            min(first_day), max(greatest(first_day, last_day)), INTERVAL 1 DAY))::DATE AS day
+        FROM waits)
+    SELECT day, count(*) FILTER (first_day = day) AS opened,
+        count(*) FILTER (last_day = day) AS closed, count(*) FILTER (is_open) AS pending_count,
+        round(sum(if(is_open, amount_usd, 0)), 2)::DOUBLE AS pending_usd
+    FROM (SELECT *, first_day <= day AND coalesce(last_day > day, true) AS is_open FROM days, waits)
+    GROUP BY 1"""
+
 RESTATED_KPIS = f"""
     WITH days AS (
         SELECT txn_date, count(*) AS old_transactions, {FAILURES} AS old_failed,
@@ -321,7 +337,8 @@ BUSINESS_REPORT = f"""
     period AS (
         SELECT sum(daily_revenue_usd::DECIMAL(30,2))::DOUBLE AS total_revenue_usd,
             sum(total_transactions)::BIGINT AS total_transactions,
-            {ratio("sum(failed_txn_rate_pct::DECIMAL(5,2))", "count(*)", 2)} AS avg_failure_rate_pct,
+            {ratio("sum(failed_txn_rate_pct::DECIMAL(5,2))", "count(*)", 2)}
+                AS avg_failure_rate_pct,
             first(txn_date ORDER BY daily_revenue_usd DESC, txn_date) AS peak_date,
             max(daily_revenue_usd) AS peak_revenue_usd
         FROM days)

@@ -2,15 +2,18 @@
 
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.exact import cents, percent
-from paystrata.functions.measures import failures, revenue, spend, sum_if
+from paystrata.functions.measures import failures, is_pending, revenue, spend, sum_if
+from paystrata.functions.times import utc_date
+from paystrata.operators.joins import lookup_side, salted_join
 from paystrata.operators.merge import insert_missing, replace_rows
 from paystrata.operators.ordered import value_periods
 from paystrata.operators.ranking import first_per_group
-from paystrata.operators.reuse import cached
+from paystrata.operators.reuse import cached, stage
+from paystrata.operators.series import fill_gaps
 from paystrata.plans.cleaning import clean_status
 from paystrata.plans.tables import SILVER
 from paystrata.schemas import STATUSES
@@ -38,6 +41,12 @@ def winning_notices(notices: DataFrame) -> DataFrame:
     return first_per_group(readable, ["transaction_id"], [*map(F.desc, _NOTICE_COLUMNS)])
 
 
+def one_notice_per_instant(notices: DataFrame, first: Column) -> DataFrame:
+    """Of a payment's notices with equal `changed_at`, the status of the `first` in an order."""
+    instant = ["transaction_id", "changed_at"]
+    return first_per_group(notices, instant, [first]).select(*instant, "new_status")
+
+
 def with_final_status(silver: DataFrame, notices: DataFrame) -> DataFrame:
     """Add `final_status`: that of the payment's winning notice, else the stored one."""
     winners = winning_notices(notices).select("transaction_id", "new_status")
@@ -62,7 +71,7 @@ def apply_notices(warehouse: Warehouse, notices: DataFrame) -> Write:
     winners = winning_notices(notices).select("transaction_id", "new_status", taken.alias("notice"))
     current_first = [F.desc("in_silver"), taken.desc()]
     addressed = first_per_group(
-        known.join(winners, "transaction_id"), ["transaction_id"], current_first
+        known.join(lookup_side(winners), "transaction_id"), ["transaction_id"], current_first
     )
 
     with cached(addressed):
@@ -87,31 +96,50 @@ def status_periods(silver: DataFrame, notices: DataFrame) -> DataFrame:
     Of several notices for one instant, the highest `change_id` counts. Most payments never get a
     notice; their single period skips the windows.
     """
-    payments = silver.select("transaction_id", "txn_timestamp", "status")
-    news = readable_notices(notices).withColumnRenamed("transaction_id", "addressee")
-    applies = [
-        F.col("transaction_id") == F.col("addressee"),
-        F.col("changed_at") > F.col("txn_timestamp"),
-    ]
-    paired = payments.join(news, applies, "left")
-    is_quiet = F.col("addressee").isNull()
-
-    def event(moment: str, status: str) -> Column:
-        return F.struct(F.col(moment).alias("moment"), F.col(status).alias("status"))
-
-    both = F.array(event("txn_timestamp", "status"), event("changed_at", "new_status"))
-    events = first_per_group(
-        paired.where(~is_quiet).select("transaction_id", "change_id", F.inline(both)),
-        ["transaction_id", "moment"],
-        [F.desc("change_id")],
-    )
-    unchanged = paired.where(is_quiet).selectExpr(
-        "transaction_id", "1 AS version", "status", "txn_timestamp AS valid_from"
+    key = "transaction_id"
+    payments = silver.select(key, "txn_timestamp", "status")
+    news = one_notice_per_instant(readable_notices(notices), F.desc("change_id"))
+    paired = salted_join(news, payments, key, spread_by="changed_at")
+    changes = stage(paired.where(F.col("changed_at") > F.col("txn_timestamp")))
+    changed = changes.select(*payments.columns).distinct()
+    events = changes.selectExpr(key, "changed_at", "new_status AS status").union(changed)
+    unchanged = payments.join(changed, key, "left_anti").selectExpr(
+        key, "1 AS version", "status", "txn_timestamp AS valid_from"
     )
-    periods = value_periods(events, ["transaction_id"], "moment", "status")
+    periods = value_periods(events, [key], "changed_at", "status")
     return periods.unionByName(unchanged, allowMissingColumns=True)
 
 
+def pending_balance(silver: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per calendar day: how often payments began and ceased to be pending, and what was left open.
+
+    `periods` are those of `status_periods`. Each one is booked in on its first day and out on its
+    last, so the work doesn't grow with the time that payments stay pending.
+    """
+    bounds = F.array(utc_date("valid_from"), utc_date("valid_to"))
+    opens = F.col("bound") == 0
+    so_far = Window.orderBy("day")
+    days = (
+        periods.where(is_pending())
+        .join(silver.select("transaction_id", "amount_usd"), "transaction_id")
+        .select("amount_usd", F.posexplode(bounds).alias("bound", "day"))
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(
+            F.count_if(opens).alias("opened"),
+            F.count_if(~opens).alias("closed"),
+            (sum_if(opens, "amount_usd") - sum_if(~opens, "amount_usd")).alias("change_usd"),
+        )
+    )
+    return fill_gaps(days, "day").select(
+        "day",
+        "opened",
+        "closed",
+        F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("pending_count"),
+        cents(F.sum("change_usd").over(so_far)).alias("pending_usd"),
+    )
+
+
 def restate_kpis(silver: DataFrame, notices: DataFrame) -> DataFrame:
     """Each day's volume, revenue and failure rate before and after the notices."""
     final = F.col("final_status")

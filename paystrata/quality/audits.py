@@ -10,7 +10,9 @@ from paystrata.functions.exact import percent
 from paystrata.operators.joins import lookup_side
 from paystrata.operators.rules import PASSED, REASON, Rule, rule_names
 from paystrata.plans.cleaning import STANDARD, Policy, flag_payments, flag_rows
+from paystrata.plans.tables import BRONZE, QUARANTINE, SILVER
 from paystrata.schemas import SENDER_FIELDS
+from paystrata.sources.warehouse import Warehouse
 
 
 def rule_failures(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -38,24 +40,22 @@ def row_balance(bronze: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
     The pass rate is given twice: of all delivered rows, and of those left after deduplication.
     """
-    delivered, kept, good = F.col("bronze_rows"), F.col("kept_rows"), F.col("silver_rows")
-    return (
-        flag_payments(bronze, policy)
-        .agg(
-            F.count("*").alias("kept_rows"),
-            F.count_if(PASSED).alias("silver_rows"),
-            F.count_if(~F.col(PASSED)).alias("quarantine_rows"),
-        )
-        .withColumn("bronze_rows", bronze.agg(F.count("*")).scalar())
-        .select(
-            delivered,
-            good,
-            "quarantine_rows",
-            (delivered - kept).alias("dropped_copies"),
-            percent(good, delivered, 1).alias("pass_rate_pct"),
-            percent(good, kept, 1).alias("kept_pass_rate_pct"),
-        )
+    counts = flag_payments(bronze, policy).agg(
+        F.count_if(PASSED).alias("silver_rows"),
+        F.count_if(~F.col(PASSED)).alias("quarantine_rows"),
+        F.count("*").alias("kept_rows"),
     )
+    return _with_pass_rates(counts.withColumn("bronze_rows", bronze.agg(F.count("*")).scalar()))
+
+
+def stored_balance(warehouse: Warehouse) -> DataFrame:
+    """`row_balance` of the tables as they stand, from the counts that their writes verified."""
+    delivered, good, bad = (
+        warehouse.table(name).current.table_rows for name in (BRONZE, SILVER, QUARANTINE)
+    )
+    columns = ["bronze_rows", "silver_rows", "quarantine_rows", "kept_rows"]
+    counts = warehouse.spark.createDataFrame([(delivered, good, bad, good + bad)], columns)
+    return _with_pass_rates(counts)
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:
@@ -100,3 +100,15 @@ def rows_at_risk(bronze: DataFrame, policy: Policy = STANDARD) -> DataFrame:
             rule_names(policy.rules, F.isnull).alias("undecided_rules"),
         )
     )
+
+
+def _with_pass_rates(counts: DataFrame) -> DataFrame:
+    delivered, kept, good = F.col("bronze_rows"), F.col("kept_rows"), F.col("silver_rows")
+    return counts.select(
+        delivered,
+        good,
+        "quarantine_rows",
+        (delivered - kept).alias("dropped_copies"),
+        percent(good, delivered, 1).alias("pass_rate_pct"),
+        percent(good, kept, 1).alias("kept_pass_rate_pct"),
+    )

@@ -8,12 +8,14 @@ from paystrata.plans import gold
 from paystrata.plans.cleaning import PAYMENT_RULES, conform, flag_payments, flag_rows
 from paystrata.plans.tables import KPI_MART, MERCHANT_MART
 from paystrata.quality import audits, landing_checks, profile
+from paystrata.quality.causes import failure_hotspots
 from paystrata.quality.drift import daily_drift
 from paystrata.quality.gate import gate_files
 from paystrata.quality.reconciliation import reconcile_marts
 from paystrata.quality.registry import run_registry
 from paystrata.quality.sampling import stratified_sample
 from paystrata.quality.suggestions import suggest_rules
+from paystrata.quality.volumes import load_volumes
 from paystrata.sources.inputs import read_input
 from paystrata.sources.warehouse import scratch_warehouse
 
@@ -46,6 +48,11 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_fields(_bronze(spark, data_dir))
 
 
+def bronze_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each six-hourly load, and whether it is missing or far from its usual size."""
+    return load_volumes(_bronze(spark, data_dir))
+
+
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, users and merchants that are on more than 0.04% of the bronze rows."""
     keys = ("transaction_id", "user_id", "merchant_name")
@@ -64,6 +71,11 @@ def dq_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(audits.rule_failures(flag_rows(_bronze(spark, data_dir)), PAYMENT_RULES))
 
 
+def dq_failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule, the five files, merchants or other values in which its failures pile up most."""
+    return failure_hotspots(flag_rows(_bronze(spark, data_dir)), PAYMENT_RULES)
+
+
 def dq_registry_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How bronze fares under the rules that analysts keep in `dq_rules`."""
     return run_registry(_bronze(spark, data_dir), read_input(spark, data_dir, "dq_rules"))

@@ -106,7 +106,8 @@ REGISTRY_OUTCOMES = f"""
 _UNDECIDED = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in RULES)
 
 ROWS_AT_RISK = f"""
-    SELECT transaction_id, _source_file, if(transaction_id IS NULL, 'null_id', 'undecided') AS cause,
+    SELECT transaction_id, _source_file,
+        if(transaction_id IS NULL, 'null_id', 'undecided') AS cause,
         concat_ws(', ', {_UNDECIDED}) AS undecided_rules
     FROM {flagged(BRONZE, undecided="NULL")} WHERE transaction_id IS NULL OR _dq_passed IS NULL"""
 
@@ -163,7 +164,8 @@ DAILY_DRIFT = f"""
         FROM (SELECT DISTINCT ingest_date, feature FROM delivered) JOIN bins USING (feature)
         LEFT JOIN delivered USING (ingest_date, feature, bin) LEFT JOIN history USING (feature, bin)
         WINDOW histogram AS (PARTITION BY ingest_date, feature))
-    SELECT ingest_date, feature, sum(n)::BIGINT AS day_rows, sum((p - q) * ln(p / q)) AS drift_index,
+    SELECT ingest_date, feature, sum(n)::BIGINT AS day_rows,
+        sum((p - q) * ln(p / q)) AS drift_index,
         drift_index > 0.2 AS drifted
     FROM shares GROUP BY 1, 2"""
 
@@ -176,3 +178,46 @@ RECONCILED_DAYS = """
         SELECT txn_date, count(*) AS payments, sum(amount_usd)::DECIMAL(30,4) AS spend
         FROM silver_txns GROUP BY merchant_name, merchant_category, txn_date)
     GROUP BY 1"""
+
+LOAD_VOLUMES = f"""
+    WITH loaded AS (
+        SELECT time_bucket(INTERVAL 6 HOURS, _ingest_timestamp) AS window_start, _source_file
+        FROM {BRONZE}),
+    windows AS (
+        SELECT window_start, count(_source_file) AS loaded_rows,
+            count(DISTINCT _source_file) AS files
+        FROM (
+            SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 6 HOURS))
+                AS window_start
+            FROM loaded)
+        LEFT JOIN loaded USING (window_start) GROUP BY 1)
+    SELECT *, median(loaded_rows) OVER (PARTITION BY hour(window_start) ORDER BY window_start
+            ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
+        CASE WHEN loaded_rows = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'no_baseline'
+             WHEN loaded_rows < usual_rows / 2 THEN 'low'
+             WHEN loaded_rows > usual_rows * 2 THEN 'high' ELSE 'usual' END AS verdict
+    FROM windows"""
+
+_SUSPECTS = ["_source_file", "merchant_name", "merchant_category", "country", "card_type"]
+
+FAILURE_HOTSPOTS = f"""
+    WITH checks AS (
+        SELECT *, unnest({list(RULES)}) AS rule_name, NOT unnest([{", ".join(RULES)}]) AS fails
+        FROM {flagged(BRONZE)}),
+    rated AS (SELECT *, avg(fails::INT) OVER (PARTITION BY rule_name) AS rate FROM checks),
+    counts AS (
+        SELECT rule_name, field_name, field_value, count(*) AS checked_rows,
+            count(*) FILTER (fails) AS failed_rows, count(*) * any_value(rate) AS expected_rows
+        FROM (
+            SELECT rule_name, fails, rate, unnest({_SUSPECTS}) AS field_name,
+                unnest([{", ".join(_SUSPECTS)}]) AS field_value
+            FROM rated)
+        GROUP BY 1, 2, 3),
+    weighed AS (
+        SELECT *, if(failed_rows > expected_rows,
+            failed_rows * ln(failed_rows / expected_rows) - failed_rows + expected_rows, 0)
+            AS evidence
+        FROM counts)
+    SELECT *, (row_number() OVER (PARTITION BY rule_name
+        ORDER BY evidence DESC, field_name, field_value NULLS LAST))::INT AS suspect_rank
+    FROM weighed WHERE evidence >= 12 QUALIFY suspect_rank <= 5"""

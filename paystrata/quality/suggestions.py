@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -61,13 +62,13 @@ def suggest_rules(
     distinct = {name: profile[name].distinct for name in TEXT_FIELDS}
     codes = [name for name, count in distinct.items() if 0 < count <= MAX_CODES]
     recurring = [name for name, count in distinct.items() if count * MIN_RECURRENCE <= profile.rows]
-    suggestions = _field_rules(profile, _usual_values(history, codes, profile, tolerances), tolerances)
-    pairs = [(cause, effect) for cause in recurring for effect in codes if cause != effect]
+    usual_values = _usual_values(history, codes, profile, tolerances)
 
     fields = [*TEXT_FIELDS, *NUMBER_FIELDS]
     both = history.select(*fields, F.lit(False).alias("is_new"))
     both = both.union(deliveries.select(*fields, F.lit(True)))
-    trials = _try_field_rules(both, suggestions).union(_try_dependencies(both, pairs, tolerances))
+    trials = _try_field_rules(both, _field_rules(profile, usual_values, tolerances))
+    trials = trials.union(_try_dependencies(_pair_counts(both, recurring, codes), tolerances))
     return trials.select(
         "kind",
         "field_name",
@@ -141,22 +142,36 @@ def _try_field_rules(rows: DataFrame, suggestions: Sequence[Suggestion]) -> Data
     return totals.select(F.inline(F.arrays_zip(*columns)))
 
 
-def _try_dependencies(
-    rows: DataFrame, pairs: Sequence[tuple[str, str]], tolerances: Tolerances
-) -> DataFrame:
-    """Find the pairs in which one field nearly determines the other, and count the exceptions.
+def _pair_counts(rows: DataFrame, determinants: Sequence[str], codes: Sequence[str]) -> DataFrame:
+    """The old and new rows per `given` value of a determinant and `value` of a dependent code."""
 
-    Only values that recur in the history are used. A dependency has to explain something, so it
-    must miss at most half as often as always guessing the dependent's commonest value would.
-    """
-    cells = F.array(*(F.array(F.lit(a), F.lit(b), F.col(a), F.col(b)) for a, b in pairs))
+    def counted(causes: Sequence[str]) -> DataFrame:
+        pairs = [(a, b) for a in causes for b in codes if a != b]
+        cells = F.array(*(F.array(F.lit(a), F.lit(b), a, b) for a, b in pairs))
+        return (
+            rows.groupBy(*dict.fromkeys([*causes, *codes]))
+            .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+            .select(F.explode(cells.cast("array<array<string>>")).alias("cell"), "old", "new")
+        )
+
+    # Codes have few combinations, so one count serves all pairs of them.
+    among_codes = counted([name for name in determinants if name in codes])
+    others = [counted([name]) for name in determinants if name not in codes]
     names = (*_PAIR, "given", "value")
-    counts = stage(
-        rows.select(F.explode(cells.cast("array<array<string>>")).alias("cell"), "is_new")
+    return stage(
+        reduce(DataFrame.union, others, among_codes)
         .groupBy(*(F.col("cell")[i].alias(name) for i, name in enumerate(names)))
-        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
         .dropna()
     )
+
+
+def _try_dependencies(counts: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """Find the pairs in which one field nearly determines the other, and count the exceptions.
+
+    Only values that recur in the history are used. A dependency has to explain something, so it
+    must miss at most half as often as always guessing the dependent's commonest value would.
+    """
     usual = F.max(F.struct("old", "value", "new"))
     found = (
         counts.groupBy(*_PAIR, "given")

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folder, new for every process, below which `scratch_path` hands out its paths.
+_OWN_SCRATCH = f"paystrata-{uuid.uuid4().hex}"
+
 
 class Folder:
     """A folder, for the few operations on names and small files that jobs need besides Spark."""
@@ -86,6 +89,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     Only a single-machine session may leave that setting out; it then gets a temporary folder.
     """
+    return f"{_shared_folder(spark)}/{_OWN_SCRATCH}/{purpose}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process has made. Results read from it end with it."""
+    own = Folder(spark, _shared_folder(spark)).below(_OWN_SCRATCH)
+    own._fs.delete(own._at(""), True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -93,4 +106,4 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="paystrata-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/paystrata-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")

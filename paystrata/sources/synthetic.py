@@ -1,6 +1,6 @@
 """Made-up raw payments, to fill a landing area for a demonstration or a load test.
 
-Every value is a function of the seed and the row's number, so the same rows come out on any cluster
+Every value is a function of the seed and the row's place, so the same rows come out on any cluster
 and however often a task is repeated.
 """
 
@@ -11,6 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.functions.times import floor_divide
+
 # Invented merchants and their categories.
 MERCHANTS = {
     "Parcelwick Market": "marketplace",
@@ -36,6 +38,9 @@ STATUS_MIX = {"completed": 90, "pending": 7, "failed": 3}
 LOG_AMOUNT_MEAN, LOG_AMOUNT_SPREAD = 3.5, 1.2
 INFLATION = 50
 
+# A merchant's busy day is made up in lots of this many payments, so that tasks can share it.
+LOT_SIZE = 10_000
+
 
 def generate_payments(
     spark: SparkSession,
@@ -47,38 +52,82 @@ def generate_payments(
     seed: int = 42,
 ) -> DataFrame:
     """`per_day` payments for each of `days` days, with the sender fields as text."""
+    merchant = _Dice(seed).below(len(MERCHANTS), "merchant").cast("int")
+    places = spark.range(days * per_day).withColumns(
+        {
+            "merchant_name": F.lit(list(MERCHANTS))[merchant],
+            "merchant_category": F.lit(list(MERCHANTS.values()))[merchant],
+            "txn_date": F.lit(first_day) + floor_divide(F.col("id"), per_day).cast("int"),
+        }
+    )
+    return _fill_in(places, F.lit(users), faulty_share, _Dice(seed))
+
+
+def imitate_payments(
+    silver: DataFrame, faulty_share: float = 0.03, seed: int = 42, lot_size: int = LOT_SIZE
+) -> DataFrame:
+    """As many made-up payments for each merchant and day as `silver` has, from about as many users.
+
+    A load test then meets the real volumes and hot merchants, but no real id, user or amount.
+    """
+    cell = ("merchant_name", "merchant_category", "txn_date")
+    first, last = F.col("first"), F.col("count") - 1
+    places = (
+        silver.groupBy(*cell)
+        .count()
+        .withColumn("cell", F.md5(F.to_json(F.struct(*cell))))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(lot_size))))
+        .repartition(silver.sparkSession.sparkContext.defaultParallelism, "cell", first)
+        .withColumn("number", F.explode(F.sequence(first, F.least(first + lot_size - 1, last))))
+        .withColumn("id", F.concat_ws(":", "cell", "number"))
+    )
+    users = silver.agg(F.approx_count_distinct("user_id")).scalar()
+    return _fill_in(places, users, faulty_share, _Dice(seed))
 
-    def uniform(purpose: str) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), "id"), 12)
+
+class _Dice:
+    """Random draws for a row, one for each purpose, that depend only on the seed and its `id`."""
+
+    def __init__(self, seed: int):
+        self._inputs = (F.lit(seed), F.col("id"))
+
+    def uniform(self, purpose: str) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *self._inputs), 12)
         return (bits + 0.5) / 2**52
 
-    def below(limit: int, purpose: str) -> Column:
-        return F.floor(uniform(purpose) * limit)
+    def normal(self, purpose: str) -> Column:
+        radius = F.sqrt(-2 * F.ln(self.uniform(f"{purpose} radius")))
+        return radius * F.cos(math.tau * self.uniform(f"{purpose} angle"))
 
-    def pick(mix: Mapping[str, int], purpose: str) -> Column:
+    def below(self, limit: int | Column, purpose: str) -> Column:
+        return F.floor(self.uniform(purpose) * limit)
+
+    def pick(self, mix: Mapping[str, int], purpose: str) -> Column:
         urn = [value for value, weight in mix.items() for _ in range(weight)]
-        return F.lit(urn)[below(len(urn), purpose).cast("int")]
+        return F.lit(urn)[self.below(len(urn), purpose).cast("int")]
+
+    def uuid(self) -> Column:
+        digest = F.md5(F.concat_ws(":", *self._inputs))
+        return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
 
-    normal = F.sqrt(-2 * F.ln(uniform("radius"))) * F.cos(math.tau * uniform("angle"))
-    amount = F.exp(LOG_AMOUNT_MEAN + LOG_AMOUNT_SPREAD * normal).cast("decimal(12,2)")
-    luck = uniform("fault")
+def _fill_in(places: DataFrame, users: Column, faulty_share: float, dice: _Dice) -> DataFrame:
+    """Make up a payment for each row that has an `id`, a merchant and a day."""
+    amount = F.exp(LOG_AMOUNT_MEAN + LOG_AMOUNT_SPREAD * dice.normal("amount"))
+    luck = dice.uniform("fault")
     fault = F.when(luck < faulty_share / 2, -1).when(luck < faulty_share, INFLATION).otherwise(1)
-    day = F.date_add(F.lit(first_day), F.expr(f"int(id div {per_day})"))
-    moment = day.cast("timestamp_ntz") + F.make_dt_interval(secs=below(86_400, "second"))
-    digest = F.md5(F.concat_ws(":", F.lit(seed), "id"))
-    merchant = below(len(MERCHANTS), "merchant").cast("int")
+    time_of_day = F.make_dt_interval(secs=dice.below(86_400, "second"))
     fields = {
-        "transaction_id": F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
-        "user_id": F.format_string("USR_%05d", below(users, "user") + 1),
-        "merchant_name": F.lit(list(MERCHANTS))[merchant],
-        "merchant_category": F.lit(list(MERCHANTS.values()))[merchant],
-        "amount": amount * fault,
-        "currency": pick(CURRENCY_MIX, "currency"),
-        "card_type": pick(CARD_MIX, "card"),
-        "country": pick(COUNTRY_MIX, "country"),
-        "is_online": pick(CHANNEL_MIX, "channel"),
-        "timestamp": moment,
-        "status": pick(STATUS_MIX, "status"),
+        "transaction_id": dice.uuid(),
+        "user_id": F.format_string("USR_%05d", dice.below(users, "user") + 1),
+        "merchant_name": F.col("merchant_name"),
+        "merchant_category": F.col("merchant_category"),
+        "amount": amount.cast("decimal(12,2)") * fault,
+        "currency": dice.pick(CURRENCY_MIX, "currency"),
+        "card_type": dice.pick(CARD_MIX, "card"),
+        "country": dice.pick(COUNTRY_MIX, "country"),
+        "is_online": dice.pick(CHANNEL_MIX, "channel"),
+        "timestamp": F.col("txn_date").cast("timestamp_ntz") + time_of_day,
+        "status": dice.pick(STATUS_MIX, "status"),
     }
-    numbers = spark.range(days * per_day)
-    return numbers.select(*(value.cast("string").alias(name) for name, value in fields.items()))
+    return places.select(*(value.cast("string").alias(name) for name, value in fields.items()))

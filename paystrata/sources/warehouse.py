@@ -11,6 +11,7 @@ import json
 import logging
 import re
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
@@ -35,6 +36,8 @@ _HISTORY = {
     "table_rows": "bigint",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Opening a file costs more than writing a few rows, so even small days are shared among tasks.
+_SHARE_SMALL_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 class VerificationError(RuntimeError):
@@ -174,6 +177,14 @@ class Table:
         kept = {name: count for name, count in state.folders.items() if _day_of(name) not in days}
         return self._add("replace_days", replace(state, folders=kept), rows, tags)
 
+    def compact(self) -> list[str]:
+        """Rewrite the days that several writes have left in small files, and return them."""
+        writes = Counter(map(_day_of, self._by_day().folders))
+        scattered = sorted(day for day, count in writes.items() if count > 1)
+        if scattered:
+            self.replace_days(scattered, self.read(scattered))
+        return scattered
+
     def add_columns(self, columns: Columns) -> None:
         """Add the columns that the table lacks. Stored rows stay as they are and read as null."""
         state = self.current
@@ -216,7 +227,8 @@ class Table:
             rows = rows.hint("rebalance", day_column)
         sent = Observation()
         writer = rows.observe(sent, F.count("*").alias("rows")).write
-        writer.parquet(self._folder.path(folder), partitionBy=day_column)
+        with defaults(rows.sparkSession, _SHARE_SMALL_DAYS if day_column else {}):
+            writer.parquet(self._folder.path(folder), partitionBy=day_column)
 
         stored = self._scan(dict(rows.dtypes), [folder])
         if day_column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.measures import failures, is_failed, sum_if
-from paystrata.operators.merge import replace_rows
+from paystrata.operators.merge import upsert
+from paystrata.operators.ranking import first_per_group
 from paystrata.operators.reuse import cached
 from paystrata.plans.cleaning import STANDARD, Policy, flag_rows
 from paystrata.plans.gold import MERCHANT_DAY, day_figures, merchant_figures, with_update_time
@@ -49,15 +50,14 @@ def track_merchant_mart(
         .groupBy(*MERCHANT_DAY)
         .agg(*merchant_figures(payments=F.count("amount_usd"), users=F.count("user_id")))
     )
-    return _keep_current(
-        warehouse,
-        MERCHANT_MART,
-        with_update_time(mart),
-        MERCHANT_DAY,
-        every,
-        day_column="txn_date",
-        large_state=True,
-    )
+    mart = with_update_time(mart)
+    table = warehouse.table(MERCHANT_MART).create(dict(mart.dtypes), "txn_date")
+
+    def merge(batch: Batch) -> None:
+        with cached(batch.rows) as changed:
+            upsert(table, changed, MERCHANT_DAY)
+
+    return start_job(warehouse, MERCHANT_MART, mart, merge, every, large_state=True)
 
 
 def monitor_rules(
@@ -93,7 +93,8 @@ def watch_failures(
     min_failures: int = 2,
     min_failed_pct: int = 25,
 ) -> StreamingQuery:
-    """Keep an alert for each merchant and sliding hour with many failures, for as long as it holds."""
+    """Keep an alert for each merchant and sliding hour with many failures, while that holds."""
+    failed = F.col("failed_count")
     hours = (
         silver.groupBy("merchant_name", F.window("txn_timestamp", "60 minutes", "15 minutes"))
         .agg(
@@ -101,11 +102,12 @@ def watch_failures(
             failures().alias("failed_count"),
             sum_if(is_failed(), "amount_usd").alias("failed_usd"),
         )
+        # Failures only ever add up, so an hour with too few has no alert to withdraw either.
+        .where(failed >= min_failures)
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "window_start")
     )
-    failed = F.col("failed_count")
-    alarming = (failed >= min_failures) & (failed * 100 >= F.col("txn_count") * min_failed_pct)
+    alarming = failed * 100 >= F.col("txn_count") * min_failed_pct
     keys = ["merchant_name", "window_start"]
     return _keep_current(
         warehouse, FAILURE_ALERTS, hours, keys, every, only=alarming, large_state=True
@@ -120,15 +122,15 @@ def _keep_current(
     every: str | None,
     *,
     only: Column | None = None,
-    day_column: str | None = None,
     large_state: bool = False,
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table, or `only` those of its groups that meet a test."""
-    table = warehouse.table(name).create(dict(groups.dtypes), day_column)
+    """Mirror a streaming aggregate, or `only` some of its groups, in a table of modest size."""
+    table = warehouse.table(name).create(dict(groups.dtypes))
 
     def mirror(batch: Batch) -> None:
-        with cached(batch.rows) as changed:
-            wanted = changed if only is None else changed.where(only)
-            replace_rows(table, changed.select(*keys), wanted)
+        changed = batch.rows.withColumn("is_stale", F.lit(False))
+        both = changed.union(table.read().withColumn("is_stale", F.lit(True)))
+        current = first_per_group(both, keys, ["is_stale"]).drop("is_stale")
+        table.overwrite(current if only is None else current.where(only))
 
     return start_job(warehouse, name, groups, mirror, every, large_state=large_state)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paystrata.functions.exact import with_doubles
 from paystrata.operators.joins import lookup_side
 from paystrata.operators.rules import REASON
-from paystrata.plans.gold import UPDATED_AT
+from paystrata.plans.gold import MERCHANT_DAY, UPDATED_AT
 from paystrata.plans.tables import BRONZE, MERCHANT_MART, QUARANTINE, SILVER
 from paystrata.schemas import PAYMENT_COLUMNS, SENDER_FIELDS
 from paystrata.sources.archive import file_arrivals, restore_files
@@ -25,12 +25,8 @@ from paystrata.sources.warehouse import Warehouse, scratch_warehouse
 from paystrata.streaming import aggregates, ingest, sessions, settlement
 from paystrata.streaming.routing import route_first_deliveries
 
-# The column that tells when the rows of each input table arrived.
-_ARRIVED_AT = {
-    "bronze_txns": "_ingest_timestamp",
-    "silver_txns": "_ingest_timestamp",
-    "status_changes": "received_at",
-}
+# The columns of a clean payment that all jobs use. A replay carries only what its job needs.
+_OUTCOME = ("status", "amount_usd")
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +46,7 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and quarantine together, holding each payment's first delivery."""
-    warehouse = _replay(spark, data_dir, route_first_deliveries, "bronze_txns")
+    warehouse = _run(route_first_deliveries, _deliveries(spark, data_dir))
     good, bad = (
         _table(warehouse, name).withColumn("destination", F.lit(name))
         for name in (SILVER, QUARANTINE)
@@ -61,46 +57,54 @@ def stream_silver_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPIs as a stream keeps them, with approximate active users."""
-    warehouse = _replay(spark, data_dir, aggregates.track_daily_metrics, "silver_txns")
-    return _table(warehouse, aggregates.DAILY_METRICS)
+    payments = _payments(spark, data_dir, "txn_date", "user_id", "is_online")
+    return _table(_run(aggregates.track_daily_metrics, payments), aggregates.DAILY_METRICS)
 
 
 def stream_merchant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact merchant mart as a stream keeps it."""
-    warehouse = _replay(spark, data_dir, aggregates.track_merchant_mart, "silver_txns")
-    return _table(warehouse, MERCHANT_MART).drop(UPDATED_AT)
+    payments = _payments(spark, data_dir, *MERCHANT_DAY, "user_id", "is_online")
+    return _table(_run(aggregates.track_merchant_mart, payments), MERCHANT_MART).drop(UPDATED_AT)
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and alerts per quality rule and six-hour load window."""
-    warehouse = _replay(spark, data_dir, aggregates.monitor_rules, "bronze_txns")
+    warehouse = _run(aggregates.monitor_rules, _deliveries(spark, data_dir))
     return _table(warehouse, aggregates.RULE_MONITOR)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a merchant's payments failed in numbers."""
-    warehouse = _replay(spark, data_dir, aggregates.watch_failures, "silver_txns")
-    return _table(warehouse, aggregates.FAILURE_ALERTS)
+    payments = _payments(spark, data_dir, "merchant_name", "txn_timestamp")
+    return _table(_run(aggregates.watch_failures, payments), aggregates.FAILURE_ALERTS)
 
 
 def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pending payment was settled, or that it was not within three days."""
-    job = settlement.track_settlements
-    warehouse = _replay(spark, data_dir, job, "silver_txns", "status_changes")
+    payments = _payments(spark, data_dir, "transaction_id", "txn_timestamp", "txn_date")
+    notices = Replay(read_input(spark, data_dir, "status_changes"), "received_at")
+    warehouse = _run(settlement.track_settlements, payments, notices)
     return _table(warehouse, settlement.SETTLEMENTS).drop("txn_date")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cardholder's spending sessions, separated by half an hour of quiet."""
-    warehouse = _replay(spark, data_dir, sessions.track_sessions, "silver_txns")
+    payments = _payments(spark, data_dir, "user_id", "txn_timestamp")
+    warehouse = _run(sessions.track_sessions, payments)
     return _table(warehouse, sessions.SESSIONS).drop(sessions.END_DATE)
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *inputs: str
-) -> Warehouse:
-    warehouse = scratch_warehouse(spark)
-    replays = [Replay(read_input(spark, data_dir, name), _ARRIVED_AT[name]) for name in inputs]
+def _deliveries(spark: SparkSession, data_dir: str) -> Replay:
+    return Replay(read_input(spark, data_dir, "bronze_txns"), "_ingest_timestamp")
+
+
+def _payments(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
+    silver = read_input(spark, data_dir, "silver_txns")
+    return Replay(silver.select(*columns, *_OUTCOME, "_ingest_timestamp"), "_ingest_timestamp")
+
+
+def _run(job: Callable[..., StreamingQuery], *replays: Replay) -> Warehouse:
+    warehouse = scratch_warehouse(replays[0].stream.sparkSession)
     play(partial(job, warehouse), *replays)
     return warehouse
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from paystrata.operators.joins import sized
 from paystrata.operators.reuse import cached
 from paystrata.plans.cleaning import STANDARD, Policy, flag_payments
-from paystrata.plans.silver import create_silver_tables, split_payments
+from paystrata.plans.silver import create_silver_tables, split_payments, without_ids
 from paystrata.sources.warehouse import Warehouse
 from paystrata.streaming.batches import Batch, start_job
 
@@ -23,11 +24,11 @@ def route_first_deliveries(
     def route(batch: Batch) -> None:
         key = "transaction_id"
         seen = silver.read().select(key).union(quarantine.read().select(key))
-        # Rows without an id match nothing, and so stay out of the join's shuffle.
-        unseen = batch.rows.where(f"{key} IS NOT NULL").join(seen, key, "left_anti")
-        fresh = unseen.unionByName(batch.rows.where(f"{key} IS NULL"))
-        with cached(flag_payments(fresh, policy, earliest=True)) as flagged:
-            for table, rows in zip((silver, quarantine), split_payments(flagged, policy)):
+        with (
+            cached(seen.join(sized(batch.rows.select(key)), key, "left_semi")) as copies,
+            cached(flag_payments(without_ids(batch.rows, copies), policy, earliest=True)) as fresh,
+        ):
+            for table, rows in zip((silver, quarantine), split_payments(fresh, policy)):
                 if batch.is_new_to(table):
                     table.append(rows, batch.tags)
 

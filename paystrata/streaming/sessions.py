@@ -1,7 +1,7 @@
 """Group streamed payments into each cardholder's spending sessions.
 
 Spark's session windows need a watermark to emit anything, and then drop late payments and hold back
-open sessions. So sessions live in a table, and each batch is merged into the ones that it touches.
+open sessions. So sessions live in a table, and each batch is merged into the days that it touches.
 """
 
 from datetime import timedelta
@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.measures import failures, revenue
 from paystrata.functions.times import micros, time_slice, utc_date
-from paystrata.operators.merge import replace_rows
-from paystrata.operators.reuse import cached
-from paystrata.sources.warehouse import Table, Tags, Warehouse
+from paystrata.operators.merge import distinct_days
+from paystrata.sources.warehouse import Table, Warehouse
 from paystrata.streaming.batches import Batch, start_job
 
 SESSIONS = "user_sessions"
@@ -42,21 +41,19 @@ def track_sessions(
 
     def extend(batch: Batch) -> None:
         if batch.is_new_to(sessions):
-            _merge_payments(sessions, batch.rows, gap, batch.tags)
+            days = _days_concerned(sessions, batch.rows, gap)
+            extended = extend_sessions(sessions.read(days), batch.rows, gap)
+            sessions.replace_days(days, extended, batch.tags)
 
     return start_job(warehouse, SESSIONS, silver, extend, every)
 
 
-def _merge_payments(sessions: Table, payments: DataFrame, gap: timedelta, tags: Tags) -> None:
-    """Join new payments with the stored sessions that they extend or connect.
+def extend_sessions(sessions: DataFrame, payments: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that result when new payments open, extend or connect earlier ones.
 
     Payments in one slice of time as long as the gap are surely in one session, so they are added up
-    first. A user then has at most one new and one stored piece per slice, however busy they are.
+    first. A user then has at most one new and one earlier piece per slice, however busy they are.
     """
-    earliest = F.timestamp_micros(F.unix_micros(F.min("txn_timestamp")) - micros(gap))
-    first_day = payments.agg(utc_date(earliest).cast("string")).first()[0]
-    if first_day is None:
-        return
     fresh = payments.groupBy("user_id", time_slice("txn_timestamp", gap).alias("slice")).agg(
         F.min("txn_timestamp").alias("session_start"),
         F.max("txn_timestamp").alias("session_end"),
@@ -64,25 +61,33 @@ def _merge_payments(sessions: Table, payments: DataFrame, gap: timedelta, tags:
         failures().alias("failed_count"),
         revenue().alias("completed_usd"),
     )
-    stored = sessions.read([day for day in sessions.current.days if day >= first_day])
-    is_fresh = F.col(END_DATE).isNull()
-
-    by_start = Window.partitionBy("user_id").orderBy("session_start", END_DATE)
+    by_start = Window.partitionBy("user_id").orderBy("session_start")
     reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     quiet = F.unix_micros("session_start") - F.unix_micros(reached)
-    touched = (
-        stored.unionByName(fresh.drop("slice"), allowMissingColumns=True)
+    return (
+        sessions.drop(END_DATE)
+        .unionByName(fresh.drop("slice"))
         .withColumn("opens", quiet > micros(gap))
         .withColumn("session", F.count_if("opens").over(by_start))
-        .withColumn("touched", F.bool_or(is_fresh).over(Window.partitionBy("user_id", "session")))
-        .where("touched")
-    )
-    with cached(touched) as pieces:
-        merged = pieces.groupBy("user_id", "session").agg(
+        .groupBy("user_id", "session")
+        .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             *(F.sum(name).alias(name) for name in ("txn_count", "failed_count", "completed_usd")),
             utc_date(F.max("session_end")).alias(END_DATE),
         )
-        absorbed = pieces.where(~is_fresh).select("user_id", "session_start", END_DATE)
-        replace_rows(sessions, absorbed, merged.drop("session"), tags)
+        .drop("session")
+    )
+
+
+def _days_concerned(sessions: Table, payments: DataFrame, gap: timedelta) -> set[str]:
+    """The days within `gap` of a new payment, and the later ones to which their sessions last."""
+    moment = F.unix_micros("txn_timestamp")
+    first, last = (utc_date(F.timestamp_micros(moment + micros(step))) for step in (-gap, gap))
+    near = distinct_days(payments, first, last)
+    later = {day for day in sessions.current.days if near and day > min(near)} - near
+    if not later:
+        return near
+    span = F.sequence(utc_date("session_start"), END_DATE).cast("array<string>")
+    lasting = sessions.read(later).where(F.exists(span, lambda day: day.isin(near)))
+    return near | distinct_days(lasting, F.col(END_DATE), F.col(END_DATE))

@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.measures import is_pending
 from paystrata.functions.times import micros, utc_date
+from paystrata.operators.joins import salted_join
 from paystrata.operators.merge import distinct_days
 from paystrata.operators.ranking import first_per_group
 from paystrata.operators.reuse import cached
-from paystrata.plans.statuses import readable_notices
+from paystrata.plans.statuses import one_notice_per_instant, readable_notices
 from paystrata.sources.warehouse import Warehouse
 from paystrata.streaming.batches import Batch, start_job
 
@@ -29,9 +30,11 @@ _NOTICE = ("transaction_id", "change_id", "changed_at", "new_status")
 def settle(payments: DataFrame, notices: DataFrame, patience: timedelta) -> DataFrame:
     """Each payment with the `outcome` and time of its first notice within `patience`, if any."""
     wait = F.unix_micros("changed_at") - F.unix_micros("txn_timestamp")
-    in_time = [F.col("transaction_id") == F.col("addressee"), wait.between(0, micros(patience))]
-    paired = payments.join(notices.withColumnRenamed("transaction_id", "addressee"), in_time, "left")
-    return first_per_group(paired, ["transaction_id"], ["changed_at", "change_id"]).select(
+    key = "transaction_id"
+    news = one_notice_per_instant(notices, F.asc("change_id"))
+    paired = salted_join(news, payments.select(key, "txn_timestamp"), key, spread_by="changed_at")
+    in_time = paired.where(wait.between(0, micros(patience))).select(*news.columns)
+    return payments.join(first_per_group(in_time, [key], ["changed_at"]), key, "left").select(
         *payments.columns,
         F.coalesce("new_status", F.lit("timed_out")).alias("outcome"),
         F.col("changed_at").alias("settled_at"),
@@ -45,7 +48,7 @@ def track_settlements(
     every: str | None = None,
     patience: timedelta = timedelta(hours=72),
 ) -> StreamingQuery:
-    """Keep the outcome of every pending payment. It is `timed_out` until a notice says otherwise."""
+    """Keep every pending payment's outcome. It is `timed_out` until a notice says otherwise."""
     pending = silver.where(is_pending()).select(*_PAYMENT)
     settling = readable_notices(notices).where(F.col("new_status") != "pending").select(*_NOTICE)
     notice_log = warehouse.table(SETTLING_NOTICES).create(dict(settling.dtypes))
@@ -78,5 +81,5 @@ def track_settlements(
 def _days_concerned(news: DataFrame, reach: timedelta) -> set[str]:
     """The days of new payments, and all days whose payments a new notice could settle."""
     changed = utc_date("changed_at")
-    days = F.coalesce(F.sequence(F.date_sub(changed, reach.days), changed), F.array("txn_date"))
-    return distinct_days(news.select(F.explode(days).alias("day")), F.col("day"))
+    first = F.coalesce(F.date_sub(changed, reach.days), "txn_date")
+    return distinct_days(news, first, F.coalesce(changed, "txn_date"))

@@ -49,7 +49,8 @@ SESSIONS = f"""
             + lag(txn_timestamp) OVER (PARTITION BY user_id ORDER BY txn_timestamp) AS opens
         FROM {SILVER}),
     numbered AS (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY txn_timestamp) AS visit
+        SELECT *,
+            count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY txn_timestamp) AS visit
         FROM gaps)
     SELECT user_id, min(txn_timestamp) AS session_start, max(txn_timestamp) AS session_end,
         count(*) AS txn_count, {FAILURES} AS failed_count, {batch.REVENUE}::DOUBLE AS completed_usd

@@ -193,7 +193,8 @@ def _landing_lines(rng: random.Random) -> Iterator[dict]:
     rows = _deliveries(rng, [], 150)
     for path, header in headers.items():
         fields = [name.strip('"').lower() for name in header]
-        records = [[_cell(rng, row.get(f, "T1")) for f in fields] for row in rng.choices(rows, k=40)]
+        sent = rng.choices(rows, k=40)
+        records = [[_cell(rng, row.get(field, "T1")) for field in fields] for row in sent]
         records += [records[0][:3], [*records[1], "x", ""], header, [""], ["  "], ["", ""], ["#"]]
         rng.shuffle(records)
         files[path] = [",".join(cells) for cells in (header, *records)]
@@ -201,7 +202,7 @@ def _landing_lines(rng: random.Random) -> Iterator[dict]:
         landed = at(rng.choice(["2025-05-02", "2025-05-05", "2025-05-08", "2025-05-09"]))
         for number, line in enumerate(lines, start=1):
             earlier = timedelta(seconds=len(lines) - number)
-            yield {"file_path": path, "line_no": number, "line": line, "landed_at": landed - earlier}
+            yield dict(zip(INPUT_TABLES["landing_lines"], (path, number, line, landed - earlier)))
 
 
 def _cell(rng: random.Random, value: str | None) -> str:

@@ -18,7 +18,8 @@ from tests.compare import assert_same_rows, connect, rows_of
 
 
 def test_name_clusters_equal_those_of_comparing_all_pairs(spark, data_dir):
-    counted = "SELECT merchant_name, count(*) FROM silver_txns WHERE merchant_name NOT NULL GROUP BY 1"
+    counted = """SELECT merchant_name, count(*) FROM silver_txns
+        WHERE merchant_name NOT NULL GROUP BY 1"""
     payments = dict(connect(data_dir).sql(counted).fetchall())
     plain = {name: re.sub(r" #[0-9]+\Z", "", name.lower()) for name in payments}
     pairs = combinations_with_replacement(set(plain.values()), 2)

@@ -85,7 +85,8 @@ def test_parse_timestamp_takes_only_real_times_in_the_one_format(spark):
         "2025-01-01 00:00:00\n",
         None,
     ]
-    expected = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)} | dict.fromkeys(unreadable)
+    expected = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)}
+    expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, parse_timestamp, expected) == expected
 
 

@@ -11,11 +11,13 @@ from paystrata.plans import bronze
 from paystrata.plans.bronze import LoadReport, files_set_aside, load_new_files, reload_bronze
 from paystrata.plans.cleaning import flag_rows
 from paystrata.plans.drills import run_until_stopped
+from paystrata.plans.queries import landing_lookalike
 from paystrata.plans.tables import BRONZE, LANDING_FILES
 from paystrata.schemas import LANDING_LINES, SENDER_FIELDS, SchemaError
 from paystrata.sources.archive import restore_files
+from paystrata.sources.inputs import read_input
 from paystrata.sources.landing import Layout, export_batches, read_batches
-from paystrata.sources.synthetic import MERCHANTS, generate_payments
+from paystrata.sources.synthetic import MERCHANTS, generate_payments, imitate_payments
 from tests.builders import HEADER, at, bronze_frame, delivery, frame, land, record
 from tests.compare import in_order, rows_of
 
@@ -34,7 +36,10 @@ def loaded(warehouse, *columns):
 def test_exported_text_survives_both_ways_of_reading_it(spark, warehouse, landing):
     rng = random.Random(1)
     # Deliberately corrupted text, made of the characters that CSV treats specially.
-    texts = [["".join(rng.choices(' ,"\\\t#é🌿a', k=rng.randrange(5))) for _ in SENDER_FIELDS] for _ in range(500)]
+    texts = [
+        ["".join(rng.choices(' ,"\\\t#é🌿a', k=rng.randrange(5))) for _ in SENDER_FIELDS]
+        for _ in range(500)
+    ]
     texts.append([""] * len(SENDER_FIELDS))
     raw = frame(spark, dict.fromkeys(SENDER_FIELDS, "string"), texts)
     expected = in_order(tuple(text or None for text in row) for row in texts)
@@ -161,3 +166,18 @@ def test_generated_payments_have_the_stated_distributions(spark):
     assert (payments.currency == "USD").mean() == pytest.approx(4 / 7, abs=0.015)
     assert payments.amount.astype(float).median() == pytest.approx(33, abs=1.5)
     assert payments._dq_passed.mean() == pytest.approx(0.985, abs=0.003)
+
+
+def test_lookalike_batches_have_silvers_volumes_and_none_of_its_ids(spark, data_dir):
+    silver = read_input(spark, data_dir, "silver_txns")
+    landed = landing_lookalike(spark, data_dir).withColumn("txn_date", F.to_date("timestamp"))
+    cell = [F.nullif(name, F.lit("")) for name in ("merchant_name", "merchant_category")]
+    assert rows_of(landed.select(*cell, "txn_date")) == rows_of(silver.select(*cell, "txn_date"))
+    assert landed.select("transaction_id").distinct().count() == silver.count()
+    for identity in ("transaction_id", "user_id"):
+        assert landed.join(silver, identity).isEmpty()
+
+
+def test_imitated_payments_do_not_depend_on_how_a_busy_day_is_shared(spark, odd_dir):
+    silver = read_input(spark, odd_dir, "silver_txns")
+    assert rows_of(imitate_payments(silver, lot_size=2)) == rows_of(imitate_payments(silver))

@@ -60,7 +60,8 @@ def test_amount_limits_are_strict_and_apply_to_dollars(spark):
 
 
 def test_cleaning_is_the_same_without_ansi_mode(spark, configure):
-    rows = [delivery("1", **{field: v}) for field in ("amount", "timestamp") for v in ODD_VALUES[field]]
+    parsed = ("amount", "timestamp")
+    rows = [delivery("1", **{field: value}) for field in parsed for value in ODD_VALUES[field]]
     strict = rows_of(conform(bronze_frame(spark, *rows)))
     configure({"spark.sql.ansi.enabled": "false"})
     assert rows_of(conform(bronze_frame(spark, *rows))) == strict
@@ -138,7 +139,8 @@ def test_a_replay_moves_repaired_rows_once_even_if_it_is_stopped(spark, warehous
     build_silver(warehouse, bronze_frame(spark, mendable, *hopeless))
     run_until_stopped(replay_quarantine, warehouse, QUARANTINE)
     replay_quarantine(warehouse)
-    assert rows_of(replay_quarantine(warehouse).select("transaction_id", "released")) == [("2", False)]
+    outcomes = replay_quarantine(warehouse)
+    assert rows_of(outcomes.select("transaction_id", "released")) == [("2", False)]
     assert contents(warehouse, SILVER, "transaction_id", "amount_usd") == [("1", Decimal("4.86"))]
     assert contents(warehouse, QUARANTINE, "transaction_id") == [("2",), (None,)]
 
@@ -147,9 +149,10 @@ def test_a_replay_moves_repaired_rows_once_even_if_it_is_stopped(spark, warehous
 def test_feeds_of_notices_give_the_same_table_in_any_order(spark, warehouse, order):
     early, late = at("2025-03-04"), at("2025-03-05")
     feeds = [
-        [notice(1, "a", "voided", early), notice(2, "b", "failed", early), notice(3, "x", "failed", early)],
-        [notice(4, "a", " Pending", late), notice(5, "b", "voided", late), notice(6, "c", "?", late)],
+        [(1, "a", "voided", early), (2, "b", "failed", early), (3, "x", "failed", early)],
+        [(4, "a", " Pending", late), (5, "b", "voided", late), (6, "c", "?", late)],
     ]
+    feeds = [[notice(*fields) for fields in feed] for feed in feeds]
     write_silver(warehouse, silver_frame(spark, *map(payment, "abc")))
     first = notice_frame(spark, *feeds[order[0]])
     run_until_stopped(lambda target: apply_notices(target, first), warehouse, SILVER)
@@ -175,7 +178,8 @@ def test_the_period_summary_takes_the_earliest_peak_and_weighs_days_equally(spar
     later = {"txn_timestamp": at("2025-03-04")}
     failed = [payment(name, status="failed", **later) for name in "cd"]
     kpis = gold.daily_kpis(silver_frame(spark, payment("a"), payment("b", **later), *failed))
-    assert rows_of(reports.period_summary(kpis)) == [(20, 4, Decimal("33.34"), date(2025, 3, 3), 10)]
+    summary = rows_of(reports.period_summary(kpis))
+    assert summary == [(20, 4, Decimal("33.34"), date(2025, 3, 3), 10)]
 
 
 def test_a_refresh_rewrites_only_the_days_that_changed(spark, warehouse):
@@ -236,6 +240,19 @@ def test_a_restart_does_only_the_stages_that_are_missing(warehouse, undisturbed,
     assert dict(rows_of(layer_listing(warehouse).drop("row_count"))) == dict(zip(LAYERS, runs))
 
 
+def test_updates_carry_on_from_a_build_and_do_not_pass_for_a_stopped_one(warehouse, tmp_path):
+    landing = land(tmp_path / "in", FILES)
+    build_layers(warehouse, landing)
+    load_new_files(warehouse, land(tmp_path / "in", {"b2/a.csv": [HEADER, record("4")]}))
+    catch_up_silver(warehouse)
+    gold.refresh_marts(warehouse)
+    rows_merged = warehouse.table(SILVER).current.rows_written
+
+    build_layers(warehouse, land(tmp_path / "in", {"b3/a.csv": [HEADER, record("5")]}))
+    assert contents(warehouse, KPI_MART, "total_transactions") == [(4,)]
+    assert rows_merged == 1
+
+
 def test_a_run_after_a_finished_one_builds_everything_anew(spark, tmp_path):
     landing, location = land(tmp_path / "in", FILES), str(tmp_path / "lake")
     run_medallion(spark, landing, "rebuilt_twice", location)

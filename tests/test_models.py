@@ -29,12 +29,14 @@ def odd_silver(spark, odd_dir):
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
+    wins = scores.rank()[labels].sum() - positives * (positives + 1) / 2
+    return wins / positives / (~labels).sum()
 
 
 def altered_from(silver, day, column, value):
     """Silver with another value in a column from a day on."""
-    return silver.withColumn(column, F.when(F.col("txn_date") >= day, value).otherwise(F.col(column)))
+    altered = F.when(F.col("txn_date") >= day, value).otherwise(F.col(column))
+    return silver.withColumn(column, altered)
 
 
 def scores(result):
@@ -69,21 +71,24 @@ def test_failure_risk_scores_every_later_payment_blind_to_its_status(odd_silver,
 def test_inflation_model_halves_the_error_of_the_base_rate(spark, sample_dir):
     scored = queries.inflated_amount_model(spark, sample_dir).dropna().toPandas()
     earlier = f"silver_txns JOIN {VERDICTS} USING (transaction_id) WHERE txn_date < '2025-03-01'"
-    [(share,)] = connect(sample_dir).sql(f"SELECT avg(reviewed_inflated::INT) FROM {earlier}").fetchall()
+    taught = connect(sample_dir).sql(f"SELECT avg(reviewed_inflated::INT) FROM {earlier}")
+    [(share,)] = taught.fetchall()
     truth = scored.reviewed_inflated
     assert area_under_roc(truth, scored.inflated_probability) >= 0.93
     assert ((truth - scored.inflated_probability) ** 2).mean() <= ((truth - share) ** 2).mean() / 2
 
 
-def test_inflation_model_scores_every_later_payment_blind_to_its_verdict(spark, odd_silver, odd_dir):
+def test_inflation_scores_every_later_payment_blind_to_its_verdict(spark, odd_silver, odd_dir):
     reviews = read_input(spark, odd_dir, "amount_reviews")
     scored = score_inflation(odd_silver, reviews, FIRST_SCORED_DAY)
     expected = f"""SELECT transaction_id, reviewed_inflated
-        FROM silver_txns LEFT JOIN {VERDICTS} USING (transaction_id) WHERE txn_date >= '2025-03-01'"""
+        FROM silver_txns LEFT JOIN {VERDICTS} USING (transaction_id)
+        WHERE txn_date >= '2025-03-01'"""
     valid = scored.where("inflated_probability BETWEEN 0 AND 1").drop("inflated_probability")
     assert_matches_sql(valid, expected, odd_dir)
     earlier = odd_silver.where(F.col("txn_date") < FIRST_SCORED_DAY)
-    blind = score_inflation(odd_silver, reviews.join(earlier, "transaction_id", "semi"), FIRST_SCORED_DAY)
+    earlier_reviews = reviews.join(earlier, "transaction_id", "semi")
+    blind = score_inflation(odd_silver, earlier_reviews, FIRST_SCORED_DAY)
     assert scores(blind) == pytest.approx(scores(scored))
 
 
@@ -96,7 +101,8 @@ def test_categories_are_right_also_for_unseen_names(spark, sample_dir):
             WHERE txn_date < '2025-03-01' AND merchant_name || merchant_category IS NOT NULL))
         FROM (
             SELECT merchant_name, (predicted_category = s.merchant_category)::INT AS hit
-            FROM predicted JOIN silver_txns s USING (transaction_id) WHERE merchant_name IS NOT NULL)"""
+            FROM predicted JOIN silver_txns s USING (transaction_id)
+            WHERE merchant_name IS NOT NULL)"""
     ).fetchall()
     assert overall >= 0.95
     assert unseen >= 0.8
@@ -131,7 +137,8 @@ def test_no_payments_give_no_rows(spark, empty_dir, query):
 
 def test_segments_are_tight_and_hold_their_nearest_users(spark, sample_dir):
     segmented = queries.user_segments(spark, sample_dir)
-    habits = """SELECT user_id, ln(count(*)) AS log_txn_count, avg(ln(amount_usd)) AS mean_log_amount,
+    habits = """
+        SELECT user_id, ln(count(*)) AS log_txn_count, avg(ln(amount_usd)) AS mean_log_amount,
         avg((is_online IS TRUE)::INT) AS online_share, avg((txn_hour < 6)::INT) AS night_share
         FROM silver_txns GROUP BY 1"""
     assert_matches_sql(segmented.drop("segment"), habits, sample_dir)

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import floor_divide
+from paystrata.operators.bitsets import BIT, WORD, with_member_bits
 from paystrata.operators.cooccurrence import top_partners
 from paystrata.operators.graph import chain_roots, connected_components
-from paystrata.operators.joins import join_with_nulls, lookup_side
+from paystrata.operators.joins import join_with_nulls, lookup_side, salted_join, sized
 from paystrata.operators.ordered import running_totals, value_periods
 from paystrata.operators.quantiles import order_statistics
 from paystrata.operators.ranking import deduplicate, top_per_group, top_rows
@@ -64,13 +65,38 @@ def test_rule_names_must_not_clash(scores, names):
 
 
 @pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, scores, limit, join):
+@pytest.mark.parametrize("check", [lookup_side, sized])
+def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, scores, check, limit, join):
     names = frame(spark, {"key": "string", "name": "string"}, [("b", "bee"), (None, "none")])
-    joined = join_with_nulls(scores, lookup_side(names, limit), ["key"])
+    joined = join_with_nulls(scores, check(names, limit), ["key"])
     assert rows_of(joined) == [("b", 2, "bee"), (None, 4, "none"), (None, 5, "none")]
     assert join in plan_of(joined)
 
 
+def test_a_salted_join_spreads_a_hot_key_and_gives_the_rows_of_a_plain_one(
+    spark, configure, many_partitions
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = ["hot"] * 600 + ["warm"] * 30 + ["cold", "alone"] + [None] * 50
+    skewed = frame(spark, PAIRS, ((key, number) for number, key in enumerate(keys)))
+    names = [("hot", "first"), ("hot", "second"), ("warm", "w"), ("cold", "c"), (None, "n")]
+    other = frame(spark, {"key": "string", "name": "string"}, names)
+    joined = salted_join(skewed, other, "key", spread_by="value", rows_per_salt=10)
+    assert rows_of(joined) == rows_of(skewed.join(other, "key"))
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < 400
+
+
+def test_member_bits_count_distinct_members_across_words(spark):
+    rows = spark.range(30_000).selectExpr("id % 7 AS kind", "string(id % 11003) AS member")
+    words = with_member_bits(rows, "member").groupBy(F.col("kind") < 2, *WORD)
+    counts = words.agg(F.bit_count(F.bit_or(BIT))).collect()
+    assert max(count for *_, count in counts) == 64
+    for low in (True, False):
+        expected = {number % 11003 for number in range(30_000) if (number % 7 < 2) == low}
+        assert sum(count for kind, *_, count in counts if kind == low) == len(expected)
+
+
 def test_running_totals_carry_over_slices(spark, many_partitions):
     rng = random.Random(1)
     rows = [(f"k{number}", rng.choice([7, rng.randrange(50)])) for number in range(300)]
@@ -112,7 +138,8 @@ def test_order_statistics_are_exact_for_any_band_width(spark, band_bits):
     }
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
     positions = {"middle": lambda size: floor_divide(size + 1, 2), "last": lambda size: size}
-    found = order_statistics(frame(spark, PAIRS, rows), ["key"], F.col("value"), positions, band_bits)
+    values = frame(spark, PAIRS, rows)
+    found = order_statistics(values, ["key"], F.col("value"), positions, band_bits)
     expected = [(key, values[(len(values) - 1) // 2], values[-1]) for key, values in groups.items()]
     assert rows_of(found) == in_order(expected)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.rules import PASSED, Rule, apply_rules
 from paystrata.plans import gold
-from paystrata.plans.cleaning import conform
+from paystrata.plans.cleaning import PAYMENT_RULES, conform, flag_rows
 from paystrata.quality import gate, queries
+from paystrata.quality.causes import failure_hotspots
 from paystrata.quality.landing_checks import malformed_records
 from paystrata.quality.profile import PREVIEW_COLUMNS, frequent_values
 from paystrata.quality.reconciliation import reconcile_marts
@@ -16,6 +17,7 @@ from paystrata.quality.registry import run_registry
 from paystrata.quality.sampling import stratified_sample
 from paystrata.quality.sql import REGISTRY_OUTCOMES
 from paystrata.quality.suggestions import suggest_rules
+from paystrata.quality.volumes import load_volumes
 from paystrata.schemas import LANDING_LINES
 from paystrata.sources.inputs import read_input
 from tests.builders import HEADER, at, bronze_frame, delivery, frame, payment, record, silver_frame
@@ -32,7 +34,7 @@ def test_the_preview_shows_rows_of_bronze(spark, data_dir):
 def test_a_quote_that_never_closes_is_malformed_whatever_its_commas(spark):
     unclosed = record("1", merchant_name='"Corner Shop')
     texts = [HEADER, unclosed, record("2", merchant_name='"Shop, Ltd"')]
-    lines = [("a.csv", number, text, at("2025-05-01")) for number, text in enumerate(texts, start=5)]
+    lines = [("a.csv", n, text, at("2025-05-01")) for n, text in enumerate(texts, start=5)]
     found = malformed_records(frame(spark, LANDING_LINES, lines))
     assert rows_of(found) == [("a.csv", 6, unclosed, None, "unclosed")]
 
@@ -47,7 +49,8 @@ def test_frequent_keys_are_the_values_above_the_share(spark, data_dir):
 
 
 def test_frequent_values_are_found_among_far_more_than_the_sketches_hold(spark, many_partitions):
-    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 90 = 1 THEN 'warm' WHEN id % 7 > 0 THEN string(id) END"
+    key = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 90 = 1 THEN 'warm'
+        WHEN id % 7 > 0 THEN string(id) END"""
     rows = spark.range(0, 90_000, 1, 5).selectExpr(f"{key} AS key", "string(NULL) AS blank")
     found = {value: n for _, value, n in rows_of(frequent_values(rows, ["key", "blank"], 0.01))}
     assert found.keys() == {"hot", "warm"}
@@ -57,10 +60,37 @@ def test_frequent_values_are_found_among_far_more_than_the_sketches_hold(spark,
 
 def test_the_gate_holds_or_releases_whole_files(spark, warehouse):
     amounts = {"on_the_limit.csv": "1111x", "below.csv": "111x"}
-    rows = [delivery("1", amount=text, _source_file=name) for name in amounts for text in amounts[name]]
+    rows = [delivery("1", amount=a, _source_file=name) for name in amounts for a in amounts[name]]
     gate.gate_files(warehouse, bronze_frame(spark, *rows))
-    assert rows_of(warehouse.table(gate.RELEASED_ROWS).read()) == rows_of(bronze_frame(spark, *rows[:5]))
-    assert rows_of(warehouse.table(gate.HELD_ROWS).read()) == rows_of(bronze_frame(spark, *rows[5:]))
+    for table, expected in ((gate.RELEASED_ROWS, rows[:5]), (gate.HELD_ROWS, rows[5:])):
+        assert rows_of(warehouse.table(table).read()) == rows_of(bronze_frame(spark, *expected))
+
+
+def test_loads_are_judged_against_the_same_time_on_earlier_days(spark):
+    sizes = [4, 1, 4, 1, 0, 2, 1, 3]
+    rows = [
+        delivery("1", _ingest_timestamp=at("2025-04-01", 12 * 3600 * load))
+        for load, size in enumerate(sizes)
+        for _ in range(size)
+    ]
+    found = rows_of(load_volumes(bronze_frame(spark, *rows), loads_per_day=2))
+    assert [row[1] for row in found] == sizes
+    assert [row[-1] for row in found[:4]] == ["no_baseline"] * 2 + ["usual"] * 2
+    assert [row[-1] for row in found[4:]] == ["missing", "usual", "low", "high"]
+
+
+def test_failures_are_traced_to_where_they_pile_up_and_not_to_chance(spark):
+    scattered = [
+        delivery("1", merchant_name=f"m{n % 41}", status="?" if n % 20 == 0 else "failed")
+        for n in range(1000)
+    ]
+    piled_up = [delivery("1", merchant_name=f"m{n}", country=None, amount="4,5") for n in range(9)]
+    flagged = flag_rows(bronze_frame(spark, *scattered, *piled_up))
+    found = rows_of(failure_hotspots(flagged, PAYMENT_RULES))
+    assert [row[:5] for row in found] == [
+        ("dq_valid_amount", "country", None, 9, 9),
+        ("dq_valid_amount_ceiling", "country", None, 9, 9),
+    ]
 
 
 def test_a_long_registry_is_run_in_several_scans(spark, odd_dir):
@@ -71,7 +101,8 @@ def test_a_long_registry_is_run_in_several_scans(spark, odd_dir):
 def test_reconciliation_shows_stale_and_missing_days(spark):
     days = {name: {"txn_timestamp": at(f"2025-03-0{name}")} for name in "123"}
     published = silver_frame(spark, payment("1", **days["1"]), payment("2", **days["2"]))
-    silver = published.union(silver_frame(spark, payment("4", **days["2"]), payment("3", **days["3"])))
+    late = silver_frame(spark, payment("4", **days["2"]), payment("3", **days["3"]))
+    silver = published.union(late)
     found = reconcile_marts(silver, gold.merchant_daily(published), gold.daily_kpis(silver))
     assert [row[-1] for row in rows_of(found)] == [True, False, False]
 
@@ -108,7 +139,9 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_row_order(spark):
 def test_suggested_rules_catch_planted_faults(spark):
     shops = {"Inn": "o'lodging", "Cabs": "rides", "Deli": "dining"}
     history = [
-        payment(f"{name}{n:03d}", 5 + n, merchant_name=name, merchant_category=category, country=None)
+        payment(
+            f"{name}{n:03d}", 5 + n, merchant_name=name, merchant_category=category, country=None
+        )
         for name, category in shops.items()
         for n in range(40)
     ]
@@ -121,7 +154,8 @@ def test_suggested_rules_catch_planted_faults(spark):
     ]
     found = suggest_rules(silver_frame(spark, *history), silver_frame(spark, *deliveries)).collect()
     assert all(rule.history_failed_pct == 0 and rule.field_name != "country" for rule in found)
-    assert {(rule.kind, rule.field_name): rule.failed_rows for rule in found if rule.failed_rows} == {
+    broken = {(rule.kind, rule.field_name): rule.failed_rows for rule in found if rule.failed_rows}
+    assert broken == {
         ("range", "amount"): 1,
         ("range", "amount_usd"): 1,
         ("not_null", "user_id"): 1,

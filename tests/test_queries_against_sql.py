@@ -28,6 +28,7 @@ STATEMENTS = [
     (plans.status_history, plans_sql.STATUS_PERIODS),
     (plans.gold_kpi_restatement, plans_sql.RESTATED_KPIS),
     (plans.pending_aging, plans_sql.PENDING_BY_AGE),
+    (plans.pending_daily_balance, plans_sql.PENDING_BALANCE),
     (plans.gold_merchant_daily, plans_sql.MERCHANT_MART),
     (plans.gold_daily_kpis, plans_sql.KPI_MART),
     (plans.gold_daily_kpis_with_ties, plans_sql.KPI_MART_WITH_TIES),
@@ -41,8 +42,10 @@ STATEMENTS = [
     (quality.landing_header_check, quality_sql.HEADER_VERDICTS),
     (quality.landing_malformed_records, quality_sql.MALFORMED_RECORDS),
     (quality.bronze_profile, quality_sql.FIELD_PROFILE),
+    (quality.bronze_load_volumes, quality_sql.LOAD_VOLUMES),
     (quality.dq_flags, quality_sql.ROW_FLAGS),
     (quality.dq_rule_counts, quality_sql.RULE_FAILURES),
+    (quality.dq_failure_hotspots, quality_sql.FAILURE_HOTSPOTS),
     (quality.dq_registry_rules, quality_sql.REGISTRY_OUTCOMES),
     (quality.dq_silent_loss_audit, quality_sql.ROWS_AT_RISK),
     (quality.duplicate_id_audit, quality_sql.REPEATED_IDS),

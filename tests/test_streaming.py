@@ -133,7 +133,17 @@ def test_a_late_payment_joins_two_sessions(warehouse, payments, run_twice):
     ]
 
 
-def test_notices_settle_payments_that_come_before_or_after(spark, warehouse, payments, tmp_path, run_twice):
+def test_a_late_payment_finds_a_session_that_ends_days_later(warehouse, payments):
+    every_half_hour = [at(NOON, 1800 * step) for step in range(200)]
+    for moments in (every_half_hour, [at(NOON, -1800)]):
+        payments.add(*(payment(str(moment), txn_timestamp=moment) for moment in moments))
+        sessions.track_sessions(warehouse, payments.stream).awaitTermination()
+    assert contents(warehouse, sessions.SESSIONS, "txn_count") == [(201,)]
+
+
+def test_notices_settle_payments_that_come_before_or_after(
+    spark, warehouse, payments, tmp_path, run_twice
+):
     notices = Feed(spark, tmp_path / "notices", schemas.STATUS_CHANGES)
 
     def outcomes():
@@ -151,4 +161,5 @@ def test_notices_settle_payments_that_come_before_or_after(spark, warehouse, pay
 def test_streamed_daily_metrics_are_exact_but_for_the_users(spark, data_dir):
     streamed = rows_of(queries.stream_daily_metrics(spark, data_dir))
     exact = in_order(connect(data_dir).sql(EXACT_DAILY_METRICS).fetchall())
-    assert streamed == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2), *row[4:]) for row in exact]
+    close = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2), *row[4:]) for row in exact]
+    assert streamed == close

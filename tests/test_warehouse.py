@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paystrata.operators.merge import insert_missing, replace_rows, upsert
 from paystrata.plans.drills import run_until_stopped
 from paystrata.schemas import SchemaError
-from paystrata.sources.folders import Folder, scratch_path
+from paystrata.sources.folders import Folder, clear_scratch, scratch_path
 from paystrata.sources.warehouse import MissingTableError, Table, VerificationError, Warehouse
 from tests.builders import frame
 from tests.compare import plan_of, rows_of
@@ -124,6 +124,18 @@ def test_upsert_and_insert_can_be_repeated(warehouse, rows):
     assert table.tags == {"kept": 1}
 
 
+def test_compaction_rewrites_only_the_days_in_several_folders(warehouse, rows):
+    table = warehouse.table("t")
+    table.overwrite(rows((MON, "a", 1), (TUE, "b", 2)), "day", tags={"kept": 1})
+    table.append(rows((TUE, "c", 3)))
+    before, monday = rows_of(table.read()), table.read([str(MON)]).inputFiles()
+    assert table.compact() == [str(TUE)]
+    assert table.compact() == []
+    assert (rows_of(table.read()), table.tags) == (before, {"kept": 1})
+    assert table.read([str(MON)]).inputFiles() == monday
+    assert len(table.read([str(TUE)]).inputFiles()) == 1
+
+
 def test_added_columns_are_null_in_stored_rows(warehouse, rows):
     table = warehouse.table("t")
     table.overwrite(rows((MON, "a", 1)))
@@ -142,7 +154,8 @@ def test_sql_sees_every_version_of_a_table_until_it_is_dropped(spark, tmp_path,
     table.overwrite(rows((MON, "a", 1), (TUE, "b", 2)), "day")
     table.replace_days([str(MON)], rows((MON, "c", 3)))
     assert rows_of(spark.table(name)) == [(MON, "c", 3), (TUE, "b", 2)]
-    assert "PartitionFilters: [isnotnull(day" in plan_of(spark.table(name).where(F.col("day") == MON))
+    monday = spark.table(name).where(F.col("day") == MON)
+    assert "PartitionFilters: [isnotnull(day" in plan_of(monday)
 
     table.drop()
     table.drop()
@@ -181,3 +194,12 @@ def test_a_folder_never_replaces_a_file(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert Path(scratch_path(spark, "x")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_clearing_scratch_space_spares_the_rest_of_the_shared_folder(spark):
+    own = Path(scratch_path(spark, "x"))
+    foreign = Path(spark.conf.get("spark.checkpoint.dir"), "paystrata-of-another-job")
+    for folder in (own, foreign):
+        folder.mkdir(parents=True)
+    clear_scratch(spark)
+    assert (own.exists(), foreign.exists()) == (False, True)
