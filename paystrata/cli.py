@@ -16,6 +16,7 @@ from paystrata.plans.tables import KPI_MART, MERCHANT_MART, QUARANTINE
 from paystrata.quality import queries as quality_queries
 from paystrata.quality.audits import reason_counts, stored_balance
 from paystrata.session import build_session
+from paystrata.sources.catalog import save_managed
 from paystrata.sources.folders import clear_scratch
 from paystrata.sources.landing import export_batches
 from paystrata.sources.synthetic import generate_payments
@@ -80,6 +81,12 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*_warehouse(spark, options).table(options.table).compact(), sep="\n")
 
 
+def export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a table into a managed table of the catalog, `schema.name`, replacing that."""
+    rows = _warehouse(spark, options).table(options.table).read()
+    print(save_managed(rows, options.target, options.format), "rows")
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the tables' sizes, the pass rate, the reasons for quarantine and the business report."""
     warehouse = _warehouse(spark, options)
@@ -136,6 +143,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     add(notices, "feed")
     add(repair)
     add(compact, "table")
+    add(export, "table", "target").add_argument("--format", default="parquet")
     add(report)
     add(show, "table").add_argument("--rows", type=int, default=10)
     add(history, "table").add_argument("--rows", type=int, default=5)

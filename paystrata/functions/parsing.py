@@ -29,10 +29,14 @@ def parse_amount(text: Column) -> Column:
 
 def parse_flag(text: Column) -> Column:
     """true, t, yes, y, 1 or false, f, no, n, 0, in any case and with any padding."""
-    return text.try_cast("boolean")
+    usual = F.when(text == "True", True).when(text == "False", False)
+    return usual.otherwise(text.try_cast("boolean"))
 
 
 def parse_timestamp(text: Column) -> Column:
     """A time that exists and is written exactly in `TIMESTAMP_FORMAT`, taken as UTC."""
     well_formed = matches(text, "(?!0000)" + TIMESTAMP_SHAPE)
-    return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Parsing a zone for every row is slow, and needless where the session's own is UTC.
+    in_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    zoned = F.when(in_utc, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(well_formed, zoned.try_cast("timestamp"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.exact import with_doubles
 from paystrata.operators.joins import lookup_side
 from paystrata.plans import bronze, gold, medallion, reports, silver, statuses
-from paystrata.plans.cleaning import RAW, Policy, conform
+from paystrata.plans.cleaning import RAW, STANDARD, Policy, conform
 from paystrata.plans.drills import run_until_stopped
 from paystrata.plans.repairs import replay_quarantine
 from paystrata.plans.tables import BRONZE, KPI_MART, MERCHANT_MART, QUARANTINE, SILVER
@@ -31,14 +31,16 @@ LOAD_TIMES = [datetime(2025, 5, day, tzinfo=timezone.utc) for day in (5, 9)]
 APPEND_TIMES = [datetime(2025, 4, day, tzinfo=timezone.utc) for day in (6, 11, 16, 21, 26)]
 
 
-def landing_lookalike(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Made-up raw payments with silver's volumes, landed as daily CSV batches and read back."""
-    return _exported(imitate_payments(read_input(spark, data_dir, "silver_txns")))
+def synthetic_lookalike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Made-up raw payments with silver's volumes per merchant and day, for load tests."""
+    return imitate_payments(read_input(spark, data_dir, "silver_txns"))
 
 
 def landing_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payments, exported as daily CSV batches and read back."""
-    return _exported(read_input(spark, data_dir, "bronze_txns"))
+    landing = scratch_path(spark, "landing")
+    batches = export_batches(read_input(spark, data_dir, "bronze_txns"), landing)
+    return read_batches(spark, landing, batches)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +103,12 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table that a full build makes of bronze."""
-    return _quarantined(_cleaned(spark, data_dir))
+    return _quarantined(spark, data_dir, STANDARD)
 
 
 def silver_quarantine_plain_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine that is left if null ids are merged and undecided rows are not routed."""
-    policy = Policy(merge_null_ids=True, undecided_fails=False)
-    return _quarantined(_cleaned(spark, data_dir, policy))
+    return _quarantined(spark, data_dir, Policy(merge_null_ids=True, undecided_fails=False))
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,11 +230,6 @@ def _scratch_schema() -> str:
     return f"paystrata_{uuid.uuid4().hex}"
 
 
-def _exported(raw: DataFrame) -> DataFrame:
-    landing = scratch_path(raw.sparkSession, "landing")
-    return read_batches(raw.sparkSession, landing, export_batches(raw, landing))
-
-
 def _restored_landing(spark: SparkSession, data_dir: str) -> str:
     landing = scratch_path(spark, "landing")
     restore_files(read_input(spark, data_dir, "landing_lines"), landing)
@@ -247,9 +243,9 @@ def _split_at(rows: DataFrame, moment: str, cuts: list[datetime]) -> list[DataFr
     return [rows.where(span) for span in (time < cuts[0], *between, time >= cuts[-1])]
 
 
-def _cleaned(spark: SparkSession, data_dir: str, policy: Policy = Policy()) -> Warehouse:
+def _cleaned(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
-    silver.build_silver(warehouse, read_as_stored(spark, data_dir, "bronze_txns"), policy)
+    silver.build_silver(warehouse, read_as_stored(spark, data_dir, "bronze_txns"))
     return warehouse
 
 
@@ -267,7 +263,9 @@ def _payments(warehouse: Warehouse) -> DataFrame:
     return with_doubles(warehouse.table(SILVER).read().select(*PAYMENT_COLUMNS))
 
 
-def _quarantined(warehouse: Warehouse) -> DataFrame:
+def _quarantined(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
+    warehouse = scratch_warehouse(spark)
+    silver.build_quarantine(warehouse, read_as_stored(spark, data_dir, "bronze_txns"), policy)
     rows = warehouse.table(QUARANTINE).read()
     return with_doubles(rows.drop(RAW, silver.INGEST_DATE, "_silver_timestamp"))
 

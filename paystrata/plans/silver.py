@@ -88,6 +88,14 @@ def build_silver(
     return report
 
 
+def build_quarantine(
+    warehouse: Warehouse, bronze: DataFrame, policy: Policy = STANDARD, now: datetime | None = None
+) -> Write:
+    """Replace only the quarantine table, to see what a policy would reject before adopting it."""
+    _, bad = split_payments(flag_payments(bronze, policy), policy, now)
+    return warehouse.table(QUARANTINE).overwrite(bad, INGEST_DATE)
+
+
 def rebuild_silver(
     warehouse: Warehouse,
     policy: Policy = STANDARD,

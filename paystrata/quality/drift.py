@@ -24,9 +24,10 @@ def daily_drift(
     index = _stability_index(F.col("counts"), F.col("history")[F.col("feature")])
     return (
         flag_rows(bronze, policy)
-        .where(PASSED)
-        .groupBy(utc_date("_ingest_timestamp").alias("ingest_date"))
-        .agg(F.count("*").alias("day_rows"), histograms.alias("histograms"))
+        # A filter here would be pushed below the parsing, which would then be done twice.
+        .groupBy(utc_date("_ingest_timestamp").alias("ingest_date"), PASSED)
+        .agg(F.count_if(PASSED).alias("day_rows"), histograms.alias("histograms"))
+        .where(F.col("day_rows") > 0)
         .withColumn("history", history)
         .select("*", F.explode("histograms").alias("feature", "counts"))
         .select("ingest_date", "feature", "day_rows", index.alias("drift_index"))

@@ -13,8 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached plans have their partitions merged and split like any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Unlike the default type, this one has statistics that let scans skip by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep the compiled code of all stages of a job, which a stream needs again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down planning.

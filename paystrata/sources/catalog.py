@@ -8,7 +8,7 @@ never meet a half-declared table, and can't write behind the back of the table's
 import re
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.functions.sql_text import quoted
 from paystrata.schemas import Columns, ddl
@@ -58,6 +58,17 @@ def withdraw(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}__{side}")
 
 
+def save_managed(rows: DataFrame, name: str, table_format: str = "parquet") -> int:
+    """Replace a table that the catalog itself manages, schema included, and count its rows.
+
+    This hands a copy to consumers who need their own, in any format that the session has.
+    """
+    schema, _, _ = name.rpartition(".")
+    create_schema(rows.sparkSession, schema)
+    rows.write.saveAsTable(name, table_format, mode="overwrite", overwriteSchema=True)
+    return rows.sparkSession.table(name).count()
+
+
 def _partition(folder: str) -> str:
     levels = (level.split("=") for level in folder.split("/"))
     return f"PARTITION ({', '.join(f'{column} = {quoted(value)}' for column, value in levels)})"

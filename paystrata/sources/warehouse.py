@@ -36,8 +36,10 @@ _HISTORY = {
     "table_rows": "bigint",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Unlike the default type, this one has statistics that let scans skip by time.
+_WRITING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Opening a file costs more than writing a few rows, so even small days are shared among tasks.
-_SHARE_SMALL_DAYS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+_WRITING_BY_DAY = {**_WRITING, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
 class VerificationError(RuntimeError):
@@ -227,7 +229,7 @@ class Table:
             rows = rows.hint("rebalance", day_column)
         sent = Observation()
         writer = rows.observe(sent, F.count("*").alias("rows")).write
-        with defaults(rows.sparkSession, _SHARE_SMALL_DAYS if day_column else {}):
+        with defaults(rows.sparkSession, _WRITING_BY_DAY if day_column else _WRITING):
             writer.parquet(self._folder.path(folder), partitionBy=day_column)
 
         stored = self._scan(dict(rows.dtypes), [folder])

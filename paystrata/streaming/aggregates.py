@@ -3,6 +3,9 @@
 Spark holds the running aggregates as state and hands over the groups that a batch has changed, with
 their whole new values. Writing those over the stored rows gives the same table however often a
 batch is repeated.
+
+The jobs whose state is large take `close_after`, such as "90 days". Periods that are that much
+older than the newest payment then leave the state, and payments that still come for them are lost.
 """
 
 from collections.abc import Sequence
@@ -36,19 +39,26 @@ def track_daily_metrics(
 
 
 def track_merchant_mart(
-    warehouse: Warehouse, silver: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    silver: DataFrame,
+    every: str | None = None,
+    close_after: str | None = None,
 ) -> StreamingQuery:
     """Keep the merchant mart, with exact distinct users.
 
     A stream can't count distinct values, but it can drop duplicates. So a customer's first payment
     in a group also sends a marker row, which has no amount, and the markers are counted.
     """
-    markers = silver.select(*MERCHANT_DAY, "user_id").dropDuplicates()
-    payments = silver.select(*MERCHANT_DAY, "status", "is_online", "amount_usd")
+    day_end = F.timestamp_seconds((F.unix_date("txn_date").cast("bigint") + 1) * 86_400)
+    dated = _closing(silver.withColumn("day_end", day_end), "day_end", close_after)
+    group = (*MERCHANT_DAY, "day_end")
+    markers = dated.select(*group, "user_id").dropDuplicates()
     mart = (
-        payments.unionByName(markers, allowMissingColumns=True)
-        .groupBy(*MERCHANT_DAY)
+        dated.select(*group, "status", "is_online", "amount_usd")
+        .unionByName(markers, allowMissingColumns=True)
+        .groupBy(*group)
         .agg(*merchant_figures(payments=F.count("amount_usd"), users=F.count("user_id")))
+        .drop("day_end")
     )
     mart = with_update_time(mart)
     table = warehouse.table(MERCHANT_MART).create(dict(mart.dtypes), "txn_date")
@@ -92,11 +102,13 @@ def watch_failures(
     every: str | None = None,
     min_failures: int = 2,
     min_failed_pct: int = 25,
+    close_after: str | None = None,
 ) -> StreamingQuery:
     """Keep an alert for each merchant and sliding hour with many failures, while that holds."""
     failed = F.col("failed_count")
     hours = (
-        silver.groupBy("merchant_name", F.window("txn_timestamp", "60 minutes", "15 minutes"))
+        _closing(silver, "txn_timestamp", close_after)
+        .groupBy("merchant_name", F.window("txn_timestamp", "60 minutes", "15 minutes"))
         .agg(
             F.count("*").alias("txn_count"),
             failures().alias("failed_count"),
@@ -114,6 +126,10 @@ def watch_failures(
     )
 
 
+def _closing(stream: DataFrame, moment: str, close_after: str | None) -> DataFrame:
+    return stream.withWatermark(moment, close_after) if close_after else stream
+
+
 def _keep_current(
     warehouse: Warehouse,
     name: str,

@@ -50,6 +50,14 @@ def test_a_warehouse_is_built_kept_current_and_reported_on(spark, run, warehouse
     assert "top_category" in run("show", KPI_MART, *target)
 
 
+def test_an_export_replaces_a_managed_table_with_its_schema(spark, run, warehouse):
+    options = ("--warehouse", warehouse.folder.root, "--format", "orc")
+    for rows in (spark.range(3), spark.range(2).selectExpr("string(id) AS text")):
+        warehouse.table("t").overwrite(rows)
+        assert run("export", "t", "exports.t", *options) == f"{rows.count()} rows\n"
+    assert rows_of(spark.table("exports.t")) == [("0",), ("1",)]
+
+
 def test_a_named_query_is_shown_or_written(spark, run, odd_dir, tmp_path):
     assert "Hot Shop" in run("query", "top_merchants", odd_dir)
     run("query", "top_merchants", odd_dir, "--output", tmp_path / "out")

@@ -11,7 +11,7 @@ from paystrata.plans import bronze
 from paystrata.plans.bronze import LoadReport, files_set_aside, load_new_files, reload_bronze
 from paystrata.plans.cleaning import flag_rows
 from paystrata.plans.drills import run_until_stopped
-from paystrata.plans.queries import landing_lookalike
+from paystrata.plans.queries import synthetic_lookalike
 from paystrata.plans.tables import BRONZE, LANDING_FILES
 from paystrata.schemas import LANDING_LINES, SENDER_FIELDS, SchemaError
 from paystrata.sources.archive import restore_files
@@ -168,14 +168,14 @@ def test_generated_payments_have_the_stated_distributions(spark):
     assert payments._dq_passed.mean() == pytest.approx(0.985, abs=0.003)
 
 
-def test_lookalike_batches_have_silvers_volumes_and_none_of_its_ids(spark, data_dir):
+def test_lookalike_payments_have_silvers_volumes_and_none_of_its_ids(spark, data_dir):
     silver = read_input(spark, data_dir, "silver_txns")
-    landed = landing_lookalike(spark, data_dir).withColumn("txn_date", F.to_date("timestamp"))
-    cell = [F.nullif(name, F.lit("")) for name in ("merchant_name", "merchant_category")]
-    assert rows_of(landed.select(*cell, "txn_date")) == rows_of(silver.select(*cell, "txn_date"))
-    assert landed.select("transaction_id").distinct().count() == silver.count()
+    made_up = synthetic_lookalike(spark, data_dir).withColumn("txn_date", F.to_date("timestamp"))
+    cell = ("merchant_name", "merchant_category", "txn_date")
+    assert rows_of(made_up.select(*cell)) == rows_of(silver.select(*cell))
+    assert made_up.select("transaction_id").distinct().count() == silver.count()
     for identity in ("transaction_id", "user_id"):
-        assert landed.join(silver, identity).isEmpty()
+        assert made_up.join(silver, identity).isEmpty()
 
 
 def test_imitated_payments_do_not_depend_on_how_a_busy_day_is_shared(spark, odd_dir):

@@ -120,6 +120,21 @@ def test_an_alert_is_withdrawn_when_late_payments_dilute_it(warehouse, payments)
     assert alerts_after(payment("i")) == []
 
 
+@pytest.mark.parametrize(
+    "job, table, count, expected",
+    [
+        (aggregates.track_merchant_mart, MERCHANT_MART, "total_txn_count", [(2,), (2,)]),
+        (aggregates.watch_failures, aggregates.FAILURE_ALERTS, "txn_count", [(2,)] * 4),
+    ],
+)
+def test_a_closed_period_stays_as_it_was(warehouse, payments, job, table, count, expected):
+    april = payment("c", txn_timestamp=at("2025-04-20"))
+    for rows in ([payment(name, status="failed") for name in "ab"], [payment("too late")]):
+        payments.add(*rows, april)
+        job(warehouse, payments.stream, close_after="30 days").awaitTermination()
+    assert contents(warehouse, table, count) == expected
+
+
 def test_a_late_payment_joins_two_sessions(warehouse, payments, run_twice):
     def sessions_after(*moments):
         payments.add(*(payment(moment, txn_timestamp=at(moment)) for moment in moments))
