@@ -18,122 +18,191 @@ from paystrata.sources.warehouse import scratch_warehouse
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, spend and failures by category, weekday and hour."""
+    """Volume, spend and failures by category, weekday and hour.
+
+    It shows when capacity is needed, and whether failures follow the clock.
+    """
     return with_doubles(activity.hourly_profile(_silver(spark, data_dir)))
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard figures for every slice by category, country, card type and channel."""
+    """Dashboard figures for every slice by category, country, card type and channel.
+
+    Distinct users can't be added up afterwards, so each of the sixteen levels has its exact count.
+    """
     return with_doubles(activity.slice_cube(_silver(spark, data_dir)))
 
 
 def kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue with its running sums, and exact 7-day and 28-day active users."""
+    """Daily revenue with its running sums, and exact 7-day and 28-day active users.
+
+    Whole weeks even out the weekday rhythm. Days without payments are included.
+    """
     return with_doubles(activity.daily_trends(_silver(spark, data_dir)))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's payments reached bronze."""
+    """How late each day's payments reached bronze.
+
+    The lags tell how long to wait before a day's KPIs can be taken as final.
+    """
     return with_doubles(activity.arrival_lags(_silver(spark, data_dir)))
 
 
 def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's revenue by original currency."""
+    """Each day's revenue by original currency.
+
+    The foreign share is the part of revenue that moves with exchange rates.
+    """
     return with_doubles(currencies.revenue_by_currency(_silver(spark, data_dir)))
 
 
 def fx_dated_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Foreign payments at their day's published rate, beside the booked amount."""
+    """Foreign payments at their day's published rate, beside the booked amount.
+
+    Silver books at fixed rates, and this shows by how much that is off.
+    """
     rates = read_input(spark, data_dir, "fx_rates")
     return with_doubles(currencies.revalue(_silver(spark, data_dir), rates))
 
 
 def merchant_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's monthly spend, customers, market share and growth."""
+    """Each merchant's monthly spend, customers, market share and growth.
+
+    Customers who had not paid the merchant in an earlier month are also counted as new.
+    """
     return with_doubles(merchants.monthly_figures(_silver(spark, data_dir)))
 
 
 def top_merchants_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's three leading merchants in every category."""
+    """Each week's three leading merchants in every category.
+
+    Small categories get their leaders shown too, and merchants with equal spend share a rank.
+    """
     return with_doubles(merchants.weekly_leaders(_silver(spark, data_dir)))
 
 
 def merchant_shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each merchant, the five others with which it shares most customers."""
+    """For each merchant, the five others with which it shares most customers.
+
+    These are its likely partners or rivals. `overlap` allows for the size of both.
+    """
     return merchants.shared_customers(_silver(spark, data_dir))
 
 
 def failure_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a merchant had failures, and whether its failure rate jumped."""
+    """The days on which a merchant had failures, and whether its failure rate jumped.
+
+    A day is compared with the merchant's own two weeks before, as usual rates differ widely.
+    """
     return merchants.failure_spikes(_silver(spark, data_dir))
 
 
 def merchant_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment's category according to the merchant register."""
+    """Each payment's category according to the merchant register.
+
+    It fills missing categories, and shows where senders and the register disagree.
+    """
     register = read_input(spark, data_dir, "merchants")
     return identities.registered_categories(_silver(spark, data_dir), register)
 
 
 def merchant_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per ultimate owner of the merchants."""
+    """Spend per ultimate owner of the merchants.
+
+    It shows how much business rests on one group, however long its chains of ownership are.
+    """
     register = read_input(spark, data_dir, "merchants")
     return with_doubles(identities.spend_by_owner(_silver(spark, data_dir), register))
 
 
 def merchant_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a merchant's name, with the name proposed for it."""
+    """Each spelling of a merchant's name, with the name proposed for it.
+
+    Typing slips and branch numbers would otherwise split a merchant over several mart rows.
+    """
     return identities.spelling_clusters(_silver(spark, data_dir))
 
 
 def user_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cardholder mart."""
+    """The cardholder mart: activity, spend, habits and top category, in one row per user.
+
+    Questions about a customer can then be answered without reading silver.
+    """
     mart = scratch_warehouse(spark).table("gold_user_profile")
     mart.overwrite(cardholders.spend_profiles(_silver(spark, data_dir)))
     return with_doubles(mart.read())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cardholders keep paying in the weeks after their first payment."""
+    """How many cardholders keep paying in the weeks after their first payment.
+
+    Grouping them by their first week tells loyalty from growth.
+    """
     return with_doubles(cardholders.weekly_retention(_silver(spark, data_dir)))
 
 
 def user_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cardholders ranked by revenue, with their cumulative share."""
+    """All cardholders ranked by revenue, with their cumulative share.
+
+    It shows how much of the revenue rests on a few accounts.
+    """
     return with_doubles(cardholders.revenue_concentration(_silver(spark, data_dir)))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments of more than fifteen times their merchant's median."""
+    """The payments of more than fifteen times their merchant's median.
+
+    Most amounts that were keyed too high still pass the flat ceiling, but stand out here.
+    """
     return with_doubles(amounts.far_above_median(_silver(spark, data_dir)))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper quantiles of payment size per category and month."""
+    """Estimated median and upper quantiles of payment size per category and month.
+
+    Unlike the mean, they aren't moved by a few inflated amounts.
+    """
     return amounts.monthly_quantiles(_silver(spark, data_dir))
 
 
 def category_amount_ceilings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An amount ceiling for each category, derived from its own payments."""
+    """An amount ceiling for each category, derived from its own payments.
+
+    One flat ceiling has to allow for hotels, and so lets anything through at a café.
+    """
     return amounts.trimmed_ceilings(_silver(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments charged a second time, under another id, within two minutes."""
+    """The payments charged a second time, under another id, within two minutes.
+
+    Deduplication by id can't see these, and they are likely to come back as refunds.
+    """
     return with_doubles(sequences.repeated_charges(_silver(spark, data_dir)))
 
 
 def failed_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each failed payment, and the retry that made it good within the hour, if any."""
+    """Each failed payment, and the retry that made it good within the hour, if any.
+
+    Only the failures without a retry are lost revenue.
+    """
     return with_doubles(sequences.retries(_silver(spark, data_dir)))
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that are at least a cardholder's fifth within ten minutes."""
+    """The payments that are at least a cardholder's fifth within ten minutes.
+
+    Such bursts are typical of a stolen card being tried out.
+    """
     return with_doubles(sequences.bursts(_silver(spark, data_dir)))
 
 
 def approx_unique_users_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users at four grains, all from stored daily sketches."""
+    """Estimated distinct users at four grains, all from stored daily sketches.
+
+    Daily counts of users can't be added up, but their sketches can be merged.
+    """
     sketches = scratch_warehouse(spark).table("gold_user_sketches")
     sketches.overwrite(reach.user_sketches(_silver(spark, data_dir)))
     return reach.users_by_grain(sketches.read())

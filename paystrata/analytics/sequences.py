@@ -1,7 +1,7 @@
 """Patterns in the order of a cardholder's payments: double charges, retries and bursts.
 
-Each looks only a short way through time, so its window is cut into overlapping slices of time and
-a pooled account is spread over as many tasks as there are slices.
+A pooled account may have a large part of all payments, and a stuck terminal may repeat one of them
+endlessly in the same instant. Neither ends up in a single task.
 """
 
 from datetime import timedelta
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.measures import failures, is_completed, is_failed, spend
 from paystrata.functions.times import micros, seconds_between
-from paystrata.operators.ordered import IS_GUEST, SLICE, overlapping_slices
+from paystrata.operators.joins import lookup_side
+from paystrata.operators.ordered import IS_GUEST, SLICE, overlapping_slices, with_previous
 
 # Payments that agree in these columns are the same purchase as far as anyone can tell.
 SAME_PURCHASE = ("user_id", "merchant_name", "currency", "amount")
@@ -20,48 +21,55 @@ SAME_PURCHASE = ("user_id", "merchant_name", "currency", "amount")
 def repeated_charges(silver: DataFrame, within: timedelta = timedelta(minutes=2)) -> DataFrame:
     """The completed payments that repeat the purchase just before them, under another id."""
     charges = silver.where(is_completed() & F.col("merchant_name").isNotNull())
-    in_order = Window.partitionBy(*SAME_PURCHASE, SLICE).orderBy("txn_timestamp", "transaction_id")
-    gap = F.unix_micros("txn_timestamp") - F.unix_micros("previous_at")
+    order = ("txn_timestamp", "transaction_id")
+    gap = F.unix_micros("txn_timestamp") - F.unix_micros("previous.txn_timestamp")
     return (
-        overlapping_slices(charges, "txn_timestamp", within)
-        .withColumn("previous_id", F.lag("transaction_id").over(in_order))
-        .withColumn("previous_at", F.lag("txn_timestamp").over(in_order))
-        .where(~F.col(IS_GUEST) & (gap <= micros(within)))
+        with_previous(charges.select(*SAME_PURCHASE, *order, "amount_usd"), SAME_PURCHASE, order)
+        .where(gap <= micros(within))
         .select(
             "transaction_id",
-            "previous_id",
+            F.col("previous.transaction_id").alias("previous_id"),
             "user_id",
             "merchant_name",
             "amount_usd",
-            seconds_between("previous_at", "txn_timestamp").alias("gap_seconds"),
+            seconds_between("previous.txn_timestamp", "txn_timestamp").alias("gap_seconds"),
         )
     )
 
 
 def retries(silver: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Each failed payment with the first completed one that made the same purchase soon after."""
-    can_be_retry = is_completed() & F.col("merchant_name").isNotNull()
+    """Each failed payment with the first completed one that made the same purchase soon after.
+
+    Few purchases ever fail, so only theirs are put in order, as one row for each instant.
+    """
+    failed, purchase = silver.where(is_failed()), F.xxhash64(*SAME_PURCHASE)
+    troubled = lookup_side(failed.select(purchase.alias("troubled")).distinct())
+    instant = [*SAME_PURCHASE, "txn_timestamp"]
+    instants = (
+        silver.join(troubled, purchase == F.col("troubled"), "left_semi")
+        .groupBy(*instant)
+        .agg(F.min(F.when(is_completed(), F.col("transaction_id"))).alias("completed_id"))
+    )
     # Going back in time makes the frame a growing one, which Spark evaluates in a single sweep.
     strictly_later = (
         Window.partitionBy(*SAME_PURCHASE, SLICE)
         .orderBy(F.unix_micros("txn_timestamp").desc())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    candidate = F.when(can_be_retry, F.struct("txn_timestamp", "transaction_id"))
+    candidate = F.when(F.isnotnull("completed_id"), F.struct("txn_timestamp", "completed_id"))
     wait = F.unix_micros("retry.txn_timestamp") - F.unix_micros("txn_timestamp")
-    return (
-        overlapping_slices(silver.where(is_failed() | can_be_retry), "txn_timestamp", -within)
+    made_good = (
+        overlapping_slices(instants, "txn_timestamp", -within)
         .withColumn("retry", F.min(candidate).over(strictly_later))
-        .where(is_failed() & ~F.col(IS_GUEST))
-        .withColumn("retry", F.when(wait <= micros(within), F.col("retry")))
-        .select(
-            "transaction_id",
-            "merchant_name",
-            "amount_usd",
-            F.col("retry").isNotNull().alias("recovered"),
-            F.col("retry.transaction_id").alias("retry_id"),
-            seconds_between("txn_timestamp", "retry.txn_timestamp").alias("wait_seconds"),
-        )
+        .where(~F.col(IS_GUEST) & (wait <= micros(within)))
+    )
+    return failed.join(made_good, instant, "left").select(
+        "transaction_id",
+        "merchant_name",
+        "amount_usd",
+        F.col("retry").isNotNull().alias("recovered"),
+        F.col("retry.completed_id").alias("retry_id"),
+        seconds_between("txn_timestamp", "retry.txn_timestamp").alias("wait_seconds"),
     )
 
 

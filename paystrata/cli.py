@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +109,12 @@ def history(spark: SparkSession, options: argparse.Namespace) -> None:
     writes.orderBy(F.desc("version")).show(options.rows, truncate=False)
 
 
+def describe(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the named queries, with what each returns and is good for."""
+    for name, function in named_queries().items():
+        print(f"{name}\n{textwrap.indent(inspect.getdoc(function), '    ')}\n")
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     result = named_queries()[options.name](spark, options.data_dir)
@@ -147,6 +154,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     add(report)
     add(show, "table").add_argument("--rows", type=int, default=10)
     add(history, "table").add_argument("--rows", type=int, default=5)
+    add(describe, warehouse=False)
     command = add(query, warehouse=False)
     command.add_argument("name", choices=sorted(named_queries()), metavar="name")
     command.add_argument("data_dir")

@@ -18,33 +18,51 @@ FIRST_FORECAST_DAY = date(2025, 3, 18)
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment's probability of failing, from March on, as learned from the months before."""
+    """Each payment's probability of failing, from March on, as learned from the months before.
+
+    It uses only what is known when a payment is made, so pending ones can be scored too.
+    """
     return score_failure_risk(_silver(spark, data_dir), FIRST_SCORED_DAY)
 
 
 def inflated_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment's probability of having been keyed far too high, from March on."""
+    """Each payment's probability of having been keyed far too high, from March on.
+
+    It learns from the few payments that were checked by hand, and tells which to check next.
+    """
     reviews = read_input(spark, data_dir, "amount_reviews")
     return score_inflation(_silver(spark, data_dir), reviews, FIRST_SCORED_DAY)
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted category of payments from March on, and of earlier ones that lack one."""
+    """The predicted category of payments from March on, and of earlier ones that lack one.
+
+    Words and fragments of the name carry over to merchants that were never seen before.
+    """
     return predict_categories(_silver(spark, data_dir), FIRST_SCORED_DAY)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cardholder's habits, and which of five segments they put the cardholder in."""
+    """Each cardholder's habits, and which of five segments they put the cardholder in.
+
+    The habits are how often, how much, how much online and how much at night they pay.
+    """
     return segment_users(_silver(spark, data_dir))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual payments and revenue per category for the quarter's last two weeks."""
+    """Forecast and actual payments and revenue per category for the quarter's last two weeks.
+
+    The forecast sees only the days before, so the two sets of columns show how far to trust it.
+    """
     return with_doubles(forecast_categories(_silver(spark, data_dir), FIRST_FORECAST_DAY))
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each payment is for its cardholder and merchant, and why."""
+    """How unusual each payment is for its cardholder and merchant, and why.
+
+    It needs no labels. Sorted by `anomaly_score`, it gives the order in which to check payments.
+    """
     return with_doubles(score_anomalies(_silver(spark, data_dir)))
 
 

@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.reuse import stage_and_measure
+from paystrata.operators.skew import ROWS_PER_PART, hot_keys
 
 BROADCAST_BYTES = 128 * 1024 * 1024
 
-# A key is hot if it has more rows than this, and is then cut into parts of about that many.
-ROWS_PER_SALT = 50_000
-# Only the hottest keys are salted. Any other holds less than one part in this many of the rows.
-SALTED_KEYS = 10_000
-
 
 def lookup_side(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Compute the smaller side of a join first, and choose the kind of join by its true size.
@@ -63,21 +59,14 @@ def salted_join(
     other: DataFrame,
     key: str,
     spread_by: str,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """An inner join in which the hot keys of one side are spread over many tasks.
 
     Adaptive execution leaves a hot key whole if the next step groups by the same key. Here its rows
     are dealt out by the column `spread_by`, and its rows in `other` are repeated for every part.
     """
-    hottest = (
-        skewed.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("parts"))
-        .where(F.col("parts") > 1)
-        .orderBy(F.desc("parts"))
-    )
-    hot = dict(hottest.take(SALTED_KEYS))
+    hot = hot_keys(skewed, F.col(key), rows_per_part)
     if not hot:
         return skewed.join(other, key)
     parts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import floor_divide, micros, time_slice
-from paystrata.operators.joins import lookup_side
+from paystrata.operators.joins import join_with_nulls, lookup_side
 from paystrata.operators.ranking import Order
 from paystrata.operators.reuse import stage
+from paystrata.operators.skew import ROWS_PER_PART, hot_keys
 
 SLICE = "_slice"
 IS_GUEST = "_is_guest"
@@ -60,6 +61,27 @@ def running_totals(rows: DataFrame, order: Order, values: Mapping[str, Column])
     return sliced.join(lookup_side(carried), SLICE).withColumns(running).drop(SLICE)
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """Add `previous`: the `order` columns, which must not tie, of the row before in the group.
+
+    Ordinary groups get a window. The rows of hot ones are numbered across many tasks, and joined
+    to the number before.
+    """
+    place, group = F.struct(*order), F.xxhash64(*keys)
+    lagged = F.lag(place).over(Window.partitionBy(*keys).orderBy(*order))
+    hot = hot_keys(rows, group, rows_per_part)
+    ordinary = rows.where(~group.isin(list(hot))).withColumn("previous", lagged)
+    if not hot:
+        return ordinary
+    numbered = running_totals(rows.where(group.isin(*hot)), [*keys, *order], {"rows": F.lit(1)})
+    successor = (F.col("running_rows") + 1).alias("running_rows")
+    before = numbered.select(*keys, successor, place.alias("previous"))
+    paired = join_with_nulls(numbered, before, [*keys, "running_rows"], "left")
+    return ordinary.union(paired.select(*ordinary.columns))
+
+
 def value_periods(
     events: DataFrame,
     keys: Sequence[str],

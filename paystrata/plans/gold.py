@@ -21,17 +21,31 @@ UPDATED_AT = "_gold_updated_at"
 _SILVER_VERSION = "silver_version"
 
 
-def merchant_figures(payments: Column, users: Column) -> list[Column]:
-    """The merchant mart's aggregates, given how to count payments and distinct users."""
+def merchant_tallies(payments: Column, users: Column) -> list[Column]:
+    """The unrounded aggregates behind the merchant mart, given how to count payments and users."""
+    return [
+        payments.alias("payments"),
+        users.alias("users"),
+        F.count_if(is_completed()).alias("completed"),
+        F.count_if("is_online").alias("online"),
+        failures().alias("failed"),
+        spend().alias("spend"),
+        F.max("amount_usd").alias("largest"),
+    ]
+
+
+def merchant_figures() -> list[Column]:
+    """The merchant mart's figures, from the columns of `merchant_tallies`."""
+    payments = F.col("payments")
     return [
         payments.alias("total_txn_count"),
-        F.count_if(is_completed()).alias("completed_count"),
-        cents(spend()).alias("total_amount_usd"),
-        ratio(spend(), payments, 2).alias("avg_amount_usd"),
-        cents(F.max("amount_usd")).alias("max_amount_usd"),
-        users.alias("unique_users"),
-        percent(F.count_if("is_online"), payments, 1).alias("online_pct"),
-        percent(failures(), payments, 2).alias("failed_pct"),
+        F.col("completed").alias("completed_count"),
+        cents("spend").alias("total_amount_usd"),
+        ratio(F.col("spend"), payments, 2).alias("avg_amount_usd"),
+        cents("largest").alias("max_amount_usd"),
+        F.col("users").alias("unique_users"),
+        percent(F.col("online"), payments, 1).alias("online_pct"),
+        percent(F.col("failed"), payments, 2).alias("failed_pct"),
     ]
 
 
@@ -53,8 +67,9 @@ def merchant_daily(silver: DataFrame) -> DataFrame:
 
     Spark counts distinct users by first grouping on the user too, which spreads a hot merchant.
     """
-    figures = merchant_figures(F.count("*"), F.count_distinct("user_id"))
-    return _dated(silver).groupBy(*MERCHANT_DAY).agg(*figures)
+    tallies = merchant_tallies(F.count("*"), F.count_distinct("user_id"))
+    groups = _dated(silver).groupBy(*MERCHANT_DAY).agg(*tallies)
+    return groups.select(*MERCHANT_DAY, *merchant_figures())
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:

@@ -32,26 +32,41 @@ APPEND_TIMES = [datetime(2025, 4, day, tzinfo=timezone.utc) for day in (6, 11, 1
 
 
 def synthetic_lookalike(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Made-up raw payments with silver's volumes per merchant and day, for load tests."""
+    """Made-up raw payments with silver's volumes per merchant and day, for load tests.
+
+    Ids, users and amounts are invented, and a few amounts are negated or inflated on purpose.
+    """
     return imitate_payments(read_input(spark, data_dir, "silver_txns"))
 
 
 def landing_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw payments, exported as daily CSV batches and read back."""
+    """Raw payments, exported as daily CSV batches and read back.
+
+    This hands deliveries on in the form in which senders make them. Every value survives, except
+    that empty text comes back as null. Rows without a readable time go to `batch_undated`.
+    """
     landing = scratch_path(spark, "landing")
     batches = export_batches(read_input(spark, data_dir, "bronze_txns"), landing)
     return read_batches(spark, landing, batches)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after a full load of the landing files."""
+    """Bronze after a full load of the landing files.
+
+    Each record is kept as delivered, with its file, so that cleaning can be redone at any time.
+    Files whose header doesn't name exactly the sender fields are set aside.
+    """
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), _scratch_schema())
     bronze.reload_bronze(warehouse, _restored_landing(spark, data_dir))
     return warehouse.table(BRONZE).read().select(*SENDER_FIELDS, "_source_file")
 
 
 def bronze_schema_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after a reload that adds `terminal_id` and takes any file that has payment ids."""
+    """Bronze after a reload that adds `terminal_id` and takes any file that has payment ids.
+
+    This is the way to follow senders who add or drop a column. The old table stays in place until
+    the new one is complete.
+    """
     warehouse, landing = scratch_warehouse(spark), _restored_landing(spark, data_dir)
     bronze.reload_bronze(warehouse, landing)
     bronze.reload_bronze(warehouse, landing, TERMINAL_LAYOUT)
@@ -59,7 +74,11 @@ def bronze_schema_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after four loads of new files: the second is stopped once, the last finds none."""
+    """Bronze after four loads of new files: the second is stopped once, the last finds none.
+
+    Files appear in the landing folder as they arrived, also late ones in old folders. Each is
+    loaded exactly once, and `load_no` tells by which load.
+    """
     warehouse, landing = scratch_warehouse(spark), scratch_path(spark, "landing")
     lines = read_input(spark, data_dir, "landing_lines")
     lines = lines.join(lookup_side(file_arrivals(lines)), "file_path")
@@ -80,7 +99,10 @@ def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest five writes to a table that is filled five days at a time, then deduplicated."""
+    """The latest five writes to a table that is filled five days at a time, then deduplicated.
+
+    The history answers when a table changed and by how many rows, also across overwrites.
+    """
     table = scratch_warehouse(spark).table(BRONZE)
     rows = read_input(spark, data_dir, "bronze_txns")
     first, *later = _split_at(rows, "_ingest_timestamp", APPEND_TIMES)
@@ -92,39 +114,62 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bronze row typed, standardised and converted to dollars."""
+    """Every bronze row typed, standardised and converted to dollars.
+
+    No row is dropped or judged yet. Text that can't be read becomes null, for the rules to catch.
+    """
     return with_doubles(conform(read_input(spark, data_dir, "bronze_txns")))
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table that a full build makes of bronze."""
+    """The silver table that a full build makes of bronze.
+
+    It has each payment's latest delivery if that passes all rules; if not, it is in quarantine.
+    """
     return _payments(_cleaned(spark, data_dir))
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table that a full build makes of bronze."""
+    """The quarantine table that a full build makes of bronze.
+
+    Each row has a flag per rule and names the rules that it failed, so that its fault can be
+    mended.
+    """
     return _quarantined(spark, data_dir, STANDARD)
 
 
 def silver_quarantine_plain_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine that is left if null ids are merged and undecided rows are not routed."""
+    """The quarantine that is left if null ids are merged and undecided rows are not routed.
+
+    Jobs written in plain SQL behave this way, so it serves to compare with their output.
+    """
     return _quarantined(spark, data_dir, Policy(merge_null_ids=True, undecided_fails=False))
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing silver table after bronze's deliveries are merged into it."""
+    """The existing silver table after bronze's deliveries are merged into it.
+
+    This spares a rebuild. A valid delivery replaces a stored payment only if it was loaded later.
+    """
     warehouse = _holding_silver(spark, data_dir)
     silver.upsert_deliveries(warehouse, read_input(spark, data_dir, "bronze_txns"))
     return _payments(warehouse)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of each quarantined payment when known format faults are repaired."""
+    """What becomes of each quarantined payment when known format faults are repaired.
+
+    Those that now pass are moved to silver, so that a sender's sloppy format costs no revenue.
+    """
     return with_doubles(replay_quarantine(_cleaned(spark, data_dir)))
 
 
 def silver_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments left in silver after the status notices, with the notice that each took."""
+    """The payments left in silver after the status notices, with the notice that each took.
+
+    Each payment's latest notice sets its status, or deletes it if it says voided. Notices with an
+    unknown status or payment go to a table of rejects.
+    """
     warehouse = _holding_silver(spark, data_dir)
     statuses.apply_notices(warehouse, read_input(spark, data_dir, "status_changes"))
     columns = ("transaction_id", "txn_date", "amount_usd", "status", "change_id")
@@ -132,52 +177,76 @@ def silver_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each payment's statuses with their periods of validity."""
+    """The table of each payment's statuses with their periods of validity.
+
+    With it, silver can be read as it stood at any time, whatever the order in which notices came.
+    """
     history = scratch_warehouse(spark).table("status_history")
     history.overwrite(statuses.status_periods(*_payments_and_notices(spark, data_dir)))
     return history.read()
 
 
 def gold_kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the status notices move each day's KPIs."""
+    """How the status notices move each day's KPIs.
+
+    Old and new figures stand side by side, for those who have already used the published ones.
+    """
     return with_doubles(statuses.restate_kpis(*_payments_and_notices(spark, data_dir)))
 
 
 def pending_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's money still pending at the end of the quarter, by age."""
+    """Each merchant's money still pending at the end of the quarter, by age.
+
+    Only notices that had arrived by then count, so the figures don't move after the books close.
+    """
     payments, notices = _payments_and_notices(spark, data_dir)
     return with_doubles(statuses.pending_by_age(payments, notices, QUARTER_END))
 
 
 def pending_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments and dollars that were pending at the end of each day."""
+    """The payments and dollars that were pending at the end of each day.
+
+    A balance that keeps growing shows that settlement is falling behind.
+    """
     payments, notices = _payments_and_notices(spark, data_dir)
     periods = statuses.status_periods(payments, notices)
     return with_doubles(statuses.pending_balance(payments, periods))
 
 
 def gold_merchant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant mart."""
+    """The merchant mart: counts, spend, customers and rates per merchant, category and day.
+
+    Reports on merchants read this small table instead of silver.
+    """
     warehouse = scratch_warehouse(spark)
     gold.build_merchant_mart(warehouse, read_input(spark, data_dir, "silver_txns"))
     return _mart(warehouse, MERCHANT_MART)
 
 
 def gold_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily KPI mart."""
+    """The KPI mart: revenue, volume, users, rates and the top category, in one row per day.
+
+    Revenue counts completed payments only. The failure rate serves as the indicator of risk.
+    """
     warehouse = scratch_warehouse(spark)
     gold.build_kpi_mart(warehouse, read_input(spark, data_dir, "silver_txns"))
     return _mart(warehouse, KPI_MART)
 
 
 def gold_daily_kpis_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily KPIs, with a row for each category that ties for a day's top."""
+    """The daily KPIs, with a row for each category that ties for a day's top.
+
+    Use it to see all leaders. It must not be summed, because a tied day's figures are repeated.
+    """
     payments = read_input(spark, data_dir, "silver_txns")
     return with_doubles(gold.daily_kpis(payments, keep_ties=True)).orderBy("txn_date")
 
 
 def gold_merchant_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant mart after new deliveries, and which of its days had to be rewritten."""
+    """The merchant mart after new deliveries, and which of its days had to be rewritten.
+
+    The figures equal those of a full rebuild, while the files of untouched days stay as they are.
+    """
     warehouse = _holding_silver(spark, data_dir)
     gold.refresh_merchant_mart(warehouse)
     silver.upsert_deliveries(warehouse, read_input(spark, data_dir, "bronze_txns"))
@@ -187,18 +256,27 @@ def gold_merchant_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's merchant categories, ranked by spend."""
+    """Each day's merchant categories, ranked by spend.
+
+    This shows what stands behind the KPI mart's top category. Ties share a rank.
+    """
     return with_doubles(gold.category_ranks(read_input(spark, data_dir, "silver_txns")))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten merchants with the largest spend."""
+    """The ten merchants with the largest spend.
+
+    It adds up the merchant mart's rounded daily sums, and so agrees with that mart to the cent.
+    """
     mart = gold.merchant_daily(read_input(spark, data_dir, "silver_txns"))
     return with_doubles(reports.leading_merchants(mart, 10))
 
 
 def gold_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The period's summary and its five top merchants, taken from the written marts."""
+    """The period's summary and its five top merchants, taken from the written marts.
+
+    Every row repeats the period's revenue, volume, mean failure rate and peak day.
+    """
     warehouse, payments = scratch_warehouse(spark), read_input(spark, data_dir, "silver_txns")
     gold.build_merchant_mart(warehouse, payments)
     gold.build_kpi_mart(warehouse, payments)
@@ -207,14 +285,20 @@ def gold_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI mart, as SQL users see it, after a run of all layers over the landing files."""
+    """The KPI mart, as SQL users see it, after a run of all layers over the landing files.
+
+    One call creates the schema and writes bronze, silver, quarantine and both marts in turn.
+    """
     landing, schema = _restored_landing(spark, data_dir), _scratch_schema()
     medallion.run_medallion(spark, landing, schema, scratch_path(spark, "warehouse"))
     return with_doubles(spark.table(f"{schema}.{KPI_MART}").drop(gold.UPDATED_AT))
 
 
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables left by a run that is stopped at its first mart and by the run after it."""
+    """The tables left by a run that is stopped at its first mart and by the run after it.
+
+    `written_by_run` shows that the restart took the finished layers over instead of redoing them.
+    """
     landing, location = _restored_landing(spark, data_dir), scratch_path(spark, "warehouse")
 
     def run(target: Warehouse) -> None:

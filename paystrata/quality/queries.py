@@ -21,17 +21,26 @@ from paystrata.sources.warehouse import scratch_warehouse
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing area's batch folders, with their files and records."""
+    """The landing area's batch folders, with their files and records.
+
+    A look before a load shows whether a day is missing or holds only empty files.
+    """
     return landing_checks.batch_inventory(read_input(spark, data_dir, "landing_lines"))
 
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landing file's header, held against the declared fields."""
+    """Each landing file's header, held against the declared fields.
+
+    A reader that binds by position would put a reordered file's values into the wrong columns.
+    """
     return landing_checks.header_verdicts(read_input(spark, data_dir, "landing_lines"))
 
 
 def landing_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of landing records with too few or too many fields."""
+    """The table of landing records with too few or too many fields.
+
+    A load pads or cuts these without a word, so their text and position are kept for the sender.
+    """
     lines = read_input(spark, data_dir, "landing_lines")
     rejects = scratch_warehouse(spark).table("rejected_records")
     rejects.overwrite(landing_checks.malformed_records(lines))
@@ -44,82 +53,127 @@ def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, padding, distinct values, lengths and formats of each sender field."""
+    """Nulls, padding, distinct values, lengths and formats of each sender field.
+
+    Shifted columns and changed formats show up here before any rule has been run.
+    """
     return profile.profile_fields(_bronze(spark, data_dir))
 
 
 def bronze_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each six-hourly load, and whether it is missing or far from its usual size."""
+    """Each six-hourly load, and whether it is missing or far from its usual size.
+
+    Rules only see the rows that came. This notices the ones that didn't.
+    """
     return load_volumes(_bronze(spark, data_dir))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids, users and merchants that are on more than 0.04% of the bronze rows."""
+    """The ids, users and merchants that are on more than 0.04% of the bronze rows.
+
+    Placeholder ids and pooled accounts show up here. The counts are estimates.
+    """
     keys = ("transaction_id", "user_id", "merchant_name")
     return profile.frequent_values(_bronze(spark, data_dir), keys, min_share=0.0004)
 
 
 def dq_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven rule flags and the verdict of every delivered row."""
+    """The seven rule flags and the verdict of every delivered row.
+
+    Copies are judged too, so this shows the quality of what was sent rather than of what was kept.
+    """
     flags = [rule.name for rule in PAYMENT_RULES]
     flagged = flag_rows(_bronze(spark, data_dir))
     return flagged.select("transaction_id", "_source_file", *flags, PASSED)
 
 
 def dq_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many delivered rows fail each rule, and how many fail only that one."""
+    """How many delivered rows fail each rule, and how many fail only that one.
+
+    The second figure tells how many rows would be saved if that one fault were mended.
+    """
     return with_doubles(audits.rule_failures(flag_rows(_bronze(spark, data_dir)), PAYMENT_RULES))
 
 
 def dq_failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rule, the five files, merchants or other values in which its failures pile up most."""
+    """Per rule, the five files, merchants or other values in which its failures pile up most.
+
+    It tells a broken file or terminal from the faults that are scattered everywhere.
+    """
     return failure_hotspots(flag_rows(_bronze(spark, data_dir)), PAYMENT_RULES)
 
 
 def dq_registry_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How bronze fares under the rules that analysts keep in `dq_rules`."""
+    """How bronze fares under the rules that analysts keep in `dq_rules`.
+
+    A new rule needs no new code, and one that is ill-formed doesn't stop the others.
+    """
     return run_registry(_bronze(spark, data_dir), read_input(spark, data_dir, "dq_rules"))
 
 
 def dq_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate rules learned from silver, with how bronze's deliveries fare under each."""
+    """Candidate rules learned from silver, with how bronze's deliveries fare under each.
+
+    They are ranges, lengths, sets of values and dependencies, for an analyst to adopt or dismiss.
+    """
     history = read_input(spark, data_dir, "silver_txns")
     return with_doubles(suggest_rules(history, conform(_bronze(spark, data_dir))))
 
 
 def dq_silent_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that cleaning would lose if it treated nulls the way plain SQL does."""
+    """The rows that cleaning would lose if it treated nulls the way plain SQL does.
+
+    They have no id, or no verdict, and would reach neither silver nor quarantine.
+    """
     return audits.rows_at_risk(_bronze(spark, data_dir))
 
 
 def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment ids that were delivered more than once, and whether the copies disagree."""
+    """The payment ids that were delivered more than once, and whether the copies disagree.
+
+    Equal copies are harmless. Where they differ, the choice of a copy changes the figures.
+    """
     return audits.repeated_ids(_bronze(spark, data_dir))
 
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bronze row accounted for as clean, quarantined or a dropped copy."""
+    """Every bronze row accounted for as clean, quarantined or a dropped copy.
+
+    The three add up to bronze, which proves that cleaning has lost nothing.
+    """
     return with_doubles(audits.row_balance(_bronze(spark, data_dir)))
 
 
 def quarantine_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined payments by their combination of failed rules."""
+    """Quarantined payments by their combination of failed rules.
+
+    The most frequent combinations are ranked first, as the ones to take up with the senders.
+    """
     _, quarantined = route(flag_payments(_bronze(spark, data_dir)), PAYMENT_RULES)
     return audits.reason_counts(quarantined)
 
 
 def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source file's pass rate, and whether the file was held back for it."""
+    """Each source file's pass rate, and whether the file was held back for it.
+
+    If less than 80% of a file passes, the rest can't be trusted either, so it is held whole.
+    """
     return with_doubles(gate_files(scratch_warehouse(spark), _bronze(spark, data_dir)))
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unlike the cleaned history each day's deliveries are."""
+    """How unlike the cleaned history each day's deliveries are.
+
+    This catches faults that every single row gets away with, such as amounts sent in cents.
+    """
     return daily_drift(_bronze(spark, data_dir), read_input(spark, data_dir, "silver_txns"))
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver beside the two written marts, day by day."""
+    """Silver beside the two written marts, day by day.
+
+    The counts must match exactly. The dollars may differ by what rounding to cents has moved.
+    """
     warehouse, silver = scratch_warehouse(spark), read_input(spark, data_dir, "silver_txns")
     gold.build_merchant_mart(warehouse, silver)
     gold.build_kpi_mart(warehouse, silver)
@@ -128,7 +182,10 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 25 payments of every category and status."""
+    """A repeatable sample of 25 payments of every category and status.
+
+    Rare kinds get checked by hand too, and `weight` scales the findings back to all of silver.
+    """
     strata = ("merchant_category", "status")
     silver = read_input(spark, data_dir, "silver_txns")
     payments = silver.select("transaction_id", *strata, "txn_timestamp", "amount_usd")

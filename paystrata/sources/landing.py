@@ -24,6 +24,14 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _CSV_FILES_AT_ANY_DEPTH = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_FORGIVING = {
+    "mode": "PERMISSIVE",
+    # The parser gives up on a line with more fields than this, such as a file without line ends.
+    "maxColumns": 2**20,
+    # On mounted folders, the default file system can't open a file with a colon in its name.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -104,7 +112,7 @@ def read_records(
     slots = dict.fromkeys([*fields, *(f"surplus_{i}" for i in range(len(fields), width))], "string")
     records = (
         bindings.sparkSession.read.schema(ddl(slots))
-        .options(**_CSV_DIALECT, **_CSV_FILES_AT_ANY_DEPTH, mode="PERMISSIVE")
+        .options(**_CSV_DIALECT, **_CSV_FILES_AT_ANY_DEPTH, **_FORGIVING)
         .csv([literal_path(path) for path in paths])
         .select(F.array(*slots).alias("record"), F.col("_metadata.file_path").alias("file_uri"))
     )

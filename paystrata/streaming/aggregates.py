@@ -3,9 +3,6 @@
 Spark holds the running aggregates as state and hands over the groups that a batch has changed, with
 their whole new values. Writing those over the stored rows gives the same table however often a
 batch is repeated.
-
-The jobs whose state is large take `close_after`, such as "90 days". Periods that are that much
-older than the newest payment then leave the state, and payments that still come for them are lost.
 """
 
 from collections.abc import Sequence
@@ -15,12 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.measures import failures, is_failed, sum_if
-from paystrata.operators.merge import upsert
 from paystrata.operators.ranking import first_per_group
-from paystrata.operators.reuse import cached
 from paystrata.plans.cleaning import STANDARD, Policy, flag_rows
-from paystrata.plans.gold import MERCHANT_DAY, day_figures, merchant_figures, with_update_time
-from paystrata.plans.tables import MERCHANT_MART
+from paystrata.plans.gold import day_figures
 from paystrata.sources.warehouse import Warehouse
 from paystrata.streaming.batches import Batch, start_job
 
@@ -38,38 +32,6 @@ def track_daily_metrics(
     return _keep_current(warehouse, DAILY_METRICS, days, ["txn_date"], every)
 
 
-def track_merchant_mart(
-    warehouse: Warehouse,
-    silver: DataFrame,
-    every: str | None = None,
-    close_after: str | None = None,
-) -> StreamingQuery:
-    """Keep the merchant mart, with exact distinct users.
-
-    A stream can't count distinct values, but it can drop duplicates. So a customer's first payment
-    in a group also sends a marker row, which has no amount, and the markers are counted.
-    """
-    day_end = F.timestamp_seconds((F.unix_date("txn_date").cast("bigint") + 1) * 86_400)
-    dated = _closing(silver.withColumn("day_end", day_end), "day_end", close_after)
-    group = (*MERCHANT_DAY, "day_end")
-    markers = dated.select(*group, "user_id").dropDuplicates()
-    mart = (
-        dated.select(*group, "status", "is_online", "amount_usd")
-        .unionByName(markers, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(*merchant_figures(payments=F.count("amount_usd"), users=F.count("user_id")))
-        .drop("day_end")
-    )
-    mart = with_update_time(mart)
-    table = warehouse.table(MERCHANT_MART).create(dict(mart.dtypes), "txn_date")
-
-    def merge(batch: Batch) -> None:
-        with cached(batch.rows) as changed:
-            upsert(table, changed, MERCHANT_DAY)
-
-    return start_job(warehouse, MERCHANT_MART, mart, merge, every, large_state=True)
-
-
 def monitor_rules(
     warehouse: Warehouse,
     bronze: DataFrame,
@@ -104,11 +66,16 @@ def watch_failures(
     min_failed_pct: int = 25,
     close_after: str | None = None,
 ) -> StreamingQuery:
-    """Keep an alert for each merchant and sliding hour with many failures, while that holds."""
+    """Keep an alert for each merchant and sliding hour with many failures, while that holds.
+
+    With `close_after`, such as "90 days", hours that much older than the newest payment leave the
+    state, and payments that still come for them are ignored.
+    """
+    if close_after:
+        silver = silver.withWatermark("txn_timestamp", close_after)
     failed = F.col("failed_count")
     hours = (
-        _closing(silver, "txn_timestamp", close_after)
-        .groupBy("merchant_name", F.window("txn_timestamp", "60 minutes", "15 minutes"))
+        silver.groupBy("merchant_name", F.window("txn_timestamp", "60 minutes", "15 minutes"))
         .agg(
             F.count("*").alias("txn_count"),
             failures().alias("failed_count"),
@@ -126,10 +93,6 @@ def watch_failures(
     )
 
 
-def _closing(stream: DataFrame, moment: str, close_after: str | None) -> DataFrame:
-    return stream.withWatermark(moment, close_after) if close_after else stream
-
-
 def _keep_current(
     warehouse: Warehouse,
     name: str,

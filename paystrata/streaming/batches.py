@@ -36,6 +36,10 @@ class Batch:
         """Whether no write with this batch's `tags` has reached a table yet."""
         return self.number > table.tags.get(self.job, -1)
 
+    def discard(self) -> None:
+        """Compute the rows and drop them. Spark updates a job's state only if they are computed."""
+        self.rows.write.format("noop").mode("append").save()
+
 
 def start_job(
     warehouse: Warehouse,

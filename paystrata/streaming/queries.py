@@ -22,7 +22,7 @@ from paystrata.sources.folders import scratch_path
 from paystrata.sources.inputs import read_input
 from paystrata.sources.replay import WAVES, Replay, play, with_waves
 from paystrata.sources.warehouse import Warehouse, scratch_warehouse
-from paystrata.streaming import aggregates, ingest, sessions, settlement
+from paystrata.streaming import aggregates, ingest, merchants, sessions, settlement
 from paystrata.streaming.routing import route_first_deliveries
 
 # The columns of a clean payment that all jobs use. A replay carries only what its job needs.
@@ -30,14 +30,20 @@ _OUTCOME = ("status", "amount_usd")
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after all landing files have arrived in a watched folder."""
+    """Bronze after all landing files have arrived in a watched folder.
+
+    It has the rows of a full load, without anyone having to schedule one.
+    """
     warehouse, lines = scratch_warehouse(spark), read_input(spark, data_dir, "landing_lines")
     _deliver(lines, _delivery_log(lines), partial(ingest.stream_into_bronze, warehouse))
     return warehouse.table(BRONZE).read().select(*SENDER_FIELDS, "_source_file")
 
 
 def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant mart after all landing files have been carried through the layers."""
+    """The merchant mart after all landing files have been carried through the layers.
+
+    A later delivery replaces an earlier one in all five tables, and leaves no trace of it.
+    """
     warehouse, lines = scratch_warehouse(spark), read_input(spark, data_dir, "landing_lines")
     arrivals = _delivery_log(lines)
     _deliver(lines, arrivals, partial(ingest.stream_into_marts, warehouse, arrivals=arrivals))
@@ -45,7 +51,10 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver and quarantine together, holding each payment's first delivery."""
+    """Silver and quarantine together, holding each payment's first delivery.
+
+    Both tables only ever grow, so their readers never have to take a row back.
+    """
     warehouse = _run(route_first_deliveries, _deliveries(spark, data_dir))
     good, bad = (
         _table(warehouse, name).withColumn("destination", F.lit(name))
@@ -56,31 +65,47 @@ def stream_silver_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily KPIs as a stream keeps them, with approximate active users."""
+    """The daily KPIs as a stream keeps them, with approximate active users.
+
+    The state is one small row per day, which makes this cheap enough for a live dashboard.
+    """
     payments = _payments(spark, data_dir, "txn_date", "user_id", "is_online")
     return _table(_run(aggregates.track_daily_metrics, payments), aggregates.DAILY_METRICS)
 
 
 def stream_merchant_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact merchant mart as a stream keeps it."""
+    """The exact merchant mart as a stream keeps it.
+
+    Each batch is added to the groups that it concerns, and no earlier payment is read again.
+    """
     payments = _payments(spark, data_dir, *MERCHANT_DAY, "user_id", "is_online")
-    return _table(_run(aggregates.track_merchant_mart, payments), MERCHANT_MART).drop(UPDATED_AT)
+    warehouse = _run(merchants.track_merchant_mart, payments)
+    return _table(warehouse, merchants.LIVE_MERCHANT_MART).drop(UPDATED_AT, merchants.TALLIES)
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures and alerts per quality rule and six-hour load window."""
+    """Failures and alerts per quality rule and six-hour load window.
+
+    A rule alerts when more than a tenth of a window's rows fail it, while the load is still fresh.
+    """
     warehouse = _run(aggregates.monitor_rules, _deliveries(spark, data_dir))
     return _table(warehouse, aggregates.RULE_MONITOR)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding hours in which a merchant's payments failed in numbers."""
+    """The sliding hours in which a merchant's payments failed in numbers.
+
+    They point to an outage at the merchant. An alert is withdrawn if late payments dilute it.
+    """
     payments = _payments(spark, data_dir, "merchant_name", "txn_timestamp")
     return _table(_run(aggregates.watch_failures, payments), aggregates.FAILURE_ALERTS)
 
 
 def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each pending payment was settled, or that it was not within three days."""
+    """How each pending payment was settled, or that it was not within three days.
+
+    A notice counts whether it comes before its payment or long after.
+    """
     payments = _payments(spark, data_dir, "transaction_id", "txn_timestamp", "txn_date")
     notices = Replay(read_input(spark, data_dir, "status_changes"), "received_at")
     warehouse = _run(settlement.track_settlements, payments, notices)
@@ -88,7 +113,10 @@ def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cardholder's spending sessions, separated by half an hour of quiet."""
+    """Each cardholder's spending sessions, separated by half an hour of quiet.
+
+    A session stands for one shopping trip. A late payment may join two of them.
+    """
     payments = _payments(spark, data_dir, "user_id", "txn_timestamp")
     warehouse = _run(sessions.track_sessions, payments)
     return _table(warehouse, sessions.SESSIONS).drop(sessions.END_DATE)

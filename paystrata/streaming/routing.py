@@ -25,10 +25,11 @@ def route_first_deliveries(
         key = "transaction_id"
         seen = silver.read().select(key).union(quarantine.read().select(key))
         with (
-            cached(seen.join(sized(batch.rows.select(key)), key, "left_semi")) as copies,
-            cached(flag_payments(without_ids(batch.rows, copies), policy, earliest=True)) as fresh,
+            cached(flag_payments(batch.rows, policy, earliest=True)) as flagged,
+            cached(seen.join(sized(flagged.select(key)), key, "left_semi")) as copies,
         ):
-            for table, rows in zip((silver, quarantine), split_payments(fresh, policy)):
+            fresh = split_payments(without_ids(flagged, copies), policy)
+            for table, rows in zip((silver, quarantine), fresh):
                 if batch.is_new_to(table):
                     table.append(rows, batch.tags)
 

@@ -59,6 +59,7 @@ def test_an_export_replaces_a_managed_table_with_its_schema(spark, run, warehous
 
 
 def test_a_named_query_is_shown_or_written(spark, run, odd_dir, tmp_path):
+    assert "top_merchants\n    The ten merchants" in run("describe")
     assert "Hot Shop" in run("query", "top_merchants", odd_dir)
     run("query", "top_merchants", odd_dir, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10

@@ -99,6 +99,12 @@ def test_a_file_that_many_tasks_read_loses_only_its_header(warehouse, landing, c
     assert loaded(warehouse) == [(name,) for name in (*ids, "transaction_id")]
 
 
+def test_neither_an_endless_record_nor_a_colon_in_a_name_stops_a_load(warehouse, landing):
+    files = {"08:30.csv": [HEADER, record("1") + "," * 30_000, record("2")]}
+    reload_bronze(warehouse, land(landing, files))
+    assert loaded(warehouse, "_source_file") == [("1", "08:30.csv"), ("2", "08:30.csv")]
+
+
 def test_windows_line_ends(warehouse, landing):
     reload_bronze(warehouse, land(landing, {"a.csv": [f"{HEADER}\r", f"{record('1')}\r"]}))
     assert loaded(warehouse, "status") == [("1", "completed")]

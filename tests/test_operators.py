@@ -13,7 +13,7 @@ from paystrata.operators.bitsets import BIT, WORD, with_member_bits
 from paystrata.operators.cooccurrence import top_partners
 from paystrata.operators.graph import chain_roots, connected_components
 from paystrata.operators.joins import join_with_nulls, lookup_side, salted_join, sized
-from paystrata.operators.ordered import running_totals, value_periods
+from paystrata.operators.ordered import running_totals, value_periods, with_previous
 from paystrata.operators.quantiles import order_statistics
 from paystrata.operators.ranking import deduplicate, top_per_group, top_rows
 from paystrata.operators.rules import PASSED, REASON, Rule, apply_rules, route
@@ -81,7 +81,7 @@ def test_a_salted_join_spreads_a_hot_key_and_gives_the_rows_of_a_plain_one(
     skewed = frame(spark, PAIRS, ((key, number) for number, key in enumerate(keys)))
     names = [("hot", "first"), ("hot", "second"), ("warm", "w"), ("cold", "c"), (None, "n")]
     other = frame(spark, {"key": "string", "name": "string"}, names)
-    joined = salted_join(skewed, other, "key", spread_by="value", rows_per_salt=10)
+    joined = salted_join(skewed, other, "key", spread_by="value", rows_per_part=10)
     assert rows_of(joined) == rows_of(skewed.join(other, "key"))
     per_task = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in per_task) < 400
@@ -109,6 +109,24 @@ def test_running_totals_carry_over_slices(spark, many_partitions):
     assert rows_of(totals.select("running_rows", "key", "running_value", "total_value")) == expected
 
 
+@pytest.mark.parametrize("rows_per_part, is_split", [(40, True), (10_000, False)])
+def test_previous_rows_are_the_same_whether_or_not_groups_are_split(
+    spark, many_partitions, rows_per_part, is_split
+):
+    rng = random.Random(7)
+    sizes = {"hot": 300, None: 90, "cold": 5, "alone": 1}
+    groups = {key: sorted(rng.sample(range(1000), size)) for key, size in sizes.items()}
+    expected = [
+        (key, value, before)
+        for key, values in groups.items()
+        for before, value in pairwise([None, *values])
+    ]
+    rows = frame(spark, PAIRS, rng.sample(expected, len(expected)))
+    found = with_previous(rows, ["key"], ["value"], rows_per_part)
+    assert rows_of(found.withColumn("previous", F.col("previous.value"))) == in_order(expected)
+    assert ("Union" in plan_of(found)) == is_split
+
+
 def test_value_periods_join_up_across_slices(spark):
     rng = random.Random(2)
     events = [

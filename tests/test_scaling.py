@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.analytics import activity, cardholders, merchants, sequences
+from paystrata.operators.skew import ROWS_PER_PART
 from paystrata.plans import gold, reports, statuses
 from paystrata.plans.cleaning import flag_payments, flag_rows
 from paystrata.quality import audits, landing_checks, profile
@@ -16,7 +17,8 @@ from tests.builders import at, delivery, notice, payment
 from tests.compare import plan_of
 from tests.odd_tables import write_tables
 
-ROWS = 24_000
+# A third of this is more than a task is meant to get of one key.
+ROWS = 5 * ROWS_PER_PART
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,7 @@ def hot_dir(spark, tmp_path_factory):
             user_id=key(n, 5003),
             merchant_name=key(n, 1009),
             txn_timestamp=moment(n),
+            status="completed" if n % 10 else "failed",
         )
         for n in numbers
     ]

@@ -10,6 +10,7 @@ from paystrata.plans.drills import StoppingWarehouse
 from paystrata.plans.tables import BRONZE, KPI_MART, MERCHANT_MART, QUARANTINE, SILVER
 from paystrata.sources.warehouse import Table
 from paystrata.streaming import aggregates, ingest, queries, sessions, settlement
+from paystrata.streaming.merchants import LIVE_MERCHANT_MART, track_merchant_mart
 from paystrata.streaming.routing import route_first_deliveries
 from paystrata.streaming.sql import EXACT_DAILY_METRICS
 from tests.builders import HEADER, at, delivery, frame, land, notice, payment, record
@@ -104,8 +105,8 @@ def test_routing_resumes_between_its_two_writes(spark, warehouse, tmp_path):
 def test_a_user_in_several_batches_counts_once(warehouse, payments, run_twice):
     for name in "ab":
         payments.add(payment(name, merchant_name=None))
-        run_twice(lambda: aggregates.track_merchant_mart(warehouse, payments.stream))
-    assert contents(warehouse, MERCHANT_MART, "total_txn_count", "unique_users") == [(2, 1)]
+        run_twice(lambda: track_merchant_mart(warehouse, payments.stream))
+    assert contents(warehouse, LIVE_MERCHANT_MART, "total_txn_count", "unique_users") == [(2, 1)]
 
 
 def test_an_alert_is_withdrawn_when_late_payments_dilute_it(warehouse, payments):
@@ -120,19 +121,22 @@ def test_an_alert_is_withdrawn_when_late_payments_dilute_it(warehouse, payments)
     assert alerts_after(payment("i")) == []
 
 
-@pytest.mark.parametrize(
-    "job, table, count, expected",
-    [
-        (aggregates.track_merchant_mart, MERCHANT_MART, "total_txn_count", [(2,), (2,)]),
-        (aggregates.watch_failures, aggregates.FAILURE_ALERTS, "txn_count", [(2,)] * 4),
-    ],
-)
-def test_a_closed_period_stays_as_it_was(warehouse, payments, job, table, count, expected):
+def test_a_closed_day_takes_late_payments_but_no_new_users(warehouse, payments):
+    for user in ("early", "late"):
+        moments = (at(NOON), at("2025-04-20"))
+        payments.add(*(payment(user, user_id=user, txn_timestamp=moment) for moment in moments))
+        track_merchant_mart(warehouse, payments.stream, close_after="30 days").awaitTermination()
+    counts = contents(warehouse, LIVE_MERCHANT_MART, "total_txn_count", "unique_users")
+    assert counts == [(2, 1), (2, 2)]
+
+
+def test_a_closed_hour_keeps_its_alert_as_it_was(warehouse, payments):
     april = payment("c", txn_timestamp=at("2025-04-20"))
     for rows in ([payment(name, status="failed") for name in "ab"], [payment("too late")]):
         payments.add(*rows, april)
-        job(warehouse, payments.stream, close_after="30 days").awaitTermination()
-    assert contents(warehouse, table, count) == expected
+        query = aggregates.watch_failures(warehouse, payments.stream, close_after="30 days")
+        query.awaitTermination()
+    assert contents(warehouse, aggregates.FAILURE_ALERTS, "txn_count") == [(2,)] * 4
 
 
 def test_a_late_payment_joins_two_sessions(warehouse, payments, run_twice):
