@@ -2,7 +2,8 @@
 
 The counts are the product of the sparse membership matrix with itself. A self-join would compute it
 with a row for every pair in every group. Here Spark cuts the product into cells, each a shard of
-the groups by a block of the items, and a task multiplies its cell out one item at a time.
+the groups by a block of the items. A task streams its cell's groups into a table of counts whose
+size is fixed, so neither its memory nor its output grows with the groups.
 """
 
 import math
@@ -16,15 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import join_hint, total_bytes
+from paystrata.operators.ordered import running_totals
 from paystrata.operators.ranking import top_per_group
 from paystrata.operators.reuse import stage, stage_and_measure
 
 # Send the code along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About how many memberships a task holds, and at most how many counts it can have to work out.
+# A shard is only worth its table of counts if it has about this many memberships.
 SHARD_MEMBERSHIPS = 4_000_000
-CELL_COUNTS = 2**27
+# About the most counts that a task holds.
+CELL_COUNTS = 2**24
 
 
 def top_partners(
@@ -42,75 +45,85 @@ def top_partners(
     the shards, and a group that has every item over the blocks.
     """
     memberships = stage(rows.select(group, item).toDF("group", "item").dropna().distinct())
-    numbered = (
-        memberships.groupBy("item")
-        .agg(F.count("*").alias("item_groups"))
-        .where(F.col("item_groups") >= min_shared)
-        .orderBy("item")
-        .withColumn("item_no", F.monotonically_increasing_id())
+    frequent = memberships.groupBy("item").count().where(F.col("count") >= min_shared)
+    numbered = running_totals(frequent, ["item"], {"items": F.lit(1)}).selectExpr(
+        "item", "count AS item_groups", "running_items - 1 AS item_no"
     )
     items, measured = stage_and_measure(
         numbered, items=F.count("*"), memberships=F.sum("item_groups"), size=total_bytes(numbered)
     )
     items = join_hint(items, measured["size"])
+    # A basket holds distinct items, so its size is bounded by theirs and not by the rows.
+    baskets = (
+        memberships.join(items, "item")
+        .groupBy("group")
+        .agg(F.collect_list("item_no").alias("basket"))
+        .where(F.size("basket") > 1)
+    )
     shards = math.ceil((measured["memberships"] or 1) / shard_memberships)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(measured["items"] ** 2 / CELL_COUNTS, cores / shards))
-    # With a single shard a cell's counts are final, and only its leaders need to leave the task.
-    leaders = count if shards == 1 else None
+    shared = _shared_counts(baskets, measured["items"], shards, count)
+    order = [F.desc("shared"), "partner_no"]
+    return (
+        top_per_group(shared, ["item_no"], order, count, "partner_rank")
+        .where(F.col("shared") >= min_shared)
+        .join(items, "item_no")
+        .join(items.toDF("partner", "partner_groups", "partner_no"), "partner_no")
+        .select("item", "partner", "partner_rank", "shared", "item_groups", "partner_groups")
+    )
+
+
+def _shared_counts(baskets: DataFrame, items: int, max_shards: int, leaders: int) -> DataFrame:
+    """How many baskets each `item_no` shares with a `partner_no`, at least for its `leaders`."""
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    shards = min(max_shards, cores)
+    blocks = math.ceil(max(items**2 / CELL_COUNTS, cores / shards))
 
     def multiply(
         cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        baskets = pa.concat_arrays([batch["basket"] for batch in batches])
-        yield from _cell_counts(baskets, cell[1].as_py(), blocks, leaders)
+        block = range(cell[1].as_py(), items, blocks)
+        counts = np.zeros((len(block), items), np.int64)
+        for batch in batches:
+            _add_baskets(counts, block, batch["basket"])
+        # With a single shard the counts are final, and only the leaders need to leave the task.
+        yield from _partners(counts, block, leaders if shards == 1 else None)
 
-    # A basket holds distinct items, so its size is bounded by theirs and not by the rows.
+    shard = F.pmod(F.xxhash64("group"), F.lit(shards))
     touched = F.array_distinct(F.transform("basket", lambda number: number % blocks))
-    shared = (
-        memberships.join(items, "item")
-        .groupBy("group")
-        .agg(F.collect_list("item_no").alias("basket"))
-        .where(F.size("basket") > 1)
-        .select(F.pmod(F.xxhash64("group"), F.lit(shards)).alias("shard"), "basket")
-        .withColumn("block", F.explode(touched))
+    return (
+        baskets.select(shard.alias("shard"), F.explode(touched).alias("block"), "basket")
         # Cells are small for the work in them, so Spark must not merge them by their size.
         .repartition(2 * shards * blocks, "shard", "block")
         .groupBy("shard", "block")
         .applyInArrow(multiply, "item_no bigint, partner_no bigint, shared bigint")
         .groupBy("item_no", "partner_no")
         .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
-    order = [F.desc("shared"), "partner_no"]
-    return (
-        top_per_group(shared, ["item_no"], order, count, "partner_rank")
-        .join(items, "item_no")
-        .join(items.toDF("partner", "partner_groups", "partner_no"), "partner_no")
-        .select("item", "partner", "partner_rank", "shared", "item_groups", "partner_groups")
     )
 
 
-def _cell_counts(
-    baskets: pa.ListArray, block: int, blocks: int, leaders: int | None
-) -> Iterator[pa.RecordBatch]:
-    """For each item of a block, how many of the baskets it shares with each other item."""
-    numbers, members = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
+def _add_baskets(counts: np.ndarray, block: range, baskets: pa.ListArray) -> None:
+    """For each item of a block, count the members of the baskets that hold it into its row."""
+    members = baskets.flatten().to_numpy()
     sizes = baskets.value_lengths().to_numpy()
     ends = np.cumsum(sizes)
     basket_of = np.repeat(np.arange(len(sizes)), sizes)
-    own = np.flatnonzero(numbers[members] % blocks == block)
+    own = np.flatnonzero(members % block.step == block.start)
     own = own[np.argsort(members[own])]
-    items, firsts = np.unique(members[own], return_index=True)
-    for item, holders in zip(items, np.split(basket_of[own], firsts[1:])):
+    lines, firsts = np.unique(members[own] // block.step, return_index=True)
+    for line, holders in zip(lines, np.split(basket_of[own], firsts[1:])):
         # The places in `members` of all baskets that hold this item, laid end to end.
         shifts = np.repeat(ends[holders] - np.cumsum(sizes[holders]), sizes[holders])
-        shared = np.bincount(members[shifts + np.arange(len(shifts))])
+        np.add.at(counts[line], members[shifts + np.arange(len(shifts))], 1)
+
+
+def _partners(counts: np.ndarray, block: range, leaders: int | None) -> Iterator[pa.RecordBatch]:
+    """The counts above 0 between different items: all of them, or only each item's `leaders`."""
+    for item, shared in zip(block, counts):
         shared[item] = 0
         partners = np.flatnonzero(shared)
         if leaders:
             partners = partners[np.argsort(-shared[partners], kind="stable")[:leaders]]
         yield pa.record_batch(
-            [np.full(len(partners), numbers[item]), numbers[partners], shared[partners]],
+            [np.full(len(partners), item), partners, shared[partners]],
             names=["item_no", "partner_no", "shared"],
         )

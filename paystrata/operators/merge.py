@@ -39,14 +39,15 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
 
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> Write:
     """Append the rows whose keys the table doesn't hold yet."""
-    return table.append(rows.join(table.read().select(*keys), list(keys), "left_anti"))
+    missing = rows.join(table.read().select(*keys), list(keys), "left_anti")
+    return table.append(missing.hint("rebalance"))
 
 
 def distinct_days(rows: DataFrame, first: Column, last: Column) -> set[str]:
     """The days, as ISO text, that some rows span. The calendar bounds their number."""
     spans = rows.select(first.alias("first"), last.alias("last")).distinct()
-    days = spans.select(F.explode(F.sequence("first", "last")))
-    return {day.isoformat() for (day,) in days.collect()}
+    days = spans.select(F.explode(F.sequence("first", "last").cast("array<string>")))
+    return {day for (day,) in days.collect()}
 
 
 def _extent(rows: DataFrame, day_column: str | None) -> tuple[int, set[str] | None]:

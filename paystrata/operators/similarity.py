@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystrata.operators.skew import spread
+
 
 def one_edit_links(texts: DataFrame, key: str, text: str) -> DataFrame:
     """Links between `key`s that connect all distinct texts that differ by one code point.
@@ -12,12 +14,10 @@ def one_edit_links(texts: DataFrame, key: str, text: str) -> DataFrame:
     is linked to the first text of the pattern only, which connects them as well as all pairs would.
     A pattern fits no more texts than there are characters, and is shuffled as two hashes.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
     # Even slots are the gaps and odd slots the code points.
     before, after = F.shiftright("slot", 1), F.shiftright(F.col("slot") + 1, 1)
     patterns = (
-        texts.select(key, text)
-        .repartition(cores, key)
+        spread(texts.select(key, text), key)
         .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
         .select(
             key,

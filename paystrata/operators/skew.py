@@ -1,4 +1,4 @@
-"""Find the keys that have too many rows for one task."""
+"""Keep work from piling up in a few tasks."""
 
 from typing import Any
 
@@ -27,3 +27,8 @@ def hot_keys(rows: DataFrame, key: Column, rows_per_part: int = ROWS_PER_PART) -
         .agg(F.ceil(F.count("*") / share / rows_per_part).alias("parts"))
     )
     return dict(sizes.where(F.col("parts") > 1).orderBy(F.desc("parts")).take(_HOTTEST))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores. For few rows that each bring much work, which Spark can't see."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

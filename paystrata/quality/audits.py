@@ -49,7 +49,10 @@ def row_balance(bronze: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def stored_balance(warehouse: Warehouse) -> DataFrame:
-    """`row_balance` of the tables as they stand, from the counts that their writes verified."""
+    """`row_balance` of the tables as they stand, from the counts that their writes verified.
+
+    Payments that a notice has since voided are among the `dropped_copies`.
+    """
     delivered, good, bad = (
         warehouse.table(name).current.table_rows for name in (BRONZE, SILVER, QUARANTINE)
     )

@@ -43,7 +43,7 @@ def landing_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_input(spark, data_dir, "landing_lines")
     rejects = scratch_warehouse(spark).table("rejected_records")
-    rejects.overwrite(landing_checks.malformed_records(lines))
+    rejects.overwrite(landing_checks.malformed_records(lines).hint("rebalance"))
     return rejects.read()
 
 

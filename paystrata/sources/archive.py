@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import floor_divide
+from paystrata.operators.skew import spread
 from paystrata.sources.folders import Folder, scratch_path
 from paystrata.sources.task_files import join_pieces, write_piece
 
@@ -26,8 +27,10 @@ def restore_files(lines: DataFrame, landing: str, piece_lines: int = PIECE_LINES
         .groupBy("file_path", "piece")
         .applyInArrow(lambda rows: write_piece(pieces_root, rows), "file_path string, piece bigint")
     )
-    files = pieces.groupBy("file_path").applyInArrow(
-        lambda rows: join_pieces(pieces_root, root, rows), "file_path string"
+    files = (
+        spread(pieces, "file_path")
+        .groupBy("file_path")
+        .applyInArrow(lambda rows: join_pieces(pieces_root, root, rows), "file_path string")
     )
     files.write.format("noop").mode("append").save()
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.csv_text import header_names, is_data_file
 from paystrata.functions.parsing import parse_timestamp
+from paystrata.operators.skew import spread
 from paystrata.schemas import RAW, SENDER_FIELDS, ddl
 from paystrata.sources.folders import Folder, literal_path
 from paystrata.sources.task_files import add_first_lines
@@ -87,7 +88,7 @@ def with_headers(files: DataFrame, landing: str) -> DataFrame:
     """Add each listed file's `header`, an array of names. Tasks read only the first lines."""
     root = Folder(files.sparkSession, landing).root
     schema = ddl({**dict(files.dtypes), "first_line": "string"})
-    opened = files.mapInArrow(lambda batches: add_first_lines(root, batches), schema)
+    opened = spread(files, "file_path").mapInArrow(lambda rows: add_first_lines(root, rows), schema)
     return opened.withColumn("header", header_names(F.col("first_line"))).drop("first_line")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import floor_divide
+from paystrata.operators.skew import spread
 
 # Invented merchants and their categories.
 MERCHANTS = {
@@ -72,12 +73,14 @@ def imitate_payments(
     """
     cell = ("merchant_name", "merchant_category", "txn_date")
     first, last = F.col("first"), F.col("count") - 1
-    places = (
+    lots = (
         silver.groupBy(*cell)
         .count()
         .withColumn("cell", F.md5(F.to_json(F.struct(*cell))))
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(lot_size))))
-        .repartition(silver.sparkSession.sparkContext.defaultParallelism, "cell", first)
+    )
+    places = (
+        spread(lots, "cell", "first")
         .withColumn("number", F.explode(F.sequence(first, F.least(first + lot_size - 1, last))))
         .withColumn("id", F.concat_ws(":", "cell", "number"))
     )
