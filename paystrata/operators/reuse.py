@@ -6,17 +6,21 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from paystrata.session import defaults
 from paystrata.sources.folders import literal_path, scratch_path
 
+# Encoding the columns takes longer than it saves on rows that are read only a few times.
+_SHORT_LIVED = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the actions in a block. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with defaults(rows.sparkSession, _SHORT_LIVED):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -38,8 +38,13 @@ _HISTORY = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Unlike the default type, this one has statistics that let scans skip by time.
 _WRITING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# Opening a file costs more than writing a few rows, so even small days are shared among tasks.
-_WRITING_BY_DAY = {**_WRITING, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+_WRITING_BY_DAY = {
+    **_WRITING,
+    # A task mostly has few days, which it can write side by side instead of sorting them.
+    "spark.sql.maxConcurrentOutputFileWriters": 8,
+    # Opening a file costs more than writing a few rows, so even small days are shared among tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
 
 
 class VerificationError(RuntimeError):
