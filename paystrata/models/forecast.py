@@ -1,7 +1,8 @@
 """Forecast each category's daily payments and revenue.
 
 Categories share the rhythm of the week and the trend, so both are learned from all payments
-together, where they stand out from the noise. Each category then takes its usual part.
+together, where they stand out from the noise. Each category then takes its usual part. No single
+day, however busy, moves the forecast by much.
 """
 
 from datetime import date, timedelta
@@ -13,9 +14,12 @@ from paystrata.functions.measures import revenue
 from paystrata.operators.joins import join_with_nulls
 from paystrata.operators.reuse import stage
 
-# History begins on the first day with this part of the mean daily volume. Trial payments made
-# before then would pass for steep growth.
+# A day is live if it has this part of the median volume. History begins with the last run of live
+# days without a longer break, since trial payments and reset clocks would pass for steep growth.
 _LIVE_VOLUME = 0.2
+_LONGEST_BREAK_DAYS = 28
+# A day counts as at most this factor above or below the median of its weekday.
+_MAX_SWING = 1.5
 
 
 def forecast_categories(silver: DataFrame, first_day: date, days: int = 14) -> DataFrame:
@@ -31,46 +35,59 @@ def forecast_categories(silver: DataFrame, first_day: date, days: int = 14) -> D
         )
     )
     volumes = totals.where(is_past).groupBy("txn_date").agg(F.sum("actual_txns").alias("volume"))
-    live = F.col("volume") >= _LIVE_VOLUME * volumes.agg(F.avg("volume")).scalar()
-    start = volumes.where(live).agg(F.min("txn_date")).first()[0] or first_day
+    start = _start_of_history(volumes) or first_day
     calendar = F.explode(F.sequence(F.lit(start), F.lit(first_day + timedelta(days - 1))))
     every_day = silver.sparkSession.range(0, 1, 1, 1).select(calendar.alias("txn_date"))
-    expected = _expected_volumes(every_day.join(volumes, "txn_date", "left"), is_past)
+    outlook = _with_expected_volume(every_day.join(volumes, "txn_date", "left"), is_past)
 
-    def past(value: Column) -> Column:
-        return F.when(is_past, value)
-
-    category, volume = Window.partitionBy("merchant_category"), F.col("expected")
-    part = F.sum(past(F.col("actual_txns"))).over(category) / F.sum(past(volume)).over(category)
-    takings = F.percentile(past(F.try_divide("actual_revenue_usd", volume)), 0.5).over(category)
+    category, expected = Window.partitionBy("merchant_category"), F.col("expected")
+    part = F.avg(F.col("actual_txns") / F.col("volume")).over(category)
+    takings = F.when(is_past, F.try_divide("actual_revenue_usd", expected))
     categories = totals.where(is_past).select("merchant_category").distinct()
     grid = categories.withColumn("txn_date", calendar)
     return (
         join_with_nulls(grid, totals, ["merchant_category", "txn_date"], "left")
         .withColumns({name: F.zeroifnull(name) for name in ("actual_txns", "actual_revenue_usd")})
-        .join(expected, "txn_date")
+        .join(outlook, "txn_date")
+        .withColumns({"part": part, "takings": F.percentile(takings, 0.5).over(category)})
+        .where(~is_past)
         .select(
             *totals.columns,
-            (volume * part).alias("forecast_txns"),
-            (volume * takings).alias("forecast_revenue_usd"),
+            (expected * F.col("part")).alias("forecast_txns"),
+            (expected * F.zeroifnull("takings")).alias("forecast_revenue_usd"),
         )
-        .where(~is_past)
     )
 
 
-def _expected_volumes(days: DataFrame, is_past: Column) -> DataFrame:
-    """For one row per calendar day: the weekday's mean `volume` times a linear trend.
+def _start_of_history(volumes: DataFrame) -> date | None:
+    median = F.percentile("volume", 0.5).over(Window.partitionBy())
+    pause = F.datediff("txn_date", F.lag("txn_date").over(Window.orderBy("txn_date")))
+    restarts = (
+        volumes.withColumn("median", median)
+        .where(F.col("volume") >= _LIVE_VOLUME * F.col("median"))
+        .withColumn("pause", pause)
+        .where(F.col("pause").isNull() | (F.col("pause") > _LONGEST_BREAK_DAYS))
+    )
+    return restarts.agg(F.max("txn_date")).first()[0]
+
+
+def _with_expected_volume(days: DataFrame, is_past: Column) -> DataFrame:
+    """To one row per calendar day, add `expected`: the weekday's mean `volume` times a trend.
 
-    The trend is damped by how much of the variation it explains.
+    The trend is linear, and damped by how much of the variation it explains.
     """
-    volume = F.when(is_past, F.zeroifnull("volume"))
     all_days, time = Window.partitionBy(), F.unix_date("txn_date")
     same_weekday = Window.partitionBy(F.weekday("txn_date"))
-    usual = F.coalesce(F.avg(volume).over(same_weekday), F.avg(volume).over(all_days))
+    volume = F.when(is_past, F.zeroifnull("volume"))
+    median = F.percentile(volume, 0.5).over(same_weekday)
+    tamed = F.when(is_past, F.greatest(F.least(volume, median * _MAX_SWING), median / _MAX_SWING))
+    usual = F.coalesce(F.avg("tamed").over(same_weekday), F.avg("tamed").over(all_days))
     slope = F.regr_slope("index", time).over(all_days) * F.regr_r2("index", time).over(all_days)
-    trend = 1 + F.zeroifnull(slope) * (time - F.regr_avgx("index", time).over(all_days))
+    trend = 1 + F.zeroifnull(slope * (time - F.regr_avgx("index", time).over(all_days)))
+    expected = F.greatest(F.col("usual") * trend, F.lit(0.0))
     return (
-        days.withColumn("usual", usual)
-        .withColumn("index", F.try_divide(volume, F.col("usual")))
-        .select("txn_date", F.greatest(F.col("usual") * trend, F.lit(0.0)).alias("expected"))
+        days.withColumn("tamed", tamed)
+        .withColumn("usual", usual)
+        .withColumn("index", F.try_divide("tamed", "usual"))
+        .select(*days.columns, expected.alias("expected"))
     )

@@ -194,6 +194,23 @@ def test_the_forecast_covers_every_category_and_day_blind_to_what_happened(odd_s
     assert [row[4:] for row in blind] == [pytest.approx(row[4:]) for row in found]
 
 
+def test_neither_a_rush_nor_a_reset_clock_throws_the_forecast_off(spark):
+    steady = [at("2025-01-01", 86_400 * day) for day in range(76)] * 10
+    moments = [*steady, *[at("2025-02-14")] * 400, *[at("1970-01-01")] * 50]
+    silver = silver_frame(spark, *(payment("p", txn_timestamp=moment) for moment in moments))
+    forecast = forecast_categories(silver, FIRST_FORECAST_DAY)
+    found = rows_of(forecast.select("forecast_txns", "forecast_revenue_usd"))
+    assert found == [pytest.approx((10, 100), rel=0.05)] * 14
+
+
+def test_a_history_of_scattered_payments_still_gives_forecasts(spark):
+    moments = map(at, ("2025-02-01", "2025-02-20"))
+    silver = silver_frame(spark, *(payment("p", txn_timestamp=moment) for moment in moments))
+    found = rows_of(forecast_categories(silver, FIRST_FORECAST_DAY))
+    assert len(found) == 14
+    assert all(0 <= figure < np.inf for row in found for figure in row[4:])
+
+
 def test_planted_anomalies_lead_the_queue_with_their_reasons(spark):
     usual = [payment(f"p{n}", 8 + n % 5, user_id=f"u{n % 4}") for n in range(200)]
     planted = [
