@@ -223,6 +223,8 @@ class Table:
     def _add(self, operation: str, base: Write, rows: DataFrame, tags: Tags | None) -> Write:
         require_columns(rows, base.columns, allow_extra=False)
         added = self._store(rows, base.day_column)
+        if added and self.exists and self.current.columns != base.columns:
+            self._verify_new_schema(min(added), base)
         grown = replace(base, folders={**base.folders, **added}, tags={**base.tags, **(tags or {})})
         return self._record(operation, grown, rows_written=sum(added.values()))
 
@@ -249,6 +251,13 @@ class Table:
             raise VerificationError(f"{self.name}: wrote {sent.get['rows']} rows, found {found}")
         return {name: count for name, count in sorted(counts.items()) if count}
 
+    def _verify_new_schema(self, folder: str, state: Write) -> None:
+        """Readers impose the table's schema, and would show a column that files lack as null."""
+        found = dict(self._spark.read.parquet(literal_path(self._folder.path(folder))).dtypes)
+        expected = {name: kind for name, kind in state.columns.items() if name != state.day_column}
+        if found != expected:
+            raise VerificationError(f"{self.name}: wrote the columns {expected}, found {found}")
+
     def _record(self, operation: str, state: Write, rows_written: int = 0) -> Write:
         """Make a changed state visible, as the history line after the one that it started from."""
         write = replace(

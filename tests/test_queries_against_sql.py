@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes for that statement."""
 
+import re
+
 import pytest
 
 from paystrata.analytics import queries as analytics
@@ -10,7 +12,7 @@ from paystrata.quality import queries as quality
 from paystrata.quality import sql as quality_sql
 from paystrata.streaming import queries as streaming
 from paystrata.streaming import sql as streaming_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 STATEMENTS = [
     (plans.landing_batch_export, plans_sql.EXPORTED_BATCHES),
@@ -86,4 +88,6 @@ STATEMENTS = [
 
 @pytest.mark.parametrize("query, statement", STATEMENTS, ids=[q.__name__ for q, _ in STATEMENTS])
 def test_query_matches_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, statement, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -72,6 +72,18 @@ def test_a_write_that_reads_back_short_is_not_published(spark, warehouse, monkey
     assert not warehouse.table("t").exists
 
 
+def test_a_new_schema_that_the_files_do_not_have_is_not_published(
+    spark, warehouse, rows, monkeypatch
+):
+    table = warehouse.table("t")
+    table.overwrite(spark.range(1))
+    store = table._store
+    monkeypatch.setattr(table, "_store", lambda sent, day: store(sent.drop("key"), day))
+    with pytest.raises(VerificationError, match="columns"):
+        table.overwrite(rows((MON, "a", 1)))
+    assert rows_of(table.read()) == [(0,)]
+
+
 def test_a_write_that_another_has_overtaken_is_refused(spark, warehouse, monkeypatch):
     table = warehouse.table("t")
     table.overwrite(spark.range(1))
