@@ -1,6 +1,7 @@
 """Joins whose sides are of unknown size, or have most of their rows under a few keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,11 +67,22 @@ def salted_join(
     Adaptive execution leaves a hot key whole if the next step groups by the same key. Here its rows
     are dealt out by the column `spread_by`, and its rows in `other` are repeated for every part.
     """
-    hot = hot_keys(skewed, F.col(key), rows_per_part)
+    return join_in_parts(skewed, other, key, spread_by, hot_keys(skewed, F.col(key), rows_per_part))
+
+
+def join_in_parts(
+    skewed: DataFrame,
+    other: DataFrame,
+    key: str,
+    spread_by: str,
+    hot: Mapping[Any, int],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left `salted_join` whose `hot` keys, with their numbers of parts, are known."""
     if not hot:
-        return skewed.join(other, key)
+        return skewed.join(other, key, how)
     parts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     parts = F.when(F.col(key).isin(*hot), parts_by_key[F.col(key)]).otherwise(1)
     dealt = skewed.withColumn("salt", F.pmod(F.hash(spread_by), parts))
     repeated = other.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(repeated, [key, "salt"]).drop("salt")
+    return dealt.join(repeated, [key, "salt"], how).drop("salt")

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -27,7 +28,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def add_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add `first_line` to rows that name a `file_path` below `root`."""
-    storage, base = _connect(root)
+    storage, base = connect(root)
     for batch in batches:
         lines = []
         for name in batch["file_path"].to_pylist():
@@ -40,10 +41,11 @@ def add_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def write_piece(pieces_root: str, lines: pa.Table) -> pa.Table:
     """Store the lines of one `file_path` and `piece` in order, and return that key."""
     key = lines.select(["file_path", "piece"]).slice(0, 1)
-    storage, base = _connect(pieces_root)
-    text = "\n".join(lines.sort_by("line_no")["line"].to_pylist()) + "\n"
-    with _new_file(storage, f"{base}/{_piece_name(**key.to_pylist()[0])}") as target:
-        target.write(text.encode())
+    storage, base = connect(pieces_root)
+    ordered = lines.sort_by("line_no")["line"].combine_chunks()
+    (text,) = pc.binary_join(pa.ListArray.from_arrays([0, len(ordered)], ordered), "\n")
+    with new_file(storage, f"{base}/{_piece_name(**key.to_pylist()[0])}") as target:
+        target.writelines([text.as_buffer(), b"\n"])
     return key
 
 
@@ -52,9 +54,9 @@ def join_pieces(pieces_root: str, root: str, pieces: pa.Table) -> pa.Table:
     name = pieces["file_path"][0].as_py()
     if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"not a plain path below the landing folder: {name!r}")
-    piece_storage, piece_base = _connect(pieces_root)
-    storage, base = _connect(root)
-    with _new_file(storage, f"{base}/{name}") as target:
+    piece_storage, piece_base = connect(pieces_root)
+    storage, base = connect(root)
+    with new_file(storage, f"{base}/{name}") as target:
         for piece in sorted(pieces["piece"].to_pylist()):
             path = f"{piece_base}/{_piece_name(name, piece)}"
             with piece_storage.open_input_stream(path) as source:
@@ -66,14 +68,15 @@ def _piece_name(file_path: str, piece: int) -> str:
     return f"{hashlib.sha256(file_path.encode()).hexdigest()}_{piece}"
 
 
-def _connect(hadoop_path: str) -> tuple[fs.FileSystem, str]:
+def connect(hadoop_path: str) -> tuple[fs.FileSystem, str]:
+    """The storage that holds a fully qualified path, and the path within it."""
     scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", hadoop_path).groups("")
     storage, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
     return storage, base.rstrip("/") + path
 
 
 @contextmanager
-def _new_file(storage: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def new_file(storage: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename, so that a lost or repeated task does no harm."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}"
