@@ -1,9 +1,9 @@
 """Find the items that most often belong to the same groups, without pairing up a group's rows.
 
 The counts are the product of the sparse membership matrix with itself. A self-join would compute it
-with a row for every pair in every group. Here Spark cuts the product into cells, each a shard of
-the groups by a block of the items. A task streams its cell's groups into a table of counts whose
-size is fixed, so neither its memory nor its output grows with the groups.
+with a row for every pair in every group. Here Spark cuts the items into blocks, and a task streams
+the groups of a block's items into a table of counts whose size is fixed. An item's counts are then
+final, and only its leaders leave the task. Hot items alone are counted in shards of their groups.
 """
 
 import math
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import join_hint, total_bytes
@@ -24,7 +24,7 @@ from paystrata.operators.reuse import stage, stage_and_measure
 # Send the code along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A shard is only worth its table of counts if it has about this many memberships.
+# About the most memberships that a task counts. An item with more is hot.
 SHARD_MEMBERSHIPS = 4_000_000
 # About the most counts that a task holds.
 CELL_COUNTS = 2**24
@@ -42,7 +42,7 @@ def top_partners(
 
     Gives `item`, `partner`, `partner_rank`, `shared`, and the number of groups of each side as
     `item_groups` and `partner_groups`. Ties go to the smaller partner. A hot item is spread over
-    the shards, and a group that has every item over the blocks.
+    shards, and the work of a group that has every item over the blocks.
     """
     memberships = stage(rows.select(group, item).toDF("group", "item").dropna().distinct())
     frequent = memberships.groupBy("item").count().where(F.col("count") >= min_shared)
@@ -54,14 +54,18 @@ def top_partners(
     )
     items = join_hint(items, measured["size"])
     # A basket holds distinct items, so its size is bounded by theirs and not by the rows.
+    shard = F.pmod(F.xxhash64("group"), F.ceil(F.col("item_groups") / shard_memberships)) + 1
+    entry = F.struct("item_no", F.when(F.col("item_groups") > shard_memberships, shard).otherwise(0))
     baskets = (
         memberships.join(items, "item")
         .groupBy("group")
-        .agg(F.collect_list("item_no").alias("basket"))
-        .where(F.size("basket") > 1)
+        .agg(F.collect_list(entry.cast("struct<basket:bigint, shards:int>")).alias("entries"))
+        .where(F.size("entries") > 1)
+        .select("entries.basket", "entries.shards")
     )
-    shards = math.ceil((measured["memberships"] or 1) / shard_memberships)
-    shared = _shared_counts(baskets, measured["items"], shards, count)
+    blocks = math.ceil((measured["memberships"] or 1) / shard_memberships)
+    counted = count_partners(baskets, measured["items"], blocks, count)
+    shared = counted.groupBy("item_no", "partner_no").agg(F.sum("shared").alias("shared"))
     order = [F.desc("shared"), "partner_no"]
     return (
         top_per_group(shared, ["item_no"], order, count, "partner_rank")
@@ -72,42 +76,44 @@ def top_partners(
     )
 
 
-def _shared_counts(baskets: DataFrame, items: int, max_shards: int, leaders: int) -> DataFrame:
-    """How many baskets each `item_no` shares with a `partner_no`, at least for its `leaders`."""
+def count_partners(baskets: DataFrame, items: int, min_blocks: int, leaders: int) -> DataFrame:
+    """Rows that add up to how many baskets an `item_no` has `shared` with a `partner_no`.
+
+    `shards` tells for each member of a `basket` where it counts that basket. An item that counts
+    all of them in shard 0 gives only the rows of its `leaders`.
+    """
     cores = baskets.sparkSession.sparkContext.defaultParallelism
-    shards = min(max_shards, cores)
-    blocks = math.ceil(max(items**2 / CELL_COUNTS, cores / shards))
+    blocks = max(math.ceil(items**2 / CELL_COUNTS), min_blocks, cores)
 
     def multiply(
         cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        block = range(cell[1].as_py(), items, blocks)
+        shard, block = cell[0].as_py(), range(cell[1].as_py(), items, blocks)
         counts = np.zeros((len(block), items), np.int64)
         for batch in batches:
-            _add_baskets(counts, block, batch["basket"])
-        # With a single shard the counts are final, and only the leaders need to leave the task.
-        yield from _partners(counts, block, leaders if shards == 1 else None)
+            in_shard = batch["shards"].flatten().to_numpy() == shard
+            _add_baskets(counts, block, batch["basket"], in_shard)
+        yield from _partners(counts, block, None if shard else leaders)
+
+    def cell_of(number: Column, shard: Column) -> Column:
+        return F.struct(shard.alias("shard"), (number % blocks).alias("block"))
 
-    shard = F.pmod(F.xxhash64("group"), F.lit(shards))
-    touched = F.array_distinct(F.transform("basket", lambda number: number % blocks))
     return (
-        baskets.select(shard.alias("shard"), F.explode(touched).alias("block"), "basket")
+        baskets.select("*", F.inline(F.array_distinct(F.zip_with("basket", "shards", cell_of))))
         # Cells are small for the work in them, so Spark must not merge them by their size.
-        .repartition(2 * shards * blocks, "shard", "block")
+        .repartition(2 * blocks, "shard", "block")
         .groupBy("shard", "block")
         .applyInArrow(multiply, "item_no bigint, partner_no bigint, shared bigint")
-        .groupBy("item_no", "partner_no")
-        .agg(F.sum("shared").alias("shared"))
     )
 
 
-def _add_baskets(counts: np.ndarray, block: range, baskets: pa.ListArray) -> None:
-    """For each item of a block, count the members of the baskets that hold it into its row."""
+def _add_baskets(counts: np.ndarray, block: range, baskets: pa.ListArray, here: np.ndarray) -> None:
+    """Count a basket's members into the row of each item of a block that counts it `here`."""
     members = baskets.flatten().to_numpy()
     sizes = baskets.value_lengths().to_numpy()
     ends = np.cumsum(sizes)
     basket_of = np.repeat(np.arange(len(sizes)), sizes)
-    own = np.flatnonzero(members % block.step == block.start)
+    own = np.flatnonzero(here & (members % block.step == block.start))
     own = own[np.argsort(members[own])]
     lines, firsts = np.unique(members[own] // block.step, return_index=True)
     for line, holders in zip(lines, np.split(basket_of[own], firsts[1:])):

@@ -6,25 +6,31 @@ Each pass is staged, which keeps plans short and limits what a lost executor can
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.reuse import stage, stage_and_measure
+from paystrata.operators.joins import join_in_parts
+from paystrata.operators.reuse import stage_and_measure
+from paystrata.operators.skew import ROWS_PER_PART, hot_keys
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """For undirected `links` of two columns: each linked `node` with its `component`.
 
     A component goes by its smallest node, which itself is not listed. This is the alternating
     large-star and small-star method of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). It takes minima by aggregation, so no node's neighbours are ever collected.
+    Beyond" (2014). It takes minima by aggregation, so no node's neighbours are ever collected, and
+    the edges of a node with more than `rows_per_part` are spread over several tasks.
     """
     one, other = map(F.col, links.columns)
-    edges = stage(
+    edges, measured = stage_and_measure(
         links.where(one != other)
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        .distinct()
+        .distinct(),
+        edges=F.count("*"),
     )
     while True:
-        rewired = _small_star(_large_star(edges))
-        edges, measured = stage_and_measure(rewired, moved=F.count_if("moved"))
+        ends = F.explode(F.array("high", "low"))
+        hubs = hot_keys(edges, ends, rows_per_part) if measured["edges"] > rows_per_part else {}
+        rewired = _small_star(_large_star(edges, hubs), hubs)
+        edges, measured = stage_and_measure(rewired, edges=F.count("*"), moved=F.count_if("moved"))
         if not measured["moved"]:
             return edges.selectExpr("high AS node", "low AS component")
 
@@ -54,17 +60,18 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: dict) -> DataFrame:
     """Tie each node's higher neighbours to its lowest neighbour, if it has a lower one."""
-    return edges.join(_lowest_neighbours(edges, "low"), "low", "left").selectExpr(
+    lowest = _lowest_neighbours(edges, "low")
+    return join_in_parts(edges, lowest, "low", "high", hubs, "left").selectExpr(
         "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: dict) -> DataFrame:
     """Tie each node's lower neighbours to the lowest of them."""
     return (
-        edges.join(_lowest_neighbours(edges, "high"), "high")
+        join_in_parts(edges, _lowest_neighbours(edges, "high"), "high", "low", hubs)
         .selectExpr(
             "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
         )

@@ -1,10 +1,13 @@
 """Link texts that are one slip of the keyboard apart, without comparing them in pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.operators.skew import spread
 
+# A prefix is hashed from the hash of its whole chunks and the rest, which keeps the work linear.
+_CHUNK = 64
+
 
 def one_edit_links(texts: DataFrame, key: str, text: str) -> DataFrame:
     """Links between `key`s that connect all distinct texts that differ by one code point.
@@ -14,16 +17,27 @@ def one_edit_links(texts: DataFrame, key: str, text: str) -> DataFrame:
     is linked to the first text of the pattern only, which connects them as well as all pairs would.
     A pattern fits no more texts than there are characters, and is shuffled as two hashes.
     """
-    # Even slots are the gaps and odd slots the code points.
-    before, after = F.shiftright("slot", 1), F.shiftright(F.col("slot") + 1, 1)
-    patterns = (
-        spread(texts.select(key, text), key)
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-        .select(
-            key,
-            F.xxhash64(F.left(text, before)).alias("head"),
-            F.xxhash64(F.substr(text, after + 1)).alias("tail"),
-        )
+    hashed = spread(texts.select(key, text), key).select(
+        key,
+        _prefix_hashes(F.col(text)).alias("head"),
+        F.reverse(_prefix_hashes(F.reverse(text))).alias("tail"),
     )
+    length = F.size("head") - 1
+    blanked = [F.slice("head", 1, length).alias("head"), F.slice("tail", 2, length).alias("tail")]
+    both = F.concat(F.arrays_zip("head", "tail"), F.arrays_zip(*blanked))
     first = F.min(key).over(Window.partitionBy("head", "tail"))
+    patterns = hashed.select(key, F.inline(both))
     return patterns.select(key, first.alias("linked_to")).where(F.col(key) != F.col("linked_to"))
+
+
+def _prefix_hashes(text: Column) -> Column:
+    """The hashes of a text's prefixes, from the empty one to the whole text."""
+
+    def extend(so_far: Column, chunk: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.length(chunk))
+        before = F.element_at(F.element_at(so_far, -1), -1)
+        hashes = F.transform(lengths, lambda length: F.xxhash64(before, F.left(chunk, length)))
+        return F.array_append(so_far, hashes)
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+    return F.flatten(F.aggregate(chunks, F.lit([[0]]).cast("array<array<bigint>>"), extend))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.times import floor_divide
 from paystrata.operators.bitsets import BIT, WORD, with_member_bits
-from paystrata.operators.cooccurrence import top_partners
+from paystrata.operators.cooccurrence import count_partners, top_partners
 from paystrata.operators.graph import chain_roots, connected_components
 from paystrata.operators.joins import join_with_nulls, lookup_side, salted_join, sized
 from paystrata.operators.ordered import running_totals, value_periods, with_previous
@@ -193,6 +193,26 @@ def test_one_edit_links_connect_exactly_the_texts_that_all_pairs_would(spark):
     assert components(links) == components(close)
 
 
+def test_one_edit_is_found_anywhere_in_a_very_long_text(spark):
+    text = "".join(random.Random(7).choices("abé🌿", k=40_000))
+    edits = [text[:64] + text[65:], text[:9999] + "x" + text[9999:], text[:-1] + "x"]
+    rows = frame(spark, {"id": "bigint", "text": "string"}, enumerate([text, *edits, f"x{text}x"]))
+    assert set(rows_of(one_edit_links(rows, "id", "text"))) == {(1, 0), (2, 0), (3, 0)}
+
+
+def test_components_are_the_same_when_hubs_are_spread(spark):
+    links = [(0, leaf) for leaf in range(1, 60)] + [(999, leaf) for leaf in range(59, 120)]
+    found = connected_components(spark.createDataFrame([*links, (500, 501)]), rows_per_part=10)
+    assert rows_of(found) == [*((leaf, 0) for leaf in range(1, 120)), (501, 500), (999, 0)]
+
+
+def test_only_hot_items_send_more_than_their_leaders_out_of_the_counting(spark):
+    baskets = [(list(range(30)), [1 + group % 3] + [0] * 29) for group in range(12)]
+    rows = spark.createDataFrame(baskets, "basket array<bigint>, shards array<int>")
+    sent = dict(rows_of(count_partners(rows, 30, 4, leaders=5).groupBy("item_no").count()))
+    assert sent == {0: 3 * 29, **dict.fromkeys(range(1, 30), 5)}
+
+
 @pytest.mark.parametrize("shard_memberships", [40, 1_000_000])
 def test_top_partners_are_exact_with_a_hot_item_and_a_group_of_all_items(spark, shard_memberships):
     rng = random.Random(6)
