@@ -15,11 +15,13 @@ def ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient of two integers or decimals to `places`; null if the denominator is 0.
 
     Decimal division rounds its result, and rounding that again can land on the wrong side of a
-    half. Integer division to one spare digit only cuts, so the value is rounded exactly once.
+    half. Dividing without the remainder, to one spare digit, only cuts, so the value is rounded
+    exactly once.
     """
-    digits = places + 1
-    cut = F.call_function("div", numerator * F.lit(10**digits).cast("bigint"), denominator)
-    return F.when(denominator != 0, F.round(cut * F.lit(Decimal(1).scaleb(-digits)), places))
+    spare_digit = Decimal(1).scaleb(-places - 1)
+    scaled = numerator * F.lit(Decimal(10 ** (places + 1)))
+    cut = (scaled - scaled % denominator) / denominator
+    return F.when(denominator != 0, F.round(cut * F.lit(spare_digit), places))
 
 
 def percent(part: Column, whole: Column, places: int) -> Column:

@@ -28,9 +28,9 @@ def parse_amount(text: Column) -> Column:
 
 
 def parse_flag(text: Column) -> Column:
-    """true, t, yes, y, 1 or false, f, no, n, 0, in any case and with any padding."""
+    """true, t, yes, y, 1 or false, f, no, n, 0, in any case, amid white space."""
     usual = F.when(text == "True", True).when(text == "False", False)
-    return usual.otherwise(text.try_cast("boolean"))
+    return usual.when(matches(text, r"\s*\w+\s*"), text.try_cast("boolean"))
 
 
 def parse_timestamp(text: Column) -> Column:

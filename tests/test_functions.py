@@ -46,6 +46,16 @@ def test_ratio_just_below_a_half_rounds_down_for_a_trillion_rows(spark):
     assert spark.range(1).select(ratio(total, F.lit(10**12), 2)).first()[0] == Decimal("1.00")
 
 
+def test_percent_keeps_a_quotient_beyond_64_bits(spark):
+    huge, tiny = (F.lit(Decimal(text)).cast("decimal(28,4)") for text in ("1e14", "0.0001"))
+    assert spark.range(1).select(percent(huge, tiny, 2)).first()[0] == 10**20
+
+
+def test_a_flag_may_be_padded_by_white_space_but_not_by_control_characters(spark):
+    expected = {"\x0btrue\r": True, "\x01true": None, "no\x00": None, "\x7fy": None}
+    assert evaluate(spark, parse_flag, expected) == expected
+
+
 def test_percent_is_null_of_nothing(spark):
     shares = evaluate(spark, lambda whole: percent(F.lit(1), whole, 1), [0, 16, 3, None], "bigint")
     assert shares == {0: None, 16: Decimal("6.3"), 3: Decimal("33.3"), None: None}
