@@ -18,6 +18,8 @@ _SHINGLES_AT_ONCE = 1_000_000
 _PLACE_FACTOR = 0x9E3779B97F4A7C15
 # Stands in for the tag of a shingle that several sets have. Real tags are not negative.
 _SEVERAL = -1
+# A row of many 32-bit numbers, each with the tag of a set.
+_PACKED = "bucket bigint, numbers binary, tags binary"
 
 
 def shingles_of(text: str, width: int) -> Column:
@@ -60,16 +62,19 @@ def exclusive_counts(texts: DataFrame, width: int, share: float, all_shingles: i
     """For each set's `tag`, a lower bound `exclusive` on its shingles that no other set has.
 
     The bound is the count within the given `share` of the range of hashes, over all texts. Shingles
-    travel in packed buckets, and a task sends each only once at a time, however common it is.
+    and counts travel in packed buckets, and a task sends a shingle only once at a time, however
+    common it is.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(int(all_shingles * share / _SHINGLES_AT_ONCE) + 1, cores)
-    packed = texts.select("text").mapInArrow(
-        lambda batches: _deal_shingles(batches, width, share, buckets),
-        "bucket bigint, keys binary, tags binary",
+    return (
+        texts.select("text")
+        .mapInArrow(lambda batches: _deal_shingles(batches, width, share, buckets), _PACKED)
+        .groupBy("bucket")
+        .applyInArrow(lambda shingles: _count_exclusive(shingles, buckets), _PACKED)
+        .groupBy("bucket")
+        .applyInArrow(_add_counts, "tag bigint, exclusive bigint")
     )
-    counted = packed.groupBy("bucket").applyInArrow(_count_exclusive, "tag bigint, found bigint")
-    return counted.groupBy("tag").agg(F.sum("found").alias("exclusive"))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -105,34 +110,47 @@ def _deal_shingles(
             tags.append(_tag(shingles))
             waiting += len(parts[-1]) + 1
         if waiting >= _SHINGLES_AT_ONCE:
-            yield _pack(parts, tags, buckets)
+            yield _pack_shingles(parts, tags, buckets)
             parts, tags, waiting = [], [], 0
     if parts:
-        yield _pack(parts, tags, buckets)
+        yield _pack_shingles(parts, tags, buckets)
 
 
-def _pack(parts: list[np.ndarray], part_tags: list[int], buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Shingles that share their 32-bit key there only weaken the bound."""
+def _pack_shingles(parts: list[np.ndarray], part_tags: list[int], buckets: int) -> pa.RecordBatch:
+    """Shingles that share their lower 32 bits within a bucket only weaken the bound."""
     shingles, tags = _sole_tags(np.concatenate(parts), np.repeat(part_tags, list(map(len, parts))))
-    bucket = (shingles >> 32) % buckets
-    # Keeping each set's shingles together lets the shuffle compress their tags.
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    firsts = np.flatnonzero(arrays.run_starts(bucket[order]))
+    return _pack((shingles >> 32) % buckets, shingles, tags)
+
+
+def _count_exclusive(bucket: pa.Table, buckets: int) -> pa.Table:
+    _, sole = _sole_tags(*_unpack(bucket))
+    tags, counts = np.unique(sole[sole != _SEVERAL], return_counts=True)
+    return pa.table(_pack(tags % buckets, counts, tags))
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    counts, tags = _unpack(bucket)
+    sums = pa.table({"tag": tags, "count": counts.astype(np.int64)}).group_by("tag", False)
+    return sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "exclusive"})
+
+
+def _pack(buckets: np.ndarray, numbers: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
+    # A stable sort keeps each set's entries together, which lets the shuffle compress their tags.
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(arrays.run_starts(buckets[order]))
     bounds = np.append(firsts, len(order))
     return pa.record_batch(
         {
-            "bucket": bucket[order[firsts]],
-            "keys": arrays.as_binary(shingles[order].astype(np.uint32), bounds),
+            "bucket": buckets[order[firsts]],
+            "numbers": arrays.as_binary(numbers[order].astype(np.uint32), bounds),
             "tags": arrays.as_binary(tags[order], bounds),
         }
     )
 
 
-def _count_exclusive(bucket: pa.Table) -> pa.Table:
-    keys = np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint32)
-    tags = np.frombuffer(b"".join(bucket["tags"].to_pylist()), np.int64)
-    _, sole = _sole_tags(keys, tags)
-    return pa.table(list(np.unique(sole[sole != _SEVERAL], return_counts=True)), ["tag", "found"])
+def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    numbers, tags = (b"".join(bucket[name].to_pylist()) for name in ("numbers", "tags"))
+    return np.frombuffer(numbers, np.uint32), np.frombuffer(tags, np.int64)
 
 
 def _sole_tags(keys: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
