@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import salted_join
+from paystrata.llm.hot_keys import balanced_join
 from paystrata.operators.reuse import stage
 
 
@@ -27,7 +27,7 @@ def copy_classes(rows: DataFrame) -> DataFrame:
     alone = nodes.where(F.col("digest").isNull()).withColumns(
         {"representative": F.col("node"), "copies": F.lit(1)}
     )
-    return stage(salted_join(comparable, classes, "digest", "node").unionByName(alone))
+    return stage(balanced_join(comparable, classes, "digest").unionByName(alone))
 
 
 def representatives(members: DataFrame) -> DataFrame:
@@ -52,4 +52,4 @@ def with_components(members: DataFrame, components: DataFrame, counts: DataFrame
             (F.col("copies") - 1 + F.zeroifnull("outside")).alias("n_links"),
         )
     )
-    return salted_join(members, outcomes, "representative", "node")
+    return balanced_join(members, outcomes, "representative")

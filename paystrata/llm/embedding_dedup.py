@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from paystrata.llm import arrays
 from paystrata.llm.copies import copy_classes, representatives, with_components
 from paystrata.llm.corpus import numbered
+from paystrata.llm.hot_keys import balanced_join, fair_share
 from paystrata.operators.graph import connected_components
-from paystrata.operators.joins import salted_join
 from paystrata.operators.reuse import stage
 
 _SIGNS = 63
@@ -55,7 +55,7 @@ def near_duplicate_vectors(
     for first in passes[::_PASSES_AT_ONCE]:
         wave = passes[first : first + _PASSES_AT_ONCE]
         links = links.union(stage(_window_links(distinct, size, wave, threshold, window)))
-    components = connected_components(links)
+    components = connected_components(links, fair_share(links))
     counts = _link_counts(distinct, components, threshold, tile)
     return with_components(members, components, counts).select(
         F.col("node").alias("vec_id"),
@@ -146,14 +146,14 @@ def _link_counts(
         cosines = (_directions(embeddings)[0] * _directions(centres)[0]).sum(axis=1)
         return pa.array(cosines >= math.cos(math.acos(threshold) / 2) + _MARGIN)
 
-    centred = salted_join(members, _centres(members), "component", "node")
+    centred = balanced_join(members, _centres(members), "component")
     marked = stage(centred.withColumn("core", is_core("embedding", "centre")).drop("centre"))
     shapes = marked.groupBy("component").agg(
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if(~F.col("core")) / tile).alias("rows"),
         F.ceil(F.count("*") / tile).alias("columns"),
     )
-    sized = salted_join(marked, shapes, "component", "node")
+    sized = balanced_join(marked, shapes, "component")
     in_core = sized.where("core").selectExpr("node", "core_copies - copies AS n_links")
 
     def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:

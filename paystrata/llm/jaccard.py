@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from paystrata.llm import arrays
 from paystrata.llm.copies import copy_classes, representatives, with_components
 from paystrata.llm.corpus import texts_of
+from paystrata.llm.hot_keys import balanced_join, fair_share
 from paystrata.llm.prefix_tree import PrefixTree, TokenSet
 from paystrata.llm.shingles import exclusive_counts, set_summary, shingles_of
 from paystrata.operators.graph import connected_components
-from paystrata.operators.joins import join_hint, salted_join, total_bytes
+from paystrata.operators.joins import join_hint, total_bytes
 from paystrata.operators.reuse import stage, stage_and_measure
 
 # A token is a shingle's class of frequency, above this many bits of its hash.
@@ -73,7 +74,7 @@ def jaccard_join(
         .sortWithinPartitions("tree", "visits")
         .mapInArrow(partial(_search_trees, exact), "node bigint, root bigint, n_links bigint")
     )
-    components = connected_components(found.select("node", "root"))
+    components = connected_components(found.select("node", "root"), fair_share(found))
     return with_components(members, components, found).select(
         F.col("node").alias("doc_id"), "n_shingles", "component_id", "n_links"
     )
@@ -108,7 +109,7 @@ def _ordered_sets(
     )
     token = F.shiftleft("frequency", _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     return stage(
-        salted_join(entries, frequencies, "shingle", "node")
+        balanced_join(entries, frequencies, "shingle")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set(token)).alias("tokens"))
         .join(hopeful, "node")
@@ -130,7 +131,7 @@ def _plant_trees(sets: DataFrame, tree_tokens: int) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / tree_tokens))
     name = F.shiftrightunsigned(F.xxhash64("home", part), 64 - _HASH_BITS)
     tree = F.shiftleft(F.floor(F.log2("weight")), _HASH_BITS) + name
-    weighed = salted_join(homed, weights, "home", "node")
+    weighed = balanced_join(homed, weights, "home")
     return stage(weighed.select("node", "n_shingles", "needed", "prefix", tree.alias("tree")))
 
 
@@ -141,7 +142,7 @@ def _visits(planted: DataFrame) -> DataFrame:
         F.min("needed").alias("least_needed"), F.max("n_shingles").alias("largest")
     )
     return (
-        salted_join(postings, hosts, "token", "node")
+        balanced_join(postings, hosts, "token")
         .where("host > tree AND n_shingles >= least_needed AND largest >= needed")
         .select("node", "host", F.lit(True))
         .distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paystrata.llm.copies import copy_classes
 from paystrata.llm.corpus import numbered, texts_of
 from paystrata.llm.expressions import constant
+from paystrata.llm.hot_keys import fair_share
 from paystrata.operators.joins import join_hint, join_in_parts
 from paystrata.operators.reuse import stage
 from paystrata.operators.skew import hot_keys
@@ -48,7 +49,7 @@ def assign_shards(
 
     one_way = links.toDF("doc_id", "neighbour").where("doc_id <> neighbour")
     edges = stage(one_way.union(one_way.select("neighbour", "doc_id")).distinct())
-    hubs = hot_keys(edges, F.col("neighbour"))
+    hubs = hot_keys(edges, F.col("neighbour"), fair_share(edges))
     linked = numbered(ids.join(edges.select("doc_id").distinct(), "doc_id"), shuffled)
     placed = stage(linked.select("doc_id", (F.col("place") % shards).cast("int").alias("shard")))
     for number in range(max_passes):
