@@ -58,9 +58,9 @@ def fit_domain_model(
 def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     """Each document's `doc_id`, `source`, `n_tokens` and `posterior` over the model's domains.
 
-    Tokens are words between ASCII white space. Words are far from independent, so a text's evidence
-    grows only with the square root of their number. A null or empty text has no tokens and gets
-    the priors. Rows that agree in id, source and text count once.
+    Tokens are the words between ASCII white space and punctuation. They are far from independent,
+    so a text's evidence grows only with the square root of their number. A null or empty text has
+    no tokens and gets the priors. Rows that agree in id, source and text count once.
     """
     columns = _domain_columns(len(model.domains))
     identified = texts_of(docs, F.col("source").cast("string"), F.xxhash64("text").alias("content"))
@@ -82,7 +82,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[^\s\p{Punct}]+"), 0)
 
 
 def _bucket(word: str, buckets: int) -> Column:
