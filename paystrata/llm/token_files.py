@@ -11,6 +11,7 @@ Each row of a file is one sequence:
 Fixed-size lists have no offsets, so a memory-mapped batch is a matrix that needs no decoding.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
@@ -76,6 +77,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
+    if folder.exists(_MANIFEST):
+        raise FileExistsError(f"{folder.root} already holds token files")
     order = ["doc_id", F.xxhash64("text")]
     ranges = texts_of(docs).repartitionByRange(*([files] if files else []), *order)
     written = ranges.sortWithinPartitions(*order).mapInArrow(
@@ -83,7 +86,9 @@ def write_token_files(
         "file string, n_tokens bigint, n_sequences bigint, n_documents bigint",
     )
     first_token = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    written.withColumn("first_token", first_token).write.parquet(folder.path(_MANIFEST))
+    draft = f"draft-{uuid.uuid4().hex}"
+    written.withColumn("first_token", first_token).write.parquet(folder.path(draft))
+    folder.move(draft, _MANIFEST)
     return read_manifest(spark, path)
 
 
