@@ -21,6 +21,7 @@ _FRAGMENT_GRAMS = 12
 # Each template gives this many examples, which lose some words. Every fourth one calibrates.
 _VARIANTS = 16
 _LOST_WORDS = 0.05
+_LINE_WORDS = 10
 # The temperatures, and the shifts of the unknown class's logit, that calibration chooses from.
 _CALIBRATIONS = list(product((0.5, 0.7, 1.0, 1.4, 2.0), (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)))
 
@@ -161,13 +162,19 @@ def _with_words(spark: SparkSession, templates: Sequence[Template]) -> DataFrame
 
 
 def _variants(originals: DataFrame) -> DataFrame:
-    """Copies that lack random words. Some notices get the reservation that often precedes them."""
+    """Copies that lack random words.
+
+    Some are one line of a wrapped clause, and some get the reservation that often comes first.
+    """
 
     def survives(word: Column, place: Column) -> Column:
         draw = F.pmod(F.xxhash64("text", "variant", word, place), F.lit(1000)) / 1000
         return (F.col("variant") == 0) | (draw >= _LOST_WORDS)
 
-    damaged = F.filter("words", survives)
+    is_line = (F.col("variant") % 5 == 2) & (F.size("words") >= 2 * _LINE_WORDS)
+    line_start = F.pmod(F.col("variant") - 2, F.greatest(F.size("words") - _LINE_WORDS, F.lit(1)))
+    line = F.slice("words", line_start + 1, _LINE_WORDS)
+    damaged = F.when(is_line, line).otherwise(F.filter("words", survives))
     reserving = (F.col("variant") % 5 == 4) & (F.col("family") != UNKNOWN)
     reserved = F.concat(F.lit(["copyright", "all", "rights", "reserved"]), damaged)
     words = F.when(reserving, reserved).otherwise(damaged)
