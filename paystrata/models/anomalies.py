@@ -1,6 +1,6 @@
 """Score how unusual each payment is, without labels, so that people check the oddest first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.models.features import with_amount_excess
@@ -10,8 +10,6 @@ from paystrata.operators.reuse import stage_and_measure
 # Log amounts are taken to scatter like Student's t with this many degrees of freedom.
 _TAIL_DEGREES = 8
 _MIN_SCALE = 0.05
-# Countries are free text. Hashing them into slots gives a party's habits a fixed greatest size.
-_COUNTRY_SLOTS = 1024
 
 
 def score_anomalies(silver: DataFrame) -> DataFrame:
@@ -22,20 +20,16 @@ def score_anomalies(silver: DataFrame) -> DataFrame:
     and of the channel given the merchant.
     """
     shown = ("transaction_id", "user_id", "merchant_name", "txn_timestamp", "amount_usd")
-    habits = ("merchant", "country", "currency", "txn_hour", "is_online")
+    habits = ("merchant", "country", "currency", F.expr("txn_hour div 6 AS daytime"), "is_online")
     rows, measured = stage_and_measure(
         with_amount_excess(silver).select(*shown, *habits, "excess"), scale=F.avg(F.abs("excess"))
     )
     deviations = F.col("excess") / max(measured["scale"] or 0, _MIN_SCALE)
     amount = (_TAIL_DEGREES + 1) / 2 * F.log1p(deviations**2 / _TAIL_DEGREES)
-    cardholder_habits = [
-        F.pmod(F.xxhash64("country"), F.lit(_COUNTRY_SLOTS)),
-        F.col("currency"),
-        F.floor(F.col("txn_hour") / 6),
-    ]
+    cardholder_habits = ["country", "currency", "daytime"]
     scored = rows.withColumn("amount_surprise", amount)
     scored = _with_surprise(scored, rows, "user_id", cardholder_habits, "cardholder_surprise")
-    scored = _with_surprise(scored, rows, "merchant", [F.col("is_online")], "merchant_surprise")
+    scored = _with_surprise(scored, rows, "merchant", ["is_online"], "merchant_surprise")
 
     parts = {name: F.col(f"{name}_surprise") for name in ("amount", "cardholder", "merchant")}
     largest = F.greatest(*parts.values())
@@ -50,20 +44,14 @@ def score_anomalies(silver: DataFrame) -> DataFrame:
 
 
 def _with_surprise(
-    rows: DataFrame, history: DataFrame, party: str, habits: list[Column], name: str
+    rows: DataFrame, history: DataFrame, party: str, habits: list[str], name: str
 ) -> DataFrame:
     """Add how rare a row's habits are among its party's payments. A newcomer never surprises."""
-    choices = [F.concat_ws(":", F.lit(number), habit) for number, habit in enumerate(habits)]
-    profiles = (
-        history.select(party, F.explode(F.array(*choices)).alias("choice"))
-        .groupBy(party, "choice")
-        .count()
-        .groupBy(party)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("choice", "count"))).alias("times"),
-            (F.sum("count") / len(habits)).alias("payments"),
-        )
-    )
-    surprise = sum(F.ln(F.col("payments") / F.col("times")[choice]) for choice in choices)
-    joined = join_with_nulls(rows, lookup_side(profiles), [party])
-    return joined.withColumn(name, surprise).drop("times", "payments")
+
+    def payments(*keys: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(party, *keys))
+
+    # The windows run over each party's distinct combinations of habits, not over its payments.
+    surprise = sum(F.ln(payments() / payments(habit)) for habit in habits)
+    combinations = history.groupBy(party, *habits).count().withColumn(name, surprise).drop("count")
+    return join_with_nulls(rows, lookup_side(combinations), [party, *habits])

@@ -1,29 +1,31 @@
 """Forecast each category's daily payments and revenue.
 
 Categories share the rhythm of the week and the trend, so both are learned from all payments
-together, where they stand out from the noise. Each category then takes its usual part. No single
-day, however busy, moves the forecast by much.
+together, where they stand out from the noise. Each category then takes its usual part. Every
+earlier day counts, but old and very quiet ones count for little, so that neither trial payments nor
+a reset clock pass for steep growth. Days without any payment are taken for outages of the feed.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paystrata.functions.measures import revenue
 from paystrata.operators.joins import join_with_nulls
 from paystrata.operators.reuse import stage
 
-# A day is live if it has this part of the median volume. History begins with the last run of live
-# days without a longer break, since trial payments and reset clocks would pass for steep growth.
-_LIVE_VOLUME = 0.2
-_LONGEST_BREAK_DAYS = 28
+_HALF_LIFE_DAYS = 120
+# A day below this part of the median volume loses weight with the square of its own volume.
+_QUIET_VOLUME = 0.5
 # A day counts as at most this factor above or below the median of its weekday.
 _MAX_SWING = 1.5
+# Medians take whole weights. A day of full weight has this many votes, and any other at least one.
+_VOTES = 1000
 
 
 def forecast_categories(silver: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Forecasts for `days` from `first_day` on, from earlier payments, beside what happened.
+    """Forecasts for `days` from `first_day` on, from all earlier payments, beside what happened.
 
     Silver is read once, into totals per category and day. Revenue is forecast as the median to
     expect, which a few huge amounts don't move.
@@ -35,21 +37,21 @@ def forecast_categories(silver: DataFrame, first_day: date, days: int = 14) -> D
         )
     )
     volumes = totals.where(is_past).groupBy("txn_date").agg(F.sum("actual_txns").alias("volume"))
-    start = _start_of_history(volumes) or first_day
-    calendar = F.explode(F.sequence(F.lit(start), F.lit(first_day + timedelta(days - 1))))
-    every_day = silver.sparkSession.range(0, 1, 1, 1).select(calendar.alias("txn_date"))
-    outlook = _with_expected_volume(every_day.join(volumes, "txn_date", "left"), is_past)
+    horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
+    future = silver.sparkSession.range(0, 1, 1, 1).select(F.explode(horizon), F.lit(None))
+    outlook = stage(_with_expected_volume(_with_weight(volumes.union(future))))
 
     category, expected = Window.partitionBy("merchant_category"), F.col("expected")
-    part = F.avg(F.col("actual_txns") / F.col("volume")).over(category)
-    takings = F.when(is_past, F.try_divide("actual_revenue_usd", expected))
+    part = _mean(F.col("actual_txns") / F.col("volume"), category)
+    takings = _median(F.when(is_past, F.try_divide("actual_revenue_usd", expected)), category)
     categories = totals.where(is_past).select("merchant_category").distinct()
-    grid = categories.withColumn("txn_date", calendar)
+    calendar = categories.withColumn("days", outlook.agg(F.collect_list("txn_date")).scalar())
+    grid = calendar.select("merchant_category", F.explode("days").alias("txn_date"))
     return (
         join_with_nulls(grid, totals, ["merchant_category", "txn_date"], "left")
         .withColumns({name: F.zeroifnull(name) for name in ("actual_txns", "actual_revenue_usd")})
         .join(outlook, "txn_date")
-        .withColumns({"part": part, "takings": F.percentile(takings, 0.5).over(category)})
+        .withColumns({"part": part, "takings": takings})
         .where(~is_past)
         .select(
             *totals.columns,
@@ -59,35 +61,43 @@ def forecast_categories(silver: DataFrame, first_day: date, days: int = 14) -> D
     )
 
 
-def _start_of_history(volumes: DataFrame) -> date | None:
-    median = F.percentile("volume", 0.5).over(Window.partitionBy())
-    pause = F.datediff("txn_date", F.lag("txn_date").over(Window.orderBy("txn_date")))
-    restarts = (
-        volumes.withColumn("median", median)
-        .where(F.col("volume") >= _LIVE_VOLUME * F.col("median"))
-        .withColumn("pause", pause)
-        .where(F.col("pause").isNull() | (F.col("pause") > _LONGEST_BREAK_DAYS))
-    )
-    return restarts.agg(F.max("txn_date")).first()[0]
+def _with_weight(days: DataFrame) -> DataFrame:
+    """To days with their `volume`, which is null in the future, add how much each counts."""
+    all_days, volume = Window.partitionBy(), F.col("volume")
+    latest = F.max(F.when(volume.isNotNull(), F.col("txn_date"))).over(all_days)
+    recency = F.pow(0.5, F.datediff(latest, "txn_date") / _HALF_LIFE_DAYS)
+    liveliness = F.least(volume / (_QUIET_VOLUME * _median(volume, all_days)), F.lit(1.0)) ** 2
+    recent = days.withColumn("weight", F.when(volume.isNotNull(), recency).otherwise(0.0))
+    return recent.withColumn("weight", F.col("weight") * liveliness)
 
 
-def _with_expected_volume(days: DataFrame, is_past: Column) -> DataFrame:
-    """To one row per calendar day, add `expected`: the weekday's mean `volume` times a trend.
+def _with_expected_volume(days: DataFrame) -> DataFrame:
+    """Add `expected`: the weekday's mean `volume` times a trend.
 
     The trend is linear, and damped by how much of the variation it explains.
     """
-    all_days, time = Window.partitionBy(), F.unix_date("txn_date")
-    same_weekday = Window.partitionBy(F.weekday("txn_date"))
-    volume = F.when(is_past, F.zeroifnull("volume"))
-    median = F.percentile(volume, 0.5).over(same_weekday)
-    tamed = F.when(is_past, F.greatest(F.least(volume, median * _MAX_SWING), median / _MAX_SWING))
-    usual = F.coalesce(F.avg("tamed").over(same_weekday), F.avg("tamed").over(all_days))
-    slope = F.regr_slope("index", time).over(all_days) * F.regr_r2("index", time).over(all_days)
-    trend = 1 + F.zeroifnull(slope * (time - F.regr_avgx("index", time).over(all_days)))
-    expected = F.greatest(F.col("usual") * trend, F.lit(0.0))
+    all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("txn_date"))
+    volume, tamed, time, swing = map(F.col, ("volume", "tamed", "time", "swing"))
+    median = _median(volume, same_weekday)
+    clipped = F.greatest(F.least(volume, median * _MAX_SWING), median / _MAX_SWING)
+    day_number = F.unix_date("txn_date")
+    covariance = _mean(time * swing, all_days)
+    slope = F.try_divide(covariance, _mean(time**2, all_days))
+    explained = F.try_divide(slope * covariance, _mean(swing**2, all_days))
+    expected = F.col("usual") * (1 + F.zeroifnull(slope * explained * time))
     return (
-        days.withColumn("tamed", tamed)
-        .withColumn("usual", usual)
-        .withColumn("index", F.try_divide("tamed", "usual"))
-        .select(*days.columns, expected.alias("expected"))
+        days.withColumn("tamed", F.when(volume.isNotNull(), clipped))
+        .withColumn("usual", F.coalesce(_mean(tamed, same_weekday), _mean(tamed, all_days)))
+        .withColumn("swing", tamed / F.col("usual") - 1)
+        .withColumn("time", day_number - _mean(day_number, all_days))
+        .select(*days.columns, F.greatest(expected, F.lit(0.0)).alias("expected"))
     )
+
+
+def _mean(value: Column, over: WindowSpec) -> Column:
+    weight = F.when(value.isNotNull(), F.col("weight"))
+    return F.try_divide(F.sum(weight * value).over(over), F.sum(weight).over(over))
+
+
+def _median(value: Column, over: WindowSpec) -> Column:
+    return F.percentile(value, 0.5, F.ceil(F.col("weight") * _VOTES)).over(over)

@@ -1,18 +1,18 @@
 """Logistic regression on coarse features, at a cost that hardly grows with the rows."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.ranking import top_per_group
 from paystrata.operators.reuse import stage_and_measure
 
-# The commonest values of a category get a weight of their own. Any others share the baseline.
-MAX_LEVELS = 100
+_ALL_LEVELS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Classifier:
         """The probability that a row's label is true, as a plain expression over its features."""
         terms = [slope * F.zeroifnull(name) for name, slope in self.slopes.items()]
         for name, levels in self.weights.items():
-            table = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
+            table = F.from_json(F.lit(json.dumps(levels)), "map<string, double>")
             terms.append(F.zeroifnull(table[F.col(name)]))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
@@ -39,8 +39,9 @@ def fit_classifier(
 
     Text features are categories, all others numbers, and a null says nothing. Rows that agree in
     all features are counted first and enter as one weighted example, so after one pass the solver
-    works on at most the grid of feature values. Numbers should therefore be rounded. `penalty` is
-    the precision of a normal prior on the weights, and so fades as evidence grows.
+    works on at most the grid of feature values. Numbers should therefore be rounded. Every value of
+    a category gets a weight, in sparse vectors. `penalty` is the precision of a normal prior on the
+    weights, and so holds back those of rare values and fades as evidence grows.
     """
     counted = rows.where(F.col(label).isNotNull()).groupBy(*features, label).count()
     # Half an example of either kind keeps the fit finite where a label never occurs.
@@ -51,37 +52,23 @@ def fit_classifier(
     )
     kinds = dict(examples.dtypes)
     numbers = [name for name in features if kinds[name] != "string"]
-    levels = _common_levels(examples, [name for name in features if name not in numbers])
-
-    def one_hot(name: str) -> Column:
-        return F.transform(F.lit(levels[name]), lambda v: v.eqNullSafe(F.col(name)).cast("double"))
-
-    values = F.array(*(F.zeroifnull(name) for name in numbers)).cast("array<double>")
+    levels = [F.concat(F.lit(f"{name}="), name) for name in features if name not in numbers]
     encoded = examples.select(
-        array_to_vector(F.concat(values, *map(one_hot, levels))).alias("features"),
+        *(F.zeroifnull(name).alias(name) for name in numbers),
+        # A level that all rows share keeps the vocabulary from being empty.
+        F.array_compact(F.array(F.lit("="), *levels)).alias("levels"),
         F.col(label).cast("double").alias("label"),
         "count",
     )
-    model = LogisticRegression(
-        weightCol="count", regParam=penalty / measured["weight"], standardization=False, tol=1e-4
-    ).fit(encoded)
+    strength = penalty / measured["weight"]
+    steps = [
+        CountVectorizer(inputCol="levels", outputCol="one_hot", vocabSize=_ALL_LEVELS),
+        VectorAssembler(inputCols=[*numbers, "one_hot"], outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=strength, standardization=False, tol=1e-4),
+    ]
+    counter, _, model = Pipeline(stages=steps).fit(encoded).stages
     fitted = iter(model.coefficients.toArray().tolist())
-    return Classifier(
-        model.intercept,
-        {name: next(fitted) for name in numbers},
-        {name: {level: next(fitted) for level in known} for name, known in levels.items()},
-    )
-
-
-def _common_levels(examples: DataFrame, categories: list[str]) -> dict[str, list[str]]:
-    if not categories:
-        return {}
-    counts = (
-        examples.unpivot("count", categories, "feature", "level")
-        .dropna()
-        .groupBy("feature", "level")
-        .agg(F.sum("count").alias("count"))
-    )
-    common = top_per_group(counts, ["feature"], [F.desc("count"), "level"], MAX_LEVELS, "place")
-    listed = common.groupBy("feature").agg(F.sort_array(F.collect_list("level")))
-    return dict(sorted(listed.collect()))
+    slopes, weights = {name: next(fitted) for name in numbers}, {}
+    for (name, level), weight in zip((term.split("=", 1) for term in counter.vocabulary), fitted):
+        weights.setdefault(name, {})[level] = weight
+    return Classifier(model.intercept + weights.pop("")[""], slopes, weights)

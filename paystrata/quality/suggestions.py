@@ -23,9 +23,7 @@ TEXT_FIELDS = (
 )
 NUMBER_FIELDS = ("amount", "amount_usd")
 
-# A field with up to this many values is a code, for which a set of values makes sense.
-MAX_CODES = 50
-# A field can only be seen to determine another if its values recur about this often.
+# A value is only usual, or seen to determine another, if it recurs about this often.
 MIN_RECURRENCE = 3
 
 _PAIR = ("determinant", "dependent")
@@ -38,6 +36,7 @@ class Tolerances:
     null_share: float = 0.01
     tail_share: float = 0.001
     rare_value_share: float = 0.002
+    stray_share: float = 0.05
     dependency_misses: float = 0.1
 
 
@@ -60,9 +59,9 @@ def suggest_rules(
     """
     profile = _profile(history, tolerances)
     distinct = {name: profile[name].distinct for name in TEXT_FIELDS}
-    codes = [name for name, count in distinct.items() if 0 < count <= MAX_CODES]
     recurring = [name for name, count in distinct.items() if count * MIN_RECURRENCE <= profile.rows]
-    usual_values = _usual_values(history, codes, profile, tolerances)
+    usual_values = _usual_values(history, recurring, profile, tolerances)
+    codes = sorted(usual_values)
 
     fields = [*TEXT_FIELDS, *NUMBER_FIELDS]
     both = history.select(*fields, F.lit(False).alias("is_new"))
@@ -96,14 +95,24 @@ def _profile(history: DataFrame, tolerances: Tolerances) -> Row:
 
 
 def _usual_values(
-    history: DataFrame, codes: Sequence[str], profile: Row, tolerances: Tolerances
+    history: DataFrame, fields: Sequence[str], profile: Row, tolerances: Tolerances
 ) -> dict[str, list[str]]:
-    """Each code's values that are not rare. There is only room for so many of those."""
-    if not codes:
+    """The codes among some fields, each with its values that are not rare.
+
+    A field is a code if those values fill nearly all of its rows, however many stray ones it has.
+    There is only room for so many values that are not rare.
+    """
+    if not fields:
         return {}
-    counts = history.unpivot([], list(codes), "field", "value").groupBy("field", "value").count()
-    usual = counts.where(F.col("count") >= tolerances.rare_value_share * profile.rows)
-    return dict(usual.groupBy("field").agg(F.sort_array(F.collect_list("value"))).collect())
+    counts = history.unpivot([], list(fields), "field", "value").groupBy("field", "value").count()
+    least = max(tolerances.rare_value_share * profile.rows, MIN_RECURRENCE)
+    usual = counts.dropna().where(F.col("count") >= least).groupBy("field")
+    found = usual.agg(F.sort_array(F.collect_list("value")), F.sum("count")).collect()
+    return {
+        name: values
+        for name, values, rows in found
+        if rows >= (1 - tolerances.stray_share) * profile[name].filled
+    }
 
 
 def _field_rules(

@@ -1,5 +1,8 @@
 """The models' accuracy on held-out payments, and that nothing held out leaks into them."""
 
+from itertools import product
+from string import ascii_uppercase
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +14,7 @@ from paystrata.models.categories import predict_categories
 from paystrata.models.failure_risk import score_failure_risk
 from paystrata.models.forecast import forecast_categories
 from paystrata.models.inflation import latest_verdicts, score_inflation
+from paystrata.models.logistic import fit_classifier
 from paystrata.models.queries import FIRST_FORECAST_DAY, FIRST_SCORED_DAY
 from paystrata.models.segments import segment_users
 from paystrata.sources.inputs import read_input
@@ -68,6 +72,16 @@ def test_failure_risk_scores_every_later_payment_blind_to_its_status(odd_silver,
     assert scores(score_failure_risk(all_failed, FIRST_SCORED_DAY)) == pytest.approx(scores(scored))
 
 
+def test_a_risky_value_gets_a_weight_however_many_are_commoner(spark):
+    usual = spark.range(15_000).selectExpr("string(id % 150) AS country", "id % 49 = 0 AS failed")
+    risky = spark.range(30).selectExpr("'risky'", "id % 10 > 0")
+    classifier = fit_classifier(usual.union(risky), ["country"], "failed")
+    asked = spark.createDataFrame([("7",), ("risky",), ("unseen",), (None,)], "country string")
+    found = scores(asked.withColumn("risk", classifier.probability()))
+    assert found.pop("risky") > 0.5
+    assert max(found.values()) < 0.05
+
+
 def test_inflation_model_halves_the_error_of_the_base_rate(spark, sample_dir):
     scored = queries.inflated_amount_model(spark, sample_dir).dropna().toPandas()
     earlier = f"silver_txns JOIN {VERDICTS} USING (transaction_id) WHERE txn_date < '2025-03-01'"
@@ -203,6 +217,14 @@ def test_neither_a_rush_nor_a_reset_clock_throws_the_forecast_off(spark):
     assert found == [pytest.approx((10, 100), rel=0.05)] * 14
 
 
+def test_payments_before_a_long_gap_still_shape_the_forecast(spark):
+    busy = [payment("p", txn_timestamp=at("2025-01-01", 86_400 * day)) for day in range(45)] * 20
+    last = [payment("p", txn_timestamp=at("2025-03-17"), merchant_category="new")] * 5
+    forecast = forecast_categories(silver_frame(spark, *busy, *last), FIRST_FORECAST_DAY)
+    found = forecast.where("merchant_category = 'groceries'").select("forecast_txns")
+    assert rows_of(found) == [pytest.approx((20,), rel=0.1)] * 14
+
+
 def test_a_history_of_scattered_payments_still_gives_forecasts(spark):
     moments = map(at, ("2025-02-01", "2025-02-20"))
     silver = silver_frame(spark, *(payment("p", txn_timestamp=moment) for moment in moments))
@@ -223,6 +245,15 @@ def test_planted_anomalies_lead_the_queue_with_their_reasons(spark):
     assert scores(queue.limit(3)) == {name: name for name in ("amount", "cardholder", "merchant")}
 
 
+def test_every_new_country_surprises_a_cardholder_alike(spark):
+    countries = ["".join(letters) for letters in product(ascii_uppercase, repeat=2)]
+    abroad = [payment(code, country=code) for code in countries if code != "US"]
+    scored = score_anomalies(silver_frame(spark, *[payment("US")] * 200, *abroad))
+    surprises = scores(scored.select("transaction_id", "cardholder_surprise"))
+    assert surprises.pop("US") < 2
+    assert set(surprises.values()) == {surprises["PK"]} and surprises["PK"] > 6
+
+
 def test_anomaly_scores_agree_with_verdicts_that_they_never_saw(spark, sample_dir):
     verdicts = latest_verdicts(read_input(spark, sample_dir, "amount_reviews"))
     scored = queries.payment_anomaly_scores(spark, sample_dir)
