@@ -5,21 +5,35 @@ import inspect
 import logging
 import textwrap
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.analytics import queries as analytics_queries
 from paystrata.models import queries as model_queries
-from paystrata.plans import bronze, gold, medallion, repairs, reports, silver, statuses
+from paystrata.operators.rules import Rule
+from paystrata.plans import bronze, gold, managed, medallion, repairs, reports, silver, statuses
 from paystrata.plans import queries as plan_queries
+from paystrata.plans.policy import (
+    STANDARD,
+    USD_RATES,
+    Policy,
+    enabled_rules,
+    latest_rates,
+    own_policy,
+    policy_for_update,
+)
+from paystrata.plans.retraction import withdraw_files
 from paystrata.plans.tables import KPI_MART, MERCHANT_MART, QUARANTINE
+from paystrata.quality import landing_checks
 from paystrata.quality import queries as quality_queries
 from paystrata.quality.audits import reason_counts, stored_balance
+from paystrata.quality.load_audit import audit_load
 from paystrata.session import build_session
 from paystrata.sources.catalog import save_managed
 from paystrata.sources.folders import clear_scratch
-from paystrata.sources.landing import export_batches
+from paystrata.sources.landing import export_batches, read_lines
 from paystrata.sources.synthetic import generate_payments
 from paystrata.sources.warehouse import Warehouse
 from paystrata.streaming import queries as streaming_queries
@@ -47,20 +61,52 @@ def generate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build all layers from a landing folder, or finish a build that was stopped."""
-    medallion.build_layers(_warehouse(spark, options), options.landing)
+    landing, policy = options.landing, _policy(spark, options)
+    if not options.format:
+        medallion.build_layers(_warehouse(spark, options), landing, policy)
+    elif options.schema:
+        target = (options.schema, options.format, options.warehouse)
+        managed.build_managed_layers(spark, landing, *target, policy or STANDARD)
+    else:
+        raise ValueError("managed tables need a --schema")
 
 
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that have landed since the last load, and bring all layers up to date."""
     warehouse = _warehouse(spark, options)
+    policy = policy_for_update(warehouse, _policy(spark, options))
     print(bronze.load_new_files(warehouse, options.landing))
-    silver.catch_up_silver(warehouse)
+    silver.catch_up_silver(warehouse, policy)
     gold.refresh_marts(warehouse)
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep all layers current as files land."""
-    stream_into_marts(_warehouse(spark, options), options.landing, options.every).awaitTermination()
+    warehouse, policy = _warehouse(spark, options), _policy(spark, options)
+    stream_into_marts(warehouse, options.landing, options.every, policy=policy).awaitTermination()
+
+
+def check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a landing folder's batches, unusual headers and malformed records. Nothing is loaded."""
+    lines = read_lines(spark, options.landing)
+    landing_checks.batch_inventory(lines).orderBy("batch").show(options.rows, truncate=False)
+    unusual = landing_checks.header_verdicts(lines).where("verdict <> 'exact'")
+    for findings in (unusual, landing_checks.malformed_records(lines)):
+        findings.orderBy("file_path").show(options.rows, truncate=120)
+
+
+def audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build all layers anew, and account for each landing file's records in them."""
+    warehouse = _warehouse(spark, options)
+    traces = audit_load(warehouse, options.landing, _policy(spark, options))
+    gold.refresh_marts(warehouse)
+    _present(traces.orderBy("file_path"), options)
+
+
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take faulty files out of all layers, and bring back the deliveries that they replaced."""
+    files = spark.createDataFrame([(name,) for name in options.files], "_source_file string")
+    withdraw_files(_warehouse(spark, options), files)
 
 
 def notices(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,7 +131,7 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a table into a managed table of the catalog, `schema.name`, replacing that."""
     rows = _warehouse(spark, options).table(options.table).read()
-    print(save_managed(rows, options.target, options.format), "rows")
+    print(save_managed(rows, options.target, options.format).count(), "rows")
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,11 +163,7 @@ def describe(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    _present(named_queries()[options.name](spark, options.data_dir), options)
 
 
 def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -143,9 +185,13 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     command.add_argument("--days", type=int, default=10)
     command.add_argument("--per-day", type=int, default=500)
     command.add_argument("--seed", type=int, default=42)
-    add(build, "landing")
-    add(update, "landing")
-    command = add(watch, "landing")
+    command = _with_policy_options(add(build, "landing"))
+    command.add_argument("--format", help="write managed catalog tables in this format instead")
+    _with_policy_options(add(update, "landing"))
+    add(check, "landing", warehouse=False).add_argument("--rows", type=int, default=20)
+    _with_output_options(_with_policy_options(add(audit, "landing")))
+    add(withdraw).add_argument("files", nargs="+", help="paths below the landing folder")
+    command = _with_policy_options(add(watch, "landing"))
     command.add_argument("--every", help='such as "10 minutes" (default: catch up once)')
     add(notices, "feed")
     add(repair)
@@ -158,8 +204,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     command = add(query, warehouse=False)
     command.add_argument("name", choices=sorted(named_queries()), metavar="name")
     command.add_argument("data_dir")
-    command.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    command.add_argument("--output", help="write the whole result to this new Parquet folder")
+    _with_output_options(command)
     return parser.parse_args(arguments)
 
 
@@ -177,3 +222,39 @@ def main() -> None:
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.schema)
+
+
+def _with_policy_options(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    group = command.add_argument_group("policy", "by default, the one stored with the tables")
+    repeatable = {"action": "append", "default": [], "type": _assignment}
+    group.add_argument("--rule", metavar="NAME=SQL", help="an extra rule", **repeatable)
+    group.add_argument("--rules", metavar="PARQUET", help="a table of extra field rules")
+    group.add_argument("--rate", metavar="CODE=USD", help="a currency's rate", **repeatable)
+    group.add_argument("--rates", metavar="PARQUET", help="a table of published rates")
+    return command
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _policy(spark: SparkSession, options: argparse.Namespace) -> Policy | None:
+    if not (options.rule or options.rules or options.rate or options.rates):
+        return None
+    rules = [Rule(*rule) for rule in options.rule]
+    rules += enabled_rules(spark.read.parquet(options.rules)) if options.rules else []
+    rates = latest_rates(spark.read.parquet(options.rates)) if options.rates else USD_RATES
+    return own_policy(rules, rates | {code: Decimal(rate) for code, rate in options.rate})
+
+
+def _with_output_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command.add_argument("--output", help="write the whole result to this new Parquet folder")
+
+
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)

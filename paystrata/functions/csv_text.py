@@ -1,4 +1,4 @@
-"""The grammar of landing files, for checks that need to see what a CSV reader would hide.
+"""The grammar of landing files, which loads and checks apply line by line.
 
 Commas separate fields. A double quote at the start of a field encloses text up to the closing
 quote, and inside it a backslash escapes the next character.
@@ -7,6 +7,18 @@ quote, and inside it a backslash escapes the next character.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The options under which Spark's CSV parser and writer follow this grammar.
+CSV_DIALECT = {
+    "escape": "\\",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # The parser gives up on a line with more fields than this, such as a file without line ends.
+    "maxColumns": str(2**20),
+}
+
+# `from_csv` takes this character for the end of a line.
+_FALSE_LINE_END = "\uffff"
+
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _INSIDE_QUOTES = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
@@ -22,6 +34,22 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f"(?s),({_CLOSED_FIELD}|.*)"), 1)
 
 
+def field_values(line: Column, width: int) -> Column:
+    """The values of at least a line's first `width` fields, without their quoting."""
+    slots = [f"field_{number}" for number in range(width)]
+    # A line holds no line feed, so one can stand in for the character that would cut it short.
+    false_end, stand_in = F.lit(_FALSE_LINE_END), F.lit("\n")
+    schema = ", ".join(f"{slot} string" for slot in slots)
+    parsed = F.from_csv(F.replace(line, false_end, stand_in), schema, CSV_DIALECT)
+
+    def as_array(row: Column) -> Column:
+        return F.array(*(F.replace(row[slot], stand_in, false_end) for slot in slots))
+
+    # Passing through a lambda makes Spark parse once, and not once per field.
+    unquoted = F.transform(F.array(parsed), as_array)[0]
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", width + 1))
+
+
 def header_names(line: Column) -> Column:
     """The names in a header line, without enclosing quotes."""
     return F.transform(

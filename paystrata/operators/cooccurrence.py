@@ -53,9 +53,10 @@ def top_partners(
         numbered, items=F.count("*"), memberships=F.sum("item_groups"), size=total_bytes(numbered)
     )
     items = join_hint(items, measured["size"])
-    # A basket holds distinct items, so its size is bounded by theirs and not by the rows.
     shard = F.pmod(F.xxhash64("group"), F.ceil(F.col("item_groups") / shard_memberships)) + 1
-    entry = F.struct("item_no", F.when(F.col("item_groups") > shard_memberships, shard).otherwise(0))
+    is_hot = F.col("item_groups") > shard_memberships
+    entry = F.struct("item_no", F.when(is_hot, shard).otherwise(0))
+    # A basket holds distinct items, so its size is bounded by theirs and not by the rows.
     baskets = (
         memberships.join(items, "item")
         .groupBy("group")

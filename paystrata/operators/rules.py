@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,49 +13,62 @@ PASSED = "_dq_passed"
 REASON = "_quarantine_reason"
 
 
-@dataclass(frozen=True, eq=False)
+class Check(Protocol):
+    """What any kind of rule has: a `name` for reasons, a column name for its `flag`, and a test."""
+
+    name: str
+    flag: str
+
+    def holds(self) -> Column:
+        """True, false, or null where the test can't be decided."""
+
+
+@dataclass(frozen=True)
 class Rule:
     """A condition, as SQL text or as a column, that good rows meet. Its flag takes its name."""
 
     name: str
     condition: str | Column
 
+    @property
+    def flag(self) -> str:
+        return self.name
+
     def holds(self) -> Column:
-        """True, false, or null where the condition can't be decided."""
         return F.expr(self.condition) if isinstance(self.condition, str) else self.condition
 
 
 def apply_rules(
-    rows: DataFrame, rules: Sequence[Rule], *, undecided_fails: bool = True
+    rows: DataFrame, rules: Sequence[Check], *, undecided_fails: bool = True
 ) -> DataFrame:
     """Add a flag for each rule, true where it holds, and `PASSED`, true where all do.
 
     A rule that meets a null can't be decided. By default that is a failure, so that every row has
     a verdict. Without `undecided_fails` the flag stays null, and so may the verdict.
     """
-    names = [rule.name.lower() for rule in rules]
+    names = [rule.flag.lower() for rule in rules]
     taken = {column.lower() for column in rows.columns} | {PASSED}
     if clashes := sorted({name for name in names if name in taken or names.count(name) > 1}):
         raise ValueError(f"rule names must be unique and differ from the columns: {clashes}")
     flags = {
-        rule.name: F.coalesce(rule.holds(), F.lit(False)) if undecided_fails else rule.holds()
+        rule.flag: F.coalesce(rule.holds(), F.lit(False)) if undecided_fails else rule.holds()
         for rule in rules
     }
     return rows.withColumns(flags).withColumn(PASSED, reduce(and_, map(F.col, flags), F.lit(True)))
 
 
-def rule_names(rules: Sequence[Rule], where: Callable[[Column], Column]) -> Column:
+def rule_names(rules: Sequence[Check], where: Callable[[Column], Column]) -> Column:
     """The names of the rules whose flag meets `where`, in rule order, joined by commas."""
-    return F.concat_ws(", ", *(F.when(where(F.col(rule.name)), rule.name) for rule in rules))
+    return F.concat_ws(", ", *(F.when(where(F.col(rule.flag)), rule.name) for rule in rules))
 
 
-def failure_reason(rules: Sequence[Rule]) -> Column:
+def failure_reason(rules: Sequence[Check]) -> Column:
     """The names of the rules that a flagged row failed; null if it passed."""
     return F.when(~F.col(PASSED), rule_names(rules, lambda flag: ~flag))
 
 
-def route(flagged: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+def route(flagged: DataFrame, rules: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
     """The passing rows without their flags, and the failing rows with flags and `REASON`."""
-    good = flagged.where(F.col(PASSED)).drop(PASSED, *(rule.name for rule in rules))
+    good = flagged.where(F.col(PASSED)).drop(PASSED, *(rule.flag for rule in rules))
     bad = flagged.where(~F.col(PASSED)).withColumn(REASON, failure_reason(rules))
     return good, bad

@@ -1,13 +1,14 @@
 """Series with one row per day or other step of time, which the calendar keeps small."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_gaps(totals: DataFrame, step: str) -> DataFrame:
-    """Add a row of zeros for every day or integer that `step` skips between its first and last."""
+def fill_gaps(totals: DataFrame, step: str, last: Column | None = None) -> DataFrame:
+    """Add a row of zeros for every day or integer that `step` skips, optionally on to `last`."""
     own = F.col(step)
-    until = F.coalesce(F.lead(own).over(Window.orderBy(own)) - 1, own)
+    end = own if last is None else F.greatest(own, last)
+    until = F.coalesce(F.lead(own).over(Window.orderBy(own)) - 1, end)
     figures = [name for name in totals.columns if name != step]
     return (
         totals.withColumn("_until", until)

@@ -6,17 +6,19 @@ number of the load, so after a stop the next run sees what is missing and finish
 """
 
 import logging
+import reprlib
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import processing_time
-from paystrata.operators.joins import join_hint, total_bytes
+from paystrata.operators.joins import sized
+from paystrata.operators.reuse import stage
 from paystrata.plans.tables import BRONZE, LANDING_FILES
 from paystrata.schemas import SchemaError
-from paystrata.sources.folders import Folder
 from paystrata.sources.landing import (
     SENDER_LAYOUT,
     Layout,
@@ -32,10 +34,6 @@ log = logging.getLogger(__name__)
 LOAD_NO = "load_no"
 LINEAGE = {"_ingest_timestamp": "timestamp", "_source_file": "string", LOAD_NO: "int"}
 
-# Up to this many new files are given to the reader by name. A larger backlog is read by scanning
-# the landing folder, which spends time on old files but needs no list.
-MAX_NAMED_FILES = 100_000
-
 _LAYOUT = "layout"
 
 
@@ -62,7 +60,8 @@ def reload_bronze(
     tags: Tags | None = None,
 ) -> LoadReport:
     """Replace bronze, schema included, by the records of all files in the landing folder."""
-    _enter_files(warehouse, landing, _landed_files(warehouse, landing, now), layout, replace=True)
+    files = _landed_files(warehouse.spark, landing, now)
+    _enter_files(warehouse, landing, files, layout, replace=True)
     return _copy_records(warehouse, landing, layout, tags)
 
 
@@ -75,7 +74,7 @@ def load_new_files(
     """
     _require_same_layout(warehouse, layout)
     if not _has_unfinished_load(warehouse):
-        _enter_files(warehouse, landing, _landed_files(warehouse, landing, now), layout)
+        _enter_files(warehouse, landing, _landed_files(warehouse.spark, landing, now), layout)
     return _copy_records(warehouse, landing, layout)
 
 
@@ -99,9 +98,22 @@ def files_set_aside(warehouse: Warehouse) -> DataFrame:
     return entered.where(~F.col("accepted")).select("file_path", "header", LOAD_NO)
 
 
-def _landed_files(warehouse: Warehouse, landing: str, now: datetime | None) -> DataFrame:
-    files = list_data_files(warehouse.spark, landing)
-    return files.withColumn("_ingest_timestamp", processing_time(now))
+def read_landing(
+    spark: SparkSession, landing: str, layout: Layout = SENDER_LAYOUT, now: datetime | None = None
+) -> DataFrame:
+    """The rows that a full load would give, for callers who store them themselves."""
+    entries = stage(_entries(_landed_files(spark, landing, now), landing, layout, load_no=1))
+    records, _, _ = _read_entries(entries, landing, layout)
+    return records.drop(LOAD_NO)
+
+
+def _landed_files(spark: SparkSession, landing: str, now: datetime | None) -> DataFrame:
+    return list_data_files(spark, landing).withColumn("_ingest_timestamp", processing_time(now))
+
+
+def _entries(files: DataFrame, landing: str, layout: Layout, load_no: int) -> DataFrame:
+    verdicts = {"accepted": layout.accepts(F.col("header")), LOAD_NO: F.lit(load_no)}
+    return with_headers(files, landing).withColumns(verdicts)
 
 
 def _require_same_layout(warehouse: Warehouse, layout: Layout) -> None:
@@ -125,10 +137,7 @@ def _enter_files(
     if ledger.exists and not replace:
         files = files.join(ledger.read().select("file_path"), "file_path", "left_anti")
         write = ledger.append
-    entries = with_headers(files, landing).withColumns(
-        {"accepted": layout.accepts(F.col("header")), LOAD_NO: F.lit(load_no)}
-    )
-    write(entries, tags={LOAD_NO: load_no, _LAYOUT: repr(layout)})
+    write(_entries(files, landing, layout, load_no), tags={LOAD_NO: load_no, _LAYOUT: repr(layout)})
 
 
 def _copy_records(
@@ -138,27 +147,38 @@ def _copy_records(
     ledger, bronze = warehouse.table(LANDING_FILES), warehouse.table(BRONZE)
     load_no = ledger.tags[LOAD_NO]
     copied = bronze.tags.get(LOAD_NO, 0) if ledger.current.operation == "append" else 0
-    files = (
-        ledger.read()
-        .where(F.col(LOAD_NO) > copied)
-        .withColumn("positions", field_positions(F.col("header"), layout.fields))
-        .withColumnRenamed("file_path", "_source_file")
-    )
-    bindings = files.where("accepted").select("file_uri", "positions", *LINEAGE)
-    found = files.agg(
-        F.count_if("accepted").alias("accepted"),
-        F.count_if(~F.col("accepted")).alias("refused"),
-        F.max(F.when(F.col("accepted"), F.size("header"))).alias("width"),
-        total_bytes(bindings).alias("size"),
-    ).first()
-
-    folder = Folder(warehouse.spark, landing)
-    paths = [folder.root]
-    if copied and found.accepted <= MAX_NAMED_FILES:
-        paths = [folder.path(name) for (name,) in bindings.select("_source_file").collect()]
-    records = read_records(join_hint(bindings, found.size), paths, layout.fields, found.width or 0)
+    entries = ledger.read().where(F.col(LOAD_NO) > copied)
+    records, loaded, refused = _read_entries(entries, landing, layout)
     write = bronze.append if copied else bronze.overwrite
     rows = write(records, tags={**(tags or {}), LOAD_NO: load_no}).rows_written
-    if found.refused:
-        log.warning("load %d set %d files aside; see %s", load_no, found.refused, LANDING_FILES)
-    return LoadReport(load_no, found.accepted, found.refused, rows)
+    return LoadReport(load_no, loaded, refused, rows)
+
+
+def _read_entries(entries: DataFrame, landing: str, layout: Layout) -> tuple[DataFrame, int, int]:
+    """The records of the accepted files, the number of these files, and that of the others."""
+    # Spark's readers need the names of the files to read. Only those of this load are gathered.
+    positions = F.when(F.col("accepted"), field_positions(F.col("header"), layout.fields))
+    listed = entries.select("file_path", positions, F.unix_micros("_ingest_timestamp"), LOAD_NO)
+    files, stamps, refused = defaultdict(list), set(), []
+    for name, places, *stamp in listed.collect():
+        if places is None:
+            refused.append(name)
+        else:
+            files[tuple(places)].append(name)
+            stamps.add(tuple(stamp))
+    if refused:
+        log.warning("%d files set aside for their header: %s", len(refused), reprlib.repr(refused))
+    records = read_records(entries.sparkSession, landing, files, layout.fields)
+    records = _with_lineage(records, entries, stamps).select(*layout.fields, *LINEAGE)
+    return records, sum(map(len, files.values())), len(refused)
+
+
+def _with_lineage(records: DataFrame, entries: DataFrame, stamps: set[tuple]) -> DataFrame:
+    """Add the time and number of the load. They differ by file only under a delivery log."""
+    if len(stamps) > 1:
+        lineage = entries.withColumnRenamed("file_path", "_source_file").select(*LINEAGE)
+        return records.join(sized(lineage), "_source_file")
+    moment, load_no = min(stamps, default=(0, 0))
+    return records.withColumns(
+        {"_ingest_timestamp": F.timestamp_micros(F.lit(moment)), LOAD_NO: F.lit(load_no)}
+    )

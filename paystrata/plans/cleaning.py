@@ -1,7 +1,6 @@
 """What turns delivered text into a clean payment: types, dollars, rules and the choice of copy."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -11,48 +10,14 @@ from paystrata.functions.exact import cents
 from paystrata.functions.parsing import parse_amount, parse_flag, parse_timestamp
 from paystrata.functions.times import utc_date, utc_hour
 from paystrata.operators.ranking import deduplicate
-from paystrata.operators.rules import PASSED, Rule, apply_rules
-from paystrata.schemas import BRONZE, CURRENCIES, SENDER_FIELDS, STATUSES, require_columns
-
-# The delivered text of a failing row, kept beside its typed values.
-RAW = "_raw"
-
-# Dollars per unit, as payments are booked.
-USD_RATES = {"EUR": Decimal("1.08"), "GBP": Decimal("1.27"), "CAD": Decimal("0.74")}
-
-# The rules that a payment must meet to enter silver, in the order in which reasons name them.
-PAYMENT_RULES = (
-    Rule("dq_valid_amount", "amount_usd > 0"),
-    Rule("dq_valid_amount_ceiling", "amount_usd < 50000"),
-    Rule("dq_no_null_txn_id", "transaction_id IS NOT NULL"),
-    Rule("dq_no_null_user", "user_id IS NOT NULL"),
-    Rule("dq_valid_status", f"status IN {STATUSES}"),
-    Rule("dq_valid_timestamp", "txn_timestamp IS NOT NULL"),
-    Rule("dq_valid_currency", f"currency IN {CURRENCIES}"),
-)
+from paystrata.operators.rules import PASSED, apply_rules
+from paystrata.plans.policy import RAW, STANDARD, USD_RATES, Policy
+from paystrata.schemas import BRONZE, SENDER_FIELDS, require_columns
 
 # Wider than an amount, so that converting an absurd one fails a rule and not the job.
 _CONVERTED = "decimal(24,4)"
 
 
-@dataclass(frozen=True)
-class Policy:
-    """How deliveries are cleaned. The defaults account for every row.
-
-    The two switches give the results of plain SQL instead, for comparison with jobs written that
-    way: `merge_null_ids` treats all rows without an id as copies of one payment, and without
-    `undecided_fails` a row whose only fault is a null reaches neither silver nor quarantine.
-    """
-
-    rules: Sequence[Rule] = PAYMENT_RULES
-    usd_rates: Mapping[str, Decimal] = field(default_factory=USD_RATES.copy)
-    merge_null_ids: bool = False
-    undecided_fails: bool = True
-
-
-STANDARD = Policy()
-
-
 def to_usd(amount: Column, currency: Column, rates: Mapping[str, Decimal] = USD_RATES) -> Column:
     """An amount in dollars, to the cent. Without a rate for the currency it stays as it is."""
     rate = F.coalesce(*(F.when(currency == code, usd) for code, usd in rates.items()), F.lit(None))
@@ -90,8 +55,14 @@ def conform(bronze: DataFrame, usd_rates: Mapping[str, Decimal] = USD_RATES) ->
 
 def flag_rows(bronze: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Every delivered row, conformed, with its rule flags and verdict."""
-    typed = conform(bronze, policy.usd_rates)
-    return apply_rules(typed, policy.rules, undecided_fails=policy.undecided_fails)
+    return flag_with_text(bronze, policy).drop(RAW)
+
+
+def flag_with_text(bronze: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """`flag_rows`, with the delivered text of the failing rows in `RAW`."""
+    typed = conform(bronze.withColumn(RAW, F.struct(*SENDER_FIELDS)), policy.usd_rates)
+    flagged = apply_rules(typed, policy.rules, undecided_fails=policy.undecided_fails)
+    return flagged.withColumn(RAW, F.when(~F.col(PASSED), F.col(RAW)))
 
 
 def flag_payments(
@@ -113,5 +84,4 @@ def flag_payments(
     kept = deduplicate(
         bronze.select(*BRONZE), ["transaction_id"], order, merge_null_keys=policy.merge_null_ids
     )
-    flagged = flag_rows(kept.withColumn(RAW, F.struct(*SENDER_FIELDS)), policy)
-    return flagged.withColumn(RAW, F.when(~F.col(PASSED), F.col(RAW)))
+    return flag_with_text(kept, policy)

@@ -3,8 +3,6 @@
 from collections.abc import Callable
 from typing import NoReturn
 
-from pyspark.sql import DataFrame
-
 from paystrata.sources.warehouse import Table, Warehouse
 
 
@@ -27,8 +25,7 @@ class StoppingWarehouse(Warehouse):
 
 
 class _StoppingTable(Table):
-    def _store(self, rows: DataFrame, day_column: str | None) -> NoReturn:
-        super()._store(rows, day_column)
+    def _commit(self, *write: object) -> NoReturn:
         raise Stopped(f"stopped while writing {self.name}")
 
 

@@ -3,6 +3,7 @@
 Revenue counts completed payments only. Spend, averages and the top category cover all statuses.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from paystrata.functions.measures import failures, is_completed, revenue, spend
 from paystrata.functions.times import processing_time
 from paystrata.operators.ranking import top_per_group
 from paystrata.plans.tables import KPI_MART, MERCHANT_MART, SILVER
-from paystrata.sources.warehouse import Table, Tags, Warehouse, Write
+from paystrata.sources.warehouse import Tags, Warehouse, Write
 
 MERCHANT_DAY = ("merchant_name", "merchant_category", "txn_date")
 UPDATED_AT = "_gold_updated_at"
@@ -134,26 +135,12 @@ def refresh_merchant_mart(warehouse: Warehouse, now: datetime | None = None) ->
     The first refresh computes all days, and stores them singly so that later ones can leave the
     files of the other days alone.
     """
-    silver, mart = warehouse.table(SILVER), warehouse.table(MERCHANT_MART)
-    days, tags = _stale_days(silver, mart)
-    rows = with_update_time(merchant_daily(silver.read(days)), now)
-    if days is None:
-        return mart.overwrite(rows, "txn_date", tags).days
-    if days:
-        mart.replace_days(days, rows, tags)
-    return days
+    return _refresh(warehouse, MERCHANT_MART, merchant_daily, now)
 
 
-def refresh_kpi_mart(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Recompute the KPIs of the days that changed in the silver table since the last refresh."""
-    silver, mart = warehouse.table(SILVER), warehouse.table(KPI_MART)
-    days, tags = _stale_days(silver, mart)
-    rows = with_update_time(daily_kpis(silver.read(days)), now)
-    if days is None:
-        mart.overwrite(rows, tags=tags)
-    elif days:
-        other_days = mart.read().where(~F.col("txn_date").cast("string").isin(days))
-        mart.overwrite(other_days.unionByName(rows), tags=tags)
+def refresh_kpi_mart(warehouse: Warehouse, now: datetime | None = None) -> list[str]:
+    """Do for the KPI mart what `refresh_merchant_mart` does."""
+    return _refresh(warehouse, KPI_MART, daily_kpis, now)
 
 
 def refresh_marts(warehouse: Warehouse, now: datetime | None = None) -> None:
@@ -162,11 +149,16 @@ def refresh_marts(warehouse: Warehouse, now: datetime | None = None) -> None:
     refresh_kpi_mart(warehouse, now)
 
 
-def _stale_days(silver: Table, mart: Table) -> tuple[list[str] | None, Tags]:
-    """The days in which a mart lags silver, None for all, and its tags once it has caught up."""
+def _refresh(
+    warehouse: Warehouse, name: str, compute: Callable[[DataFrame], DataFrame], now: datetime | None
+) -> list[str]:
+    silver, mart = warehouse.table(SILVER), warehouse.table(name)
     tags = {**mart.tags, _SILVER_VERSION: silver.current.version}
-    seen = mart.tags.get(_SILVER_VERSION)
-    return None if seen is None else silver.days_changed_since(seen), tags
+    if (seen := mart.tags.get(_SILVER_VERSION)) is None:
+        return mart.overwrite(with_update_time(compute(silver.read()), now), "txn_date", tags).days
+    if days := silver.days_changed_since(seen):
+        mart.replace_days(days, with_update_time(compute(silver.read(days)), now), tags)
+    return days
 
 
 def _dated(silver: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Build all layers from the landing folder, picking up where a stopped run left off."""
+"""Build all layers from the landing folder, and keep them up to date. Stopped runs resume."""
 
 import logging
 from datetime import datetime
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.plans.bronze import reload_bronze
-from paystrata.plans.cleaning import STANDARD, Policy
-from paystrata.plans.gold import build_kpi_mart, build_merchant_mart
-from paystrata.plans.silver import rebuild_silver
+from paystrata.plans.gold import build_kpi_mart, build_merchant_mart, refresh_marts
+from paystrata.plans.policy import Policy, stored_policy
+from paystrata.plans.silver import quarantine_columns, rebuild_silver, upsert_deliveries
+from paystrata.plans.statuses import apply_notices
 from paystrata.plans.tables import BRONZE, KPI_MART, LAYERS, MERCHANT_MART, SILVER
 from paystrata.sources.warehouse import Tags, Warehouse
 
@@ -22,7 +23,7 @@ def run_medallion(
     landing: str,
     schema: str,
     location: str | None = None,
-    policy: Policy = STANDARD,
+    policy: Policy | None = None,
 ) -> Warehouse:
     """Turn a landing folder into the five tables of `schema`, which is created if it is missing."""
     warehouse = Warehouse(spark, location, schema)
@@ -31,15 +32,19 @@ def run_medallion(
 
 
 def build_layers(
-    warehouse: Warehouse, landing: str, policy: Policy = STANDARD, now: datetime | None = None
+    warehouse: Warehouse, landing: str, policy: Policy | None = None, now: datetime | None = None
 ) -> None:
     """Replace bronze, then silver and quarantine, then the marts, each from the written layer.
 
     Every table is tagged, in the same step that publishes it, with the build that it belongs to. If
     the last build of this landing folder is incomplete, this run does only the missing stages.
-    Otherwise it starts a new build.
+    Otherwise, or if it brings another `policy` than the stored one, it starts a new build.
     """
-    tags, finished = _next_run(warehouse, landing)
+    is_new_policy = policy is not None and policy.tags != stored_policy(warehouse).tags
+    if is_new_policy:
+        # A rule that makes no sense should stop the build before bronze is replaced.
+        quarantine_columns(warehouse.spark, policy)
+    tags, finished = _next_run(warehouse, landing, is_new_policy)
     for name in finished:
         log.info("%s is finished already", name)
         warehouse.table(name).publish()
@@ -53,6 +58,19 @@ def build_layers(
     build_kpi_mart(warehouse, silver, now, tags)
 
 
+def update_layers(
+    warehouse: Warehouse, deliveries: DataFrame, notices: DataFrame, now: datetime | None = None
+) -> None:
+    """Merge new deliveries and status notices into silver, and refresh the marts' touched days.
+
+    A notice counts whether it comes before or after its payment, and no delivery revives a voided
+    one. Giving the same input again changes nothing, so a stopped update is simply repeated.
+    """
+    upsert_deliveries(warehouse, deliveries, now=now)
+    apply_notices(warehouse, notices)
+    refresh_marts(warehouse, now)
+
+
 def layer_listing(warehouse: Warehouse) -> DataFrame:
     """Each of the five tables, with its rows counted afresh and the run that wrote it."""
     lines = [
@@ -66,12 +84,13 @@ def layer_listing(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, lines)
 
 
-def _next_run(warehouse: Warehouse, landing: str) -> tuple[Tags, list[str]]:
+def _next_run(warehouse: Warehouse, landing: str, is_new_policy: bool) -> tuple[Tags, list[str]]:
     """The tags for this run's writes, and the tables that it can take over as they are."""
     stored = {name: warehouse.table(name).tags for name in LAYERS}
     run = max(tags.get("run", 0) for tags in stored.values()) + 1
     build = stored[BRONZE].get("build")
-    if stored[BRONZE].get("landing") != landing or stored[KPI_MART].get("build") == build:
+    cleaned, complete = (stored[name].get("build") == build for name in (SILVER, KPI_MART))
+    if complete or (cleaned and is_new_policy) or stored[BRONZE].get("landing") != landing:
         build = run
     finished = [name for name, tags in stored.items() if tags.get("build") == build]
     return {"landing": landing, "build": build, "run": run}, finished

@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.exact import with_doubles
 from paystrata.operators.joins import lookup_side
-from paystrata.plans import bronze, gold, medallion, reports, silver, statuses
-from paystrata.plans.cleaning import RAW, STANDARD, Policy, conform
+from paystrata.operators.reuse import stage
+from paystrata.operators.rules import REASON
+from paystrata.plans import bronze, gold, managed, medallion, reports, silver, statuses
+from paystrata.plans.cleaning import conform
 from paystrata.plans.drills import run_until_stopped
+from paystrata.plans.policy import RAW, STANDARD, Policy, enabled_rules, latest_rates, own_policy
 from paystrata.plans.repairs import replay_quarantine
+from paystrata.plans.retraction import withdraw_files
 from paystrata.plans.tables import BRONZE, KPI_MART, MERCHANT_MART, QUARANTINE, SILVER
+from paystrata.quality.gate import MIN_PASS_PCT, file_verdicts
 from paystrata.schemas import PAYMENT_COLUMNS, SENDER_FIELDS
 from paystrata.sources.archive import file_arrivals, restore_files
 from paystrata.sources.folders import scratch_path
@@ -29,6 +34,7 @@ QUARTER_END = date(2025, 4, 1)
 TERMINAL_LAYOUT = Layout((*SENDER_FIELDS, "terminal_id"), required=("transaction_id",))
 LOAD_TIMES = [datetime(2025, 5, day, tzinfo=timezone.utc) for day in (5, 9)]
 APPEND_TIMES = [datetime(2025, 4, day, tzinfo=timezone.utc) for day in (6, 11, 16, 21, 26)]
+UPDATE_TIMES = [datetime(2025, 4, day, tzinfo=timezone.utc) for day in (3, 16)]
 
 
 def synthetic_lookalike(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +86,7 @@ def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded exactly once, and `load_no` tells by which load.
     """
     warehouse, landing = scratch_warehouse(spark), scratch_path(spark, "landing")
-    lines = read_input(spark, data_dir, "landing_lines")
-    lines = lines.join(lookup_side(file_arrivals(lines)), "file_path")
-    early, middle, late = _split_at(lines, "arrived_at", LOAD_TIMES)
+    early, middle, late = _split_at(_arriving_lines(spark, data_dir), "arrived_at", LOAD_TIMES)
 
     def load(target: Warehouse) -> None:
         bronze.load_new_files(target, landing)
@@ -146,6 +150,23 @@ def silver_quarantine_plain_nulls(spark: SparkSession, data_dir: str) -> DataFra
     return _quarantined(spark, data_dir, Policy(merge_null_ids=True, undecided_fails=False))
 
 
+def silver_own_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and quarantine under the latest published rates and the analysts' extra rules.
+
+    Only the first of two runs is given that policy. The second finds it with the tables, and leaves
+    them as one run over all deliveries would.
+    """
+    registry, rates = (read_input(spark, data_dir, name) for name in ("dq_rules", "fx_rates"))
+    deliveries = read_input(spark, data_dir, "bronze_txns")
+    earlier, later = _split_at(deliveries, "_ingest_timestamp", UPDATE_TIMES[-1:])
+    policy = own_policy(enabled_rules(registry), latest_rates(rates))
+    warehouse = scratch_warehouse(spark)
+    silver.build_silver(warehouse, earlier, policy)
+    silver.supersede_deliveries(warehouse, later)
+    shown = ("transaction_id", "_source_file", "txn_date", "amount", "currency", "amount_usd")
+    return with_doubles(silver.both_tables(warehouse).select(*shown, "destination", REASON))
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing silver table after bronze's deliveries are merged into it.
 
@@ -310,6 +331,65 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.layer_listing(reopened)
 
 
+def medallion_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five layers as managed catalog tables, after a run in Parquet and a later one in ORC.
+
+    The second run sees more files and replaces the tables. Their folders hold just the rows that
+    their names give, so other tools can read the folders directly.
+    """
+    landing, location = scratch_path(spark, "landing"), scratch_path(spark, "warehouse")
+    cut = [datetime(2025, 5, 6, tzinfo=timezone.utc)]
+    arrivals = _split_at(_arriving_lines(spark, data_dir), "arrived_at", cut)
+    schema, listings = _scratch_schema(), []
+    for run_no, (lines, table_format) in enumerate(zip(arrivals, ("parquet", "orc")), start=1):
+        restore_files(lines, landing)
+        managed.build_managed_layers(spark, landing, schema, table_format, location)
+        listing = managed.managed_listing(spark, schema)
+        listings.append(stage(listing.select(F.lit(run_no).alias("run_no"), "*")))
+    return listings[0].union(listings[1])
+
+
+def medallion_update_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI mart after three updates with deliveries and notices, and a repeat of the first.
+
+    This is the job that runs day after day. Notices outrank deliveries whichever came first, and
+    the repeat neither changes a figure nor revives a voided payment.
+    """
+    warehouse = _holding_silver(spark, data_dir)
+    gold.refresh_marts(warehouse)
+    loads = _split_at(read_input(spark, data_dir, "bronze_txns"), "_ingest_timestamp", UPDATE_TIMES)
+    feeds = _split_at(read_input(spark, data_dir, "status_changes"), "received_at", UPDATE_TIMES)
+    updates = list(zip(loads, feeds))
+    for deliveries, notices in (*updates, updates[0]):
+        medallion.update_layers(warehouse, deliveries, notices)
+    return _mart(warehouse, KPI_MART)
+
+
+def delivery_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each payment when the files with a low pass rate are withdrawn afterwards.
+
+    A payment falls back to its latest delivery in another file, or is `removed` if it has none.
+    """
+    warehouse, key = scratch_warehouse(spark), "transaction_id"
+    warehouse.table(BRONZE).overwrite(read_input(spark, data_dir, "bronze_txns"))
+    silver.rebuild_silver(warehouse)
+    gold.refresh_marts(warehouse)
+    verdicts = file_verdicts(warehouse.table(BRONZE).read(), MIN_PASS_PCT)
+    faulty = lookup_side(verdicts.where("held").select("_source_file"))
+    before = silver.both_tables(warehouse).dropna(subset=key).join(faulty, "_source_file")
+    withdraw_files(warehouse, faulty)
+    old = before.selectExpr(key, "_source_file AS old_file", "destination AS old_destination")
+    new = silver.both_tables(warehouse).selectExpr(
+        key, "_source_file AS new_file", "destination AS new_destination", "amount_usd"
+    )
+    return with_doubles(old.join(new, key, "left").fillna({"new_destination": "removed"}))
+
+
+def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_input(spark, data_dir, "landing_lines")
+    return lines.join(lookup_side(file_arrivals(lines)), "file_path")
+
+
 def _scratch_schema() -> str:
     return f"paystrata_{uuid.uuid4().hex}"
 

@@ -9,9 +9,10 @@ from paystrata.operators.merge import replace_rows
 from paystrata.operators.ranking import first_per_group
 from paystrata.operators.reuse import cached
 from paystrata.operators.rules import PASSED, failure_reason
-from paystrata.plans.cleaning import RAW, STANDARD, Policy, flag_rows
+from paystrata.plans.cleaning import flag_rows
+from paystrata.plans.policy import RAW, stored_policy
 from paystrata.plans.silver import DELIVERY_KEY, INGEST_DATE, merge_newer, split_payments
-from paystrata.plans.tables import QUARANTINE, SILVER
+from paystrata.plans.tables import QUARANTINE
 from paystrata.sources.warehouse import Warehouse
 
 
@@ -28,15 +29,13 @@ def repair_formats(raw: DataFrame) -> DataFrame:
     )
 
 
-def replay_quarantine(
-    warehouse: Warehouse, policy: Policy = STANDARD, now: datetime | None = None
-) -> DataFrame:
+def replay_quarantine(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     """Repair and recheck quarantined payments that have an id; move those that pass to silver.
 
-    Returns the outcome for each of them. Rows enter silver before they leave quarantine, so a stop
-    in between loses nothing, and the next replay completes the move.
+    Returns the outcome for each of them, under the stored policy. Rows enter silver before they
+    leave quarantine, so a stop in between loses nothing, and the next replay completes the move.
     """
-    quarantine = warehouse.table(QUARANTINE)
+    policy, quarantine = stored_policy(warehouse), warehouse.table(QUARANTINE)
     raw = (
         quarantine.read()
         .where(F.col("transaction_id").isNotNull())
@@ -47,7 +46,7 @@ def replay_quarantine(
         latest_first = [F.desc("_ingest_timestamp"), F.desc("_source_file")]
         latest = first_per_group(released, ["transaction_id"], latest_first)
         good, _ = split_payments(latest, policy, now)
-        merge_newer(warehouse.table(SILVER), good)
+        merge_newer(warehouse, good)
         replace_rows(quarantine, released.select(*DELIVERY_KEY), quarantine.read(days=[]))
     return rechecked.select(
         "transaction_id",

@@ -1,10 +1,15 @@
-"""Build silver and quarantine from bronze, and merge later deliveries into them."""
+"""Build silver and quarantine from bronze, and merge later deliveries into them.
+
+Silver remembers its policy. A build may bring a new one; updates follow the stored one. Status
+notices that have been applied stay in force, whichever way a payment enters silver later.
+"""
 
 import logging
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata import schemas
@@ -12,8 +17,10 @@ from paystrata.functions.times import processing_time, utc_date
 from paystrata.operators.joins import sized
 from paystrata.operators.merge import replace_rows, upsert
 from paystrata.operators.reuse import cached
-from paystrata.operators.rules import route
-from paystrata.plans.cleaning import STANDARD, Policy, flag_payments
+from paystrata.operators.rules import PASSED, route
+from paystrata.plans import statuses
+from paystrata.plans.cleaning import flag_payments, flag_with_text
+from paystrata.plans.policy import RAW, STANDARD, Policy, policy_for_update, stored_policy
 from paystrata.plans.tables import BRONZE, QUARANTINE, SILVER
 from paystrata.sources.warehouse import Table, Tags, Warehouse, Write
 
@@ -24,7 +31,11 @@ INGEST_DATE = "_ingest_date"
 # What tells quarantined rows apart. Rows without an id share it with the others of their file.
 DELIVERY_KEY = ("transaction_id", "_ingest_timestamp", "_source_file", INGEST_DATE)
 
+# Given rows with payment ids, names the days of silver and quarantine that may hold those ids.
+Locator = Callable[[DataFrame], Collection[str]]
+
 _BRONZE_VERSION = "bronze_version"
+_REJECTED_TEXT = "_rejected_text"
 
 
 @dataclass(frozen=True)
@@ -46,20 +57,22 @@ def split_payments(
 ) -> tuple[DataFrame, DataFrame]:
     """Flagged payments as rows for the silver table and rows for the quarantine table."""
     good, bad = route(flagged.withColumn("_silver_timestamp", processing_time(now)), policy.rules)
-    return (
-        good.select(*(F.col(name).cast(kind) for name, kind in schemas.SILVER.items())),
-        bad.withColumn(INGEST_DATE, utc_date("_ingest_timestamp")),
-    )
+    return good.select(_silver_columns()), _with_ingest_date(bad)
+
+
+def quarantine_columns(spark: SparkSession, policy: Policy) -> schemas.Columns:
+    """The shape of quarantine under a policy. This fails if one of its rules makes no sense."""
+    nothing = spark.createDataFrame([], schemas.ddl(schemas.BRONZE))
+    _, bad = split_payments(flag_with_text(nothing, policy), policy)
+    return dict(bad.dtypes)
 
 
 def create_silver_tables(warehouse: Warehouse, policy: Policy = STANDARD) -> tuple[Table, Table]:
     """The silver and quarantine tables, made empty where they are missing."""
     quarantine = warehouse.table(QUARANTINE)
     if not quarantine.exists:
-        nothing = warehouse.spark.createDataFrame([], schemas.ddl(schemas.BRONZE))
-        _, bad = split_payments(flag_payments(nothing, policy), policy)
-        quarantine.create(dict(bad.dtypes), INGEST_DATE)
-    return warehouse.table(SILVER).create(schemas.SILVER, "txn_date"), quarantine
+        quarantine.create(quarantine_columns(warehouse.spark, policy), INGEST_DATE)
+    return warehouse.table(SILVER).create(schemas.SILVER, "txn_date", policy.tags), quarantine
 
 
 def write_silver(warehouse: Warehouse, payments: DataFrame, tags: Tags | None = None) -> Write:
@@ -71,19 +84,34 @@ def write_silver(warehouse: Warehouse, payments: DataFrame, tags: Tags | None =
 def build_silver(
     warehouse: Warehouse,
     bronze: DataFrame,
-    policy: Policy = STANDARD,
+    policy: Policy | None = None,
     now: datetime | None = None,
     tags: Tags | None = None,
 ) -> CleaningReport:
     """Replace silver and quarantine by each payment's latest delivery, routed by the rules.
 
-    Silver is written last, so its `tags` vouch for both tables.
+    One write lays the passing rows out as silver's files and puts the text of the failing ones
+    aside, from where it goes to quarantine. Nothing is cached. Silver is published last, so its
+    `tags` vouch for both tables. Without a `policy`, the stored one is kept.
     """
-    with cached(flag_payments(bronze, policy)) as flagged:
-        good, bad = split_payments(flagged, policy, now)
-        quarantined = warehouse.table(QUARANTINE).overwrite(bad, INGEST_DATE, tags)
-        passed = write_silver(warehouse, good, tags)
-    report = CleaningReport(passed.table_rows, quarantined.table_rows)
+    policy = policy or stored_policy(warehouse)
+    silver, quarantine = warehouse.table(SILVER), warehouse.table(QUARANTINE)
+    flagged = flag_payments(bronze, policy).withColumn("_silver_timestamp", processing_time(now))
+    text = F.when(~F.col(PASSED), F.array(f"{RAW}.*")).alias(_REJECTED_TEXT)
+
+    def set_aside(failed: DataFrame) -> None:
+        fields = (F.col(_REJECTED_TEXT)[place] for place in range(len(schemas.SENDER_FIELDS)))
+        raw = failed.select(*fields, "_ingest_timestamp", "_source_file").toDF(*schemas.BRONZE)
+        _, bad = split_payments(flag_with_text(raw, policy), policy, now)
+        quarantine.overwrite(bad, INGEST_DATE, tags)
+
+    has_notices = warehouse.table(statuses.NOTICE_LOG).exists
+    noted = {**policy.tags, **({} if has_notices else tags or {})}
+    rows = flagged.select(*_silver_columns(), PASSED, text)
+    passed = silver.overwrite_sifted(rows, PASSED, schemas.SILVER, "txn_date", set_aside, noted)
+    if has_notices:
+        statuses.reapply_notices(warehouse, tags)
+    report = CleaningReport(passed.table_rows, quarantine.current.table_rows)
     log.info("%s, pass rate %s", report, report.pass_rate)
     return report
 
@@ -98,42 +126,51 @@ def build_quarantine(
 
 def rebuild_silver(
     warehouse: Warehouse,
-    policy: Policy = STANDARD,
+    policy: Policy | None = None,
     now: datetime | None = None,
     tags: Tags | None = None,
 ) -> CleaningReport:
     """`build_silver` from the bronze table, noting from where `catch_up_silver` can carry on."""
-    bronze = warehouse.table(BRONZE)
-    tags = {**(tags or {}), _BRONZE_VERSION: bronze.current.version}
-    return build_silver(warehouse, bronze.read(), policy, now, tags)
+    tags = {**(tags or {}), **level_with_bronze(warehouse)}
+    return build_silver(warehouse, warehouse.table(BRONZE).read(), policy, now, tags)
+
+
+def level_with_bronze(warehouse: Warehouse) -> Tags:
+    """The tags of a silver table that has taken in all of bronze as it is now."""
+    return {_BRONZE_VERSION: warehouse.table(BRONZE).current.version}
 
 
 def upsert_deliveries(
-    warehouse: Warehouse, bronze: DataFrame, policy: Policy = STANDARD, now: datetime | None = None
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    policy: Policy | None = None,
+    now: datetime | None = None,
 ) -> Write:
     """Merge a batch of deliveries, whole files, into an existing silver table.
 
     A failing delivery goes to quarantine and leaves the stored payment as it is. Merging the same
     batch again changes nothing.
     """
+    policy = policy_for_update(warehouse, policy)
     with cached(flag_payments(bronze, policy)) as flagged:
         good, bad = split_payments(flagged, policy, now)
         upsert(warehouse.table(QUARANTINE).create(dict(bad.dtypes), INGEST_DATE), bad, DELIVERY_KEY)
-        return merge_newer(warehouse.table(SILVER), good)
+        return merge_newer(warehouse, good, policy.tags)
 
 
-def merge_newer(silver: Table, payments: DataFrame) -> Write:
+def merge_newer(warehouse: Warehouse, payments: DataFrame, tags: Tags | None = None) -> Write:
     """Insert clean payments, one per id; replace stored ones that were ingested strictly earlier.
 
-    A replacement may move a payment to another day, so ids are looked up in all days. That join
-    moves three columns; only the days that lose a row are rewritten.
+    Voided payments count as stored. A replacement may move a payment to another day, so ids are
+    looked up in all days. That join moves few columns; only the days that lose a row are rewritten.
     """
-    stored = silver.read().select("transaction_id", "txn_date", "_ingest_timestamp")
+    located = ("transaction_id", "txn_date", "in_silver")
+    stored = statuses.stored_payments(warehouse).select(*located, "_ingest_timestamp")
     offered = payments.select("transaction_id", F.col("_ingest_timestamp").alias("offered_at"))
     with cached(stored.join(sized(offered), "transaction_id")) as rivals:
         stays = F.col("_ingest_timestamp") >= F.col("offered_at")
-        replaced = rivals.where(~stays).select("transaction_id", "txn_date")
-        return replace_rows(silver, replaced, without_ids(payments, rivals.where(stays)))
+        newer = without_ids(payments, rivals.where(stays))
+        return statuses.replace_payments(warehouse, rivals.where(~stays), newer, tags)
 
 
 def without_ids(payments: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -142,45 +179,84 @@ def without_ids(payments: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def catch_up_silver(
-    warehouse: Warehouse, policy: Policy = STANDARD, now: datetime | None = None
+    warehouse: Warehouse,
+    policy: Policy | None = None,
+    now: datetime | None = None,
+    locate: Locator | None = None,
 ) -> None:
     """Give silver and quarantine the rows of a full build, reading only bronze's new loads.
 
-    Unlike in `upsert_deliveries`, a later delivery wins even if it fails, and so can move a payment
-    from one table to the other. If bronze was reloaded in the meantime, both are built afresh.
+    If bronze was reloaded in the meantime, both are built afresh.
     """
-    bronze = warehouse.table(BRONZE)
-    tags = {_BRONZE_VERSION: bronze.current.version}
+    policy = policy_for_update(warehouse, policy)
+    tags = level_with_bronze(warehouse)
     seen = warehouse.table(SILVER).tags.get(_BRONZE_VERSION)
     if seen == tags[_BRONZE_VERSION]:
         return
-    loaded = None if seen is None else bronze.appended_since(seen)
+    loaded = None if seen is None else warehouse.table(BRONZE).appended_since(seen)
     if loaded is None:
         rebuild_silver(warehouse, policy, now)
     else:
-        with cached(flag_payments(loaded, policy)) as flagged:
-            _supersede(warehouse, flagged, policy, now, tags)
+        supersede_deliveries(warehouse, loaded, policy, now, tags, locate)
 
 
-def _supersede(
-    warehouse: Warehouse, flagged: DataFrame, policy: Policy, now: datetime | None, tags: Tags
+def supersede_deliveries(
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    policy: Policy | None = None,
+    now: datetime | None = None,
+    tags: Tags | None = None,
+    locate: Locator | None = None,
 ) -> None:
-    """Let new deliveries replace earlier ones in either table.
+    """Let new deliveries replace earlier ones in either table, as a build over all of them would.
 
-    A delivery also replaces itself, so the work can be repeated after a stop between the writes.
+    Unlike in `upsert_deliveries`, a later delivery wins even if it fails, and so can move a payment
+    from one table to the other. A delivery also replaces itself, so the work can be repeated after
+    a stop between the writes. Without `locate`, the ids are looked up in all days.
     """
-    silver, quarantine = warehouse.table(SILVER), warehouse.table(QUARANTINE)
+    policy = policy_for_update(warehouse, policy)
     delivery = F.struct("_ingest_timestamp", "_source_file")
+    with cached(flag_payments(bronze, policy)) as flagged:
+        stored = stored_deliveries(warehouse, locate(flagged) if locate else None)
+        offered = flagged.select("transaction_id", delivery.alias("offered"))
+        with cached(stored.join(sized(offered), "transaction_id")) as rivals:
+            stays = delivery > F.col("offered")
+            winners = split_payments(without_ids(flagged, rivals.where(stays)), policy, now)
+            replace_deliveries(warehouse, rivals.where(~stays), *winners, tags)
+
+
+def both_tables(warehouse: Warehouse) -> DataFrame:
+    """The rows of silver and of quarantine, each with its table's name as `destination`."""
+    good, bad = (
+        warehouse.table(name).read().withColumn("destination", F.lit(name))
+        for name in (SILVER, QUARANTINE)
+    )
+    return good.unionByName(bad, allowMissingColumns=True)
+
+
+def stored_deliveries(warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
+    """Each stored row's delivery, and where the row is. `in_silver` is null in quarantine."""
     located = ("transaction_id", "_ingest_timestamp", "_source_file", "txn_date")
-    stored = silver.read().select(*located, F.lit(True).alias("in_silver"))
-    stored = stored.union(quarantine.read().select(*located, F.lit(False)))
-    offered = flagged.select("transaction_id", delivery.alias("offered"))
+    passed = statuses.stored_payments(warehouse, days).select(*located, "in_silver")
+    return passed.union(warehouse.table(QUARANTINE).read(days).select(*located, F.lit(None)))
 
-    with cached(stored.join(sized(offered), "transaction_id")) as rivals:
-        stays = delivery > F.col("offered")
-        good, bad = split_payments(without_ids(flagged, rivals.where(stays)), policy, now)
-        losers = rivals.where(~stays).withColumn(INGEST_DATE, utc_date("_ingest_timestamp"))
-        leaving = losers.where(~F.col("in_silver")).select(*DELIVERY_KEY)
-        replace_rows(quarantine, leaving.union(bad.select(*DELIVERY_KEY)), bad)
-        leaving = losers.where("in_silver").select("transaction_id", "txn_date")
-        replace_rows(silver, leaving, good, tags)
+
+def replace_deliveries(
+    warehouse: Warehouse, leaving: DataFrame, good: DataFrame, bad: DataFrame, tags: Tags | None
+) -> None:
+    """Take some rows of `stored_deliveries` out of their tables, and add `good` and `bad` rows."""
+    quarantined = F.col("in_silver").isNull()
+    outgoing = _with_ingest_date(leaving.where(quarantined))
+    # Rows without an id are never looked up, so those of a repeated run must replace themselves.
+    nameless = bad.where(F.col("transaction_id").isNull())
+    keys = outgoing.select(*DELIVERY_KEY).union(nameless.select(*DELIVERY_KEY))
+    replace_rows(warehouse.table(QUARANTINE), keys, bad)
+    statuses.replace_payments(warehouse, leaving.where(~quarantined), good, tags)
+
+
+def _with_ingest_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(INGEST_DATE, utc_date("_ingest_timestamp"))
+
+
+def _silver_columns() -> list[Column]:
+    return [F.col(name).try_cast(kind) for name, kind in schemas.SILVER.items()]

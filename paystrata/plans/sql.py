@@ -19,6 +19,7 @@ RULES = {
     "dq_valid_currency": "currency IN ('USD', 'EUR', 'GBP', 'CAD')",
 }
 
+BOOKED_RATE = "CASE currency WHEN 'EUR' THEN 1.08 WHEN 'GBP' THEN 1.27 WHEN 'CAD' THEN 0.74 END"
 REVENUE = "coalesce(sum(amount_usd) FILTER (status = 'completed'), 0)"
 FAILURES = "count(*) FILTER (status = 'failed')"
 
@@ -59,9 +60,10 @@ def moment(text: str) -> str:
     return f"if(strftime({parsed}, '%Y-%m-%d %H:%M:%S') = {text}, {parsed}, NULL)"
 
 
-def flagged(raw: str, undecided: str = "false") -> str:
-    """Raw rows typed, with their rule flags, verdict and reason."""
-    flags = ", ".join(f"coalesce({rule}, {undecided}) AS {name}" for name, rule in RULES.items())
+def flagged(raw: str, undecided: str = "false", rate: str = BOOKED_RATE, **rules: str) -> str:
+    """Raw rows typed, with their rule flags, verdict and reason. `rules` replace standard ones."""
+    rules = RULES | rules
+    flags = ", ".join(f"coalesce({rule}, {undecided}) AS {name}" for name, rule in rules.items())
     failed = ", ".join(f"if(NOT {name}, '{name}', NULL)" for name in RULES)
     word = r"lower(regexp_replace(is_online, '^\s+|\s+$', '', 'g'))"
     return f"""(
@@ -78,8 +80,7 @@ def flagged(raw: str, undecided: str = "false") -> str:
         FROM {raw}),
     derived AS (
         SELECT *, txn_timestamp::DATE AS txn_date, hour(txn_timestamp)::INT AS txn_hour,
-            coalesce(round(amount::DECIMAL(30,4) * CASE currency WHEN 'EUR' THEN 1.08
-                WHEN 'GBP' THEN 1.27 WHEN 'CAD' THEN 0.74 END, 2), amount) AS amount_usd
+            coalesce(round(amount::DECIMAL(30,4) * {rate}, 2)::DECIMAL(30,4), amount) AS amount_usd
         FROM typed),
     checked AS (SELECT *, {flags} FROM derived)
     SELECT *, {" AND ".join(RULES)} AS _dq_passed,
@@ -142,17 +143,44 @@ def loaded(fields: list[str], accepted: str) -> str:
     return f"SELECT {bound}, file_path AS _source_file FROM {RECORDS} WHERE {accepted}"
 
 
-def final_statuses(known: str = "true") -> str:
+def final_statuses(known: str = "true", payments: str | None = None) -> str:
     """Silver with the `final_status` and `change_id` that the `known` notices give."""
     return f"""(
     SELECT s.*, coalesce(n.new_status, s.status) AS final_status, n.change_id
-    FROM {SILVER} s LEFT JOIN (
+    FROM {payments or SILVER} s LEFT JOIN (
         SELECT * FROM {NOTICES} WHERE {known}
         QUALIFY 1 = row_number() OVER (
             PARTITION BY transaction_id ORDER BY changed_at DESC, change_id DESC)
     ) n USING (transaction_id))"""
 
 
+def merged(*batches: str) -> str:
+    """Silver after some batches of raw rows, each cleaned on its own, are merged into it."""
+    offers = (f"UNION ALL BY NAME SELECT *, true AS incoming FROM {cleaned(b)}" for b in batches)
+    return f"""(
+    SELECT * FROM (SELECT *, false AS incoming FROM {SILVER} {" ".join(offers)})
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY transaction_id ORDER BY _ingest_timestamp DESC, incoming))"""
+
+
+def managed_tables(run_no: int, table_format: str, arrived: str) -> str:
+    """The sizes of the five managed tables after a run over the files that have `arrived`."""
+    return f"""(
+    WITH bronze AS MATERIALIZED (
+        SELECT * FROM {LOADED_AT_ONCE}
+        WHERE _source_file IN (SELECT _source_file FROM {ARRIVED_RECORDS} WHERE {arrived})),
+    kept AS MATERIALIZED {flagged(one_per_id("bronze"))},
+    silver AS (SELECT * FROM kept WHERE _dq_passed)
+    SELECT {run_no} AS run_no, table_name, '{table_format}' AS stored_format, row_count,
+        row_count AS folder_rows
+    FROM (
+        SELECT 'bronze_transactions' AS table_name, count(*) AS row_count FROM bronze
+        UNION ALL SELECT 'silver_transactions', count(*) FROM silver
+        UNION ALL SELECT 'silver_quarantine', count(*) FROM kept WHERE NOT _dq_passed
+        UNION ALL SELECT 'gold_merchant_agg', count(*) FROM ({merchant_mart("silver")})
+        UNION ALL SELECT 'gold_daily_kpis', count(DISTINCT txn_date) FROM silver))"""
+
+
 BRONZE = in_utc("bronze_txns", "_ingest_timestamp")
 SILVER = in_utc("silver_txns", "_ingest_timestamp", "txn_timestamp")
 LINES = in_utc("landing_lines", "landed_at")
@@ -221,12 +249,7 @@ QUARANTINED_WITH_PLAIN_NULLS = f"""
     SELECT {PAYMENT_COLUMNS}, {", ".join(RULES)}, _dq_passed, _quarantine_reason
     FROM {flagged(one_per_id(BRONZE, spared="false"), undecided="NULL")} WHERE NOT _dq_passed"""
 
-_MERGED = f"""(
-    SELECT * FROM (
-        SELECT *, false AS incoming FROM {SILVER}
-        UNION ALL BY NAME SELECT *, true AS incoming FROM {cleaned(BRONZE)})
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY transaction_id ORDER BY _ingest_timestamp DESC, incoming))"""
+_MERGED = merged(BRONZE)
 
 MERGED_PAYMENTS = f"SELECT {PAYMENT_COLUMNS} FROM {_MERGED}"
 
@@ -345,12 +368,12 @@ BUSINESS_REPORT = f"""
     SELECT merchant_rank, merchant_name, total_usd, total_txns AS txns, period.*
     FROM ({TOP_MERCHANTS}), period WHERE merchant_rank <= 5"""
 
-_LOADED_AT_ONCE = f"(SELECT *, TIMESTAMP '2025-06-01' AS _ingest_timestamp FROM ({LOADED_RECORDS}))"
+LOADED_AT_ONCE = f"(SELECT *, TIMESTAMP '2025-06-01' AS _ingest_timestamp FROM ({LOADED_RECORDS}))"
 
-KPI_MART_OF_LANDING = kpi_mart(cleaned(_LOADED_AT_ONCE))
+KPI_MART_OF_LANDING = kpi_mart(cleaned(LOADED_AT_ONCE))
 
 TABLES_AFTER_RESTART = f"""
-    WITH bronze AS MATERIALIZED {_LOADED_AT_ONCE},
+    WITH bronze AS MATERIALIZED {LOADED_AT_ONCE},
     kept AS MATERIALIZED {flagged(one_per_id("bronze"))},
     silver AS (SELECT * FROM kept WHERE _dq_passed)
     SELECT 'bronze' AS table_name, count(*) AS row_count, 1 AS written_by_run FROM bronze
@@ -358,3 +381,65 @@ TABLES_AFTER_RESTART = f"""
     UNION ALL SELECT 'quarantine', count(*), 1 FROM kept WHERE NOT _dq_passed
     UNION ALL SELECT 'gold_merchant_daily', count(*), 2 FROM ({merchant_mart("silver")})
     UNION ALL SELECT 'gold_daily_kpis', count(DISTINCT txn_date), 2 FROM silver"""
+
+MANAGED_TABLES_BY_RUN = f"""
+    {managed_tables(1, "parquet", "_ingest_timestamp < '2025-05-06'")}
+    UNION ALL {managed_tables(2, "orc", "true")}"""
+
+_UPDATE_NO = "(_ingest_timestamp >= '2025-04-03')::INT + (_ingest_timestamp >= '2025-04-16')::INT"
+_UPDATED = merged(*(f"(SELECT * FROM {BRONZE} WHERE {_UPDATE_NO} = {n})" for n in range(3)))
+
+KPI_MART_AFTER_UPDATES = kpi_mart(f"""(
+    SELECT * REPLACE (final_status AS status) FROM {final_statuses(payments=_UPDATED)}
+    WHERE final_status <> 'voided')""")
+
+ENABLED_RULES = f"""(
+    SELECT *, field_name IN {FIELD_LIST} AND CASE
+        WHEN kind = 'not_null' THEN true
+        WHEN kind = 'one_of' THEN allowed IS NOT NULL
+        WHEN kind IN ('max_length', 'greater_than', 'less_than') THEN threshold IS NOT NULL
+        ELSE false END AS usable
+    FROM dq_rules WHERE enabled)"""
+
+TEXT_BREAKS_RULE = f"""(text IS NULL OR CASE kind
+    WHEN 'not_null' THEN true
+    WHEN 'one_of' THEN list_contains(allowed, text)
+    WHEN 'max_length' THEN length(text) <= threshold
+    WHEN 'greater_than' THEN {number("text")} > threshold
+    WHEN 'less_than' THEN {number("text")} < threshold END IS NOT TRUE)"""
+
+_HAS_RATE = "currency = 'USD' OR own_rate IS NOT NULL"
+
+PAYMENTS_UNDER_OWN_POLICY = f"""
+    WITH rates AS (
+        SELECT currency, last(usd_rate ORDER BY rate_date, published_at, usd_rate) AS own_rate
+        FROM fx_rates WHERE currency <> 'USD' AND usd_rate > 0 GROUP BY 1),
+    kept AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS row_no
+        FROM {one_per_id(BRONZE)} LEFT JOIN rates USING (currency)),
+    extras AS (
+        SELECT row_no, string_agg(rule_name, ', ' ORDER BY rule_name) AS broken
+        FROM (SELECT row_no, unnest({FIELD_LIST}) AS field_name, unnest([{FIELDS}]) AS text
+            FROM kept)
+        JOIN {ENABLED_RULES} USING (field_name) WHERE usable AND {TEXT_BREAKS_RULE} GROUP BY 1)
+    SELECT transaction_id, _source_file, txn_date, amount::DOUBLE AS amount, currency,
+        amount_usd::DOUBLE AS amount_usd,
+        if(_dq_passed AND broken IS NULL, 'silver', 'quarantine') AS destination,
+        nullif(concat_ws(', ', _quarantine_reason, broken), '') AS _quarantine_reason
+    FROM {flagged("kept", rate="own_rate", dq_valid_currency=_HAS_RATE)}
+    LEFT JOIN extras USING (row_no)"""
+
+RETRACTED_PAYMENTS = f"""
+    WITH faulty AS (
+        SELECT _source_file FROM {flagged(BRONZE)} GROUP BY 1
+        HAVING count(*) FILTER (_dq_passed) < 0.8 * count(*)),
+    remaining AS (SELECT * FROM {BRONZE} ANTI JOIN faulty USING (_source_file))
+    SELECT transaction_id, was._source_file AS old_file,
+        if(was._dq_passed, 'silver', 'quarantine') AS old_destination,
+        becomes._source_file AS new_file,
+        CASE becomes._dq_passed WHEN true THEN 'silver' WHEN false THEN 'quarantine'
+             ELSE 'removed' END AS new_destination,
+        becomes.amount_usd::DOUBLE AS amount_usd
+    FROM {flagged(one_per_id(BRONZE))} was
+    LEFT JOIN {flagged(one_per_id("remaining"))} becomes USING (transaction_id)
+    WHERE transaction_id IS NOT NULL AND was._source_file IN (SELECT * FROM faulty)"""

@@ -1,5 +1,6 @@
 """Status notices: later news about payments, which comes late, repeated and out of order."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.exact import cents, percent
 from paystrata.functions.measures import failures, is_pending, revenue, spend, sum_if
 from paystrata.functions.times import utc_date
-from paystrata.operators.joins import lookup_side, salted_join
+from paystrata.operators.joins import lookup_side, salted_join, sized
 from paystrata.operators.merge import insert_missing, replace_rows
 from paystrata.operators.ordered import value_periods
 from paystrata.operators.ranking import first_per_group
@@ -16,12 +17,13 @@ from paystrata.operators.reuse import cached, stage
 from paystrata.operators.series import fill_gaps
 from paystrata.plans.cleaning import clean_status
 from paystrata.plans.tables import SILVER
-from paystrata.schemas import STATUSES
-from paystrata.sources.warehouse import Warehouse, Write
+from paystrata.schemas import STATUS_CHANGES, STATUSES
+from paystrata.sources.warehouse import Tags, Warehouse, Write
 
 VOIDED = "voided"
 NOTICE_STATUSES = (*STATUSES, VOIDED)
 
+NOTICE_LOG = "notice_log"
 VOIDED_PAYMENTS = "voided_payments"
 REJECTED_NOTICES = "rejected_notices"
 
@@ -54,25 +56,25 @@ def with_final_status(silver: DataFrame, notices: DataFrame) -> DataFrame:
     return joined.withColumn("final_status", F.coalesce("new_status", "status")).drop("new_status")
 
 
-def apply_notices(warehouse: Warehouse, notices: DataFrame) -> Write:
+def apply_notices(warehouse: Warehouse, notices: DataFrame, tags: Tags | None = None) -> Write:
     """Update the statuses in the silver table, delete voided payments, and keep unusable notices.
 
     Feeds may be applied in any order and any number of times. For that, a row takes a notice only
     if it is newer than the one it took before, and voided rows are kept in `voided_payments`, from
-    where a still newer notice brings them back.
+    where a still newer notice brings them back. All readable notices are kept in `notice_log`, for
+    the payments that come, or come again, after them.
     """
     silver = warehouse.table(SILVER)
     silver.add_columns(_NOTICE_COLUMNS)
     columns = silver.current.columns
     voided = warehouse.table(VOIDED_PAYMENTS).create(columns)
-    known = silver.read().withColumn("in_silver", F.lit(True))
-    known = known.unionByName(voided.read().withColumn("in_silver", F.lit(False)))
+    readable = readable_notices(notices).select(*STATUS_CHANGES).distinct()
+    insert_missing(warehouse.table(NOTICE_LOG).create(STATUS_CHANGES), readable, ["change_id"])
     taken = F.struct(*_NOTICE_COLUMNS)
     winners = winning_notices(notices).select("transaction_id", "new_status", taken.alias("notice"))
     current_first = [F.desc("in_silver"), taken.desc()]
-    addressed = first_per_group(
-        known.join(lookup_side(winners), "transaction_id"), ["transaction_id"], current_first
-    )
+    matched = stored_payments(warehouse).join(lookup_side(winners), "transaction_id")
+    addressed = first_per_group(matched, ["transaction_id"], current_first)
 
     with cached(addressed):
         rejects = _unusable_notices(notices, addressed)
@@ -87,7 +89,47 @@ def apply_notices(warehouse: Warehouse, notices: DataFrame) -> Write:
         is_voided = F.col("status") == VOIDED
         insert_missing(voided, changed.where(is_voided), ["change_id"])
         outgoing = changed.select("transaction_id", "txn_date")
-        return replace_rows(silver, outgoing, changed.where(~is_voided))
+        return replace_rows(silver, outgoing, changed.where(~is_voided), tags)
+
+
+def reapply_notices(warehouse: Warehouse, tags: Tags | None = None) -> Write:
+    """Apply all logged notices to a silver table that has just been built anew."""
+    warehouse.table(VOIDED_PAYMENTS).drop()
+    return apply_notices(warehouse, warehouse.table(NOTICE_LOG).read(), tags)
+
+
+def stored_payments(warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
+    """Silver's rows, or those of some days, and the voided payments, told apart by `in_silver`."""
+    stored = warehouse.table(SILVER).read(days).withColumn("in_silver", F.lit(True))
+    voided = warehouse.table(VOIDED_PAYMENTS)
+    if not voided.exists:
+        return stored
+    return stored.unionByName(voided.read().withColumn("in_silver", F.lit(False)), True)
+
+
+def replace_payments(
+    warehouse: Warehouse, leaving: DataFrame, incoming: DataFrame, tags: Tags | None = None
+) -> Write:
+    """Take out some rows of `stored_payments` and add clean payments, under their logged notices.
+
+    A notice outranks the status of any delivery, and a voided payment doesn't enter silver.
+    """
+    silver, notice_log = warehouse.table(SILVER), warehouse.table(NOTICE_LOG)
+    outgoing = leaving.where("in_silver").select("transaction_id", "txn_date")
+    if not notice_log.exists:
+        return replace_rows(silver, outgoing, incoming, tags)
+    silver.add_columns(_NOTICE_COLUMNS)
+    voided = warehouse.table(VOIDED_PAYMENTS).create(silver.current.columns)
+    own = notice_log.read().join(sized(incoming.select("transaction_id")), "transaction_id", "semi")
+    noticed = (
+        incoming.join(lookup_side(winning_notices(own)), "transaction_id", "left")
+        .withColumn("status", F.coalesce("new_status", "status"))
+        .drop("new_status")
+    )
+    is_voided = F.col("status") == VOIDED
+    outdated = leaving.where("NOT in_silver").select("transaction_id", "_ingest_timestamp")
+    replace_rows(voided, outdated, noticed.where(is_voided))
+    return replace_rows(silver, outgoing, noticed.where(~is_voided), tags)
 
 
 def status_periods(silver: DataFrame, notices: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from paystrata.functions.exact import percent
 from paystrata.operators.joins import lookup_side
 from paystrata.operators.rules import PASSED, REASON, Rule, rule_names
-from paystrata.plans.cleaning import STANDARD, Policy, flag_payments, flag_rows
+from paystrata.plans.cleaning import flag_payments, flag_rows
+from paystrata.plans.policy import STANDARD, Policy
 from paystrata.plans.tables import BRONZE, QUARANTINE, SILVER
 from paystrata.schemas import SENDER_FIELDS
 from paystrata.sources.warehouse import Warehouse
@@ -17,12 +18,12 @@ from paystrata.sources.warehouse import Warehouse
 
 def rule_failures(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per rule: the rows that fail it, those that fail nothing else, and the share that fail."""
-    faults = sum((~F.col(rule.name)).cast("int") for rule in rules)
+    faults = sum((~F.col(rule.flag)).cast("int") for rule in rules)
     lines = [
         F.struct(
             F.lit(rule.name).alias("rule_name"),
-            F.count_if(~F.col(rule.name)).alias("failed_rows"),
-            F.count_if(~F.col(rule.name) & (F.col("faults") == 1)).alias("sole_failures"),
+            F.count_if(~F.col(rule.flag)).alias("failed_rows"),
+            F.count_if(~F.col(rule.flag) & (F.col("faults") == 1)).alias("sole_failures"),
         )
         for rule in rules
     ]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.times import utc_date
 from paystrata.operators.rules import PASSED
-from paystrata.plans.cleaning import STANDARD, Policy, flag_rows
+from paystrata.plans.cleaning import flag_rows
+from paystrata.plans.policy import STANDARD, Policy
 from paystrata.schemas import CURRENCIES, STATUSES
 
 # Dollar amounts at which a new band begins.

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from paystrata.functions.exact import percent
 from paystrata.operators.joins import lookup_side
 from paystrata.operators.rules import PASSED
-from paystrata.plans.cleaning import STANDARD, Policy, flag_rows
+from paystrata.plans.cleaning import flag_rows
+from paystrata.plans.policy import STANDARD, Policy
 from paystrata.sources.warehouse import Warehouse
 
 FILE_VERDICTS = "file_verdicts"
 HELD_ROWS = "bronze_held"
 RELEASED_ROWS = "bronze_released"
 
+MIN_PASS_PCT = 80
+
 
 def file_verdicts(bronze: DataFrame, min_pass_pct: int, policy: Policy = STANDARD) -> DataFrame:
     """Each source file's pass rate, and whether that, unrounded, is below `min_pass_pct`."""
@@ -30,7 +33,10 @@ def file_verdicts(bronze: DataFrame, min_pass_pct: int, policy: Policy = STANDAR
 
 
 def gate_files(
-    warehouse: Warehouse, bronze: DataFrame, min_pass_pct: int = 80, policy: Policy = STANDARD
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    min_pass_pct: int = MIN_PASS_PCT,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
     """Write the rows of held and of released files to a table each, and return the verdicts."""
     verdicts = warehouse.table(FILE_VERDICTS)

@@ -1,6 +1,9 @@
-"""Look at a landing area before it is loaded. The input has a row for each line of each file."""
+"""Look at a landing area before it is loaded.
 
-from pyspark.sql import DataFrame
+The input has a row for each line of each file: an archive's table, or `read_lines` of a folder.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.csv_text import field_count, header_names, is_blank, is_data_file
@@ -8,14 +11,19 @@ from paystrata.operators.joins import lookup_side
 from paystrata.sources.landing import SENDER_LAYOUT, Layout, missing_names
 
 
-def batch_inventory(lines: DataFrame) -> DataFrame:
-    """Per top folder: its data files, other files, records and data files without a record."""
+def records_per_file(lines: DataFrame) -> DataFrame:
+    """Each file's `records`, the lines after its first that aren't blank, and when it landed."""
     filled = ~is_blank(F.col("line"))
     header_is_filled = F.min_by(filled, "line_no")
-    files = lines.groupBy("file_path").agg(
+    return lines.groupBy("file_path").agg(
         (F.count_if(filled) - header_is_filled.cast("int")).alias("records"),
         F.max("landed_at").alias("landed_at"),
     )
+
+
+def batch_inventory(lines: DataFrame) -> DataFrame:
+    """Per top folder: its data files, other files, records and data files without a record."""
+    files = records_per_file(lines)
     path, records = F.col("file_path"), F.col("records")
     is_data = is_data_file(path)
     batch = F.when(path.contains("/"), F.substring_index(path, "/", 1))
@@ -28,17 +36,21 @@ def batch_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_verdicts(lines: DataFrame, fields: tuple[str, ...] = SENDER_LAYOUT.fields) -> DataFrame:
-    """Whether each data file's header is exact, reordered or a mismatch, and how it differs."""
-    header = F.col("header")
-    verdict = (
+def header_verdict(header: Column, fields: tuple[str, ...] = SENDER_LAYOUT.fields) -> Column:
+    """Whether a header is `exact`, `reordered` or a `mismatch`."""
+    return (
         F.when(header == F.lit(list(fields)), "exact")
         .when(Layout(fields).accepts(header), "reordered")
         .otherwise("mismatch")
     )
+
+
+def header_verdicts(lines: DataFrame, fields: tuple[str, ...] = SENDER_LAYOUT.fields) -> DataFrame:
+    """The verdict on each data file's header, and how the header differs from the fields."""
+    header = F.col("header")
     return _headers(lines).select(
         "file_path",
-        verdict.alias("verdict"),
+        header_verdict(header, fields).alias("verdict"),
         F.array_join(missing_names(header, fields), ",").alias("missing_fields"),
         F.size(F.filter(header, lambda name: ~name.isin(*fields))).alias("unknown_fields"),
     )

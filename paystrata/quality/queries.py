@@ -1,21 +1,26 @@
 """The quality checks, ready to run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystrata.functions.exact import with_doubles
 from paystrata.operators.rules import PASSED, route
 from paystrata.plans import gold
-from paystrata.plans.cleaning import PAYMENT_RULES, conform, flag_payments, flag_rows
+from paystrata.plans.cleaning import conform, flag_payments, flag_rows
+from paystrata.plans.policy import PAYMENT_RULES
 from paystrata.plans.tables import KPI_MART, MERCHANT_MART
 from paystrata.quality import audits, landing_checks, profile
 from paystrata.quality.causes import failure_hotspots
 from paystrata.quality.drift import daily_drift
 from paystrata.quality.gate import gate_files
+from paystrata.quality.load_audit import REJECTED_RECORDS, audit_load
 from paystrata.quality.reconciliation import reconcile_marts
 from paystrata.quality.registry import run_registry
 from paystrata.quality.sampling import stratified_sample
 from paystrata.quality.suggestions import suggest_rules
 from paystrata.quality.volumes import load_volumes
+from paystrata.sources.archive import restore_files
+from paystrata.sources.folders import scratch_path
 from paystrata.sources.inputs import read_input
 from paystrata.sources.warehouse import scratch_warehouse
 
@@ -42,11 +47,21 @@ def landing_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     A load pads or cuts these without a word, so their text and position are kept for the sender.
     """
     lines = read_input(spark, data_dir, "landing_lines")
-    rejects = scratch_warehouse(spark).table("rejected_records")
+    rejects = scratch_warehouse(spark).table(REJECTED_RECORDS)
     rejects.overwrite(landing_checks.malformed_records(lines).hint("rebalance"))
     return rejects.read()
 
 
+def landing_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file of a landing folder with its verdict, and where a load has put its records.
+
+    The checks read the files themselves, so a sender can be told what became of every line.
+    """
+    landing = scratch_path(spark, "landing")
+    restore_files(read_input(spark, data_dir, "landing_lines"), landing)
+    return audit_load(scratch_warehouse(spark), landing)
+
+
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five bronze rows, for a quick look after a load."""
     return profile.preview(_bronze(spark, data_dir))
@@ -61,11 +76,19 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each six-hourly load, and whether it is missing or far from its usual size.
-
-    Rules only see the rows that came. This notices the ones that didn't.
-    """
-    return load_volumes(_bronze(spark, data_dir))
+    """Each sender's six-hourly loads, and whether they are missing or far from their usual size.
+
+    Rules only see the rows that came. This notices the ones that didn't, up to the latest load of
+    any sender, so a feed that has stopped shows too.
+    """
+    tables = {"main": "bronze_txns", "partner": "bronze_partner_txns"}
+    main, partner = (read_input(spark, data_dir, name) for name in tables.values())
+    until = main.union(partner).agg(F.max("_ingest_timestamp")).scalar()
+    main, partner = (
+        load_volumes(rows, until=until).select(F.lit(sender).alias("sender"), "*")
+        for sender, rows in zip(tables, (main, partner))
+    )
+    return main.union(partner)
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:

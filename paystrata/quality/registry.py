@@ -1,30 +1,18 @@
 """Run the checks that analysts keep as rows of a table, so that a new check needs no new code."""
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
-from itertools import islice
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.parsing import parse_amount
+from paystrata.plans.policy import RAW, FieldRule, enabled_rules
 from paystrata.schemas import SENDER_FIELDS
 
-log = logging.getLogger(__name__)
-
 # Rules become expressions of a scan. This many share one, which keeps the generated code small.
 RULES_PER_SCAN = 100
 
-# For each kind of rule: the column that holds its parameter, and its test of a value.
-_KINDS = {
-    "not_null": (None, lambda value, _: value.isNotNull()),
-    "one_of": ("allowed", lambda value, allowed: value.isin(allowed)),
-    "max_length": ("threshold", lambda value, limit: F.length(value) <= limit),
-    "greater_than": ("threshold", lambda value, limit: parse_amount(value) > limit),
-    "less_than": ("threshold", lambda value, limit: parse_amount(value) < limit),
-}
-
 _OUTCOMES = "rule_name string, usable boolean, failed_rows bigint, failed_files bigint"
 
 
@@ -35,52 +23,29 @@ def run_registry(
 
     A rule with an unknown field or kind, or without its parameter, is reported as not `usable`.
     """
-    entries = registry.where("enabled").toLocalIterator()
-    outcomes = []
-    while some := list(islice(entries, rules_per_scan)):
-        outcomes.append(_count_failures(bronze, some))
-    if not outcomes:
+    raw = bronze.withColumn(RAW, F.struct(*SENDER_FIELDS))
+    rules = enabled_rules(registry)
+    scans = [_count_failures(raw, some) for some in batched(rules, rules_per_scan)]
+    if not scans:
         return bronze.sparkSession.createDataFrame([], _OUTCOMES)
-    return reduce(DataFrame.union, outcomes)
-
-
-def _fault(entry: Row) -> str | None:
-    """Why a rule can't be run; None if it can."""
-    if entry.field_name not in SENDER_FIELDS:
-        return f"unknown field {entry.field_name!r}"
-    if entry.kind not in _KINDS:
-        return f"unknown kind {entry.kind!r}"
-    parameter, _ = _KINDS[entry.kind]
-    if parameter and entry[parameter] is None:
-        return f"no {parameter}"
-    return None
-
-
-def _fails(entry: Row) -> Column:
-    parameter, test = _KINDS[entry.kind]
-    holds = test(F.col(entry.field_name), entry[parameter] if parameter else None)
-    return ~F.coalesce(holds, F.lit(False))
+    return reduce(DataFrame.union, scans)
 
 
-def _count_failures(bronze: DataFrame, entries: Sequence[Row]) -> DataFrame:
+def _count_failures(raw: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """Count per file first: the files that fail a rule then need no distinct count of their own."""
     per_file, lines = [F.count("*")], []
-    for position, entry in enumerate(entries):
-        fault = _fault(entry)
+    for rule in rules:
         rows = files = F.lit(None).cast("bigint")
-        if fault:
-            log.warning("rule %s is not usable: %s", entry.rule_name, fault)
-        else:
-            name = f"failed_{position}"
-            per_file.append(F.count_if(_fails(entry)).alias(name))
-            rows, files = F.coalesce(F.sum(name), F.lit(0)), F.count_if(F.col(name) > 0)
+        if not rule.fault:
+            per_file.append(F.count_if(~F.coalesce(rule.holds(), F.lit(False))).alias(rule.flag))
+            rows, files = F.zeroifnull(F.sum(rule.flag)), F.count_if(F.col(rule.flag) > 0)
         lines.append(
             F.struct(
-                F.lit(entry.rule_name).alias("rule_name"),
-                F.lit(fault is None).alias("usable"),
+                F.lit(rule.name).alias("rule_name"),
+                F.lit(rule.fault is None).alias("usable"),
                 rows.alias("failed_rows"),
                 files.alias("failed_files"),
             )
         )
-    counts = bronze.groupBy("_source_file").agg(*per_file)
+    counts = raw.groupBy("_source_file").agg(*per_file)
     return counts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -2,16 +2,19 @@
 
 from paystrata.plans.sql import (
     BRONZE,
+    ENABLED_RULES,
     FIELD_LIST,
     FIELDS,
     HAS_SENDER_HEADER,
     IS_DATA_FILE,
     LINES,
+    LOADED_AT_ONCE,
     RECORDS,
     RULES,
     SPLIT_LINES,
+    TEXT_BREAKS_RULE,
     flagged,
-    number,
+    in_utc,
     one_per_id,
     percent,
 )
@@ -84,21 +87,10 @@ RULE_FAILURES = f"""
     FROM counted"""
 
 REGISTRY_OUTCOMES = f"""
-    WITH rules AS (
-        SELECT *, field_name IN {FIELD_LIST} AND CASE
-            WHEN kind = 'not_null' THEN true
-            WHEN kind = 'one_of' THEN allowed IS NOT NULL
-            WHEN kind IN ('max_length', 'greater_than', 'less_than') THEN threshold IS NOT NULL
-            ELSE false END AS usable
-        FROM dq_rules WHERE enabled),
+    WITH rules AS {ENABLED_RULES},
     failures AS (
         SELECT rule_name, _source_file FROM rules JOIN {_FIELD_VALUES} USING (field_name)
-        WHERE text IS NULL OR CASE kind
-            WHEN 'not_null' THEN true
-            WHEN 'one_of' THEN list_contains(allowed, text)
-            WHEN 'max_length' THEN length(text) <= threshold
-            WHEN 'greater_than' THEN {number("text")} > threshold
-            WHEN 'less_than' THEN {number("text")} < threshold END IS NOT TRUE)
+        WHERE {TEXT_BREAKS_RULE})
     SELECT rule_name, usable, if(usable, count(_source_file), NULL) AS failed_rows,
         if(usable, count(DISTINCT _source_file), NULL) AS failed_files
     FROM rules LEFT JOIN failures USING (rule_name) GROUP BY 1, 2"""
@@ -181,23 +173,45 @@ RECONCILED_DAYS = """
 
 LOAD_VOLUMES = f"""
     WITH loaded AS (
-        SELECT time_bucket(INTERVAL 6 HOURS, _ingest_timestamp) AS window_start, _source_file
-        FROM {BRONZE}),
+        SELECT sender, time_bucket(INTERVAL 6 HOURS, _ingest_timestamp) AS window_start,
+            _source_file
+        FROM (
+            SELECT *, 'main' AS sender FROM {BRONZE} UNION ALL
+            SELECT *, 'partner' FROM {in_utc("bronze_partner_txns", "_ingest_timestamp")})),
     windows AS (
-        SELECT window_start, count(_source_file) AS loaded_rows,
+        SELECT sender, window_start, count(_source_file) AS loaded_rows,
             count(DISTINCT _source_file) AS files
         FROM (
-            SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 6 HOURS))
-                AS window_start
-            FROM loaded)
-        LEFT JOIN loaded USING (window_start) GROUP BY 1)
-    SELECT *, median(loaded_rows) OVER (PARTITION BY hour(window_start) ORDER BY window_start
-            ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
+            SELECT sender, unnest(generate_series(min(window_start),
+                (SELECT max(window_start) FROM loaded), INTERVAL 6 HOURS)) AS window_start
+            FROM loaded GROUP BY sender)
+        LEFT JOIN loaded USING (sender, window_start) GROUP BY 1, 2)
+    SELECT *, list_median(list_reverse(list(loaded_rows) FILTER (loaded_rows > 0) OVER (
+            PARTITION BY sender, hour(window_start) ORDER BY window_start
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))[:7]) AS usual_rows,
         CASE WHEN loaded_rows = 0 THEN 'missing' WHEN usual_rows IS NULL THEN 'no_baseline'
              WHEN loaded_rows < usual_rows / 2 THEN 'low'
              WHEN loaded_rows > usual_rows * 2 THEN 'high' ELSE 'usual' END AS verdict
     FROM windows"""
 
+FILE_TRACES = f"""
+    WITH bronze AS MATERIALIZED {LOADED_AT_ONCE},
+    kept AS MATERIALIZED {flagged(one_per_id("bronze"))},
+    marks AS (
+        SELECT file_path, 'file' AS kind FROM landing_lines
+        UNION ALL SELECT file_path, 'record' FROM {RECORDS}
+        UNION ALL SELECT file_path, 'malformed' FROM ({MALFORMED_RECORDS})
+        UNION ALL SELECT _source_file, 'bronze' FROM bronze
+        UNION ALL SELECT _source_file, if(_dq_passed, 'silver', 'quarantine') FROM kept)
+    SELECT file_path, coalesce(verdict, 'ignored') AS verdict,
+        count(*) FILTER (kind = 'record') AS records,
+        count(*) FILTER (kind = 'malformed') AS malformed_records,
+        count(*) FILTER (kind = 'bronze') AS bronze_rows,
+        count(*) FILTER (kind = 'silver') AS silver_rows,
+        count(*) FILTER (kind = 'quarantine') AS quarantine_rows,
+        bronze_rows - silver_rows - quarantine_rows AS dropped_copies
+    FROM marks LEFT JOIN ({HEADER_VERDICTS}) USING (file_path) GROUP BY 1, 2"""
+
 _SUSPECTS = ["_source_file", "merchant_name", "merchant_category", "country", "card_type"]
 
 FAILURE_HOTSPOTS = f"""

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import micros, time_slice
@@ -10,19 +10,27 @@ from paystrata.operators.series import fill_gaps
 
 
 def load_volumes(
-    bronze: DataFrame, loads_per_day: int = 4, baseline_days: int = 7, factor: int = 2
+    bronze: DataFrame,
+    loads_per_day: int = 4,
+    baseline_loads: int = 7,
+    factor: float = 2,
+    until: Column | None = None,
 ) -> DataFrame:
-    """Rows and files in every load window from the first to the last, and a `verdict` on them.
+    """Rows and files in every load window since the first load, and a `verdict` on them.
 
-    Volume depends on the time of day, so `usual_rows` is the median of the same window on the
-    `baseline_days` before. A window is low or high if it is off by more than `factor`.
+    The windows run to the last load, or on to the time `until`, such as `current_timestamp()`.
+    Volume depends on the time of day, so `usual_rows` is the median of the last `baseline_loads`
+    that came in the same window of earlier days. An outage thus leaves it as it was. A window is
+    low or high if it is off by more than `factor`.
     """
     length = timedelta(days=1) / loads_per_day
     windows = bronze.groupBy(time_slice("_ingest_timestamp", length).alias("window")).agg(
         F.count("*").alias("loaded_rows"), F.count_distinct("_source_file").alias("files")
     )
     same_time = Window.partitionBy(F.pmod("window", loads_per_day)).orderBy("window")
-    median = F.percentile("loaded_rows", 0.5).over(same_time.rowsBetween(-baseline_days, -1))
+    median = F.percentile("loaded_rows", 0.5).over(same_time.rowsBetween(1 - baseline_loads, 0))
+    before = same_time.rowsBetween(Window.unboundedPreceding, -1)
+    last_median = F.last(F.nullif("median", F.lit(0)), ignorenulls=True).over(before)
     loaded, usual = F.col("loaded_rows"), F.col("usual_rows")
     verdict = (
         F.when(loaded == 0, "missing")
@@ -32,8 +40,9 @@ def load_volumes(
         .otherwise("usual")
     )
     start = F.timestamp_micros(F.col("window") * micros(length))
+    last_window = None if until is None else time_slice(until, length)
     return (
-        fill_gaps(windows, "window")
-        .withColumn("usual_rows", median)
+        fill_gaps(windows.withColumn("median", median), "window", last_window)
+        .withColumn("usual_rows", last_median)
         .select(start.alias("window_start"), loaded, "files", usual, verdict.alias("verdict"))
     )

@@ -1,7 +1,7 @@
 """The Spark session that the command line, the tests and scheduled jobs start from."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +46,9 @@ def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which readers list many paths with a task per core, and not one per path."""
+    tasks = spark.sparkContext.defaultParallelism
+    return defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

@@ -5,6 +5,7 @@ a view under the table's own name is switched to it in one step. Queries get par
 never meet a half-declared table, and can't write behind the back of the table's history.
 """
 
+import json
 import re
 from collections.abc import Collection
 
@@ -58,15 +59,25 @@ def withdraw(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}__{side}")
 
 
-def save_managed(rows: DataFrame, name: str, table_format: str = "parquet") -> int:
-    """Replace a table that the catalog itself manages, schema included, and count its rows.
+def save_managed(
+    rows: DataFrame, name: str, table_format: str = "parquet", day_column: str | None = None
+) -> DataFrame:
+    """Replace a table that the catalog itself manages, schema and format included, and reread it.
 
-    This hands a copy to consumers who need their own, in any format that the session has.
+    Its folder then holds these rows and no others, so any tool can read it, by name or not.
     """
     schema, _, _ = name.rpartition(".")
     create_schema(rows.sparkSession, schema)
-    rows.write.saveAsTable(name, table_format, mode="overwrite", overwriteSchema=True)
-    return rows.sparkSession.table(name).count()
+    if day_column:
+        rows = rows.hint("rebalance", day_column)
+    rows.write.saveAsTable(name, table_format, "overwrite", day_column, overwriteSchema=True)
+    return rows.sparkSession.table(name)
+
+
+def storage_of(spark: SparkSession, name: str) -> tuple[str, str]:
+    """The format, in lower case, and the folder that the catalog reports for a table."""
+    described = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    return described["provider"].lower(), described["location"]
 
 
 def _partition(folder: str) -> str:

@@ -4,6 +4,7 @@ import copy
 import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -101,9 +102,11 @@ def clear_scratch(spark: SparkSession) -> None:
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="paystrata-"))
-        shared = context.getCheckpointDir()
-    return shared.rstrip("/")
+    if not (shared or re.fullmatch(r"local(\[.*\])?", context.master)):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return (shared or _single_machine_folder()).rstrip("/")
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="paystrata-")

@@ -7,6 +7,7 @@ from paystrata import schemas
 INPUT_TABLES = {
     "landing_lines": schemas.LANDING_LINES,
     "bronze_txns": schemas.BRONZE,
+    "bronze_partner_txns": schemas.BRONZE,
     "silver_txns": schemas.SILVER,
     "status_changes": schemas.STATUS_CHANGES,
     "amount_reviews": schemas.AMOUNT_REVIEWS,

@@ -1,34 +1,42 @@
 """The landing area: a folder tree of CSV files with headers, as senders deliver them.
 
-Spark's CSV reader binds fields by position and trusts one header for all files. Senders reorder,
-add and drop columns, so here every file's header is read first, and binds that file's fields.
+Spark's CSV reader trusts one header for all files, and skips lines of tabs or control characters.
+Senders reorder, add and drop columns, and every record must be accounted for. So here files are
+scanned as text, and each file's own header, which is read first, binds its fields.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystrata.functions.csv_text import header_names, is_data_file
+from paystrata.functions.csv_text import (
+    CSV_DIALECT,
+    field_values,
+    header_names,
+    is_blank,
+    is_data_file,
+)
 from paystrata.functions.parsing import parse_timestamp
+from paystrata.operators.joins import lookup_side
+from paystrata.operators.reuse import stage
 from paystrata.operators.skew import spread
 from paystrata.schemas import RAW, SENDER_FIELDS, ddl
+from paystrata.session import listing_in_few_tasks
 from paystrata.sources.folders import Folder, literal_path
-from paystrata.sources.task_files import add_first_lines
+from paystrata.sources.task_files import add_first_lines, entry_names, list_files, number_lines
+
+# For each field, its place in a file's records, counted from 0; -1 if the file lacks it.
+Positions = tuple[int, ...]
 
-_CSV_DIALECT = {
-    "header": True,
-    "escape": "\\",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 _CSV_FILES_AT_ANY_DEPTH = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-_FORGIVING = {
-    "mode": "PERMISSIVE",
-    # The parser gives up on a line with more fields than this, such as a file without line ends.
-    "maxColumns": 2**20,
+_FILES_OF_ANY_NAME = {
+    # Paths are names and not patterns, as for Spark's own file streams, and hold no partitions.
+    "__globPaths__": False,
+    "recursiveFileLookup": True,
     # On mounted folders, the default file system can't open a file with a colon in its name.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
@@ -64,7 +72,7 @@ def missing_names(header: Column, fields: Sequence[str]) -> Column:
 
 
 def list_data_files(spark: SparkSession, landing: str) -> DataFrame:
-    """`file_path` below the landing folder and `file_uri` of each data file. None is opened."""
+    """The `file_path`, below the landing folder, of each data file. None is opened."""
     root = Folder(spark, landing).root
     reader = spark.read.format("binaryFile").options(**_CSV_FILES_AT_ANY_DEPTH)
     return _data_files(reader.load(literal_path(root)), root)
@@ -100,26 +108,57 @@ def field_positions(header: Column, fields: Sequence[str]) -> Column:
 
 
 def read_records(
-    bindings: DataFrame, paths: Sequence[str], fields: Sequence[str], width: int
+    spark: SparkSession,
+    landing: str,
+    files: Mapping[Positions, Sequence[str]],
+    fields: Sequence[str],
 ) -> DataFrame:
-    """Read records as text, in one scan however many different headers there are.
+    """The records of some files as text, each with its `_source_file`. No record is shuffled.
 
-    `bindings` has a row for each file to read, with its `file_uri` and the `positions` of `fields`
-    in it; its other columns are passed on to the file's records. `paths` are files or folders that
-    cover these files, and `width` is the length of their longest header. A short record is padded
-    with nulls and a long one is cut.
+    `files` lists paths below the landing folder by the positions of `fields` in them, and each such
+    group gets one scan. A short record is padded with nulls and a long one is cut.
     """
-    # The slots are filled by position. Spark only warns about a header that names them otherwise.
-    slots = dict.fromkeys([*fields, *(f"surplus_{i}" for i in range(len(fields), width))], "string")
-    records = (
-        bindings.sparkSession.read.schema(ddl(slots))
-        .options(**_CSV_DIALECT, **_CSV_FILES_AT_ANY_DEPTH, **_FORGIVING)
-        .csv([literal_path(path) for path in paths])
-        .select(F.array(*slots).alias("record"), F.col("_metadata.file_path").alias("file_uri"))
+    folder = Folder(spark, landing)
+
+    def bind(positions: Positions, names: Sequence[str]) -> DataFrame:
+        is_header = (F.col("split_start") == 0) & (F.col("place") == 1)
+        lines = _numbered(_scan_lines(spark, folder, names))
+        values = field_values(F.col("line"), max(0, *positions) + 1)
+        parsed = lines.where(~is_header & ~is_blank(F.col("line"))).withColumn("values", values)
+        cells = (f"nullif(get(`values`, {position}), '')" for position in positions)
+        return parsed.selectExpr(*cells, "file_path").toDF(*fields, "_source_file")
+
+    groups = files or {tuple(range(len(fields))): []}
+    return reduce(DataFrame.union, map(bind, groups, groups.values()))
+
+
+def read_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """A landing folder as rows of `file_path`, `line_no`, `line` and `landed_at`, for the checks.
+
+    Files that are empty or no data files are not opened, and show as one blank line.
+    """
+    folder = Folder(spark, landing)
+    root = folder.root
+    tops = spark.createDataFrame([(name,) for name in entry_names(root)], "name string")
+    listed = "file_path string, size bigint, modified bigint"
+    files = stage(tops.mapInArrow(lambda names: list_files(root, names), listed))
+    files = files.withColumn("landed_at", F.timestamp_micros("modified"))
+    has_lines = is_data_file(F.col("file_path")) & (F.col("size") > 0)
+    names = [name for (name,) in files.where(has_lines).select("file_path").collect()]
+
+    # A large file is read in several splits, and each must know how many lines came before it.
+    lines = _scan_lines(spark, folder, names)
+    through = F.sum("count").over(Window.partitionBy("file_path").orderBy("split_start"))
+    splits = (
+        lines.groupBy("file_path", "split_start")
+        .count()
+        .join(files, "file_path")
+        .select("file_path", "split_start", "landed_at", (through - F.col("count")).alias("before"))
     )
-    bound = [F.get("record", F.col("positions")[i]).alias(field) for i, field in enumerate(fields)]
-    passed_on = bindings.drop("file_uri", "positions").columns
-    return records.join(bindings, "file_uri").select(*bound, *passed_on)
+    placed = _numbered(lines).join(lookup_side(splits), ["file_path", "split_start"])
+    read = placed.selectExpr("file_path", "before + place AS line_no", "line", "landed_at")
+    unread = files.where(~has_lines).selectExpr("file_path", "1L", "''", "landed_at")
+    return read.union(unread)
 
 
 def export_batches(raw: DataFrame, landing: str, records_per_file: int = 1_000_000) -> list[str]:
@@ -137,7 +176,7 @@ def export_batches(raw: DataFrame, landing: str, records_per_file: int = 1_000_0
         raw.select(*SENDER_FIELDS, day.otherwise("undated").alias("day"))
         .hint("rebalance", "day")
         .write.partitionBy("day")
-        .options(**_CSV_DIALECT, quoteAll=True, maxRecordsPerFile=records_per_file)
+        .options(**CSV_DIALECT, header=True, quoteAll=True, maxRecordsPerFile=records_per_file)
         .csv(folder.path(hidden))
     )
     batches = []
@@ -155,17 +194,37 @@ def read_batches(spark: SparkSession, landing: str, batches: Sequence[str]) -> D
     folder = Folder(spark, landing)
     records = (
         spark.read.schema(ddl(RAW))
-        .options(**_CSV_DIALECT, enforceSchema=False)
+        .options(**CSV_DIALECT, header=True, enforceSchema=False)
         .csv([literal_path(folder.path(batch)) for batch in batches])
     )
     batch = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
     return records.select(batch.alias("batch"), *SENDER_FIELDS)
 
 
+def _scan_lines(spark: SparkSession, folder: Folder, names: Sequence[str]) -> DataFrame:
+    """Each `line` of some files, with its `file_path` and the `split` of the file that holds it."""
+    with listing_in_few_tasks(spark):
+        text = spark.read.options(**_FILES_OF_ANY_NAME).text([folder.path(name) for name in names])
+    return text.select(
+        F.col("value").alias("line"),
+        _path_below(folder.root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.mapInArrow(number_lines, ddl({**dict(lines.dtypes), "place": "bigint"}))
+
+
 def _data_files(listing: DataFrame, root: str) -> DataFrame:
+    files = listing.select(_path_below(root).alias("file_path"))
+    return files.where(is_data_file(F.col("file_path")))
+
+
+def _path_below(root: str) -> Column:
     uri = F.col("_metadata.file_path")
     # In a file's URI a plus sign is itself, but url_decode would make it a space.
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    below_root = F.substr(path, F.lit(len(root.rstrip("/")) + 2))
-    files = listing.select(below_root.alias("file_path"), uri.alias("file_uri"))
-    return files.where(is_data_file(F.col("file_path")))
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(uri.contains("%"), decoded).otherwise(uri)
+    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))

@@ -1,7 +1,7 @@
 """The file access that tasks need and Spark's readers and writers don't offer.
 
-Spark can neither read only the first line of a file nor choose the name of a file that it writes.
-These helpers run on executors and reach the same storage through Arrow.
+Spark can't read only the first line of a file, number lines, see hidden files, or choose the name
+of a file that it writes. These helpers run on executors and reach the same storage through Arrow.
 """
 
 import hashlib
@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -38,6 +39,41 @@ def add_first_lines(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield batch.append_column("first_line", pa.array(lines, pa.string()))
 
 
+def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """To the lines that a task has scanned, add `place`: their number, from 1, in their `split`."""
+    current, seen = None, 0
+    for batch in filter(len, batches):
+        splits, rows = batch["split"].to_numpy(), np.arange(len(batch))
+        opens = np.append(splits[0] != current, splits[1:] != splits[:-1])
+        places = rows + 1 - np.maximum.accumulate(np.where(opens, rows, -seen))
+        current, seen = splits[-1], places[-1]
+        yield batch.append_column("place", pa.array(places))
+
+
+def entry_names(root: str) -> list[str]:
+    """The names of all files and folders directly in `root`, hidden ones included."""
+    storage, base = connect(root)
+    return [entry.base_name for entry in storage.get_file_info(fs.FileSelector(base))]
+
+
+def list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `file_path`, `size` and `modified` time, in microseconds, of the files at each `name`."""
+    storage, base = connect(root)
+    for batch in batches:
+        paths = [f"{base}/{name}" for name in batch["name"].to_pylist()]
+        for entry in storage.get_file_info(paths):
+            selector = fs.FileSelector(entry.path, recursive=True)
+            found = [entry] if entry.is_file else storage.get_file_info(selector)
+            if files := [file for file in found if file.is_file]:
+                yield pa.record_batch(
+                    {
+                        "file_path": [file.path.removeprefix(f"{base}/") for file in files],
+                        "size": [file.size for file in files],
+                        "modified": [file.mtime_ns // 1000 for file in files],
+                    }
+                )
+
+
 def write_piece(pieces_root: str, lines: pa.Table) -> pa.Table:
     """Store the lines of one `file_path` and `piece` in order, and return that key."""
     key = lines.select(["file_path", "piece"]).slice(0, 1)

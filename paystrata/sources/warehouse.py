@@ -12,15 +12,15 @@ import logging
 import re
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.schemas import Columns, ddl, require_columns
-from paystrata.session import defaults
+from paystrata.session import defaults, listing_in_few_tasks
 from paystrata.sources import catalog
 from paystrata.sources.folders import Folder, literal_path, scratch_path
 
@@ -35,7 +35,8 @@ _HISTORY = {
     "rows_written": "bigint",
     "table_rows": "bigint",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Counting rows reads no values, but a scan must name some column.
+_ANY_COLUMN = "_any"
 # Unlike the default type, this one has statistics that let scans skip by time.
 _WRITING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _WRITING_BY_DAY = {
@@ -144,12 +145,15 @@ class Table:
         wanted = [name for name in state.folders if days is None or _day_of(name) in days]
         return self._scan(state.columns, wanted)
 
+    def written_since(self, version: int | None) -> DataFrame:
+        """The present rows that were written after a version, or all of them."""
+        before, state = () if version is None else self._write_at(version).folders, self.current
+        return self._scan(state.columns, state.folders.keys() - before)
+
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows added after a version; None if rows of that version have been replaced."""
-        before, state = self._write_at(version).folders.keys(), self.current
-        if before - state.folders.keys():
-            return None
-        return self._scan(state.columns, state.folders.keys() - before)
+        replaced = self._write_at(version).folders.keys() - self.current.folders
+        return None if replaced else self.written_since(version)
 
     def days_changed_since(self, version: int) -> list[str]:
         """The days that gained, lost or changed rows after a version."""
@@ -160,10 +164,12 @@ class Table:
         lines = literal_path(self._folder.path("history"))
         return self._spark.read.schema(ddl(_HISTORY)).json(lines, pathGlobFilter="*.json")
 
-    def create(self, columns: Columns, day_column: str | None = None) -> "Table":
+    def create(
+        self, columns: Columns, day_column: str | None = None, tags: Tags | None = None
+    ) -> "Table":
         """Make the table, empty, unless it exists."""
         if not self.exists:
-            self._record("create", self._emptied(columns, day_column))
+            self._record("create", replace(self._emptied(columns, day_column), tags=tags or {}))
         return self
 
     def overwrite(
@@ -172,6 +178,28 @@ class Table:
         """Replace rows, schema and tags. With a `day_column`, days can later be replaced singly."""
         return self._add("overwrite", self._emptied(dict(rows.dtypes), day_column), rows, tags)
 
+    def overwrite_sifted(
+        self,
+        rows: DataFrame,
+        keep: str,
+        columns: Columns,
+        day_column: str,
+        set_aside: Callable[[DataFrame], object],
+        tags: Tags | None = None,
+    ) -> Write:
+        """`overwrite` with some `columns` of the rows whose flag `keep` is true.
+
+        All rows are computed and written once, apart by that flag. Those whose flag is false go to
+        `set_aside`, and only when that has returned do the others become the table.
+        """
+        base, draft, folder = self._emptied(columns, day_column), _new_folder(), _new_folder()
+        rows = rows.withColumn(day_column, F.when(F.col(keep), F.col(day_column)))
+        sent = self._write(rows, draft, [keep, day_column], F.count_if(keep))
+        set_aside(self._scan(dict(rows.drop(keep).dtypes), self._existing(f"{draft}/{keep}=false")))
+        for kept in self._existing(f"{draft}/{keep}=true"):
+            self._folder.move(kept, folder)
+        return self._commit("overwrite", base, self._verify(folder, day_column, sent), tags)
+
     def append(self, rows: DataFrame, tags: Tags | None = None) -> Write:
         """Add rows, which must have exactly the table's columns."""
         return self._add("append", self.current, rows, tags)
@@ -184,6 +212,17 @@ class Table:
         kept = {name: count for name, count in state.folders.items() if _day_of(name) not in days}
         return self._add("replace_days", replace(state, folders=kept), rows, tags)
 
+    def remove(self, unwanted: DataFrame) -> None:
+        """Take out the rows that match one of `unwanted`, rewriting only the folders with any."""
+        state, keys = self.current, unwanted.columns
+        located = self._scan({**state.columns, catalog.WRITE_ID: "string"}, state.folders)
+        part = F.col(state.day_column or catalog.WRITE_ID).cast("string")
+        matches = located.join(unwanted, keys, "left_semi").select(part).distinct()
+        if parts := {name for (name,) in matches.collect()}:
+            kept = {name: n for name, n in state.folders.items() if _day_of(name) not in parts}
+            others = self.read(parts).join(unwanted, keys, "left_anti")
+            self._add("remove", replace(state, folders=kept), others, None)
+
     def compact(self) -> list[str]:
         """Rewrite the days that several writes have left in small files, and return them."""
         writes = Counter(map(_day_of, self._by_day().folders))
@@ -225,32 +264,48 @@ class Table:
         added = self._store(rows, base.day_column)
         if added and self.exists and self.current.columns != base.columns:
             self._verify_new_schema(min(added), base)
+        return self._commit(operation, base, added, tags)
+
+    def _commit(
+        self, operation: str, base: Write, added: Mapping[str, int], tags: Tags | None
+    ) -> Write:
         grown = replace(base, folders={**base.folders, **added}, tags={**base.tags, **(tags or {})})
         return self._record(operation, grown, rows_written=sum(added.values()))
 
     def _store(self, rows: DataFrame, day_column: str | None) -> dict[str, int]:
         """Write rows below a new folder, read them back, and return the row count per folder."""
-        folder = f"{catalog.WRITE_ID}=w{uuid.uuid4().hex}"
-        if day_column:
+        folder = _new_folder()
+        sent = self._write(rows, folder, [day_column] if day_column else [], F.count("*"))
+        return self._verify(folder, day_column, sent)
+
+    def _write(self, rows: DataFrame, folder: str, levels: list[str], counted: Column) -> int:
+        """Write rows into subfolders by the columns `levels`, and return an aggregate of them."""
+        if levels:
             # Few files for quiet days, and a busy day is still spread over many tasks.
-            rows = rows.hint("rebalance", day_column)
+            rows = rows.hint("rebalance", *levels)
         sent = Observation()
-        writer = rows.observe(sent, F.count("*").alias("rows")).write
-        with defaults(rows.sparkSession, _WRITING_BY_DAY if day_column else _WRITING):
-            writer.parquet(self._folder.path(folder), partitionBy=day_column)
+        writer = rows.observe(sent, counted.alias("rows")).write
+        with defaults(rows.sparkSession, _WRITING_BY_DAY if levels else _WRITING):
+            writer.parquet(self._folder.path(folder), partitionBy=levels or None)
+        return sent.get["rows"]
 
-        stored = self._scan(dict(rows.dtypes), [folder])
+    def _verify(self, folder: str, day_column: str | None, sent: int) -> dict[str, int]:
+        """Count the rows of a write in its files, by day if it is split."""
         if day_column:
-            days = dict(stored.groupBy(F.col(day_column).cast("string")).count().collect())
+            stored = self._scan({_ANY_COLUMN: "int", day_column: "string"}, self._existing(folder))
+            days = dict(stored.groupBy(day_column).count().collect())
             if None in days:
                 raise VerificationError(f"{self.name}: {days[None]} rows have no {day_column}")
             counts = {f"{folder}/{day_column}={day}": count for day, count in days.items()}
         else:
-            counts = {folder: stored.count()}
-        if (found := sum(counts.values())) != sent.get["rows"]:
-            raise VerificationError(f"{self.name}: wrote {sent.get['rows']} rows, found {found}")
+            counts = {folder: self._scan({_ANY_COLUMN: "int"}, [folder]).count()}
+        if (found := sum(counts.values())) != sent:
+            raise VerificationError(f"{self.name}: wrote {sent} rows, found {found}")
         return {name: count for name, count in sorted(counts.items()) if count}
 
+    def _existing(self, folder: str) -> list[str]:
+        return [folder] if self._folder.exists(folder) else []
+
     def _verify_new_schema(self, folder: str, state: Write) -> None:
         """Readers impose the table's schema, and would show a column that files lack as null."""
         found = dict(self._spark.read.parquet(literal_path(self._folder.path(folder))).dtypes)
@@ -279,8 +334,7 @@ class Table:
         if folders:
             reader = reader.option("basePath", self._folder.root)
         paths = [literal_path(self._folder.path(name)) for name in folders]
-        # Spark would list each folder in a task of its own, which takes longer than the listing.
-        with defaults(self._spark, {_LISTING_TASKS: self._spark.sparkContext.defaultParallelism}):
+        with listing_in_few_tasks(self._spark):
             return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in columns))
 
     def _by_day(self) -> Write:
@@ -304,6 +358,10 @@ class Table:
         return self._last_seen
 
 
+def _new_folder() -> str:
+    return f"{catalog.WRITE_ID}=w{uuid.uuid4().hex}"
+
+
 def _history_file(version: int) -> str:
     return f"history/{version:08d}.json"
 

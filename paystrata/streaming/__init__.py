@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-By default none has a watermark, because payments arrive weeks late and must still count. Their
-results then don't depend on where batches are cut, or on stops and restarts.
+None has a watermark, because payments arrive weeks late and must still count. So their results
+don't depend on where batches are cut, or on stops and restarts.
 """

@@ -7,20 +7,25 @@ batch is repeated.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.measures import failures, is_failed, sum_if
+from paystrata.functions.times import utc_date
+from paystrata.operators.merge import replace_rows
 from paystrata.operators.ranking import first_per_group
-from paystrata.plans.cleaning import STANDARD, Policy, flag_rows
+from paystrata.operators.reuse import cached
+from paystrata.plans.cleaning import flag_rows
 from paystrata.plans.gold import day_figures
+from paystrata.plans.policy import STANDARD, Policy
 from paystrata.sources.warehouse import Warehouse
 from paystrata.streaming.batches import Batch, start_job
 
 DAILY_METRICS = "live_daily_metrics"
 RULE_MONITOR = "dq_monitor"
 FAILURE_ALERTS = "failure_alerts"
+WINDOW_DATE = "window_date"
 
 
 def track_daily_metrics(
@@ -44,7 +49,7 @@ def monitor_rules(
         F.struct(
             F.lit(rule.name).alias("rule_name"),
             F.count("*").alias("checked_rows"),
-            F.count_if(~F.col(rule.name)).alias("failed_rows"),
+            F.count_if(~F.col(rule.flag)).alias("failed_rows"),
         )
         for rule in policy.rules
     ]
@@ -64,15 +69,11 @@ def watch_failures(
     every: str | None = None,
     min_failures: int = 2,
     min_failed_pct: int = 25,
-    close_after: str | None = None,
 ) -> StreamingQuery:
     """Keep an alert for each merchant and sliding hour with many failures, while that holds.
 
-    With `close_after`, such as "90 days", hours that much older than the newest payment leave the
-    state, and payments that still come for them are ignored.
+    The table is split by day, and a batch rewrites only the days of the hours that it changes.
     """
-    if close_after:
-        silver = silver.withWatermark("txn_timestamp", close_after)
     failed = F.col("failed_count")
     hours = (
         silver.groupBy("merchant_name", F.window("txn_timestamp", "60 minutes", "15 minutes"))
@@ -85,31 +86,28 @@ def watch_failures(
         .where(failed >= min_failures)
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "window_start")
+        .withColumn(WINDOW_DATE, utc_date("window_start"))
     )
+    alerts = warehouse.table(FAILURE_ALERTS).create(dict(hours.dtypes), WINDOW_DATE)
     alarming = failed * 100 >= F.col("txn_count") * min_failed_pct
-    keys = ["merchant_name", "window_start"]
-    return _keep_current(
-        warehouse, FAILURE_ALERTS, hours, keys, every, only=alarming, large_state=True
-    )
+
+    def revise(batch: Batch) -> None:
+        with cached(batch.rows) as changed:
+            keys = changed.select("merchant_name", "window_start", WINDOW_DATE)
+            replace_rows(alerts, keys, changed.where(alarming))
+
+    return start_job(warehouse, FAILURE_ALERTS, hours, revise, every, large_state=True)
 
 
 def _keep_current(
-    warehouse: Warehouse,
-    name: str,
-    groups: DataFrame,
-    keys: Sequence[str],
-    every: str | None,
-    *,
-    only: Column | None = None,
-    large_state: bool = False,
+    warehouse: Warehouse, name: str, groups: DataFrame, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate, or `only` some of its groups, in a table of modest size."""
+    """Mirror a streaming aggregate that has only a few rows per day in a table."""
     table = warehouse.table(name).create(dict(groups.dtypes))
 
     def mirror(batch: Batch) -> None:
         changed = batch.rows.withColumn("is_stale", F.lit(False))
         both = changed.union(table.read().withColumn("is_stale", F.lit(True)))
-        current = first_per_group(both, keys, ["is_stale"]).drop("is_stale")
-        table.overwrite(current if only is None else current.where(only))
+        table.overwrite(first_per_group(both, keys, ["is_stale"]).drop("is_stale"))
 
-    return start_job(warehouse, name, groups, mirror, every, large_state=large_state)
+    return start_job(warehouse, name, groups, mirror, every)

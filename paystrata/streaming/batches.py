@@ -1,14 +1,19 @@
 """Start streaming jobs, and let each batch change a table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.session import defaults
 from paystrata.sources.warehouse import Table, Tags, Warehouse
 
+# The folder of a warehouse in which its streaming jobs keep their checkpoints.
+STREAMS = "_streams"
+IS_NEW = "_is_new"
+
 # State lives on local disk rather than on the heap, and only its changes are checkpointed.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,6 +46,15 @@ class Batch:
         self.rows.write.format("noop").mode("append").save()
 
 
+def sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each value of `keys`, once for every batch that has it. `IS_NEW` is true in the first.
+
+    Unlike `dropDuplicates`, an aggregate merges the rows of a hot key before they are shuffled.
+    """
+    stamped = stream.select(*keys, F.current_timestamp().alias("batch_time"))
+    return stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias(IS_NEW))
+
+
 def start_job(
     warehouse: Warehouse,
     job: str,
@@ -58,7 +72,7 @@ def start_job(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.folder.path(f"_streams/{job}"))
+        .option("checkpointLocation", warehouse.folder.path(f"{STREAMS}/{job}"))
         .foreachBatch(lambda rows, number: handle(Batch(job, number, rows)))
         .trigger(**trigger)
     )

@@ -1,16 +1,19 @@
 """Take up landing files as they arrive: into bronze, or all the way into the marts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.plans.bronze import create_bronze, load_files
-from paystrata.plans.cleaning import STANDARD, Policy
 from paystrata.plans.gold import create_marts, refresh_marts
+from paystrata.plans.policy import Policy, policy_for_update
 from paystrata.plans.silver import catch_up_silver, create_silver_tables
 from paystrata.sources.landing import watch_data_files
 from paystrata.sources.warehouse import Warehouse
 from paystrata.streaming.batches import Batch, start_job
+from paystrata.streaming.day_index import stored_days
 
 FILES_PER_BATCH = 10_000
 
@@ -41,14 +44,16 @@ def stream_into_marts(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     arrivals: DataFrame | None = None,
-    policy: Policy = STANDARD,
+    policy: Policy | None = None,
 ) -> StreamingQuery:
     """Carry each arriving file through bronze, silver and quarantine into both marts.
 
     Every layer remembers how far it has read the one before, so a restart makes up for whatever a
     stop left undone. `arrivals` is an optional delivery log, with `file_path` and `arrived_at`,
-    whose times then count as the ingest times that decide between copies of a payment.
+    whose times then count as the ingest times that decide between copies of a payment. A batch
+    reads only the days that hold its payments, however long the history is.
     """
+    policy = policy_for_update(warehouse, policy)
     create_bronze(warehouse)
     create_silver_tables(warehouse, policy)
     create_marts(warehouse)
@@ -56,7 +61,7 @@ def stream_into_marts(
 
     def carry(batch: Batch) -> None:
         load_files(warehouse, landing, _with_ingest_time(batch.rows, arrivals))
-        catch_up_silver(warehouse, policy)
+        catch_up_silver(warehouse, policy, locate=partial(stored_days, warehouse))
         refresh_marts(warehouse)
 
     return start_job(warehouse, "marts", files, carry, every)

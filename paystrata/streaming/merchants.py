@@ -19,25 +19,19 @@ from paystrata.plans.gold import (
     with_update_time,
 )
 from paystrata.sources.warehouse import Warehouse
-from paystrata.streaming.batches import Batch, start_job
+from paystrata.streaming.batches import IS_NEW, Batch, sightings, start_job
 
 LIVE_MERCHANT_MART = "live_merchant_daily"
 TALLIES = "_tallies"
 
 
 def track_merchant_mart(
-    warehouse: Warehouse,
-    silver: DataFrame,
-    every: str | None = None,
-    close_after: str | None = None,
+    warehouse: Warehouse, silver: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Insert or update the mart rows of the groups that each batch has payments for.
-
-    With `close_after`, such as "90 days", the users of days that much older than the newest leave
-    the state. A payment that still comes for such a day counts, but not towards `unique_users`.
-    """
+    """Insert or update the mart rows of the groups that each batch has payments for."""
     payments = silver.select(*MERCHANT_DAY, "status", "is_online", "amount_usd")
-    stream = payments.unionByName(_newcomers(silver, close_after), allowMissingColumns=True)
+    newcomers = sightings(silver, [*MERCHANT_DAY, "user_id"]).where(IS_NEW).drop(IS_NEW)
+    stream = payments.unionByName(newcomers, allowMissingColumns=True)
     nothing = _tally(warehouse.spark.createDataFrame([], stream.schema))
     mart = warehouse.table(LIVE_MERCHANT_MART).create(dict(_add_up(nothing).dtypes), "txn_date")
 
@@ -53,23 +47,6 @@ def track_merchant_mart(
     return start_job(warehouse, LIVE_MERCHANT_MART, stream, upsert, every, large_state=True)
 
 
-def _newcomers(silver: DataFrame, close_after: str | None) -> DataFrame:
-    """Each user of a group, in the first batch that has them.
-
-    Unlike `dropDuplicates`, an aggregate merges a busy user's rows before they are shuffled.
-    """
-    day_end = F.timestamp_seconds((F.unix_date("txn_date").cast("bigint") + 1) * 86_400)
-    stamped = silver.withColumns({"day_end": day_end, "batch_time": F.current_timestamp()})
-    if close_after:
-        stamped = stamped.withWatermark("day_end", close_after)
-    return (
-        stamped.groupBy(*MERCHANT_DAY, "day_end", "user_id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("in_one_batch"))
-        .where("in_one_batch")
-        .select(*MERCHANT_DAY, "user_id")
-    )
-
-
 def _tally(rows: DataFrame) -> DataFrame:
     """Only payments have an amount, and only markers have a user."""
     tallies = merchant_tallies(payments=F.count("amount_usd"), users=F.count("user_id"))

@@ -15,7 +15,8 @@ from paystrata.functions.exact import with_doubles
 from paystrata.operators.joins import lookup_side
 from paystrata.operators.rules import REASON
 from paystrata.plans.gold import MERCHANT_DAY, UPDATED_AT
-from paystrata.plans.tables import BRONZE, MERCHANT_MART, QUARANTINE, SILVER
+from paystrata.plans.silver import both_tables
+from paystrata.plans.tables import BRONZE, MERCHANT_MART
 from paystrata.schemas import PAYMENT_COLUMNS, SENDER_FIELDS
 from paystrata.sources.archive import file_arrivals, restore_files
 from paystrata.sources.folders import scratch_path
@@ -56,12 +57,7 @@ def stream_silver_route(spark: SparkSession, data_dir: str) -> DataFrame:
     Both tables only ever grow, so their readers never have to take a row back.
     """
     warehouse = _run(route_first_deliveries, _deliveries(spark, data_dir))
-    good, bad = (
-        _table(warehouse, name).withColumn("destination", F.lit(name))
-        for name in (SILVER, QUARANTINE)
-    )
-    both = good.unionByName(bad, allowMissingColumns=True)
-    return both.select(*PAYMENT_COLUMNS, "destination", REASON)
+    return with_doubles(both_tables(warehouse).select(*PAYMENT_COLUMNS, "destination", REASON))
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +94,8 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     They point to an outage at the merchant. An alert is withdrawn if late payments dilute it.
     """
     payments = _payments(spark, data_dir, "merchant_name", "txn_timestamp")
-    return _table(_run(aggregates.watch_failures, payments), aggregates.FAILURE_ALERTS)
+    warehouse = _run(aggregates.watch_failures, payments)
+    return _table(warehouse, aggregates.FAILURE_ALERTS).drop(aggregates.WINDOW_DATE)
 
 
 def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +116,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     payments = _payments(spark, data_dir, "user_id", "txn_timestamp")
     warehouse = _run(sessions.track_sessions, payments)
-    return _table(warehouse, sessions.SESSIONS).drop(sessions.END_DATE)
+    return _table(warehouse, sessions.SESSIONS).drop(sessions.FILED_UNDER)
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> Replay:

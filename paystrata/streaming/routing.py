@@ -1,36 +1,44 @@
 """Clean a stream of deliveries into silver and quarantine tables that only ever grow."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.operators.joins import sized
 from paystrata.operators.reuse import cached
-from paystrata.plans.cleaning import STANDARD, Policy, flag_payments
-from paystrata.plans.silver import create_silver_tables, split_payments, without_ids
+from paystrata.plans.cleaning import flag_payments
+from paystrata.plans.policy import Policy, policy_for_update
+from paystrata.plans.silver import create_silver_tables, split_payments
 from paystrata.sources.warehouse import Warehouse
-from paystrata.streaming.batches import Batch, start_job
+from paystrata.streaming.batches import IS_NEW, Batch, sightings, start_job
+
+_JOB = "routing"
 
 
 def route_first_deliveries(
-    warehouse: Warehouse, bronze: DataFrame, every: str | None = None, policy: Policy = STANDARD
+    warehouse: Warehouse, bronze: DataFrame, every: str | None = None, policy: Policy | None = None
 ) -> StreamingQuery:
     """Append each payment's first delivery to silver or quarantine, and drop all later copies.
 
-    A copy may come any time later, so the ids seen are not held as streaming state, which could
-    never be trimmed. They are read from the id column of the two tables.
+    A copy may come any time later, so all ids seen stay in the job's state, on disk. A batch looks
+    up only its own, and reads nothing of the tables, which must therefore be this job's alone.
     """
-    silver, quarantine = create_silver_tables(warehouse, policy)
+    policy = policy_for_update(warehouse, policy)
+    tables = create_silver_tables(warehouse, policy)
+    if any(table.current.table_rows and _JOB not in table.tags for table in tables):
+        raise ValueError("silver or quarantine holds payments that this job has not seen")
+    key = "transaction_id"
+    copies = sightings(bronze.dropna(subset=key), [key]).where(~F.col(IS_NEW))
+    is_delivery = F.col(IS_NEW).isNull()
 
     def route(batch: Batch) -> None:
-        key = "transaction_id"
-        seen = silver.read().select(key).union(quarantine.read().select(key))
-        with (
-            cached(flag_payments(batch.rows, policy, earliest=True)) as flagged,
-            cached(seen.join(sized(flagged.select(key)), key, "left_semi")) as copies,
-        ):
-            fresh = split_payments(without_ids(flagged, copies), policy)
-            for table, rows in zip((silver, quarantine), fresh):
-                if batch.is_new_to(table):
-                    table.append(rows, batch.tags)
-
-    return start_job(warehouse, "routing", bronze, route, every)
+        with cached(batch.rows) as rows:
+            seen_before = sized(rows.where(~is_delivery).select(key))
+            fresh = rows.where(is_delivery).join(seen_before, key, "left_anti")
+            with cached(flag_payments(fresh, policy, earliest=True)) as flagged:
+                for table, routed in zip(tables, split_payments(flagged, policy)):
+                    if batch.is_new_to(table):
+                        table.append(routed, batch.tags)
+
+    both = bronze.unionByName(copies, allowMissingColumns=True)
+    return start_job(warehouse, _JOB, both, route, every, large_state=True)

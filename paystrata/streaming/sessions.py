@@ -1,23 +1,30 @@
 """Group streamed payments into each cardholder's spending sessions.
 
 Spark's session windows need a watermark to emit anything, and then drop late payments and hold back
-open sessions. So sessions live in a table, and each batch is merged into the days that it touches.
+open sessions. So sessions live in a table, and each batch meets only those that it may extend.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.measures import failures, revenue
 from paystrata.functions.times import micros, time_slice, utc_date
-from paystrata.operators.merge import distinct_days
+from paystrata.operators.joins import sized
+from paystrata.operators.merge import distinct_days, replace_rows
+from paystrata.operators.reuse import cached
 from paystrata.sources.warehouse import Table, Warehouse
 from paystrata.streaming.batches import Batch, start_job
 
 SESSIONS = "user_sessions"
-END_DATE = "end_date"
+FILED_UNDER = "filed_under"
+
+# A session is filed under its first day, so a payment can find it by looking back only so far. The
+# few that last longer, such as a pooled account's, are filed together under a day of their own.
+_LOOK_BACK = timedelta(hours=12)
+_LASTING = date(9999, 12, 31)
 
 _COLUMNS = {
     "user_id": "string",
@@ -26,7 +33,7 @@ _COLUMNS = {
     "txn_count": "bigint",
     "failed_count": "bigint",
     "completed_usd": "decimal(38,4)",
-    END_DATE: "date",
+    FILED_UNDER: "date",
 }
 
 
@@ -37,13 +44,17 @@ def track_sessions(
     gap: timedelta = timedelta(minutes=30),
 ) -> StreamingQuery:
     """Keep each user's sessions: runs of payments that follow each other within `gap`."""
-    sessions = warehouse.table(SESSIONS).create(_COLUMNS, END_DATE)
+    sessions = warehouse.table(SESSIONS).create(_COLUMNS, FILED_UNDER)
 
     def extend(batch: Batch) -> None:
-        if batch.is_new_to(sessions):
-            days = _days_concerned(sessions, batch.rows, gap)
-            extended = extend_sessions(sessions.read(days), batch.rows, gap)
-            sessions.replace_days(days, extended, batch.tags)
+        if not batch.is_new_to(sessions):
+            return
+        with (
+            cached(_within_reach(sessions, batch.rows, gap)) as earlier,
+            cached(extend_sessions(earlier, batch.rows, gap)) as extended,
+        ):
+            outgoing = earlier.subtract(extended).select("user_id", "session_start", FILED_UNDER)
+            replace_rows(sessions, outgoing, extended.subtract(earlier), batch.tags)
 
     return start_job(warehouse, SESSIONS, silver, extend, every)
 
@@ -65,7 +76,7 @@ def extend_sessions(sessions: DataFrame, payments: DataFrame, gap: timedelta) ->
     reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     quiet = F.unix_micros("session_start") - F.unix_micros(reached)
     return (
-        sessions.drop(END_DATE)
+        sessions.drop(FILED_UNDER)
         .unionByName(fresh.drop("slice"))
         .withColumn("opens", quiet > micros(gap))
         .withColumn("session", F.count_if("opens").over(by_start))
@@ -74,20 +85,21 @@ def extend_sessions(sessions: DataFrame, payments: DataFrame, gap: timedelta) ->
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             *(F.sum(name).alias(name) for name in ("txn_count", "failed_count", "completed_usd")),
-            utc_date(F.max("session_end")).alias(END_DATE),
         )
-        .drop("session")
+        .withColumn(FILED_UNDER, _filing_day())
+        .select(*_COLUMNS)
     )
 
 
-def _days_concerned(sessions: Table, payments: DataFrame, gap: timedelta) -> set[str]:
-    """The days within `gap` of a new payment, and the later ones to which their sessions last."""
+def _filing_day() -> Column:
+    length = F.unix_micros("session_end") - F.unix_micros("session_start")
+    return F.when(length > micros(_LOOK_BACK), _LASTING).otherwise(utc_date("session_start"))
+
+
+def _within_reach(sessions: Table, payments: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that new payments may extend: their users', on the days around them."""
     moment = F.unix_micros("txn_timestamp")
-    first, last = (utc_date(F.timestamp_micros(moment + micros(step))) for step in (-gap, gap))
-    near = distinct_days(payments, first, last)
-    later = {day for day in sessions.current.days if near and day > min(near)} - near
-    if not later:
-        return near
-    span = F.sequence(utc_date("session_start"), END_DATE).cast("array<string>")
-    lasting = sessions.read(later).where(F.exists(span, lambda day: day.isin(near)))
-    return near | distinct_days(lasting, F.col(END_DATE), F.col(END_DATE))
+    steps = (-gap - _LOOK_BACK, gap)
+    first, last = (utc_date(F.timestamp_micros(moment + micros(step))) for step in steps)
+    near = sessions.read({*distinct_days(payments, first, last), str(_LASTING)})
+    return near.join(sized(payments.select("user_id")), "user_id", "left_semi")

@@ -4,27 +4,27 @@ A join of two streams can only give up on a payment behind a watermark, and woul
 notice that comes after all. So both sides are stored, and outcomes are revised as news comes in.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.measures import is_pending
 from paystrata.functions.times import micros, utc_date
-from paystrata.operators.joins import salted_join
-from paystrata.operators.merge import distinct_days
+from paystrata.operators.joins import salted_join, sized
+from paystrata.operators.merge import distinct_days, replace_rows
 from paystrata.operators.ranking import first_per_group
 from paystrata.operators.reuse import cached
 from paystrata.plans.statuses import one_notice_per_instant, readable_notices
-from paystrata.sources.warehouse import Warehouse
+from paystrata.sources.warehouse import Table, Warehouse
 from paystrata.streaming.batches import Batch, start_job
 
 SETTLEMENTS = "settlements"
 SETTLING_NOTICES = "settling_notices"
 
 _PAYMENT = ("transaction_id", "txn_timestamp", "txn_date", "amount_usd")
-_NOTICE = ("transaction_id", "change_id", "changed_at", "new_status")
+_NOTICE = ("transaction_id", "change_id", "changed_at", "changed_date", "new_status")
 
 
 def settle(payments: DataFrame, notices: DataFrame, patience: timedelta) -> DataFrame:
@@ -48,38 +48,39 @@ def track_settlements(
     every: str | None = None,
     patience: timedelta = timedelta(hours=72),
 ) -> StreamingQuery:
-    """Keep every pending payment's outcome. It is `timed_out` until a notice says otherwise."""
+    """Keep every pending payment's outcome. It is `timed_out` until a notice says otherwise.
+
+    A batch settles only the payments that it brings or has notices for, and reads only the days
+    within `patience` of its own rows.
+    """
     pending = silver.where(is_pending()).select(*_PAYMENT)
-    settling = readable_notices(notices).where(F.col("new_status") != "pending").select(*_NOTICE)
-    notice_log = warehouse.table(SETTLING_NOTICES).create(dict(settling.dtypes))
+    dated = readable_notices(notices).withColumn("changed_date", utc_date("changed_at"))
+    settling = dated.where(F.col("new_status") != "pending").select(*_NOTICE)
+    notice_log = warehouse.table(SETTLING_NOTICES).create(dict(settling.dtypes), "changed_date")
     outcomes = warehouse.table(SETTLEMENTS).create(
         {**dict(pending.dtypes), "outcome": "string", "settled_at": "timestamp"}, "txn_date"
     )
-    reach = timedelta(days=-(-patience // timedelta(days=1)))
+    reach = -(-patience // timedelta(days=1))
+    paid, changed = F.col("txn_date"), F.col("changed_date")
 
     def revise(batch: Batch) -> None:
         if not batch.is_new_to(outcomes):
             return
-        with cached(batch.rows) as news:
-            is_notice = F.col("change_id").isNotNull()
-            if batch.is_new_to(notice_log):
-                notice_log.append(news.where(is_notice).select(*_NOTICE), batch.tags)
-            days = _days_concerned(news, reach)
-            if not days:
-                return
-            stored = outcomes.read(days).select(*_PAYMENT)
-            payments = stored.union(news.where(~is_notice).select(*_PAYMENT))
-            end = date.fromisoformat(max(days)) + reach + timedelta(days=1)
-            relevant = F.col("changed_at").between(f"{min(days)} 00:00:00Z", f"{end} 00:00:00Z")
-            revised = settle(payments, notice_log.read().where(relevant), patience)
-            outcomes.replace_days(days, revised, batch.tags)
+        news = batch.rows.where(changed.isNotNull()).select(*_NOTICE)
+        arrived = batch.rows.where(changed.isNull()).select(*_PAYMENT)
+        if batch.is_new_to(notice_log):
+            notice_log.append(news, batch.tags)
+        with cached(_of_same_payments(outcomes, news, changed - reach, changed)) as stored:
+            payments = stored.select(*_PAYMENT).union(arrived)
+            own = _of_same_payments(notice_log, payments, paid, paid + reach)
+            outgoing = stored.select("transaction_id", "txn_date")
+            replace_rows(outcomes, outgoing, settle(payments, own, patience), batch.tags)
 
     both = pending.unionByName(settling, allowMissingColumns=True)
     return start_job(warehouse, SETTLEMENTS, both, revise, every)
 
 
-def _days_concerned(news: DataFrame, reach: timedelta) -> set[str]:
-    """The days of new payments, and all days whose payments a new notice could settle."""
-    changed = utc_date("changed_at")
-    first = F.coalesce(F.date_sub(changed, reach.days), "txn_date")
-    return distinct_days(news, first, F.coalesce(changed, "txn_date"))
+def _of_same_payments(table: Table, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """A table's rows that have the id of one of `rows`, from the days that these span."""
+    near = table.read(distinct_days(rows, first, last))
+    return near.join(sized(rows.select("transaction_id")), "transaction_id", "left_semi")

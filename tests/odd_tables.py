@@ -84,6 +84,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             for _ in range(50)
         ],
         "dq_rules": _rules(),
+        "bronze_partner_txns": _deliveries(rng, [], 40),
     }
 
 
@@ -196,6 +197,7 @@ def _landing_lines(rng: random.Random) -> Iterator[dict]:
         sent = rng.choices(rows, k=40)
         records = [[_cell(rng, row.get(field, "T1")) for field in fields] for row in sent]
         records += [records[0][:3], [*records[1], "x", ""], header, [""], ["  "], ["", ""], ["#"]]
+        records += [["\t"], ["\x01 "], ['"\uffff"', "u1"]]
         rng.shuffle(records)
         files[path] = [",".join(cells) for cells in (header, *records)]
     for path, lines in files.items():

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from paystrata import cli
+from paystrata.plans.policy import PolicyError
 from paystrata.plans.tables import KPI_MART, SILVER
 from tests.builders import HEADER, at, land, notice, notice_frame, record
 from tests.compare import rows_of
@@ -50,6 +51,31 @@ def test_a_warehouse_is_built_kept_current_and_reported_on(spark, run, warehouse
     assert "top_category" in run("show", KPI_MART, *target)
 
 
+def test_a_folder_is_checked_audited_under_own_rules_and_a_file_withdrawn(run, warehouse, tmp_path):
+    files = {
+        "day1/a.csv": [HEADER, record("yen", amount="500", currency="JPY"), record("big"), "1,cut"],
+        "day1/b.csv": [HEADER, record("small", amount="1")],
+        "day1/odd.csv": ["id", "1"],
+    }
+    landing, target = land(tmp_path / "in", files), ("--warehouse", warehouse.folder.root)
+    findings = run("check", landing)
+    assert all(part in findings for part in ("day1/odd.csv", "mismatch", "1,cut", "short"))
+    policy = ("--rule", "dq_small=amount_usd <= 5", "--rate", "JPY=0.01")
+    assert "dropped_copies" in run("audit", landing, *target, *policy)
+    with pytest.raises(PolicyError):
+        run("update", landing, *target, "--rate", "JPY=0.02")
+    run("withdraw", "day1/b.csv", *target)
+    assert rows_of(warehouse.table(SILVER).read().select("transaction_id")) == [("yen",)]
+
+
+def test_a_policy_comes_from_tables_and_layers_go_to_the_catalog(spark, run, odd_dir, tmp_path):
+    landing = land(tmp_path / "in", {"a.csv": [HEADER, record("1")]})
+    policy = ("--rules", f"{odd_dir}/dq_rules.parquet", "--rates", f"{odd_dir}/fx_rates.parquet")
+    run("build", landing, "--schema", "from_the_shell", "--format", "orc", *policy)
+    quarantine = spark.table("from_the_shell.silver_quarantine")
+    assert rows_of(quarantine.select("check_big", "check_short")) == [(True, False)]
+
+
 def test_an_export_replaces_a_managed_table_with_its_schema(spark, run, warehouse):
     options = ("--warehouse", warehouse.folder.root, "--format", "orc")
     for rows in (spark.range(3), spark.range(2).selectExpr("string(id) AS text")):

@@ -7,19 +7,26 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from paystrata.plans import bronze
-from paystrata.plans.bronze import LoadReport, files_set_aside, load_new_files, reload_bronze
+from paystrata.plans.bronze import (
+    LoadReport,
+    files_set_aside,
+    load_new_files,
+    read_landing,
+    reload_bronze,
+)
 from paystrata.plans.cleaning import flag_rows
 from paystrata.plans.drills import run_until_stopped
 from paystrata.plans.queries import synthetic_lookalike
 from paystrata.plans.tables import BRONZE, LANDING_FILES
+from paystrata.quality import landing_checks
+from paystrata.quality.load_audit import REJECTED_RECORDS, audit_load
 from paystrata.schemas import LANDING_LINES, SENDER_FIELDS, SchemaError
 from paystrata.sources.archive import restore_files
 from paystrata.sources.inputs import read_input
-from paystrata.sources.landing import Layout, export_batches, read_batches
+from paystrata.sources.landing import Layout, export_batches, read_batches, read_lines
 from paystrata.sources.synthetic import MERCHANTS, generate_payments, imitate_payments
 from tests.builders import HEADER, at, bronze_frame, delivery, frame, land, record
-from tests.compare import in_order, rows_of
+from tests.compare import in_order, plan_of, rows_of
 
 WITH_TERMINAL = Layout((*SENDER_FIELDS, "terminal_id"), required=("transaction_id",))
 
@@ -122,12 +129,60 @@ def test_each_file_is_loaded_once_wherever_a_load_stops(warehouse, landing, stop
     assert loaded(warehouse, "load_no") == [("1", 1), ("2", 2)]
 
 
-def test_a_backlog_too_long_to_list_is_found_by_scanning(warehouse, landing, monkeypatch):
-    monkeypatch.setattr(bronze, "MAX_NAMED_FILES", 1)
+def test_lines_of_tabs_or_control_characters_are_records(warehouse, landing):
+    # Deliberately corrupted lines.
+    lines = [HEADER, "\t", " \t ", "\x01", "", "   ", '"a\uffffb",u1']
+    reload_bronze(warehouse, land(landing, {"a.csv": lines}))
+    expected = [("\x01", None), ("\t", None), (" \t ", None), ("a\uffffb", "u1")]
+    assert loaded(warehouse, "user_id") == expected
+
+
+def test_no_file_name_blocks_a_load_and_old_files_are_not_opened_again(warehouse, landing):
     load_new_files(warehouse, land(landing, {"a.csv": [HEADER, record("1")]}))
-    more = {"b.csv": [HEADER, record("2")], "c.csv": [HEADER, record("3")]}
-    load_new_files(warehouse, land(landing, more))
-    assert loaded(warehouse, "load_no") == [("1", 1), ("2", 2), ("3", 2)]
+    more = {"b2/drop[1] 08:30.csv": [HEADER, record("2")], "b2/c*.csv": [HEADER, record("3")]}
+    load_new_files(warehouse, land(landing, {**more, "a.csv": [HEADER, record("changed")]}))
+    assert loaded(warehouse, "_source_file", "load_no") == [
+        ("1", "a.csv", 1),
+        ("2", "b2/drop[1] 08:30.csv", 2),
+        ("3", "b2/c*.csv", 2),
+    ]
+
+
+def test_records_are_bound_without_a_join_or_a_shuffle(spark, landing):
+    files = {"a.csv": [HEADER, record("1")], "b.csv": [",".join(SENDER_FIELDS[::-1]), "failed"]}
+    records = read_landing(spark, land(landing, files))
+    assert rows_of(records.select("status")) == [("completed",), ("failed",)]
+    assert "Exchange" not in plan_of(records) and "Join" not in plan_of(records)
+
+
+def test_a_folder_passes_the_same_checks_as_its_table_of_lines(spark, odd_dir, landing, configure):
+    archived = read_input(spark, odd_dir, "landing_lines")
+    restore_files(archived, str(landing))
+    configure({"spark.sql.files.maxPartitionBytes": "2500"})
+    found = read_lines(spark, str(landing))
+    checks = landing_checks
+    for check in (checks.batch_inventory, checks.header_verdicts, checks.malformed_records):
+        outcomes = [rows_of(check(lines).drop("last_landed_at")) for lines in (found, archived)]
+        assert outcomes[0] == outcomes[1] != []
+
+
+def test_an_audit_traces_every_record_of_every_file(warehouse, landing):
+    files = {
+        "a.csv": [HEADER, record("1"), "", record("2"), "3,short"],
+        "b.csv": [HEADER, record("1")],
+        "other.csv": ["id", "1"],
+        "empty.csv": [],
+        "_done": ["ok", "ok"],
+    }
+    assert rows_of(audit_load(warehouse, land(landing, files))) == [
+        ("_done", "ignored", 0, 0, 0, 0, 0, 0),
+        ("a.csv", "exact", 3, 1, 3, 1, 1, 1),
+        ("b.csv", "exact", 1, 0, 1, 1, 0, 0),
+        ("empty.csv", "mismatch", 0, 0, 0, 0, 0, 0),
+        ("other.csv", "mismatch", 1, 0, 0, 0, 0, 0),
+    ]
+    rejected = warehouse.table(REJECTED_RECORDS).read()
+    assert rows_of(rejected) == [("a.csv", 5, "3,short", 2, "short")]
 
 
 def test_a_load_of_new_files_finishes_a_stopped_reload_without_doubling(warehouse, landing):

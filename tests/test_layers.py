@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from paystrata.operators.rules import REASON, Rule
 from paystrata.plans import gold, reports
 from paystrata.plans.bronze import load_new_files, reload_bronze
-from paystrata.plans.cleaning import PAYMENT_RULES, RAW, STANDARD, conform, flag_payments, flag_rows
+from paystrata.plans.cleaning import conform, flag_payments, flag_rows
 from paystrata.plans.drills import run_until_stopped
 from paystrata.plans.medallion import build_layers, layer_listing, run_medallion
+from paystrata.plans.policy import PAYMENT_RULES, RAW, STANDARD
 from paystrata.plans.repairs import replay_quarantine
 from paystrata.plans.silver import (
     CleaningReport,

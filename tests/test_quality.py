@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.rules import PASSED, Rule, apply_rules
 from paystrata.plans import gold
-from paystrata.plans.cleaning import PAYMENT_RULES, conform, flag_rows
+from paystrata.plans.cleaning import conform, flag_rows
+from paystrata.plans.policy import PAYMENT_RULES
 from paystrata.quality import gate, queries
 from paystrata.quality.causes import failure_hotspots
 from paystrata.quality.landing_checks import malformed_records
@@ -79,6 +80,18 @@ def test_loads_are_judged_against_the_same_time_on_earlier_days(spark):
     assert [row[-1] for row in found[4:]] == ["missing", "usual", "low", "high"]
 
 
+def test_an_outage_leaves_the_baseline_alone_and_a_stopped_feed_shows(spark):
+    rows = [delivery("1", _ingest_timestamp=at(f"2025-04-0{day}")) for day in "1278" * 3]
+    found = load_volumes(bronze_frame(spark, *rows), loads_per_day=1, until=F.lit(at("2025-04-09")))
+    assert [row[-2:] for row in rows_of(found)] == [
+        (None, "no_baseline"),
+        (3, "usual"),
+        *[(3, "missing")] * 4,
+        *[(3, "usual")] * 2,
+        (3, "missing"),
+    ]
+
+
 def test_failures_are_traced_to_where_they_pile_up_and_not_to_chance(spark):
     scattered = [
         delivery("1", merchant_name=f"m{n % 41}", status="?" if n % 20 == 0 else "failed")
@@ -166,6 +179,20 @@ def test_suggested_rules_catch_planted_faults(spark):
     }
 
 
+def test_stray_values_leave_the_suggested_rules_in_place(spark):
+    def paid(number, category):
+        return payment(str(number), merchant_name=f"m{number % 9}", merchant_category=category)
+
+    usual = [paid(number, f"c{number % 3}") for number in range(3000)]
+    history = silver_frame(spark, *usual, *(paid(number, f"typo{number}") for number in range(60)))
+    found = suggest_rules(history, history).where("field_name = 'merchant_category'").collect()
+    assert {rule.condition for rule in found} == {
+        "merchant_category IS NOT NULL",
+        "merchant_category IS NULL OR merchant_category IN ('c0', 'c1', 'c2')",
+        "merchant_category is the usual one for its merchant_name",
+    }
+
+
 def test_suggested_conditions_can_be_adopted_as_rules(spark, data_dir):
     found = queries.dq_rule_suggestions(spark, data_dir).where("kind <> 'depends_on'").collect()
     rules = [Rule(f"{rule.kind}_{rule.field_name}", rule.condition) for rule in found]

@@ -40,6 +40,11 @@ STATEMENTS = [
     (plans.gold_business_report, plans_sql.BUSINESS_REPORT),
     (plans.medallion_full_run, plans_sql.KPI_MART_OF_LANDING),
     (plans.medallion_resume, plans_sql.TABLES_AFTER_RESTART),
+    (plans.medallion_catalog_run, plans_sql.MANAGED_TABLES_BY_RUN),
+    (plans.medallion_update_cycle, plans_sql.KPI_MART_AFTER_UPDATES),
+    (plans.silver_own_policy, plans_sql.PAYMENTS_UNDER_OWN_POLICY),
+    (plans.delivery_retraction, plans_sql.RETRACTED_PAYMENTS),
+    (quality.landing_folder_audit, quality_sql.FILE_TRACES),
     (quality.landing_inventory, quality_sql.BATCH_INVENTORY),
     (quality.landing_header_check, quality_sql.HEADER_VERDICTS),
     (quality.landing_malformed_records, quality_sql.MALFORMED_RECORDS),

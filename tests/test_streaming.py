@@ -1,5 +1,6 @@
 """Streaming jobs count late rows, and take each batch once however they are stopped."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -17,6 +18,7 @@ from tests.builders import HEADER, at, delivery, frame, land, notice, payment, r
 from tests.compare import connect, in_order, rows_of
 
 NOON = "2025-03-03 12:00"
+HISTORY = [(day, at(NOON, 86_400 * day)) for day in range(20)]
 
 
 class Feed:
@@ -54,6 +56,20 @@ def run_twice(monkeypatch):
     return run
 
 
+@pytest.fixture
+def days_read(monkeypatch):
+    """The stored days that jobs read, of any table."""
+    days, read = set(), Table.read
+
+    def noting(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        days.update(re.findall(r"=(\d{4}-\d\d-\d\d)/", " ".join(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(Table, "read", noting)
+    return days
+
+
 def contents(warehouse, name, *columns):
     return rows_of(warehouse.table(name).read().select(*columns))
 
@@ -63,7 +79,8 @@ def test_files_reach_the_marts_once_wherever_the_stream_stops(warehouse, tmp_pat
     earlier = record("2", timestamp="2025-03-31 10:00:00")
     landing = land(tmp_path / "in", {"a.csv": [HEADER, record("1"), earlier]})
     ingest.stream_into_marts(warehouse, landing).awaitTermination()
-    land(tmp_path / "in", {"late/b.csv": [HEADER, record("2", amount="0"), record("3")]})
+    late = {"late/drop[1] 08:30.csv": [HEADER, record("2", amount="0"), record("3")]}
+    land(tmp_path / "in", late)
     with pytest.raises(StreamingQueryException, match="stopped while writing"):
         ingest.stream_into_marts(StoppingWarehouse(warehouse, stop_at), landing).awaitTermination()
     ingest.stream_into_marts(warehouse, landing).awaitTermination()
@@ -121,22 +138,69 @@ def test_an_alert_is_withdrawn_when_late_payments_dilute_it(warehouse, payments)
     assert alerts_after(payment("i")) == []
 
 
-def test_a_closed_day_takes_late_payments_but_no_new_users(warehouse, payments):
+def test_a_payment_that_is_weeks_late_counts_with_its_user(warehouse, payments):
     for user in ("early", "late"):
         moments = (at(NOON), at("2025-04-20"))
         payments.add(*(payment(user, user_id=user, txn_timestamp=moment) for moment in moments))
-        track_merchant_mart(warehouse, payments.stream, close_after="30 days").awaitTermination()
+        track_merchant_mart(warehouse, payments.stream).awaitTermination()
     counts = contents(warehouse, LIVE_MERCHANT_MART, "total_txn_count", "unique_users")
-    assert counts == [(2, 1), (2, 2)]
+    assert counts == [(2, 2), (2, 2)]
+
+
+def test_routing_reads_nothing_of_its_history(spark, warehouse, tmp_path, days_read):
+    feed = Feed(spark, tmp_path / "bronze", schemas.BRONZE)
+    for names in ("ab", "bc"):
+        feed.add(*map(delivery, names))
+        route_first_deliveries(warehouse, feed.stream).awaitTermination()
+    assert days_read == set()
+    assert contents(warehouse, SILVER, "transaction_id") == [("a",), ("b",), ("c",)]
 
 
-def test_a_closed_hour_keeps_its_alert_as_it_was(warehouse, payments):
-    april = payment("c", txn_timestamp=at("2025-04-20"))
-    for rows in ([payment(name, status="failed") for name in "ab"], [payment("too late")]):
-        payments.add(*rows, april)
-        query = aggregates.watch_failures(warehouse, payments.stream, close_after="30 days")
-        query.awaitTermination()
-    assert contents(warehouse, aggregates.FAILURE_ALERTS, "txn_count") == [(2,)] * 4
+def test_a_late_file_reads_only_the_days_of_its_payments(warehouse, tmp_path, days_read):
+    history = [record(str(day), timestamp=f"{moment:%Y-%m-%d %T}") for day, moment in HISTORY]
+    landing = land(tmp_path / "in", {"a.csv": [HEADER, *history]})
+    ingest.stream_into_marts(warehouse, landing).awaitTermination()
+    days_read.clear()
+    land(tmp_path / "in", {"b.csv": [HEADER, record("4", amount="7")]})
+    ingest.stream_into_marts(warehouse, landing).awaitTermination()
+    assert days_read == {"2025-03-07", "2025-04-01"}
+    assert len(contents(warehouse, SILVER, "transaction_id")) == len(HISTORY)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (aggregates.watch_failures, aggregates.FAILURE_ALERTS),
+        (sessions.track_sessions, sessions.SESSIONS),
+    ],
+)
+def test_a_late_payment_touches_only_its_own_day(warehouse, payments, days_read, job, table):
+    payments.add(*(payment("p", status="failed", txn_timestamp=when) for _, when in HISTORY * 2))
+    job(warehouse, payments.stream).awaitTermination()
+    before = warehouse.table(table).current.version
+    days_read.clear()
+    payments.add(payment("late", txn_timestamp=at("2025-03-07 12:30")))
+    job(warehouse, payments.stream).awaitTermination()
+    assert days_read == {"2025-03-07"}
+    assert warehouse.table(table).days_changed_since(before) == ["2025-03-07"]
+    assert max(contents(warehouse, table, "txn_count")) == (3,)
+
+
+def test_a_notice_settles_only_its_payment_and_a_sentinel_date_is_harmless(
+    spark, warehouse, payments, tmp_path, days_read
+):
+    notices = Feed(spark, tmp_path / "notices", schemas.STATUS_CHANGES)
+    payments.add(*(payment(str(n), status="pending", txn_timestamp=when) for n, when in HISTORY))
+    settlement.track_settlements(warehouse, payments.stream, notices.stream).awaitTermination()
+    outcomes = warehouse.table(settlement.SETTLEMENTS)
+    before = outcomes.current.version
+    notices.add(notice(1, "4", "failed", at("2025-03-08")))
+    notices.add(notice(2, "unknown", "failed", at("9999-12-31")))
+    settlement.track_settlements(warehouse, payments.stream, notices.stream).awaitTermination()
+    assert days_read == {f"2025-03-0{day}" for day in "5678"}
+    assert outcomes.days_changed_since(before) == ["2025-03-07"]
+    settled = outcomes.read().dropna().select("transaction_id", "outcome")
+    assert rows_of(settled) == [("4", "failed")]
 
 
 def test_a_late_payment_joins_two_sessions(warehouse, payments, run_twice):
