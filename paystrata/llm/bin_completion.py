@@ -142,7 +142,7 @@ class _Stock:
 
 
 class _Subsets:
-    """The ways to reach a sum of at most `room` with descending `sizes`, found without dead ends."""
+    """The ways to reach a sum of at most `room` with descending `sizes`, without dead ends."""
 
     def __init__(self, sizes: list[int], counts: list[int], room: int):
         self._sizes, self._counts, self._room = sizes, counts, room

@@ -40,7 +40,7 @@ def shingles_of(text: str, width: int) -> Column:
 
 
 def set_summary(text: str, width: int) -> Column:
-    """A struct of a shingle set's `n_shingles`, 128-bit `digest`, null if empty, and short `tag`."""
+    """A struct of a set's `n_shingles`, 128-bit `digest`, null if empty, and short `tag`."""
 
     def summarise(texts: pa.Array) -> pa.Array:
         sets = _shingle_sets(texts, width)
