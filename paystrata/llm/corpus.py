@@ -7,23 +7,37 @@ from pyspark.sql import functions as F
 from paystrata.llm.expressions import uniform_draw
 from paystrata.operators.joins import lookup_side
 from paystrata.operators.ordered import running_totals
-from paystrata.operators.ranking import Order
+from paystrata.operators.ranking import Order, first_per_group
 from paystrata.operators.reuse import stage
 
 # A column with more distinct values than this is not a class label.
 MAX_CLASSES = 1024
 
 
+def plain_text(text: str | Column) -> Column:
+    """A text as tasks get it: null as the empty one, and with any broken UTF-8 replaced."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
+
+
 def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
-    """Each row's `doc_id` and `text`, with a null text as the empty one, and any `others`."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *others)
+    """Each row's `doc_id`, its `text` as `plain_text`, and any `others`."""
+    return docs.select(F.col("doc_id").cast("bigint"), plain_text("text").alias("text"), *others)
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is in `kept`. Texts move only if the ids are many."""
-    ids = lookup_side(kept.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "semi")
+    """One row of `docs` for each `doc_id` in `kept`. Texts move only if the ids are many."""
+
+    def rows_of(wanted: DataFrame) -> DataFrame:
+        return docs.join(wanted, docs["doc_id"] == wanted["doc_id"], "semi")
+
+    counted = docs.select("doc_id").groupBy("doc_id").count()
+    ids = lookup_side(counted.join(kept.select("doc_id"), "doc_id", "semi"))
+    single, repeated = rows_of(ids.where("count = 1")), ids.where("count > 1")
+    if repeated.isEmpty():
+        return single
+    packed = rows_of(repeated).select("doc_id", F.struct("*").alias("row"))
+    return single.union(first_per_group(packed, ["doc_id"], [F.to_json("row")]).select("row.*"))
 
 
 def fold_of(folds: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm import arrays, recurrent
-from paystrata.llm.corpus import class_sizes, collect_examples, texts_of
+from paystrata.llm.corpus import class_sizes, collect_examples, plain_text, texts_of
 from paystrata.llm.expressions import constant, uniform_draw
 
 UNDETERMINED = "und"
@@ -88,7 +88,7 @@ def language_of(text: str | Column, model: LanguageModel) -> Column:
     def language(texts: pa.Array) -> pa.Array:
         return arrays.map_chunks(lambda chunk: _identify(chunk, model), texts, _CHUNK_BYTES)
 
-    return language(text)
+    return language(plain_text(text))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

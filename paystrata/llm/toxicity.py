@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm import arrays
-from paystrata.llm.corpus import collect_examples, labelled_sample
+from paystrata.llm.corpus import collect_examples, labelled_sample, plain_text
 
 THRESHOLD = 0.5
 
@@ -84,7 +84,7 @@ def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:
     def toxicity(texts: pa.Array) -> pa.Array:
         return arrays.map_chunks(lambda chunk: _score(chunk, model), texts, _CHUNK_BYTES)
 
-    return toxicity(text)
+    return toxicity(plain_text(text))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

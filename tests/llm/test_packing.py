@@ -104,6 +104,12 @@ def test_odd_rows_are_cut_only_if_too_long_and_all_reach_a_sequence(spark, encod
     assert in_order(regained) == in_order((piece[0], piece[-1]) for piece in expected)
 
 
+def test_broken_utf8_is_read_as_the_replacement_character(spark, encoder, plain_ids):
+    # A deliberately corrupted text.
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert cut_into_pieces(broken, encoder).first().length == len(plain_ids("a\ufffdb")) + 1
+
+
 def test_no_documents_give_no_pieces(spark, encoder):
     assert pack_pieces(cut_into_pieces(documents(spark, []), encoder)).collect() == []
 

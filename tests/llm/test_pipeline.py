@@ -40,6 +40,7 @@ def test_every_stage_acts_on_its_planted_cases_and_keeps_the_columns(spark, tmp_
     for before, after, planted in zip(ids, ids[1:], (unreadable, toxic, copies)):
         assert before - after == {row[0] for row in planted}
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
+    assert [result.where("doc_id = 7").count() for result in results[:4]] == [2, 2, 2, 1]
 
     mixed = results[4].toPandas()
     assert (mixed.source == "small").mean() == pytest.approx(1 / 3, abs=0.07)
