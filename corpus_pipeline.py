@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return rows of their input unchanged, with whatever columns they have, and
-treat repeated rows alike. An empty input gives an empty result.
+tables. All but the last return rows of their input unchanged, with whatever columns they have. An
+empty input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,14 @@ from paystrata.llm.toxicity import THRESHOLD, fit_toxicity_model, toxicity_score
 from paystrata.operators.reuse import stage
 from paystrata.sources.inputs import read_as_stored
 
-MIN_LANGUAGE_SCORE = 0.5
+# Below a half, so that a text that is split evenly between two known languages stays.
+MIN_LANGUAGE_SCORE = 0.4
 # The share of the tokens that the mix keeps. It repeats no document, so it can only thin out.
 MIX_BUDGET = 0.55
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts in which one learned language has at least half of the probability.
+    """Keep the texts in which some learned language reaches `MIN_LANGUAGE_SCORE`.
 
     Texts that are null or have no letter go. A row's own `lang` only teaches, and may be null.
     """
@@ -39,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares four fifths of its 5-word shingles.
 
-    Texts without words are no copies of each other. Rows with a null id go.
+    Texts without words are no copies of each other. A repeated row stays once, and a null id goes.
     """
     groups = jaccard_join(docs, width=5, threshold=0.8)
     return keep_documents(docs, groups.where("doc_id = component_id"))
