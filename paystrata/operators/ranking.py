@@ -48,10 +48,18 @@ def deduplicate(
 ) -> DataFrame:
     """One row per key: the first in `order`, which should leave ties only between equal rows.
 
-    A null says nothing about which record a row is, so rows with a null in the key all stay,
-    and go around the shuffle. With `merge_null_keys` they count as copies of each other.
+    A null says nothing about which record a row is, so rows with a null in the key all stay. With
+    `merge_null_keys` they count as copies of each other. Either way the rows are read once.
     """
     if merge_null_keys:
         return first_per_group(rows, keys, order)
     identified = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    return first_per_group(rows.where(identified), keys, order).unionByName(rows.where(~identified))
+    # A row without a key meets only the equal rows of its own task, and they all tie for first
+    # place. Between equal rows with a key, an arbitrary number breaks the tie.
+    marks = {
+        "_alone": F.when(~identified, F.struct(F.spark_partition_id(), *rows.columns)),
+        "_arrival": F.when(identified, F.monotonically_increasing_id()),
+    }
+    groups, untied = [*keys, "_alone"], [*order, "_arrival"]
+    leaders = top_per_group(rows.withColumns(marks), groups, untied, 1, "_place", keep_ties=True)
+    return leaders.drop("_place", *marks)

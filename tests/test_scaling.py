@@ -105,6 +105,11 @@ def test_checking_rows_takes_one_scan_and_neither_a_shuffle_nor_python(spark, ho
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_dropping_copies_takes_one_scan(spark, hot_dir):
+    plan = plan_of(flag_payments(read_input(spark, hot_dir, "bronze_txns")))
+    assert plan.count("ReadSchema") == 1
+
+
 def test_the_marts_read_only_their_columns(spark, hot_dir):
     silver = read_input(spark, hot_dir, "silver_txns")
 
