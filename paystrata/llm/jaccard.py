@@ -9,22 +9,15 @@
 Tasks pass on spanning trees and counts, never the pairs themselves.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
-from functools import partial
-from itertools import batched, groupby, pairwise
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm import arrays
 from paystrata.llm.copies import copy_classes, representatives, with_components
 from paystrata.llm.corpus import texts_of
+from paystrata.llm.forest import Forest
 from paystrata.llm.hot_keys import balanced_join, fair_share
-from paystrata.llm.prefix_tree import PrefixTree, TokenSet
 from paystrata.llm.shingles import exclusive_counts, set_summary, shingles_of
 from paystrata.operators.graph import connected_components
 from paystrata.operators.joins import join_hint, total_bytes
@@ -34,24 +27,27 @@ from paystrata.operators.reuse import stage, stage_and_measure
 _HASH_BITS = 57
 # Shingles of a set's own are counted in this many times the share that a link may leave unmatched.
 _SCREENED_SHARE = 2.5
-# What a member adds to the weight of its tree besides its tokens.
-_MEMBER_WEIGHT = 64
-# Bounds on the sets that search a tree together, and on the 64-bit words that they take up.
-_SEARCHERS = 4096
-_SEARCH_WORDS = 1 << 21
-
-_Link = tuple[int, int, int]
+# What a set adds to the load of its tree besides its tokens.
+_SET_LOAD = 64
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, tree_tokens: int = 1 << 20
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    tree_tokens: int = 1 << 18,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a similarity of `threshold` or more.
 
-    Gives each `doc_id` with `n_shingles`, `component_id`, the smallest id that it can reach, and
-    `n_links`, the other documents that it is linked with directly. The result is exact unless
-    hashes collide. A tree holds about `tree_tokens` shingles, and a larger crowd of near copies is
-    spread over several trees.
+    Gives each `doc_id` with `n_shingles` and `component_id`, the smallest id that it can reach. The
+    result is exact unless hashes collide. A tree holds about `tree_tokens` shingles. A larger crowd
+    of near copies is first connected by a few of its links, and its members then need no further
+    comparison with each other.
+
+    `count_links` adds `n_links`, the other documents that each is linked with directly. That takes
+    every comparison, and so time that grows with the square of a crowd's size.
 
     A text that is null or has no words links with nothing, and one with fewer than `width` words
     has one shingle. A similarity equal to the threshold links. Null ids are left out, and a
@@ -64,20 +60,17 @@ def jaccard_join(
     summaries = texts.select("node", "content", set_summary("text", width).alias("summary"))
     members = copy_classes(summaries.select("node", "content", "summary.*"))
 
-    sets = _ordered_sets(texts, members, width, exact)
-    planted = _plant_trees(sets, tree_tokens)
-    stored = planted.select("node", "tree", F.lit(False).alias("visits"))
-    found = stage(
-        stored.union(_visits(planted))
-        .join(sets.select("node", "n_shingles", "copies", "tokens"), "node")
-        .repartition("tree")
-        .sortWithinPartitions("tree", "visits")
-        .mapInArrow(partial(_search_trees, exact), "node bigint, root bigint, n_links bigint")
-    )
-    components = connected_components(found.select("node", "root"), fair_share(found))
-    return with_components(members, components, found).select(
-        F.col("node").alias("doc_id"), "n_shingles", "component_id", "n_links"
-    )
+    sets = _with_homes(_ordered_sets(texts, members, width, exact))
+    forest = Forest(sets, exact, tree_tokens)
+    crowds = sets.selectExpr("node", "node AS component").limit(0)
+    if not count_links and forest.is_crowded():
+        crowds = _connected_crowds(sets, forest.some_links(), tree_tokens)
+        forest = Forest(_resettled(sets, crowds), exact, tree_tokens)
+    found = forest.all_links()
+    links = found.select("node", "root").union(crowds)
+    joined = with_components(members, connected_components(links, fair_share(links)), found)
+    counts = ["n_links"] if count_links else []
+    return joined.selectExpr("node AS doc_id", "n_shingles", "component_id", *counts)
 
 
 def _ordered_sets(
@@ -117,80 +110,34 @@ def _ordered_sets(
     )
 
 
-def _plant_trees(sets: DataFrame, tree_tokens: int) -> DataFrame:
-    """Each set's `prefix` and `tree`. Heavier trees have higher numbers.
+def _with_homes(sets: DataFrame) -> DataFrame:
+    """Add what a `Forest` needs to know of each set.
 
-    Any choice of trees gives the same links. A set's home is its first token of the frequency at
-    which its prefix ends, on which near copies agree even if their rarest tokens differ.
+    A set's home is its first token of the frequency at which its prefix ends, on which near copies
+    agree even if their rarest tokens differ.
     """
     length = (F.size("tokens") - F.col("needed") + 1).cast("int")
     frequency = F.shiftright(F.element_at("tokens", length), _HASH_BITS)
     home = F.array_min(F.filter("prefix", lambda one: F.shiftright(one, _HASH_BITS) == frequency))
-    homed = sets.withColumn("prefix", F.slice("tokens", 1, length)).withColumn("home", home)
-    weights = homed.groupBy("home").agg(F.sum(F.size("tokens") + _MEMBER_WEIGHT).alias("weight"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / tree_tokens))
-    name = F.shiftrightunsigned(F.xxhash64("home", part), 64 - _HASH_BITS)
-    tree = F.shiftleft(F.floor(F.log2("weight")), _HASH_BITS) + name
-    weighed = balanced_join(homed, weights, "home")
-    return stage(weighed.select("node", "n_shingles", "needed", "prefix", tree.alias("tree")))
-
-
-def _visits(planted: DataFrame) -> DataFrame:
-    """Each `node` with the trees above its own that share a prefix token with it."""
-    postings = planted.withColumn("token", F.explode("prefix"))
-    hosts = postings.groupBy("token", F.col("tree").alias("host")).agg(
-        F.min("needed").alias("least_needed"), F.max("n_shingles").alias("largest")
+    return sets.withColumn("prefix", F.slice("tokens", 1, length)).withColumns(
+        {"home": home, "load": F.size("tokens") + _SET_LOAD, "settled": F.lit(False)}
     )
-    return (
-        balanced_join(postings, hosts, "token")
-        .where("host > tree AND n_shingles >= least_needed AND largest >= needed")
-        .select("node", "host", F.lit(True))
-        .distinct()
+
+
+def _connected_crowds(sets: DataFrame, found: DataFrame, tree_tokens: int) -> DataFrame:
+    """Each `node` and `component` of the groups that these links connect beyond one tree."""
+    joined = connected_components(found.select("node", "root"), fair_share(found))
+    grouped = sets.join(joined, "node", "left").selectExpr(
+        "node", "coalesce(component, node) AS component", "load"
     )
+    weights = grouped.groupBy("component").agg(F.sum("load").alias("weight"))
+    crowds = balanced_join(grouped, weights.where(F.col("weight") > tree_tokens), "component")
+    return stage(crowds.select("node", "component"))
 
 
-def _search_trees(
-    threshold: Fraction, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for links in batched(_tree_links(_read_sets(batches), threshold), 10_000):
-        yield pa.record_batch(list(np.array(links, np.int64).T), ["node", "root", "n_links"])
-
-
-def _read_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bool, TokenSet]]:
-    for batch in batches:
-        tokens, offsets = arrays.from_lists(batch["tokens"])
-        names = ("tree", "visits", "node", "n_shingles", "copies")
-        rows = zip(*(batch[name].to_pylist() for name in names))
-        for (tree, visits, *details), (start, stop) in zip(rows, pairwise(offsets)):
-            yield tree, visits, TokenSet(*details, tokens[start:stop])
-
-
-def _tree_links(rows: Iterable[tuple[int, bool, TokenSet]], threshold: Fraction) -> Iterator[_Link]:
-    """Build each tree from its members, which come first, and stream its visitors past it."""
-    for (_, visits), group in groupby(rows, itemgetter(0, 1)):
-        sets = map(itemgetter(2), group)
-        if not visits:
-            tree = PrefixTree(list(sets), threshold)
-            sets = tree.members[:-1]
-        words = max(tree.width, *(member.size for member in tree.members))
-        together = max(min(_SEARCHERS, _SEARCH_WORDS // words), 1)
-        for number, searchers in enumerate(batched(sets, together)):
-            places = np.arange(len(searchers)) + number * together
-            yield from _search(tree, searchers, np.full_like(places, -1) if visits else places)
-
-
-def _search(tree: PrefixTree, searchers: Sequence[TokenSet], after: np.ndarray) -> Iterator[_Link]:
-    """Each linked set with one root of all that it is connected to here, and its links' number."""
-    everyone = [*tree.members, *searchers]
-    nodes, copies = np.array([(one.node, one.copies) for one in everyone]).T
-    roots, counts = np.arange(len(everyone)), np.zeros(len(everyone), np.int64)
-    places = np.where(after < 0, np.arange(len(tree.members), len(everyone)), after)
-    for member, found in tree.search(searchers, after):
-        similar = places[found]
-        counts[member] += copies[similar].sum()
-        counts[similar] += copies[member]
-        arrays.merge_roots(roots, np.full_like(similar, member), similar)
-    smallest = nodes.copy()
-    np.minimum.at(smallest, roots, nodes)
-    linked = counts > 0
-    return zip(nodes[linked], smallest[roots[linked]], counts[linked])
+def _resettled(sets: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give each connected crowd a home of its own, with a negative number unlike any token."""
+    settled = F.col("component").isNotNull()
+    own_home = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("component"), 1))
+    home = F.when(settled, own_home).otherwise(F.col("home"))
+    return sets.join(crowds, "node", "left").withColumns({"home": home, "settled": settled})

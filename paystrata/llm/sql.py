@@ -33,8 +33,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, other FROM reach JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """

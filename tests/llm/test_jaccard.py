@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import chain, combinations
 
 import numpy as np
 import pytest
 
 from paystrata.llm import queries
+from paystrata.llm.forest import Forest
 from paystrata.llm.jaccard import jaccard_join
 from paystrata.llm.prefix_tree import PrefixTree, TokenSet
 from paystrata.llm.sql import SHINGLE_COMPONENTS
@@ -76,8 +78,10 @@ def test_crowds_chains_and_shared_passages_match_all_pairs(spark, width, thresho
         texts += drifting_copies(rng, vocabulary, 5, length)
     texts += [f"{passage} {prose(seed % 25, seed)}" for seed in range(2, 80)]
     rng.shuffle(texts)
-    found = jaccard_join(documents(spark, enumerate(texts)), width, threshold, tree_tokens)
-    assert rows_of(found) == by_all_pairs(texts, width, threshold)
+    join = partial(jaccard_join, documents(spark, enumerate(texts)), width, threshold, tree_tokens)
+    expected = by_all_pairs(texts, width, threshold)
+    assert rows_of(join(count_links=True)) == expected
+    assert rows_of(join()) == [row[:-1] for row in expected]
 
 
 def test_odd_rows_long_texts_and_a_similarity_equal_to_the_threshold(spark):
@@ -87,15 +91,23 @@ def test_odd_rows_long_texts_and_a_similarity_equal_to_the_threshold(spark):
     rows = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, "a")]
     expected = by_all_pairs(texts, 3, 0.9)
     assert [row[-1] for row in expected[-3:]] == [0, 1, 1]
-    assert rows_of(jaccard_join(documents(spark, rows), 3, 0.9)) == expected
+    assert rows_of(jaccard_join(documents(spark, rows), 3, 0.9, count_links=True)) == expected
 
 
-def test_a_third_of_copies_and_a_third_of_near_copies(spark):
+def test_a_third_of_copies_and_a_third_of_near_copies_need_one_visit_per_set(spark, monkeypatch):
+    search, visited = Forest._search, []
+
+    def counting(forest, members, visits):
+        visited.append(visits.count())
+        return search(forest, members, visits)
+
+    monkeypatch.setattr(Forest, "_search", counting)
     base = prose(60, 5)
     texts = [text for n in range(1200) for text in ("same", f"{base} {n}", prose(20, n + 9))]
-    found = jaccard_join(documents(spark, enumerate(texts)), tree_tokens=40_000)
-    expected = [(key, 0) if key % 3 == 2 else (key % 3, 1199) for key in range(len(texts))]
-    assert [row[2:] for row in rows_of(found)] == expected
+    found = jaccard_join(documents(spark, enumerate(texts)), tree_tokens=5000)
+    expected = [key if key % 3 == 2 else key % 3 for key in range(len(texts))]
+    assert [row[-1] for row in rows_of(found)] == expected
+    assert sum(visited) == 1200
 
 
 def test_no_documents_and_no_sensible_threshold(spark):
