@@ -4,7 +4,6 @@ This is balanced label propagation, after Ugander and Backstrom (2013). In each
 ask for the shard that holds most of their neighbours, and quotas decide how many may go.
 """
 
-from collections import Counter
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.copies import copy_classes
 from paystrata.llm.corpus import numbered, texts_of
-from paystrata.llm.expressions import constant
+from paystrata.llm.expressions import constant, uniform_draw
 from paystrata.llm.hot_keys import fair_share
 from paystrata.operators.joins import join_hint, join_in_parts
 from paystrata.operators.reuse import stage
@@ -42,36 +41,38 @@ def assign_shards(
     Null ids get no shard. Repeated rows and links count once, and links to unknown ids don't
     count. A document whose neighbours tie stays if it can, and otherwise a hash decides.
     """
-    ids = stage(docs.select("doc_id").dropna().distinct())
-    each, larger = divmod(ids.count(), shards)
-    capacity = [each + (shard < larger) for shard in range(shards)]
-    shuffled = [F.xxhash64("doc_id"), "doc_id"]
-
     one_way = links.toDF("doc_id", "neighbour").where("doc_id <> neighbour")
     edges = stage(one_way.union(one_way.select("neighbour", "doc_id")).distinct())
     hubs = hot_keys(edges, F.col("neighbour"), fair_share(edges))
-    linked = numbered(ids.join(edges.select("doc_id").distinct(), "doc_id"), shuffled)
-    placed = stage(linked.select("doc_id", (F.col("place") % shards).cast("int").alias("shard")))
-    for number in range(max_passes):
-        wishes = _confirmed(_wishes(placed, edges, hubs), edges, hubs, number)
-        moves = _granted(wishes, _room_left(placed, capacity))
-        if moves is None:
+    shuffled = [F.xxhash64("doc_id"), "doc_id"]
+    is_linked = F.col("degree") > 0
+    nodes = numbered(_degrees(docs, edges), [~is_linked, *shuffled])
+    size, linked = nodes.agg(F.count("*"), F.count_if(is_linked)).first()
+    capacity = [len(range(shard, size, shards)) for shard in range(shards)]
+
+    in_turn = (F.col("place") % shards).cast("int").alias("shard")
+    placed = nodes.where(is_linked).select("doc_id", "degree", in_turn)
+    room = [most - len(range(shard, linked, shards)) for shard, most in enumerate(capacity)]
+    for _ in range(max_passes):
+        wishes = stage(_wishes(placed, edges, hubs))
+        routes = wishes.where("target <> shard").groupBy("shard", "target").count()
+        demand = {(source, target): asked for source, target, asked in routes.collect()}
+        quotas, room = move_quotas(demand, room)
+        placed = _moved(wishes, demand, quotas)
+        if not any(quotas.values()):
             break
-        shard = F.coalesce("target", "shard").alias("shard")
-        placed = stage(placed.join(moves, "doc_id", "left").select("doc_id", shard))
 
-    room_ends = constant(list(accumulate(_room_left(placed, capacity))), "array<bigint>")
-    filling = numbered(ids.join(placed, "doc_id", "anti"), shuffled).select(
-        "doc_id", F.size(F.filter(room_ends, lambda end: end <= F.col("place"))).alias("shard")
-    )
+    room_ends = constant(list(accumulate(room)), "array<bigint>")
+    first_with_room = F.size(F.filter(room_ends, lambda end: end <= F.col("place") - linked))
+    filling = nodes.where(~is_linked).select("doc_id", first_with_room)
     shard_starts = constant(list(accumulate(capacity, initial=0)), "array<bigint>")
-    return numbered(placed.union(filling), ["shard", *shuffled]).select(
+    return numbered(placed.drop("degree").union(filling), ["shard", *shuffled]).select(
         "doc_id", "shard", (F.col("place") - shard_starts[F.col("shard")]).alias("slot")
     )
 
 
-def move_quotas(demand: Mapping[Route, int], room: list[int]) -> dict[Route, int]:
-    """How many of those who ask may go from one shard to another, so that none overflows.
+def move_quotas(demand: Mapping[Route, int], room: list[int]) -> tuple[dict[Route, int], list[int]]:
+    """How many of those who ask may go from one shard to another, and the room that is then left.
 
     Opposite wishes are swapped. The others use free room, also the room that leavers make.
     """
@@ -85,61 +86,65 @@ def move_quotas(demand: Mapping[Route, int], room: list[int]) -> dict[Route, int
                 room[target] -= more
                 room[source] += more
                 moving = True
-    return quotas
-
-
-def _wishes(placed: DataFrame, edges: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
-    """Each document's `shard`, and as `target` the one that holds most of its neighbours."""
-    homes = placed.toDF("neighbour", "target")
-    votes = join_in_parts(edges, homes, "neighbour", "doc_id", hubs).groupBy("doc_id", "target")
-    appeal = F.struct("count", F.col("target") == F.col("shard"), F.xxhash64("doc_id", "target"))
-    return stage(
-        placed.join(votes.count(), "doc_id")
-        .groupBy("doc_id", "shard")
-        .agg(F.max_by("target", appeal).alias("target"))
+    return quotas, room
+
+
+def _degrees(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each distinct `doc_id` with the number of its edges."""
+    ids = docs.selectExpr("doc_id", "false AS is_edge").dropna()
+    return (
+        ids.union(edges.select("doc_id", F.lit(True)))
+        .groupBy("doc_id")
+        .agg(F.count_if("is_edge").alias("degree"), F.every("is_edge").alias("is_unknown"))
+        .where("NOT is_unknown")
+        .drop("is_unknown")
     )
 
 
-def _confirmed(
-    wishes: DataFrame, edges: DataFrame, hubs: Mapping[int, int], number: int
-) -> DataFrame:
-    """The moves that still `gain` links once the neighbours whose turn comes earlier have moved.
+def _wishes(placed: DataFrame, edges: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
+    """Add as `target` the shard with most of a document's neighbours, and its `gain` in links.
 
-    Turns are drawn anew in each pass. Without them, two neighbours would swap places for ever.
+    A document only follows to a shard that holds a neighbour of higher standing, which is by degree
+    and then by chance. Otherwise two neighbours would swap places for ever.
     """
-    movers = wishes.where("target <> shard")
-    theirs = wishes.toDF("neighbour", "their_shard", "their_target")
-    own_edges = join_in_parts(edges, movers, "doc_id", "neighbour", hubs)
-    earlier = F.xxhash64("neighbour", F.lit(number)) < F.xxhash64("doc_id", F.lit(number))
-    expected = F.when(earlier, F.col("their_target")).otherwise(F.col("their_shard"))
-    gain = F.count_if(expected == F.col("target")) - F.count_if(expected == F.col("shard"))
-    return stage(
-        join_in_parts(own_edges, theirs, "neighbour", "doc_id", hubs)
-        .groupBy("doc_id", "shard", "target")
-        .agg(gain.alias("gain"))
-        .where("gain > 0")
+    standing = F.col("degree") + uniform_draw("standing", "doc_id")
+    homes = placed.select("doc_id", "shard", standing).toDF("neighbour", "target", "standing")
+    votes = (
+        join_in_parts(edges, homes, "neighbour", "doc_id", hubs)
+        .groupBy("doc_id", "target")
+        .agg(F.count("*").alias("votes"), F.max("standing").alias("highest"))
+    )
+    stays = F.col("target") == F.col("shard")
+    offer = F.struct("votes", F.xxhash64("doc_id", "target"), "target")
+    gain = F.zeroifnull("best.votes") - F.zeroifnull("at_home")
+    return (
+        placed.join(votes, "doc_id", "left")
+        .groupBy(*placed.columns)
+        .agg(
+            F.max(F.when(F.col("highest") > standing, offer)).alias("best"),
+            F.max(F.when(stays, F.col("votes"))).alias("at_home"),
+        )
+        .select(
+            *placed.columns,
+            F.when(gain > 0, F.col("best.target")).otherwise(F.col("shard")).alias("target"),
+            gain.alias("gain"),
+        )
     )
 
 
-def _granted(wishes: DataFrame, room: list[int]) -> DataFrame | None:
-    """The `doc_id` and `target` of the best moves within each route's quota, if there are any."""
-    demand = {row[:2]: row[2] for row in wishes.groupBy("shard", "target").count().collect()}
-    quotas = move_quotas(demand, room)
-    if not any(quotas.values()):
-        return None
-    if quotas != demand:
+def _moved(wishes: DataFrame, demand: dict[Route, int], quotas: dict[Route, int]) -> DataFrame:
+    """The documents' shards after the moves that gain most within each route's quota."""
+    granted = F.lit(quotas == demand)
+    if quotas != demand and any(quotas.values()):
         routes = sorted(demand)
         queue_starts = accumulate((demand[route] for route in routes), initial=0)
         limits = wishes.sparkSession.createDataFrame(
             [(*route, start + quotas[route]) for route, start in zip(routes, queue_starts)],
             "shard int, target int, limit bigint",
         )
-        queued = numbered(wishes, ["shard", "target", F.desc("gain"), "doc_id"])
-        limited = queued.join(join_hint(limits, _ROUTE_BYTES * len(routes)), ["shard", "target"])
-        wishes = limited.where(F.col("place") < F.col("limit"))
-    return wishes.select("doc_id", "target")
-
-
-def _room_left(placed: DataFrame, capacity: list[int]) -> list[int]:
-    loads = Counter(dict(placed.groupBy("shard").count().collect()))
-    return [size - loads[shard] for shard, size in enumerate(capacity)]
+        queues = [F.expr("target = shard"), "shard", "target", F.desc("gain"), "doc_id"]
+        sized_limits = join_hint(limits, _ROUTE_BYTES * len(routes))
+        wishes = numbered(wishes, queues).join(sized_limits, ["shard", "target"], "left")
+        granted = F.col("place") < F.col("limit")
+    shard = F.when(granted, F.col("target")).otherwise(F.col("shard"))
+    return wishes.select("doc_id", "degree", shard.alias("shard"))

@@ -35,11 +35,11 @@ def shards_if_even(placed, shards):
     st.lists(st.integers(0, 10), min_size=4, max_size=4),
 )
 def test_quotas_overfill_no_shard_and_refuse_only_moves_into_full_ones(demand, room):
-    quotas, left = move_quotas(demand, room), list(room)
+    (quotas, reported), left = move_quotas(demand, room), list(room)
     for (source, target), granted in quotas.items():
         left[source] += granted
         left[target] -= granted
-    assert min(left) >= 0
+    assert left == reported and min(left) >= 0
     assert all(0 <= quotas[route] <= asked for route, asked in demand.items())
     assert all(left[route[1]] == 0 for route, asked in demand.items() if quotas[route] < asked)
 
