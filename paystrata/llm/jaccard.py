@@ -4,9 +4,7 @@
 2. The other sets are put in one global order, rarest shingles first.
 3. Sets whose prefixes end alike are stored in the same prefix tree, of bounded size.
 4. Each set searches its own tree and visits the others with which it shares a prefix token. Two
-   similar sets always share such a token, so every link is found, and found once.
-
-Tasks pass on spanning trees and counts, never the pairs themselves.
+   similar sets always share such a token, so no link is missed.
 """
 
 from fractions import Fraction
