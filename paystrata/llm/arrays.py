@@ -18,6 +18,9 @@ def row_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Slices of batches with about `limit` bytes of `text` each. No text is cut."""
+    # Workers outlive their tasks, and allocators would hold on to what earlier tasks have freed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     for batch in batches:
         for start, stop in _chunk_bounds(batch["text"], limit):
             yield batch[start:stop]

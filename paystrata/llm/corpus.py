@@ -1,9 +1,10 @@
 """Steps that several operators share: selecting texts, numbering rows and drawing examples."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paystrata.llm.arrays import CHUNK_BYTES
 from paystrata.llm.expressions import uniform_draw
 from paystrata.operators.joins import lookup_side
 from paystrata.operators.ordered import running_totals
@@ -14,6 +15,16 @@ from paystrata.operators.reuse import stage
 MAX_CLASSES = 1024
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send Python one chunk of text at a time, unless it has a limit of its own.
+
+    Spark's default batches are many times larger, and both sides hold several copies off the heap.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, CHUNK_BYTES)
+
+
 def plain_text(text: str | Column) -> Column:
     """A text as tasks get it: null as the empty one, and with any broken UTF-8 replaced."""
     column = F.col(text) if isinstance(text, str) else text

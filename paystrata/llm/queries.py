@@ -7,7 +7,7 @@ annotators have given some documents, and `embeddings` (vec_id, embedding).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.llm.corpus import fold_of, texts_of
+from paystrata.llm.corpus import fold_of, texts_of, use_small_batches
 from paystrata.llm.domains import fit_domain_model
 from paystrata.llm.embedding_dedup import near_duplicate_vectors
 from paystrata.llm.jaccard import jaccard_join
@@ -32,20 +32,20 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum in the corpus's token files, as read back from them."""
     path = scratch_path(spark, "tokens")
     encoder = Encoder(spark, tokenizer_file(TOKENIZER), end_id=1)
-    write_token_files(read_as_stored(spark, data_dir, "documents"), path, encoder, SEQUENCE_LENGTH)
+    write_token_files(_documents(spark, data_dir), path, encoder, SEQUENCE_LENGTH)
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    pieces = checked_pieces(read_as_stored(spark, data_dir, "documents"))
+    pieces = checked_pieces(_documents(spark, data_dir))
     return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of a fifth of them."""
-    docs = read_as_stored(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     held_out = fold_of(5) == 0
     model = fit_toxicity_model(docs, read_as_stored(spark, data_dir, "labels").where(~held_out))
     scored = score_toxicity(docs, model)
@@ -58,7 +58,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     `size` is what the row takes up: its text and an eight-byte id. The balance is by rows, not by
     a key, so no `grown_shard` says where a row would go if there were one more shard.
     """
-    docs = read_as_stored(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     contents = texts_of(docs).select(
         "doc_id",
         (F.octet_length("text").cast("bigint") + 8).alias("size"),
@@ -71,7 +71,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw a third of them."""
-    docs = read_as_stored(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     held_out = fold_of(3) == 1
     judged = identify_languages(docs, fit_language_model(docs.where(~held_out)))
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -79,7 +79,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares, and the strictest terms among them."""
-    docs = read_as_stored(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     summary = summarise_licences(docs, licence_notices(docs, fit_licence_model(docs)))
     return summary.withColumn("licences", F.array_join("licences", ", "))
 
@@ -91,7 +91,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing nine tenths of their 3-word shingles."""
-    return jaccard_join(read_as_stored(spark, data_dir, "documents"), width=3, threshold=0.9)
+    return jaccard_join(_documents(spark, data_dir), width=3, threshold=0.9)
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +116,8 @@ def evener_mix(docs: DataFrame, labels: DataFrame, budget: float, max_rate: floa
     domains = docs.selectExpr("doc_id", "lang AS domain").join(approved, "doc_id", "semi")
     model = fit_domain_model(docs, domains)
     return mix_to_targets(docs, model, tempered(0.5), tempered(0.5), budget, max_rate)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_as_stored(spark, data_dir, "documents")
