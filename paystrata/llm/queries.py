@@ -18,7 +18,7 @@ from paystrata.llm.mixing import Mix, mix_to_targets, tempered
 from paystrata.llm.packing import cut_into_pieces, pack_pieces
 from paystrata.llm.sharding import assign_shards, equal_text_links
 from paystrata.llm.token_files import read_token_files, write_token_files
-from paystrata.llm.tokens import Encoder, tokenizer_file
+from paystrata.llm.tokens import REMEMBERED_WORDS, Encoder, tokenizer_file
 from paystrata.llm.toxicity import fit_toxicity_model, score_toxicity
 from paystrata.sources.folders import scratch_path
 from paystrata.sources.inputs import read_as_stored
@@ -27,11 +27,14 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 SHARDS = 24
 
+# The ids that close a document in token files and in packed sequences.
+_STORED_END, _PACKED_END = 1, 0
+
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum in the corpus's token files, as read back from them."""
     path = scratch_path(spark, "tokens")
-    encoder = Encoder(spark, tokenizer_file(TOKENIZER), end_id=1)
+    encoder = Encoder(spark, tokenizer_file(TOKENIZER), _STORED_END)
     write_token_files(_documents(spark, data_dir), path, encoder, SEQUENCE_LENGTH)
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -101,9 +104,9 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.withColumn("posterior", F.array_max("posterior"))
 
 
-def checked_pieces(docs: DataFrame) -> DataFrame:
+def checked_pieces(docs: DataFrame, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """The documents as pieces that fit a sequence, with the checksum of their ids."""
-    encoder = Encoder(docs.sparkSession, tokenizer_file(TOKENIZER), end_id=0)
+    encoder = Encoder(docs.sparkSession, tokenizer_file(TOKENIZER), _PACKED_END, remembered_words)
     return cut_into_pieces(docs, encoder, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
 
 

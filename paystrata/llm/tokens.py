@@ -20,8 +20,8 @@ from paystrata.llm.arrays import as_binary, as_lists, from_lists, map_words, off
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker forgets the words that it has encoded once it knows this many, about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
+# So many words take up about 200 MB of a worker's memory.
+REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 1024
 
 # The normalising and splitting steps under which no token depends on a neighbouring word.
@@ -49,16 +49,20 @@ class Encoder:
     """A tokenizer for tasks, which closes every document with `end_id` and adds no other id.
 
     If the tokenizer treats each word on its own, a worker encodes each distinct word once. That
-    gives the same ids as encoding whole texts, several times faster.
+    gives the same ids as encoding whole texts, several times faster. It starts afresh whenever it
+    knows more than `remembered_words`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
+    def __init__(
+        self, spark: SparkSession, path: str, end_id: int, remembered_words: int = REMEMBERED_WORDS
+    ):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         vocabulary = tokenizer.get_vocab()
         self.end_id = end_id
         self.largest_id = max(end_id, max(vocabulary.values()))
+        self._remembered_words = remembered_words
         self._ends_word = None
         if _is_wordwise(json.loads(tokenizer.to_str())):
             suffix = tokenizer.model.end_of_word_suffix
@@ -80,7 +84,7 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         _, known = self._shared.value
-        if len(known) > _REMEMBERED_WORDS:
+        if len(known) > self._remembered_words:
             known.clear()
         keys = words.to_numpy(zero_copy_only=False).tolist()
         new = list(filterfalse(known.__contains__, keys))

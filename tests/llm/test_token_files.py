@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from paystrata.llm import queries, tokens
+from paystrata.llm import queries
 from paystrata.llm.token_files import TokenFile, read_token_files, write_token_files
 from paystrata.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from tests.compare import rows_of
@@ -36,8 +36,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, t
     assert encoded(encoder, texts) == [[*plain_ids(text), END] for text in texts]
 
 
-def test_forgetting_the_remembered_words_changes_nothing(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 5)
+def test_forgetting_the_remembered_words_changes_nothing(spark, plain_ids):
+    encoder = Encoder(spark, tokenizer_file(queries.TOKENIZER), END, remembered_words=5)
     for text in (prose(40, 1), prose(3000, 1), *AWKWARD):
         assert encoded(encoder, [text]) == [[*plain_ids(text), END]]
 
