@@ -20,6 +20,8 @@ from paystrata.sources.inputs import read_as_stored
 MIN_LANGUAGE_SCORE = 0.4
 # The share of the tokens that the mix keeps. It repeats no document, so it can only thin out.
 MIX_BUDGET = 0.55
+# By the last stage the joins have grown the heap to its limit, which leaves Python little room.
+REMEMBERED_WORDS = 150_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
     use_small_batches(spark)
-    return pack_pieces(checked_pieces(docs), SEQUENCE_LENGTH).select(
+    return pack_pieces(checked_pieces(docs, REMEMBERED_WORDS), SEQUENCE_LENGTH).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
 
