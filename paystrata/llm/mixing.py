@@ -6,50 +6,53 @@ rate: how often it is expected in the mix. The rates minimise the sum over domai
     (expected tokens - target tokens)² / tokens available
 
 by projected gradient descent. A step is one aggregation, after which each document follows the
-misses of its own groups. Only the groups' totals leave the cluster.
+misses of its own groups. The sources' figures stay in a table, so there may be any number of them;
+only the domains' totals leave the cluster.
 """
 
 from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.domains import DomainModel, domain_posteriors
 from paystrata.llm.expressions import constant, likeliest, total, uniform_draw
-from paystrata.operators.reuse import stage
+from paystrata.llm.hot_keys import fair_share
+from paystrata.operators.joins import BROADCAST_BYTES, join_hint, join_in_parts
+from paystrata.operators.reuse import stage, stage_and_measure
+from paystrata.operators.skew import hot_keys
 
-# The group of null sources, and of all that have no target of their own.
+# The group of null sources, and of those that a mapping of weights doesn't name.
 OTHER_SOURCES = "(other)"
 
 Tokens = dict[str, float]
-Weights = Mapping[str, float] | Callable[[Tokens], Mapping[str, float]]
+# Weights by name, or arithmetic on a group's available tokens, be they a number or a column.
+Weights = Mapping[str, float] | Callable[[Any], Any]
 
 # A document's memberships add up to two, which bounds the curvature. Any step below 1 converges.
 _STEP = 0.75
 # Rates are computed from the steps since they were last stored, so they are stored now and then.
 _STEPS_PER_STAGE = 10
-_STEPS_TYPE = "array<struct<domains:array<double>, sources:array<double>>>"
-
-
-class Totals(NamedTuple):
-    """Tokens by domain and by source."""
-
-    domains: Tokens
-    sources: Tokens
+# What a source's figures take up in memory at most, besides its name.
+_SOURCE_BYTES = 256
 
 
 class Mix(NamedTuple):
-    """The documents with their rates, and the tokens that are `targeted` and `expected`."""
+    """The documents with their rates, and each domain's tokens as `targeted` and as `expected`.
+
+    `sources` has each `source` with the tokens that are `available`, `targeted` and `expected`.
+    """
 
     documents: DataFrame
-    targeted: Totals
-    expected: Totals
+    targeted: Tokens
+    expected: Tokens
+    sources: DataFrame
 
 
 def tempered(exponent: float) -> Weights:
     """Weights that follow the available tokens: 1 keeps their shares and 0 makes them equal."""
-    return lambda available: {name: size**exponent for name, size in available.items() if size > 0}
+    return lambda available: available**exponent
 
 
 def mix_to_targets(
@@ -59,44 +62,44 @@ def mix_to_targets(
     source_weights: Weights,
     budget: float = 1.0,
     max_rate: float = 4.0,
-    max_sources: int = 1000,
     tolerance: float = 0.001,
     max_steps: int = 100,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> Mix:
     """Fit rates from 0 to `max_rate` that share out `budget` times the corpus's tokens by weight.
 
     Groups without a weight are aimed at no tokens, and weights of absent groups are ignored. If
-    `source_weights` is a function, it sees the `max_sources` largest sources and the others as one.
-    Fitting ends when every total is within `tolerance` of its target. Targets that can't all be
-    met give the least-squares compromise, which `expected` shows.
+    `source_weights` is a function, every source gets a target of its own. Fitting ends when every
+    total is within `tolerance` of its target. Targets that can't all be met give the least-squares
+    compromise, which `expected` shows. Sources beyond `broadcast_bytes` get a salted join.
 
     `documents` has the rows of `domain_posteriors`, with its treatment of odd rows, and adds the
     likeliest `domain`, the `rate`, and `copies`: the rate rounded up or down by a hash of the id.
     Documents without tokens follow the rates of their groups.
     """
-    posteriors = stage(domain_posteriors(docs, model))
-    sources = [OTHER_SOURCES, *_named_sources(posteriors, source_weights, max_sources)]
-    place = F.array_position(constant(sources[1:], "array<string>"), F.col("source"))
-    rows = posteriors.withColumn("group", F.zeroifnull(place).cast("int"))
-
-    available = _totals(rows.withColumn("rate", F.lit(1.0)), model.domains, sources)
-    tokens = budget * sum(available.sources.values())
-    targeted = Totals(
-        _share_out(tokens, domain_weights, available.domains),
-        _share_out(tokens, source_weights, available.sources),
-    )
+    rows = stage(domain_posteriors(docs, model)).withColumn("group", _group(source_weights))
+    sources, available, size = _source_targets(rows, model.domains, source_weights, budget)
+    targeted = _share_out(budget * sum(available.values()), domain_weights, available)
+    hot = hot_keys(rows, F.col("group"), fair_share(rows)) if size > broadcast_bytes else {}
 
     rows, steps, before = rows.withColumn("rate", F.lit(float(min(budget, max_rate)))), [], None
     for _ in range(max_steps + 1):
-        rated = rows.withColumn("rate", _descend(steps, max_rate))
+        known = join_hint(sources, size, broadcast_bytes)
+        joined = join_in_parts(rows, known, "group", "doc_id", hot)
+        rated = joined.withColumn("rate", _descend(steps, max_rate)).select(rows.columns)
         if len(steps) == _STEPS_PER_STAGE:
             rated = rows = stage(rated)
             steps = []
-        expected = _totals(rated, model.domains, sources)
-        stalled = before is not None and _close(expected, before, tolerance / 20)
-        if stalled or _close(expected, targeted, tolerance):
+        sources, expected, worst = _with_domain_totals(
+            _with_new_miss(_tokens_by_source(rated, model.domains), known, len(steps)),
+            model.domains,
+            miss=_largest_gap("expected", "targeted"),
+            change=_largest_gap("expected", "before"),
+        )
+        stalled = before and max(_gap(expected, before), worst["change"]) <= tolerance / 20
+        if stalled or max(_gap(expected, targeted), worst["miss"]) <= tolerance:
             break
-        steps.append(dict(zip(Totals._fields, map(_gradient, expected, targeted, available))))
+        steps.append([(expected[one] - targeted[one]) / (available[one] or 1) for one in available])
         before = expected
 
     documents = rated.select(
@@ -108,55 +111,102 @@ def mix_to_targets(
         "rate",
         F.floor(F.col("rate") + uniform_draw("mix", "doc_id")).alias("copies"),
     )
-    return Mix(documents, targeted, expected)
-
-
-def _named_sources(posteriors: DataFrame, weights: Weights, limit: int) -> list[str]:
-    if not callable(weights):
-        return sorted(set(weights) - {OTHER_SOURCES})
-    sizes = posteriors.where(F.col("source") != OTHER_SOURCES).groupBy("source")
-    largest = sizes.agg(F.sum("n_tokens").alias("size")).orderBy(F.desc("size"), "source")
-    return sorted(row.source for row in largest.take(limit))
+    by_source = sources.selectExpr("group AS source", "available", "targeted", "expected")
+    return Mix(documents, targeted, expected, by_source)
+
+
+def _group(weights: Weights) -> Column:
+    source = F.col("source")
+    has_target = source.isNotNull() if callable(weights) else source.isin(list(weights))
+    return F.when(has_target, source).otherwise(OTHER_SOURCES)
+
+
+def _source_targets(
+    rows: DataFrame, domains: list[str], weights: Weights, budget: float
+) -> tuple[DataFrame, Tokens, int]:
+    """The table of sources before the first step, the domains' tokens, and the table's size."""
+    tokens = F.col("expected")
+    if callable(weights):
+        weight = weights(tokens)
+    else:
+        weight = constant(dict(weights), "map<string, double>")[F.col("group")]
+    supply = _tokens_by_source(rows.withColumn("rate", F.lit(1.0)), domains)
+    supply, available, measured = _with_domain_totals(
+        supply.withColumn("weight", F.zeroifnull(F.when(tokens > 0, weight))),
+        domains,
+        lightest=F.min("weight"),
+        whole=F.sum("weight"),
+        size=F.sum(F.octet_length("group") + _SOURCE_BYTES),
+    )
+    if measured["lightest"] < 0:
+        raise ValueError("weights must not be negative")
+    per_weight = budget * sum(available.values()) / (measured["whole"] or 1)
+    sources = supply.withColumns(
+        {
+            "available": tokens,
+            "targeted": F.col("weight") * per_weight,
+            "misses": F.array().cast("array<double>"),
+        }
+    )
+    return sources, available, measured["size"]
 
 
 def _share_out(tokens: float, weights: Weights, available: Tokens) -> Tokens:
-    given = weights(available) if callable(weights) else weights
-    if any(weight < 0 for weight in given.values()):
+    if callable(weights):
+        weights = {name: weights(size) for name, size in available.items() if size}
+    if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
-    usable = {name: given.get(name, 0) if size else 0 for name, size in available.items()}
+    usable = {name: weights.get(name, 0) if size else 0 for name, size in available.items()}
     whole = sum(usable.values()) or 1
     return {name: tokens * weight / whole for name, weight in usable.items()}
 
 
-def _totals(rated: DataFrame, domains: list[str], sources: list[str]) -> Totals:
+def _tokens_by_source(rated: DataFrame, domains: list[str]) -> DataFrame:
+    """Each `group` with its `expected` tokens, and their `parts` by domain."""
     weighed = rated.selectExpr("group", "posterior", "rate * n_tokens AS tokens")
-    parts = (F.sum(F.col("tokens") * F.col("posterior")[place]) for place in range(len(domains)))
-    totals = Totals(dict.fromkeys(domains, 0.0), dict.fromkeys(sources, 0.0))
-    for group, *tokens in sorted(weighed.groupBy("group").agg(*parts).collect()):
-        totals.sources[sources[group]] = sum(tokens)
-        for domain, part in zip(domains, tokens):
-            totals.domains[domain] += part
-    return totals
+    parts = (F.expr(f"sum(tokens * posterior[{place}])") for place in range(len(domains)))
+    return weighed.groupBy("group").agg(
+        F.sum("tokens").alias("expected"), F.array(*parts).alias("parts")
+    )
+
 
+def _with_new_miss(totals: DataFrame, sources: DataFrame, pending: int) -> DataFrame:
+    """The sources with new totals, whose gradient follows the `misses` of the `pending` steps."""
+    earlier = sources.selectExpr("group", "available", "targeted", "misses", "expected AS before")
+    miss = F.expr("(expected - targeted) / greatest(available, 1)")
+    misses = F.array_append(F.slice("misses", 1, pending), miss)
+    return totals.join(earlier, "group").withColumn("misses", misses)
 
-def _gradient(expected: Tokens, targeted: Tokens, available: Tokens) -> list[float]:
-    return [(expected[name] - targeted[name]) / (size or 1) for name, size in available.items()]
 
+def _with_domain_totals(
+    sources: DataFrame, domains: list[str], **others: Column
+) -> tuple[DataFrame, Tokens, dict[str, float]]:
+    """Store the sources, and give the tokens by domain and other aggregates, 0 if there are none."""
+    sums = {f"part_{place}": F.expr(f"sum(parts[{place}])") for place in range(len(domains))}
+    stored, measured = stage_and_measure(sources, **sums, **others)
+    by_domain = {domain: measured[name] or 0.0 for domain, name in zip(domains, sums)}
+    return stored, by_domain, {name: measured[name] or 0 for name in others}
 
-def _descend(steps: list[dict], max_rate: float) -> Column:
-    """A row's rate after some steps, each followed by the projection onto 0 to `max_rate`."""
+
+def _descend(steps: list[list[float]], max_rate: float) -> Column:
+    """A row's rate after some steps, each followed by the projection onto 0 to `max_rate`.
+
+    `steps` has the gradients of the domains, and the column `misses` those of the row's source.
+    """
 
     def take(rate: Column, step: Column) -> Column:
         of_domains = total(F.zip_with("posterior", step["domains"], lambda part, miss: part * miss))
-        moved = rate - _STEP * (of_domains + step["sources"][F.col("group")])
+        moved = rate - _STEP * (of_domains + F.col("misses")[step["number"]])
         return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
-    return F.aggregate(constant(steps, _STEPS_TYPE), "rate", take)
+    listed = [{"number": number, "domains": misses} for number, misses in enumerate(steps)]
+    kind = "array<struct<number:int, domains:array<double>>>"
+    return F.aggregate(constant(listed, kind), "rate", take)
 
 
-def _close(totals: Totals, others: Totals, tolerance: float) -> bool:
-    return all(
-        abs(one[name] - other[name]) <= tolerance * max(other[name], 1)
-        for one, other in zip(totals, others)
-        for name in one
-    )
+def _gap(tokens: Tokens, others: Tokens) -> float:
+    return max(abs(tokens[name] - other) / max(other, 1) for name, other in others.items())
+
+
+def _largest_gap(tokens: str, others: str) -> Column:
+    return F.expr(f"max(abs({tokens} - {others}) / greatest({others}, 1))")

@@ -53,7 +53,7 @@ def test_expected_tokens_match_both_kinds_of_target(corpus, model):
     assert tokens @ np.stack(rows.posterior) / whole == pytest.approx([0.6, 0.4], rel=0.002)
     by_source = tokens.groupby(rows.source.fillna("none")).sum() / whole
     assert by_source.to_dict() == pytest.approx({"web": 0.4, "books": 0.4, "none": 0.2}, rel=0.002)
-    assert mix.expected.domains == pytest.approx(mix.targeted.domains, rel=0.002)
+    assert mix.expected == pytest.approx(mix.targeted, rel=0.002)
     assert (rows.rate.min(), rows.rate.max()) == (0, 3)
     assert (abs(rows.copies - rows.rate) < 1).all()
     assert (rows.copies * rows.n_tokens).sum() == pytest.approx(whole, rel=0.05)
@@ -63,16 +63,30 @@ def test_targets_out_of_reach_give_the_least_squares_compromise(spark, model):
     rows = [(1, "import " * 100, None, "a"), (2, "goal " * 900, None, "a")]
     mix = mix_to_targets(documents(spark, rows), model, tempered(0), {"a": 1}, max_rate=2)
     # With code at its limit of 200, sport's x minimises (x - 500)² / 900 + (x - 800)² / 1000.
-    assert mix.expected.domains == pytest.approx({"code": 200, "sport": 12_200 / 19}, rel=0.001)
+    assert mix.expected == pytest.approx({"code": 200, "sport": 12_200 / 19}, rel=0.001)
 
 
-def test_odd_rows_get_rates_and_small_sources_are_pooled(spark, model):
+def test_odd_rows_get_rates_and_null_sources_are_one_group(spark, model):
     rows = [(key, text, None, f"s{key}") for key, text in enumerate(AWKWARD)] + [(None, "goal")]
-    mix = mix_to_targets(documents(spark, rows * 2), model, tempered(1), tempered(1), max_sources=2)
+    mix = mix_to_targets(documents(spark, rows * 2), model, tempered(1), tempered(1))
     found = rows_of(mix.documents.select("doc_id", "domain", "rate", "copies"))
     assert [row[2:] for row in found] == [(pytest.approx(1), 1)] * len(rows)
     assert (found[0][1], found[-1][1]) == ("code", "sport")
-    assert len(mix.targeted.sources) == 3
+    named = {row.source for row in mix.sources.collect()}
+    assert named == {OTHER_SOURCES, *(f"s{key}" for key in range(len(AWKWARD)))}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 27])
+def test_each_of_thousands_of_sources_meets_its_own_target(spark, model, broadcast_bytes):
+    rows = [(n, "goal import " * (1 + n % 9), None, f"site{n}") for n in range(2500)]
+    rows += [(n, "goal import", None, "hot") for n in range(2500, 4000)]
+    weights = tempered(1), tempered(0.5)
+    mix = mix_to_targets(documents(spark, rows), model, *weights, broadcast_bytes=broadcast_bytes)
+    found = mix.documents.toPandas()
+    roots = found.n_tokens.groupby(found.source).sum() ** 0.5
+    shares = (found.rate * found.n_tokens).groupby(found.source).sum() / found.n_tokens.sum()
+    assert len(found) == 4000 and mix.sources.count() == 2501
+    assert shares.tolist() == pytest.approx((roots / roots.sum()).tolist(), rel=0.002)
 
 
 def test_no_documents_and_no_labels(spark):
@@ -83,6 +97,8 @@ def test_no_documents_and_no_labels(spark):
     assert rows_of(mix.documents.select("domain", "rate")) == [("unlabelled", 0.5)]
     with pytest.raises(ValueError, match="negative"):
         mix_to_targets(nothing, model, {"code": -1}, {})
+    with pytest.raises(ValueError, match="negative"):
+        mix_to_targets(documents(spark, [(1, "a", None, "web")]), model, {}, {"web": -1})
 
 
 def test_the_query_evens_out_languages_without_python(spark, sample_dir, sample_docs, model):
