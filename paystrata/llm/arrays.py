@@ -70,6 +70,17 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def unit_rows(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The runs between offsets, scaled to unit norm, as the rows of a matrix padded with zeros."""
+    lengths = np.diff(offsets)
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    # Dividing by the largest value first keeps the squares from overflowing.
+    peaks = np.abs(matrix).max(axis=1, keepdims=True)
+    matrix /= np.where(peaks > 0, peaks, 1)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
+
+
 def map_words(
     convert: Callable[[pa.Array], pa.Array], texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:

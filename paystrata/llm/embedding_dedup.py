@@ -1,8 +1,8 @@
 """Find near-duplicate vectors by sorted projection passes.
 
 A pass gives each vector a string of random hyperplane signs, sorts all vectors by it, and compares
-each with a window of its successors (Charikar, 2002). Verified pairs of all passes are united into
-components. Tasks pass on spanning trees and counts, never the pairs themselves.
+each with a window of its successors. Verified pairs of all passes are united into components. The
+passes work on short codes; whole vectors move only if they are linked or their codes leave doubt.
 """
 
 import math
@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from paystrata.llm import arrays
 from paystrata.llm.copies import copy_classes, representatives, with_components
-from paystrata.llm.corpus import numbered
 from paystrata.llm.hot_keys import balanced_join, fair_share
+from paystrata.llm.projection_passes import coded, window_pairs
 from paystrata.operators.graph import connected_components
+from paystrata.operators.joins import lookup_side
 from paystrata.operators.reuse import stage
 
-_SIGNS = 63
-# Each pass shuffles all vectors, so only a few run at a time.
-_PASSES_AT_ONCE = 8
-_WINDOWS_PER_BLOCK = 8
 # Keeps rounding from counting a pair as linked that is not.
 _MARGIN = 1e-9
 
@@ -33,30 +30,43 @@ def near_duplicate_vectors(
     window: int = 256,
     recall: float = 0.995,
     tile: int = 1024,
+    slab_bytes: int = 1 << 24,
 ) -> DataFrame:
     """Link rows of `vec_id` and `embedding` whose cosine, in double precision, reaches `threshold`.
 
     Gives each `vec_id` with `n_links`, `component_id`, the smallest id that it can reach, and
     `kept`, which is true for that one. There are as many passes as it takes to find a pair at the
     threshold with probability `recall`; closer pairs are found more surely. Since a crowd can
-    overflow any window, the links within each component are then counted exactly.
+    overflow any window, the links within each component are then counted exactly. A task holds at
+    most `slab_bytes` of codes, or two `tile`s of vectors.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, nor
     do vectors of different lengths. Null ids are left out, and a repeated id counts once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    node = F.col("vec_id").cast("bigint").alias("node")
-    members = copy_classes(vectors.select(node, _digest("embedding").alias("digest"), "embedding"))
-    distinct = representatives(members).select("node", "copies", "embedding")
-    size = distinct.count()
-    passes = range(passes_needed(size, threshold, window, recall))
-    links = distinct.select("node", F.col("node").alias("root")).limit(0)
-    for first in passes[::_PASSES_AT_ONCE]:
-        wave = passes[first : first + _PASSES_AT_ONCE]
-        links = links.union(stage(_window_links(distinct, size, wave, threshold, window)))
+    rows = vectors.select(
+        F.col("vec_id").cast("bigint").alias("node"),
+        F.when(_has_direction("embedding"), F.col("embedding")).alias("embedding"),
+    ).withColumn("digest", _digest("embedding"))
+    encoded = rows.select("node", "digest", coded(F.col("embedding")).alias("coded"))
+    members = copy_classes(encoded.select("node", "digest", "coded.*"))
+    distinct = representatives(members)
+
+    def vectors_of(nodes: DataFrame) -> DataFrame:
+        wanted = distinct.select("node", "digest", "copies").join(nodes, "node")
+        found = rows.join(lookup_side(wanted), ["node", "digest"]).drop("digest")
+        return stage(found.dropDuplicates(["node"]))
+
+    codes = distinct.select("node", "code", "error")
+    pairs = window_pairs(codes, threshold, window, recall, slab_bytes)
+    links, doubtful = (pairs.where(kind).drop("proven") for kind in ("proven", "NOT proven"))
+    if not doubtful.isEmpty():
+        ends = doubtful.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+        links = links.union(_verified(stage(doubtful.distinct()), vectors_of(ends), threshold))
     components = connected_components(links, fair_share(links))
-    counts = _link_counts(distinct, components, threshold, tile)
+    smallest = components.select(F.col("component").alias("node"), "component").distinct()
+    counts = _link_counts(vectors_of(components.union(smallest)), threshold, tile)
     return with_components(members, components, counts).select(
         F.col("node").alias("vec_id"),
         "n_links",
@@ -65,89 +75,35 @@ def near_duplicate_vectors(
     )
 
 
-def passes_needed(size: int, threshold: float, window: int, recall: float) -> int:
-    """How many passes find a pair at the threshold among `size` evenly spread vectors.
-
-    A pair shares a window if it agrees in the leading signs that narrow all vectors down to one.
-    """
-    if size < 2:
-        return 0
-    chance = (1 - math.acos(threshold) / math.pi) ** math.log2(size / window)
-    return 1 if chance >= 1 else math.ceil(math.log1p(-recall) / math.log1p(-chance))
-
-
-def _digest(embedding: str) -> Column:
-    """128 bits that identify a vector, or null if it has no direction."""
+def _has_direction(embedding: str) -> Column:
     finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
-    usable = finite & F.exists(embedding, lambda value: value != 0)
-    halves = (F.hex(F.xxhash64(F.lit(seed), embedding)) for seed in (0, 1))
-    return F.when(usable, F.concat_ws("-", *halves))
-
-
-def _window_links(
-    distinct: DataFrame, size: int, passes: range, threshold: float, window: int
-) -> DataFrame:
-    """Spanning trees, as `node` and `root`, of the pairs that some passes verify."""
-
-    @F.arrow_udf("array<bigint>")
-    def sort_keys(embeddings: pa.Array) -> pa.Array:
-        return _sort_keys(embeddings, passes)
-
-    keys = distinct.select("node", F.posexplode(sort_keys("embedding")).alias("pass", "key"))
-    ranked = numbered(keys, ["pass", "key", "node"]).withColumn("place", F.col("place") % size)
-    # The first window of each block is repeated in the block before it, so no seam loses a pair.
-    length = window * _WINDOWS_PER_BLOCK
-    own, reached = (F.expr(f"greatest(place - {back}, 0) div {length}") for back in (0, window))
-    return (
-        ranked.join(distinct, "node")
-        .select("pass", "place", "node", "embedding")
-        .withColumn("block", F.explode(F.sequence(reached, own)))
-        .groupBy("pass", "block")
-        .applyInArrow(lambda rows: _scan_block(rows, threshold, window), "node bigint, root bigint")
-    )
+    return finite & F.exists(embedding, lambda value: value != 0)
 
 
-def _sort_keys(embeddings: pa.Array, passes: range) -> pa.Array:
-    directions, _ = _directions(embeddings)
-    keys = []
-    for number in passes:
-        planes = np.random.default_rng(number).standard_normal((directions.shape[1], _SIGNS))
-        keys.append((directions @ planes > 0) @ (1 << np.arange(_SIGNS)))
-    offsets = np.arange(len(embeddings) + 1) * len(passes)
-    return arrays.as_lists(np.stack(keys, axis=1).ravel(), offsets)
+def _digest(embedding: str) -> Column:
+    """128 bits that identify a vector, or null for a null one."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), embedding)), 16, "0") for seed in (0, 1))
+    return F.when(F.col(embedding).isNotNull(), F.unhex(F.concat(*halves)))
 
 
-def _scan_block(block: pa.Table, threshold: float, window: int) -> pa.Table:
-    ordered = block.sort_by("place")
-    roots = np.arange(len(ordered))
-    for start in range(0, min(len(ordered), window * _WINDOWS_PER_BLOCK), window):
-        near = ordered["embedding"][start : start + 2 * window].combine_chunks()
-        left, right = np.nonzero(_linked(near[:window], near, threshold))
-        within = (left < right) & (right <= left + window)
-        arrays.merge_roots(roots, start + left[within], start + right[within])
-    nodes = ordered["node"].to_numpy()
-    return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of `node` and `other` whose whole vectors reach the threshold."""
+    ones = vectors.select("node", "embedding")
+    # The windows bound the pairs of a node, so neither join has hot keys.
+    both = pairs.join(ones, "node").join(ones.toDF("other", "counterpart"), "other")
+    return stage(both.where(_cosine("embedding", "counterpart") >= threshold).select(pairs.columns))
 
 
-def _link_counts(
-    distinct: DataFrame, components: DataFrame, threshold: float, tile: int
-) -> DataFrame:
+def _link_counts(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     """Rows of `node` and `n_links` that add up to each vector's links within its component.
 
     Vectors within half the threshold's angle of the component's centre, its core, are all linked
     with each other, so a crowd of near copies needs no comparisons. Only the others are compared
     with the whole component, `tile` by `tile` vectors in a task.
     """
-    smallest = components.select(F.col("component").alias("node"), "component").distinct()
-    members = stage(distinct.join(components.union(smallest), "node"))
-
-    @F.arrow_udf("boolean")
-    def is_core(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
-        cosines = (_directions(embeddings)[0] * _directions(centres)[0]).sum(axis=1)
-        return pa.array(cosines >= math.cos(math.acos(threshold) / 2) + _MARGIN)
-
+    is_core = _cosine("embedding", "centre") >= math.cos(math.acos(threshold) / 2) + _MARGIN
     centred = balanced_join(members, _centres(members), "component")
-    marked = stage(centred.withColumn("core", is_core("embedding", "centre")).drop("centre"))
+    marked = stage(centred.withColumn("core", is_core).drop("centre"))
     shapes = marked.groupBy("component").agg(
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if(~F.col("core")) / tile).alias("rows"),
@@ -188,19 +144,17 @@ def _count_tile(rows: pa.Table, threshold: float) -> pa.Table:
 
 
 def _linked(ones: pa.Array, others: pa.Array, threshold: float) -> np.ndarray:
-    directions, lengths = _directions(pa.concat_arrays([ones, others]))
-    cut = len(ones)
-    close = directions[:cut] @ directions[cut:].T >= threshold
-    return close & (lengths[:cut, None] == lengths[cut:])
-
-
-def _directions(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors scaled to unit norm, as the rows of a matrix padded with zeros, and their lengths."""
-    values, offsets = arrays.from_lists(embeddings)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    # Dividing by the largest value first keeps the squares from overflowing.
-    peaks = np.abs(matrix).max(axis=1, keepdims=True)
-    matrix /= np.where(peaks > 0, peaks, 1)
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1), lengths
+    directions = _directions(pa.concat_arrays([ones, others]))
+    return directions[: len(ones)] @ directions[len(ones) :].T >= threshold
+
+
+def _cosine(one: str, other: str) -> Column:
+    @F.arrow_udf("double")
+    def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array((_directions(ones) * _directions(others)).sum(axis=1))
+
+    return cosine(one, other)
+
+
+def _directions(embeddings: pa.Array) -> np.ndarray:
+    return arrays.unit_rows(*arrays.from_lists(embeddings))

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from paystrata.llm import queries
-from paystrata.llm.embedding_dedup import near_duplicate_vectors, passes_needed
+from paystrata.llm.embedding_dedup import near_duplicate_vectors
+from paystrata.llm.projection_passes import passes_needed
 from paystrata.sources.inputs import read_as_stored
 from tests.brute_force import components
 from tests.builders import frame
@@ -58,6 +59,18 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark):
     assert sum(links[500:1000]) == 0
 
 
+def test_crowds_larger_than_a_slab_and_pairs_too_close_for_codes_are_exact(spark):
+    random = np.random.default_rng(3)
+    units = random.normal(size=(80, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    above, below = turned(units[:40], 0.9 + 1e-7, random), turned(units[40:], 0.9 - 1e-7, random)
+    crowd = random.normal(size=64) + random.normal(0, 0.1, (400, 64))
+    matrix = np.vstack([units, above, below, crowd])
+    rows = vectors(spark, [*enumerate(matrix.tolist())] * 2)
+    found = near_duplicate_vectors(rows, window=16, recall=0.9999, slab_bytes=100 * 64)
+    assert rows_of(found) == by_all_pairs(matrix)
+
+
 def test_vectors_without_a_direction_or_of_other_lengths_link_with_nothing(spark):
     useless = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]] * 2
     rows = [*enumerate(useless), (20, [3, 4]), (21, [3e300, 4e300]), (22, [3e-320, 4e-320])]
