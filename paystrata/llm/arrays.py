@@ -1,5 +1,7 @@
 """Array helpers with which tasks work on many texts at once, in bounded memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -14,13 +16,19 @@ CHUNK_BYTES = 1 << 22
 _ROW_BYTES = 128
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow's allocator and glibc's would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def row_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Slices of batches with about `limit` bytes of `text` each. No text is cut."""
-    # Workers outlive their tasks, and allocators would hold on to what earlier tasks have freed.
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # Workers outlive their tasks, and still have what earlier ones have freed.
+    release_memory()
     for batch in batches:
         for start, stop in _chunk_bounds(batch["text"], limit):
             yield batch[start:stop]

@@ -1,10 +1,13 @@
 """Steps that several operators share: selecting texts, numbering rows and drawing examples."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystrata.llm.arrays import CHUNK_BYTES
+from paystrata.llm.arrays import CHUNK_BYTES, release_memory
 from paystrata.llm.expressions import uniform_draw
 from paystrata.operators.joins import lookup_side
 from paystrata.operators.ordered import running_totals
@@ -87,6 +90,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return examples.groupBy("doc_id", label).agg(F.max("text").alias("text"))
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Hand the memory that training has freed back to the system, for the rest of a long job.
+
+    Arrow's own allocator would keep it, so the system's is used meanwhile.
+    """
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        release_memory()
+
+
 def collect_examples(sample: DataFrame, max_bytes: int) -> pa.Table:
     """As many rows of a bounded `sample` as hold `max_bytes` of text, in a fixed random order.
 

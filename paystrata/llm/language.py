@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm import arrays, recurrent
-from paystrata.llm.corpus import class_sizes, collect_examples, plain_text, texts_of
+from paystrata.llm.corpus import (
+    class_sizes,
+    collect_examples,
+    plain_text,
+    returning_memory,
+    texts_of,
+)
 from paystrata.llm.expressions import constant, uniform_draw
 
 UNDETERMINED = "und"
@@ -49,6 +55,7 @@ class LanguageModel(NamedTuple):
     window: int
 
 
+@returning_memory()
 def fit_language_model(
     docs: DataFrame,
     per_language: int = 1000,

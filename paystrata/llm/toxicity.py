@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm import arrays
-from paystrata.llm.corpus import collect_examples, labelled_sample, plain_text
+from paystrata.llm.corpus import collect_examples, labelled_sample, plain_text, returning_memory
 
 THRESHOLD = 0.5
 
@@ -50,6 +50,7 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
 
+@returning_memory()
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
