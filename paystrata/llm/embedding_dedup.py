@@ -17,7 +17,7 @@ from paystrata.llm.copies import copy_classes, representatives, with_components
 from paystrata.llm.hot_keys import balanced_join, fair_share
 from paystrata.llm.projection_passes import coded, window_pairs
 from paystrata.operators.graph import connected_components
-from paystrata.operators.joins import lookup_side
+from paystrata.operators.joins import lookup_side, salted_join
 from paystrata.operators.reuse import stage
 
 # Keeps rounding from counting a pair as linked that is not.
@@ -36,9 +36,9 @@ def near_duplicate_vectors(
 
     Gives each `vec_id` with `n_links`, `component_id`, the smallest id that it can reach, and
     `kept`, which is true for that one. There are as many passes as it takes to find a pair at the
-    threshold with probability `recall`; closer pairs are found more surely. Since a crowd can
-    overflow any window, the links within each component are then counted exactly. A task holds at
-    most `slab_bytes` of codes, or two `tile`s of vectors.
+    threshold with probability `recall`; closer pairs are found more surely. This holds in dense
+    regions too, where the `window` widens. The links within each component are then counted
+    exactly. A task holds at most `slab_bytes` of codes, or two `tile`s of vectors.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, nor
     do vectors of different lengths. Null ids are left out, and a repeated id counts once.
@@ -89,8 +89,9 @@ def _digest(embedding: str) -> Column:
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The pairs of `node` and `other` whose whole vectors reach the threshold."""
     ones = vectors.select("node", "embedding")
-    # The windows bound the pairs of a node, so neither join has hot keys.
-    both = pairs.join(ones, "node").join(ones.toDF("other", "counterpart"), "other")
+    # A vector at the edge of a crowd can be in doubt with all of it.
+    halves = salted_join(pairs, ones, "node", "other", fair_share(pairs))
+    both = balanced_join(halves, ones.toDF("other", "counterpart"), "other")
     return stage(both.where(_cosine("embedding", "counterpart") >= threshold).select(pairs.columns))
 
 

@@ -3,6 +3,9 @@
 Two things keep the many passes (Charikar, 2002) cheap on a cluster. Vectors travel as codes of one
 byte per value, whose error is known. And the passes of a sweep share their leading signs, so one
 shuffle by those signs serves them all: a task sorts its slab of codes anew for each pass.
+
+The number of passes rests on one promise: vectors that agree in enough leading signs are compared.
+Where more of them agree than a window holds, it widens, so density costs time and never recall.
 """
 
 import math
@@ -27,6 +30,8 @@ _SWEEP_RECALL = 0.85
 # A short code takes up a task's memory as if it had this length.
 _SHORTEST_CODE = 64
 _LARGEST_BYTE = 127
+# A widened window is compared in steps of this many codes.
+_STRIDE = 1024
 
 
 def coded(embedding: Column) -> Column:
@@ -47,9 +52,10 @@ def coded(embedding: Column) -> Column:
 
 
 def passes_needed(size: float, threshold: float, window: int, recall: float) -> int:
-    """How many passes find a pair at the threshold among `size` evenly spread vectors.
+    """How many passes find a pair at the threshold among `size` vectors.
 
-    A pair shares a window if it agrees in the leading signs that narrow all vectors down to one.
+    A pair is compared if it agrees in the leading signs that would narrow evenly spread vectors
+    down to one window.
     """
     if size < 2:
         return 0
@@ -69,9 +75,8 @@ def window_pairs(
     slab = max(slab_bytes // max(longest or 0, _SHORTEST_CODE), 2 * window)
     # The average bucket is to fill at most half a slab, so that few of them overflow.
     shared = math.ceil(math.log2(max(2 * size / slab, 1)))
-    passes = max(passes_needed(size / 2**shared, threshold, window, _SWEEP_RECALL), 1)
     sweeps = range(_tries(_agreement(threshold) ** shared * _SWEEP_RECALL, recall))
-    scan = _Scan(threshold, window, passes)
+    scan = _Scan(threshold, window)
 
     def search(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -81,7 +86,7 @@ def window_pairs(
     pairs = codes.selectExpr("node", "node AS other", "true AS proven").limit(0)
     for first in sweeps[::_SWEEPS_AT_ONCE]:
         slabs = _slabs(codes, sweeps[first : first + _SWEEPS_AT_ONCE], shared, slab)
-        grouped = slabs.groupBy("sweep", "bucket", "part", F.octet_length("code"))
+        grouped = slabs.groupBy("sweep", "bucket", "parts", F.octet_length("code"))
         found = grouped.applyInArrow(search, "node bigint, other bigint, proven boolean")
         pairs = pairs.union(stage(found))
     return pairs
@@ -99,7 +104,8 @@ def _tries(chance: float, recall: float) -> int:
 def _slabs(codes: DataFrame, sweeps: range, shared: int, slab: int) -> DataFrame:
     """Each code once per `sweep`, with the `bucket` of its `shared` leading signs.
 
-    A bucket of more than `slab` codes is sorted by further signs and cut into several `part`s.
+    A bucket of more than `slab` codes is cut into halves of slabs. Its codes are repeated so that
+    any two of these `parts` meet in one slab.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -114,11 +120,15 @@ def _slabs(codes: DataFrame, sweeps: range, shared: int, slab: int) -> DataFrame
         {"sweep": F.col("sweep") + sweeps.start, "bucket": F.shiftright("key", _SIGNS - shared)}
     )
     crowded = lookup_side(keyed.groupBy(buckets).count().where(F.col("count") > slab))
-    whole = keyed.join(crowded, buckets, "anti").withColumn("part", F.lit(0))
+    whole = keyed.join(crowded, buckets, "anti").withColumn("parts", F.array(F.lit(0)))
     if not crowded.isEmpty():
         ordered = numbered(keyed.join(crowded, buckets, "semi"), ["sweep", "key", "node"])
-        cut = ordered.withColumn("part", F.expr(f"place div {slab}"))
-        whole = whole.unionByName(cut.drop("place"))
+        cut = ordered.withColumn("part", F.expr(f"place div {slab // 2}"))
+        spans = cut.groupBy(buckets).agg(F.sequence(F.min("part"), F.max("part")).alias("span"))
+        mate = F.explode(F.array_remove("span", F.col("part")))
+        paired = cut.join(lookup_side(spans), buckets).withColumn("mate", mate)
+        parts = F.sort_array(F.array("part", "mate"))
+        whole = whole.unionByName(paired.withColumn("parts", parts).select(whole.columns))
     return whole.drop("key")
 
 
@@ -134,7 +144,6 @@ class _Scan:
 
     threshold: float
     window: int
-    passes: int
 
     def pairs(self, sweep: int, slab: pa.Table) -> Iterator[pa.RecordBatch]:
         nodes, roots = slab["node"].to_numpy(), np.arange(len(slab), dtype=np.int32)
@@ -147,9 +156,10 @@ class _Scan:
             columns = [nodes[ones], nodes[others], np.full(len(ones), proven)]
             return pa.record_batch(columns, ["node", "other", "proven"])
 
-        for number in range(1, self.passes + 1):
-            order = np.argsort(_sort_keys(directions, sweep, number), kind="stable")
-            for left, right, cosines in self._neighbours(directions, order, roots, possible):
+        passes = passes_needed(len(slab), self.threshold, self.window, _SWEEP_RECALL)
+        for number in range(1, passes + 1):
+            keys = _sort_keys(directions, sweep, number)
+            for left, right, cosines in self._neighbours(directions, keys, roots, possible):
                 arrays.merge_roots(roots, left[cosines >= sure], right[cosines >= sure])
                 if (doubtful := roots[left] != roots[right]).any():
                     yield batch(*np.sort([left[doubtful], right[doubtful]], axis=0), False)
@@ -163,17 +173,40 @@ class _Scan:
         return math.cos(min(angle + 2 * error, math.pi)) - rounding, sure
 
     def _neighbours(
-        self, directions: np.ndarray, order: np.ndarray, roots: np.ndarray, least: float
+        self, directions: np.ndarray, keys: np.ndarray, roots: np.ndarray, least: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The places and cosines of close pairs in a window that `roots` doesn't connect yet."""
-        ahead = np.arange(2 * self.window) - np.arange(self.window)[:, None]
-        in_window = (ahead > 0) & (ahead <= self.window)
-        for start in range(0, len(order), self.window):
-            near = order[start : start + 2 * self.window]
-            rows = directions[near]
-            cosines = rows[: self.window] @ rows.T
-            close = (cosines >= least) & in_window[: len(cosines), : len(near)]
+        for ones, others in self._windows(keys, roots):
+            cosines = directions[ones] @ directions[others].T
+            close = cosines >= least
             if close.any():
-                close &= roots[near[: self.window], None] != roots[near]
-                left, right = np.divmod(np.flatnonzero(close), len(near))
-                yield near[left], near[right], cosines[left, right]
+                close &= roots[ones, None] != roots[others]
+                left, right = np.divmod(np.flatnonzero(close), len(others))
+                yield ones[left], others[right], cosines[left, right]
+
+    def _windows(
+        self, keys: np.ndarray, roots: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places to compare: each with its successors, as far as any share its leading signs."""
+        order = np.argsort(keys, kind="stable")
+        leading = math.floor(math.log2(max(len(keys) / self.window, 1)))
+        prefixes = keys[order] >> (_SIGNS - leading)
+        for start in range(0, len(order), self.window):
+            ones, stop = order[start : start + self.window], start + 2 * self.window
+            yield ones, order[start:stop]
+            end = np.searchsorted(prefixes, prefixes[start + len(ones) - 1], "right")
+            if end > stop:
+                yield from _unconnected(ones, order[stop:end], roots)
+
+
+def _unconnected(
+    ones: np.ndarray, others: np.ndarray, roots: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of `ones` and `others` in strides, but for those within one connected crowd."""
+    # A root that most of them share is their median.
+    crowd = np.sort(roots[ones])[len(ones) // 2]
+    inside = roots[ones] == crowd
+    for left, right in ((ones[inside], others[roots[others] != crowd]), (ones[~inside], others)):
+        if len(left):
+            for start in range(0, len(right), _STRIDE):
+                yield left, right[start : start + _STRIDE]

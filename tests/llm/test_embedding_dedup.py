@@ -59,6 +59,18 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark):
     assert sum(links[500:1000]) == 0
 
 
+@pytest.mark.parametrize("slab", [6000, 300])
+def test_pairs_in_a_dense_region_are_recalled_also_if_it_overflows_a_slab(spark, slab):
+    random = np.random.default_rng(4)
+    topic = turned(np.tile(np.eye(64)[0], (1700, 1)), math.sqrt(0.8), random)
+    planted = np.vstack([turned(topic[n:300:3], 0.901 + 0.009 * n, random) for n in range(3)])
+    matrix = np.vstack([planted, topic, random.normal(size=(4000, 64))])
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    found = rows_of(near_duplicate_vectors(rows, window=16, recall=0.95, slab_bytes=slab * 64))
+    assert sum(row[1] > 0 for row in found[:300]) >= 0.95 * 300
+    assert all(row[1] <= exact[1] for row, exact in zip(found, by_all_pairs(matrix), strict=True))
+
+
 def test_crowds_larger_than_a_slab_and_pairs_too_close_for_codes_are_exact(spark):
     random = np.random.default_rng(3)
     units = random.normal(size=(80, 64))
