@@ -7,7 +7,7 @@ ask for the shard that holds most of their neighbours, and quotas decide how man
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.copies import copy_classes
@@ -15,6 +15,7 @@ from paystrata.llm.corpus import numbered, texts_of
 from paystrata.llm.expressions import constant, uniform_draw
 from paystrata.llm.hot_keys import fair_share
 from paystrata.operators.joins import join_hint, join_in_parts
+from paystrata.operators.ordered import running_totals
 from paystrata.operators.reuse import stage
 from paystrata.operators.skew import hot_keys
 
@@ -35,8 +36,9 @@ def assign_shards(
     """Each distinct `doc_id` with its `shard` and its `slot` there, both gapless from 0.
 
     `links` has two columns of ids, in either direction. The shards' counts are at most one apart,
-    whatever the links, so a group that is larger than a shard is split. Documents without links
-    fill the room that is left, and slots are in a fixed random order.
+    whatever the links, so a group that is larger than a shard is split. A group that can't gather
+    in a full shard moves as a whole to one that has room for it. Documents without links fill the
+    room that is left, and slots are in a fixed random order.
 
     Null ids get no shard. Repeated rows and links count once, and links to unknown ids don't
     count. A document whose neighbours tie stays if it can, and otherwise a hash decides.
@@ -60,7 +62,10 @@ def assign_shards(
         quotas, room = move_quotas(demand, room)
         placed = _moved(wishes, demand, quotas)
         if not any(quotas.values()):
-            break
+            regrouped = _regrouped(placed, edges, hubs, room) if demand and any(room) else None
+            if regrouped is None:
+                break
+            placed, room = regrouped
 
     room_ends = constant(list(accumulate(room)), "array<bigint>")
     first_with_room = F.size(F.filter(room_ends, lambda end: end <= F.col("place") - linked))
@@ -101,13 +106,17 @@ def _degrees(docs: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _standing() -> Column:
+    return F.col("degree") + uniform_draw("standing", "doc_id")
+
+
 def _wishes(placed: DataFrame, edges: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     """Add as `target` the shard with most of a document's neighbours, and its `gain` in links.
 
     A document only follows to a shard that holds a neighbour of higher standing, which is by degree
     and then by chance. Otherwise two neighbours would swap places for ever.
     """
-    standing = F.col("degree") + uniform_draw("standing", "doc_id")
+    standing = _standing()
     homes = placed.select("doc_id", "shard", standing).toDF("neighbour", "target", "standing")
     votes = (
         join_in_parts(edges, homes, "neighbour", "doc_id", hubs)
@@ -148,3 +157,58 @@ def _moved(wishes: DataFrame, demand: dict[Route, int], quotas: dict[Route, int]
         granted = F.col("place") < F.col("limit")
     shard = F.when(granted, F.col("target")).otherwise(F.col("shard"))
     return wishes.select("doc_id", "degree", shard.alias("shard"))
+
+
+def _regrouped(
+    placed: DataFrame, edges: DataFrame, hubs: Mapping[int, int], room: list[int]
+) -> tuple[DataFrame, list[int]] | None:
+    """The shards and the room after split groups have moved into free room; None if none can.
+
+    Groups queue for the roomiest shards. One that would straddle two of them waits for a next turn.
+    """
+    members = stage(_with_leaders(placed, edges, hubs))
+    groups = stage(_split_groups(members, edges, hubs).where(F.col("size") <= max(room)))
+    if groups.isEmpty():
+        return None
+    roomiest = sorted(range(len(room)), key=lambda shard: -room[shard])
+    ends = constant(list(accumulate(room[shard] for shard in roomiest)), "array<bigint>")
+    stop = F.col("running_size")
+    first = F.size(F.filter(ends, lambda end: end <= stop - F.col("size")))
+    targets = (
+        running_totals(groups, ["size", "leader"], {"size": F.col("size")})
+        .where(stop <= F.get(ends, first))
+        .select("leader", F.get(constant(roomiest, "array<int>"), first).alias("target"))
+    )
+    moves = stage(join_in_parts(members, targets, "leader", "doc_id", hubs, "left"))
+    room = list(room)
+    for source, target, count in moves.dropna().groupBy("shard", "target").count().collect():
+        room[source] += count
+        room[target] -= count
+    return moves.select("doc_id", "degree", F.coalesce("target", "shard").alias("shard")), room
+
+
+def _with_leaders(placed: DataFrame, edges: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
+    """Add as `leader` the one of highest standing among a document and its neighbours."""
+    own = placed.select("doc_id", F.col("doc_id").alias("neighbour"), _standing().alias("standing"))
+    near = join_in_parts(edges, own.drop("doc_id"), "neighbour", "doc_id", hubs).unionByName(own)
+    leader = F.max_by("neighbour", F.struct("standing", "neighbour")).alias("leader")
+    return placed.join(near.groupBy("doc_id").agg(leader), "doc_id")
+
+
+def _split_groups(members: DataFrame, edges: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
+    """The `leader` and `size` of each group whose move would mend more links than it cuts."""
+    homes = members.selectExpr("doc_id AS neighbour", "shard AS home", "leader AS follows")
+    inside, together = F.col("leader") == F.col("follows"), F.col("shard") == F.col("home")
+    # A link inside the group is seen from both of its ends.
+    worth = F.when(inside & ~together, 1).when(~inside & together, -2).otherwise(0)
+    return (
+        join_in_parts(edges, homes, "neighbour", "doc_id", hubs)
+        .groupBy("doc_id", "home", "follows")
+        .count()
+        .join(members, "doc_id")
+        .groupBy("doc_id", "leader")
+        .agg(F.sum(worth * F.col("count")).alias("gain"))
+        .groupBy("leader")
+        .agg(F.count("*").alias("size"), F.sum("gain").alias("gain"))
+        .where("gain > 0")
+    )

@@ -62,6 +62,14 @@ def test_copies_share_a_shard_and_a_group_too_large_for_one_fills_it(spark):
     assert sum(homes[key] == homes[key + 1] for key in range(700, 740, 2)) >= 17
 
 
+def test_small_groups_leave_a_shard_that_a_large_group_has_filled(spark):
+    texts = [*["hot"] * 700, *(f"triple {n // 3}" for n in range(450)), *map(str, range(950))]
+    docs = documents(spark, list(enumerate(texts)))
+    homes = shards_if_even(rows_of(assign_shards(docs, equal_text_links(docs), 7)), 7)
+    assert sum(len({homes[key + n] for n in range(3)}) > 1 for key in range(700, 1150, 3)) == 0
+    assert max(Counter(homes[key] for key in range(700)).values()) >= 290
+
+
 def test_useless_links_and_more_shards_than_documents(spark):
     links = frame(spark, LINKS, [(1, 1), (1, None), (2, 99), (1, 2), (2, 1), (1, 2)])
     for rows in ([], [(1, "a"), (2, "a"), (3, None)]):
