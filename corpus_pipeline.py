@@ -18,8 +18,8 @@ from paystrata.sources.inputs import read_as_stored
 
 # Below a half, so that a text that is split evenly between two known languages stays.
 MIN_LANGUAGE_SCORE = 0.4
-# The share of the tokens that the mix keeps. It repeats no document, so it can only thin out.
-MIX_BUDGET = 0.55
+# The mix aims at no smaller share of the tokens, even if a scarce group then misses its target.
+MIN_MIX_BUDGET = 0.55
 # By the last stage the joins have grown the heap to its limit, which leaves Python little room.
 REMEMBERED_WORDS = 150_000
 
@@ -52,8 +52,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and domains in favour of small ones. Null sources count as one."""
-    mix = evener_mix(docs, read_as_stored(spark, sf_dir, "labels"), MIX_BUDGET, max_rate=1.0)
+    """Thin out large sources and domains in favour of small ones. Null sources count as one.
+
+    The mix is as large as its targets allow without repeats, so an even corpus stays whole.
+    """
+    labels = read_as_stored(spark, sf_dir, "labels")
+    mix = evener_mix(docs, labels, MIN_MIX_BUDGET, max_rate=1.0, grow=True)
     return keep_documents(docs, mix.documents.where("copies > 0"))
 
 

@@ -11,6 +11,7 @@ only the domains' totals leave the cluster.
 """
 
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,8 @@ _STEP = 0.75
 _STEPS_PER_STAGE = 10
 # What a source's figures take up in memory at most, besides its name.
 _SOURCE_BYTES = 256
+# The scarcest groups, up to this share of the tokens, are no reason to thin out all the others.
+_STRAY_SHARE = 0.01
 
 
 class Mix(NamedTuple):
@@ -65,6 +68,7 @@ def mix_to_targets(
     tolerance: float = 0.001,
     max_steps: int = 100,
     broadcast_bytes: int = BROADCAST_BYTES,
+    grow: bool = False,
 ) -> Mix:
     """Fit rates from 0 to `max_rate` that share out `budget` times the corpus's tokens by weight.
 
@@ -73,6 +77,9 @@ def mix_to_targets(
     total is within `tolerance` of its target. Targets that can't all be met give the least-squares
     compromise, which `expected` shows. Sources beyond `broadcast_bytes` get a salted join.
 
+    With `grow`, the budget rises to the largest at which every source and domain has the tokens
+    for its target, strays that together hold a hundredth of the tokens aside. It never falls.
+
     `documents` has the rows of `domain_posteriors`, with its treatment of odd rows, and adds the
     likeliest `domain`, the `rate`, and `copies`: the rate rounded up or down by a hash of the id.
     Documents without tokens follow the rates of their groups.
@@ -80,6 +87,11 @@ def mix_to_targets(
     rows = stage(domain_posteriors(docs, model)).withColumn("group", _group(source_weights))
     sources, available, size = _source_targets(rows, model.domains, source_weights, budget)
     targeted = _share_out(budget * sum(available.values()), domain_weights, available)
+    if grow:
+        cover = min(_source_cover(sources), _domain_cover(available, targeted))
+        growth = max(max_rate * cover / max(budget * cover, 1), 1)
+        budget, targeted = budget * growth, {name: targeted[name] * growth for name in targeted}
+        sources = sources.withColumn("targeted", F.col("targeted") * growth)
     hot = hot_keys(rows, F.col("group"), fair_share(rows)) if size > broadcast_bytes else {}
 
     rows, steps, before = rows.withColumn("rate", F.lit(float(min(budget, max_rate)))), [], None
@@ -161,6 +173,21 @@ def _share_out(tokens: float, weights: Weights, available: Tokens) -> Tokens:
     return {name: tokens * weight / whole for name, weight in usable.items()}
 
 
+def _source_cover(sources: DataFrame) -> float:
+    """How many times the scarcest source that is no stray has the tokens for its target."""
+    cover, tokens = F.try_divide("available", "targeted"), F.col("available").cast("bigint")
+    return sources.agg(F.percentile(cover, _STRAY_SHARE, tokens)).first()[0] or 0.0
+
+
+def _domain_cover(available: Tokens, targeted: Tokens) -> float:
+    """How many times the scarcest domain that is no stray has the tokens for its target."""
+    covers = {name: available[name] / target for name, target in targeted.items() if target}
+    names = sorted(covers, key=covers.get)
+    held = list(accumulate(available[name] for name in names))
+    beyond = (covers[name] for name, tokens in zip(names, held) if tokens > _STRAY_SHARE * held[-1])
+    return next(beyond, 0.0)
+
+
 def _tokens_by_source(rated: DataFrame, domains: list[str]) -> DataFrame:
     """Each `group` with its `expected` tokens, and their `parts` by domain."""
     weighed = rated.selectExpr("group", "posterior", "rate * n_tokens AS tokens")

@@ -110,7 +110,9 @@ def checked_pieces(docs: DataFrame, remembered_words: int = REMEMBERED_WORDS) ->
     return cut_into_pieces(docs, encoder, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
 
 
-def evener_mix(docs: DataFrame, labels: DataFrame, budget: float, max_rate: float) -> Mix:
+def evener_mix(
+    docs: DataFrame, labels: DataFrame, budget: float, max_rate: float, grow: bool = False
+) -> Mix:
     """A mix in which domains and sources weigh by the square roots of their sizes.
 
     The domains are the languages of the documents that are labelled as being of good quality.
@@ -118,7 +120,7 @@ def evener_mix(docs: DataFrame, labels: DataFrame, budget: float, max_rate: floa
     approved = labels.where(F.col("quality") == 1).select("doc_id")
     domains = docs.selectExpr("doc_id", "lang AS domain").join(approved, "doc_id", "semi")
     model = fit_domain_model(docs, domains)
-    return mix_to_targets(docs, model, tempered(0.5), tempered(0.5), budget, max_rate)
+    return mix_to_targets(docs, model, tempered(0.5), tempered(0.5), budget, max_rate, grow=grow)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,5 +50,17 @@ def test_every_stage_acts_on_its_planted_cases_and_keeps_the_columns(spark, tmp_
     assert rows_of(results[5].groupBy().sum("length")) == [(tokens,)]
 
 
+@pytest.mark.parametrize(
+    ("sizes", "share", "leeway"),
+    [((500, 500), 1, 0), ((800, 200), 0.6, 0.03), ((500, 499, 1), 0.98, 0.02)],
+)
+def test_mixing_keeps_as_much_as_the_targets_allow(spark, tmp_path, sizes, share, leeway):
+    sources = [f"source {number}" for number, size in enumerate(sizes) for _ in range(size)]
+    rows = [(key, f"text {key}", "first", source) for key, source in enumerate(sources)]
+    folder = write_inputs(spark, tmp_path, rows, [(0, 1, 0)])
+    kept = corpus_pipeline.mix_sources(spark, documents(spark, rows), folder)
+    assert kept.count() / len(rows) == pytest.approx(share, abs=leeway)
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [])).collect() == []
