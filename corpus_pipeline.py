@@ -7,7 +7,7 @@ empty input gives an empty result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.llm.corpus import keep_documents, use_small_batches
+from paystrata.llm.corpus import keep_documents, release_driver_memory, use_small_batches
 from paystrata.llm.jaccard import jaccard_join
 from paystrata.llm.language import fit_language_model, language_of
 from paystrata.llm.packing import pack_pieces
@@ -29,14 +29,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts that are null or have no letter go. A row's own `lang` only teaches, and may be null.
     """
-    use_small_batches(spark)
+    _begin_stage(spark)
     verdict = language_of("text", fit_language_model(docs))
     return docs.where(verdict["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are likelier toxic than not. Without labelled examples, all stay."""
-    use_small_batches(spark)
+    _begin_stage(spark)
     model = fit_toxicity_model(docs, read_as_stored(spark, sf_dir, "labels"))
     return docs.where(toxicity_score("text", model) < THRESHOLD)
 
@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are no copies of each other. A repeated row stays once, and a null id goes.
     """
-    use_small_batches(spark)
+    _begin_stage(spark)
     groups = jaccard_join(docs, width=5, threshold=0.8)
     return keep_documents(docs, groups.where("doc_id = component_id"))
 
@@ -56,6 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The mix is as large as its targets allow without repeats, so an even corpus stays whole.
     """
+    _begin_stage(spark)
     labels = read_as_stored(spark, sf_dir, "labels")
     mix = evener_mix(docs, labels, MIN_MIX_BUDGET, max_rate=1.0, grow=True)
     return keep_documents(docs, mix.documents.where("copies > 0"))
@@ -63,7 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
-    use_small_batches(spark)
+    _begin_stage(spark)
     return pack_pieces(checked_pieces(docs, REMEMBERED_WORDS), SEQUENCE_LENGTH).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
@@ -84,3 +85,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def _begin_stage(spark: SparkSession) -> None:
+    use_small_batches(spark)
+    release_driver_memory(spark)

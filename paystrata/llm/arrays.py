@@ -32,6 +32,7 @@ def row_chunks(
     for batch in batches:
         for start, stop in _chunk_bounds(batch["text"], limit):
             yield batch[start:stop]
+    release_memory()
 
 
 def map_chunks(

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,8 +106,33 @@ def returning_memory() -> Iterator[None]:
         release_memory()
 
 
+def release_driver_memory(spark: SparkSession) -> bool:
+    """Hand the native memory that this process and its JVM have freed back to the system.
+
+    The JVM would keep what its compiler needed for earlier jobs. False if it has no such command.
+    """
+    release_memory()
+    jvm = spark._jvm
+    call = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    call[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    call[1] = "systemTrimNativeHeap"
+    # The class behind the interface is closed to Py4J.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    try:
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), call)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def collect_examples(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """As many rows of a bounded `sample` as hold `max_bytes` of text, in a fixed random order.
+    """The rows of `queued_examples`, in their order."""
+    return queued_examples(sample, max_bytes).toArrow().sort_by("turn")
+
+
+def queued_examples(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """As many rows of a bounded `sample` as hold `max_bytes` of text, by a fixed random `turn`.
 
     Texts that would use up a large part of the allowance come last.
     """
@@ -115,4 +141,4 @@ def collect_examples(sample: DataFrame, max_bytes: int) -> pa.Table:
     queued = stage(sample.withColumns({"size": size, "turn": turn}))
     spent = queued.select("turn", F.sum("size").over(Window.orderBy("turn")).alias("spent"))
     last = spent.where(F.col("spent") <= max_bytes).agg(F.max("turn")).first()[0]
-    return queued.where(F.col("turn") <= F.lit(last)).toArrow().sort_by("turn")
+    return queued.where(F.col("turn") <= F.lit(last))

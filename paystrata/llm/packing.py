@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.arrays import as_binary, offsets_of, owners_of, row_chunks
+from paystrata.llm.arrays import as_binary, offsets_of, owners_of, release_memory, row_chunks
 from paystrata.llm.bin_completion import complete_bins
 from paystrata.llm.corpus import texts_of
 from paystrata.llm.tokens import Encoder
@@ -109,4 +109,5 @@ def _pack(group: pa.Table, capacity: int, max_steps: int) -> pa.Table:
             sequences[row] += number
             offsets[row] = offset
     others = ordered.drop_columns(["sequence_id", "offset"])
+    release_memory()
     return others.append_column("sequence_id", [sequences]).append_column("offset", [offsets])

@@ -5,7 +5,6 @@ the Trenches" (2013). Its L1 penalty leaves a few hundred of them, which travel
 """
 
 from dataclasses import dataclass
-from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm import arrays
-from paystrata.llm.corpus import collect_examples, labelled_sample, plain_text, returning_memory
+from paystrata.llm.corpus import labelled_sample, plain_text, queued_examples, returning_memory
+from paystrata.operators.reuse import stage_and_measure
 
 THRESHOLD = 0.5
 
@@ -63,15 +63,19 @@ def fit_toxicity_model(
     It learns from a sample of at most `max_documents` with `max_bytes` of text. A feature is
     admitted if it occurs in two examples and leans towards the toxic ones, and its value is that
     log ratio (Wang and Manning, 2012). So harmless text around an insult does little to hide it.
+    Tasks hash and count the features; the learner gets only the admitted ones, and no text.
 
     Null labels are ignored, a document with contradicting labels is toxic, and a model without
     examples scores every text 0.25.
     """
-    examples = collect_examples(labelled_sample(docs, labels, "toxic", max_documents), max_bytes)
-    toxic = examples["toxic"].to_numpy().astype(bool)
-    feature_sets = _feature_sets(examples)
-    features, values = _admitted_features(feature_sets, toxic)
-    rows = [arrays.find_sorted(features, present)[1] for present in feature_sets]
+    examples = queued_examples(labelled_sample(docs, labels, "toxic", max_documents), max_bytes)
+    sets, sizes = stage_and_measure(
+        examples.select("turn", F.col("toxic").cast("boolean"), _feature_set("text").alias("set")),
+        all=F.zeroifnull(F.sum(F.size("set"))),
+        toxic=F.zeroifnull(F.sum(F.when(F.col("toxic"), F.size("set")))),
+    )
+    features, values = _admitted_features(sets, (sizes["toxic"] + 1) / (sizes["all"] + 2))
+    rows, toxic = _training_rows(sets, features)
     prior = np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 1.5))
     weights, intercept = follow_regularised_leader(rows, values, toxic, prior, learner)
     used = weights != 0
@@ -102,7 +106,6 @@ def follow_regularised_leader(
 ) -> tuple[np.ndarray, float]:
     """The weights and intercept after some epochs over `rows`, which list places in `values`."""
     values = np.append(values, 1.0)
-    rows = [np.append(row, len(values) - 1) for row in rows]
     pulls, norms = np.zeros(len(values)), np.zeros(len(values))
 
     def weights_at(places: np.ndarray | slice) -> np.ndarray:
@@ -112,7 +115,7 @@ def follow_regularised_leader(
     shuffler = np.random.default_rng(0)
     for _ in range(min(learner.min_updates // max(len(rows), 1) + 1, learner.max_epochs)):
         for example in shuffler.permutation(len(rows)):
-            places = rows[example]
+            places = np.append(rows[example], len(values) - 1)
             weights = weights_at(places)
             error = _logistic(prior + weights @ values[places]) - targets[example]
             gradient = error * values[places]
@@ -147,24 +150,52 @@ def _lower_case_words(words: pa.Array) -> pa.Array:
     return arrays.hash_strings(pc.split_pattern(pc.replace_with_mask(trimmed, mixed, spaced), " "))
 
 
-def _feature_sets(examples: pa.Table) -> list[np.ndarray]:
-    sets = []
-    for rows in arrays.row_chunks(examples.to_batches(), _CHUNK_BYTES):
-        features, offsets = _hashed_features(rows["text"])
-        pieces = np.split(features, offsets[1:])[:-1]
-        sets += [arrays.sorted_distinct(piece.ravel()) for piece in pieces]
-    return sets
-
-
-def _admitted_features(sets: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that may get a weight, and their values."""
-    in_toxic = np.concatenate([np.empty(0, np.uint32), *compress(sets, toxic)])
-    features, hits = np.unique(in_toxic, return_counts=True)
-    misses = np.zeros(len(features), np.int32)
-    for present in compress(sets, ~toxic):
-        misses[arrays.find_sorted(features, present)[1]] += 1
-    features, hits, misses = (each[hits + misses >= 2] for each in (features, hits, misses))
-    share = (len(in_toxic) + 1) / (sum(map(len, sets)) + 2)
+def _feature_set(text: str) -> Column:
+    """A text's distinct features in ascending order, with their bits stored as signed numbers."""
+
+    def convert(texts: pa.Array) -> pa.Array:
+        features, offsets = _hashed_features(texts)
+        sets = [arrays.sorted_distinct(piece.ravel()) for piece in np.split(features, offsets[1:])]
+        bounds = arrays.offsets_of([len(present) for present in sets[:-1]])
+        return arrays.as_lists(np.concatenate(sets).view(np.int32), bounds)
+
+    @F.arrow_udf("array<int>")
+    def feature_set(texts: pa.Array) -> pa.Array:
+        return arrays.map_chunks(convert, texts, _CHUNK_BYTES)
+
+    return feature_set(text)
+
+
+def _training_rows(sets: DataFrame, features: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The places in `features` that each example has, and its label, in the order of `turn`."""
+
+    @F.arrow_udf("array<int>")
+    def places_of(lists: pa.Array) -> pa.Array:
+        present, offsets = arrays.from_lists(lists)
+        found, places = arrays.find_sorted(features, present.view(np.uint32))
+        return arrays.as_lists(places.astype(np.int32), arrays.offsets_of(found)[offsets])
+
+    examples = sets.select("turn", "toxic", places_of("set").alias("places")).toArrow()
+    rows = [places.values.to_numpy() for places in examples["places"]]
+    order = np.argsort(examples["turn"].to_numpy(), kind="stable")
+    return [rows[example] for example in order], examples["toxic"].to_numpy().astype(bool)[order]
+
+
+def _admitted_features(sets: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that may get a weight, and their values.
+
+    `share` is the part of all sets' entries that the toxic examples have.
+    """
+    counts = (
+        sets.select("toxic", F.explode("set").alias("feature"))
+        .groupBy("feature")
+        .agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("misses"))
+        .where("hits > 0 AND hits + misses >= 2")
+        .selectExpr("feature", "int(hits)", "int(misses)")
+    )
+    signed, hits, misses = (column.to_numpy() for column in counts.toArrow().columns)
+    order = np.argsort(signed.view(np.uint32))
+    features, hits, misses = signed.view(np.uint32)[order], hits[order], misses[order]
     leaning = np.log((hits / share + _PRIOR_DOCUMENTS) / (misses / (1 - share) + _PRIOR_DOCUMENTS))
     return features[leaning > 0], (leaning * np.where(features & 1, _PAIR_VALUE, 1))[leaning > 0]
 

@@ -62,5 +62,14 @@ def test_mixing_keeps_as_much_as_the_targets_allow(spark, tmp_path, sizes, share
     assert kept.count() / len(rows) == pytest.approx(share, abs=leeway)
 
 
+def test_a_stage_begins_by_returning_the_freed_memory_of_the_jvm(spark, tmp_path, monkeypatch):
+    release, outcomes = corpus_pipeline.release_driver_memory, []
+    monkeypatch.setattr(
+        corpus_pipeline, "release_driver_memory", lambda session: outcomes.append(release(session))
+    )
+    corpus_pipeline.keep_known_languages(spark, documents(spark, []), str(tmp_path))
+    assert outcomes == [True]
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [])).collect() == []

@@ -82,6 +82,21 @@ def test_the_examples_stay_within_both_bounds(spark):
     assert len(collect_examples(labelled_sample(docs, labels, "toxic", 100), max_bytes=400)) == 40
 
 
+def test_training_collects_neither_texts_nor_features_that_get_no_weight(spark, monkeypatch):
+    rows = [(key, prose(300, key) if key % 10 else "blockhead") for key in range(100)]
+    docs = documents(spark, rows)
+    labels = frame(spark, LABELS, [(key, int(key % 10 == 0)) for key in range(100)])
+    collected, to_arrow = [], type(docs).toArrow
+
+    def collect(result):
+        collected.append(to_arrow(result))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", collect)
+    assert len(fit_toxicity_model(docs, labels).weights) == 1
+    assert sum(table.nbytes for table in collected) < sum(len(text) for _, text in rows) / 20
+
+
 def test_held_out_documents_are_ranked_well_and_their_labels_are_never_seen(
     spark, sample_dir, sample_docs, tmp_path
 ):
