@@ -8,27 +8,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import join_hint, join_with_nulls, total_bytes
+from paystrata.operators.joins import total_bytes
+from paystrata.operators.sieve import unmatched_rows
 from paystrata.sources.warehouse import Table, Tags, Write
 
+# So many rows of one day in one task are worth a file of their own.
+_FILE_ROWS = 4096
+
+
+def arrange_by_day(rows: DataFrame, day_column: str) -> DataFrame:
+    """Lay rows out for a write by day, moving only the days that are spread thinly over tasks."""
+    day = F.col(day_column)
+    files = rows.select(day, F.spark_partition_id().alias("_task")).groupBy(day, "_task").count()
+    full = files.groupBy(day).agg(F.avg("count").alias("rows")).where(F.col("rows") >= _FILE_ROWS)
+    stays = day.isNotNull() & day.isin([value for value, _ in full.collect() if value is not None])
+    return rows.where(stays).union(rows.where(~stays).hint("rebalance", day_column))
+
 
 def replace_rows(
-    table: Table, outgoing: DataFrame, incoming: DataFrame, tags: Tags | None = None
+    table: Table,
+    outgoing: DataFrame,
+    incoming: DataFrame,
+    tags: Tags | None = None,
+    *,
+    arranged: bool = False,
 ) -> Write:
     """Remove the stored rows that equal a row of `outgoing` in its columns, and add `incoming`.
 
     Of a table that is split by day, only the days in `outgoing`, which must have the day column,
-    are read and rewritten. Table columns that `incoming` lacks are null.
+    are read and rewritten. Their other rows are copied without a shuffle, as is `incoming` if it is
+    `arranged` by day already. Table columns that `incoming` lacks are null.
     """
     state = table.current
+    levels = [state.day_column] if state.day_column else []
     incoming = table.read(days=[]).unionByName(incoming, allowMissingColumns=True)
+    if levels and not arranged:
+        incoming = incoming.hint("rebalance", *levels)
     size, days = _extent(outgoing, state.day_column) if state.table_rows else (0, None)
     if not size:
-        return table.append(incoming, tags)
-    leaving = join_hint(outgoing, size)
-    rows = join_with_nulls(table.read(days), leaving, outgoing.columns, "left_anti").union(incoming)
+        return table.append(incoming, tags, arranged=True)
+    rows = unmatched_rows(table.read(days), outgoing, size, levels).union(incoming)
     if state.day_column:
-        return table.replace_days(days, rows, tags)
+        return table.replace_days(days, rows, tags, arranged=True)
     return table.overwrite(rows, tags={**state.tags, **(tags or {})})
 
 

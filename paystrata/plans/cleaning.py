@@ -11,6 +11,7 @@ from paystrata.functions.parsing import parse_amount, parse_flag, parse_timestam
 from paystrata.functions.times import utc_date, utc_hour
 from paystrata.operators.ranking import deduplicate
 from paystrata.operators.rules import PASSED, apply_rules
+from paystrata.operators.sieve import split_repeated
 from paystrata.plans.policy import RAW, STANDARD, USD_RATES, Policy
 from paystrata.schemas import BRONZE, SENDER_FIELDS, require_columns
 
@@ -85,3 +86,11 @@ def flag_payments(
         bronze.select(*BRONZE), ["transaction_id"], order, merge_null_keys=policy.merge_null_ids
     )
     return flag_with_text(kept, policy)
+
+
+def flag_in_place(bronze: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The rows of `flag_payments`. A first pass over the ids spares single ones the shuffle."""
+    require_columns(bronze, BRONZE)
+    repeated, single = split_repeated(bronze.select(*BRONZE), "transaction_id")
+    chosen = flag_payments(repeated, policy).hint("rebalance", "txn_date")
+    return flag_with_text(single, policy).unionByName(chosen)

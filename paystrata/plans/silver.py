@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from paystrata import schemas
 from paystrata.functions.times import processing_time, utc_date
-from paystrata.operators.joins import sized
-from paystrata.operators.merge import replace_rows, upsert
+from paystrata.operators.joins import total_bytes
+from paystrata.operators.merge import arrange_by_day, replace_rows, upsert
 from paystrata.operators.reuse import cached
 from paystrata.operators.rules import PASSED, route
+from paystrata.operators.sieve import sparse_join, unmatched_rows
 from paystrata.plans import statuses
-from paystrata.plans.cleaning import flag_payments, flag_with_text
+from paystrata.plans.cleaning import flag_in_place, flag_payments, flag_with_text
 from paystrata.plans.policy import RAW, STANDARD, Policy, policy_for_update, stored_policy
 from paystrata.plans.tables import BRONZE, QUARANTINE, SILVER
 from paystrata.sources.warehouse import Table, Tags, Warehouse, Write
@@ -78,7 +79,8 @@ def create_silver_tables(warehouse: Warehouse, policy: Policy = STANDARD) -> tup
 def write_silver(warehouse: Warehouse, payments: DataFrame, tags: Tags | None = None) -> Write:
     """Replace the silver table by clean payments, split by day."""
     schemas.require_columns(payments, schemas.SILVER)
-    return warehouse.table(SILVER).overwrite(payments, "txn_date", tags)
+    rows = arrange_by_day(payments, "txn_date")
+    return warehouse.table(SILVER).overwrite(rows, "txn_date", tags, arranged=True)
 
 
 def build_silver(
@@ -152,7 +154,7 @@ def upsert_deliveries(
     batch again changes nothing.
     """
     policy = policy_for_update(warehouse, policy)
-    with cached(flag_payments(bronze, policy)) as flagged:
+    with cached(flag_in_place(bronze, policy)) as flagged:
         good, bad = split_payments(flagged, policy, now)
         upsert(warehouse.table(QUARANTINE).create(dict(bad.dtypes), INGEST_DATE), bad, DELIVERY_KEY)
         return merge_newer(warehouse, good, policy.tags)
@@ -167,7 +169,7 @@ def merge_newer(warehouse: Warehouse, payments: DataFrame, tags: Tags | None = N
     located = ("transaction_id", "txn_date", "in_silver")
     stored = statuses.stored_payments(warehouse).select(*located, "_ingest_timestamp")
     offered = payments.select("transaction_id", F.col("_ingest_timestamp").alias("offered_at"))
-    with cached(stored.join(sized(offered), "transaction_id")) as rivals:
+    with cached(sparse_join(stored, offered, "transaction_id")) as rivals:
         stays = F.col("_ingest_timestamp") >= F.col("offered_at")
         newer = without_ids(payments, rivals.where(stays))
         return statuses.replace_payments(warehouse, rivals.where(~stays), newer, tags)
@@ -175,7 +177,8 @@ def merge_newer(warehouse: Warehouse, payments: DataFrame, tags: Tags | None = N
 
 def without_ids(payments: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The payments whose id no row of `unwanted`, which should be cached, has."""
-    return payments.join(sized(unwanted.select("transaction_id")), "transaction_id", "left_anti")
+    ids = unwanted.select("transaction_id").dropna()
+    return unmatched_rows(payments, ids, ids.agg(total_bytes(ids)).first()[0], ["txn_date"])
 
 
 def catch_up_silver(
@@ -219,7 +222,7 @@ def supersede_deliveries(
     with cached(flag_payments(bronze, policy)) as flagged:
         stored = stored_deliveries(warehouse, locate(flagged) if locate else None)
         offered = flagged.select("transaction_id", delivery.alias("offered"))
-        with cached(stored.join(sized(offered), "transaction_id")) as rivals:
+        with cached(sparse_join(stored, offered, "transaction_id")) as rivals:
             stays = delivery > F.col("offered")
             winners = split_payments(without_ids(flagged, rivals.where(stays)), policy, now)
             replace_deliveries(warehouse, rivals.where(~stays), *winners, tags)

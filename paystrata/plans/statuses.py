@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from paystrata.functions.exact import cents, percent
 from paystrata.functions.measures import failures, is_pending, revenue, spend, sum_if
 from paystrata.functions.times import utc_date
-from paystrata.operators.joins import lookup_side, salted_join, sized
-from paystrata.operators.merge import insert_missing, replace_rows
+from paystrata.operators.joins import lookup_side, salted_join
+from paystrata.operators.merge import arrange_by_day, insert_missing, replace_rows
 from paystrata.operators.ordered import value_periods
 from paystrata.operators.ranking import first_per_group
 from paystrata.operators.reuse import cached, stage
 from paystrata.operators.series import fill_gaps
+from paystrata.operators.sieve import sparse_join
 from paystrata.plans.cleaning import clean_status
 from paystrata.plans.tables import SILVER
 from paystrata.schemas import STATUS_CHANGES, STATUSES
@@ -73,7 +74,7 @@ def apply_notices(warehouse: Warehouse, notices: DataFrame, tags: Tags | None =
     taken = F.struct(*_NOTICE_COLUMNS)
     winners = winning_notices(notices).select("transaction_id", "new_status", taken.alias("notice"))
     current_first = [F.desc("in_silver"), taken.desc()]
-    matched = stored_payments(warehouse).join(lookup_side(winners), "transaction_id")
+    matched = sparse_join(stored_payments(warehouse), stage(winners), "transaction_id")
     addressed = first_per_group(matched, ["transaction_id"], current_first)
 
     with cached(addressed):
@@ -116,11 +117,17 @@ def replace_payments(
     """
     silver, notice_log = warehouse.table(SILVER), warehouse.table(NOTICE_LOG)
     outgoing = leaving.where("in_silver").select("transaction_id", "txn_date")
+
+    def write(payments: DataFrame) -> Write:
+        rows = arrange_by_day(payments, "txn_date")
+        return replace_rows(silver, outgoing, rows, tags, arranged=True)
+
     if not notice_log.exists:
-        return replace_rows(silver, outgoing, incoming, tags)
+        return write(incoming)
     silver.add_columns(_NOTICE_COLUMNS)
     voided = warehouse.table(VOIDED_PAYMENTS).create(silver.current.columns)
-    own = notice_log.read().join(sized(incoming.select("transaction_id")), "transaction_id", "semi")
+    ids = incoming.select("transaction_id")
+    own = sparse_join(notice_log.read(), ids, "transaction_id", "semi")
     noticed = (
         incoming.join(lookup_side(winning_notices(own)), "transaction_id", "left")
         .withColumn("status", F.coalesce("new_status", "status"))
@@ -129,7 +136,7 @@ def replace_payments(
     is_voided = F.col("status") == VOIDED
     outdated = leaving.where("NOT in_silver").select("transaction_id", "_ingest_timestamp")
     replace_rows(voided, outdated, noticed.where(is_voided))
-    return replace_rows(silver, outgoing, noticed.where(~is_voided), tags)
+    return write(noticed.where(~is_voided))
 
 
 def status_periods(silver: DataFrame, notices: DataFrame) -> DataFrame:

@@ -108,7 +108,10 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 
 class Table:
-    """One table of a warehouse. All of its state is stored, so any job can pick it up."""
+    """One table of a warehouse. All of its state is stored, so any job can pick it up.
+
+    A write by day first gathers each day's rows, unless the caller has `arranged` them.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
@@ -173,10 +176,16 @@ class Table:
         return self
 
     def overwrite(
-        self, rows: DataFrame, day_column: str | None = None, tags: Tags | None = None
+        self,
+        rows: DataFrame,
+        day_column: str | None = None,
+        tags: Tags | None = None,
+        *,
+        arranged: bool = False,
     ) -> Write:
         """Replace rows, schema and tags. With a `day_column`, days can later be replaced singly."""
-        return self._add("overwrite", self._emptied(dict(rows.dtypes), day_column), rows, tags)
+        base = self._emptied(dict(rows.dtypes), day_column)
+        return self._add("overwrite", base, rows, tags, arranged)
 
     def overwrite_sifted(
         self,
@@ -194,23 +203,29 @@ class Table:
         """
         base, draft, folder = self._emptied(columns, day_column), _new_folder(), _new_folder()
         rows = rows.withColumn(day_column, F.when(F.col(keep), F.col(day_column)))
+        rows = rows.hint("rebalance", keep, day_column)
         sent = self._write(rows, draft, [keep, day_column], F.count_if(keep))
         set_aside(self._scan(dict(rows.drop(keep).dtypes), self._existing(f"{draft}/{keep}=false")))
         for kept in self._existing(f"{draft}/{keep}=true"):
             self._folder.move(kept, folder)
         return self._commit("overwrite", base, self._verify(folder, day_column, sent), tags)
 
-    def append(self, rows: DataFrame, tags: Tags | None = None) -> Write:
+    def append(self, rows: DataFrame, tags: Tags | None = None, *, arranged: bool = False) -> Write:
         """Add rows, which must have exactly the table's columns."""
-        return self._add("append", self.current, rows, tags)
+        return self._add("append", self.current, rows, tags, arranged)
 
     def replace_days(
-        self, days: Collection[str], rows: DataFrame, tags: Tags | None = None
+        self,
+        days: Collection[str],
+        rows: DataFrame,
+        tags: Tags | None = None,
+        *,
+        arranged: bool = False,
     ) -> Write:
         """Take out the rows of some days and add `rows`, at once. Other days keep their files."""
         state = self._by_day()
         kept = {name: count for name, count in state.folders.items() if _day_of(name) not in days}
-        return self._add("replace_days", replace(state, folders=kept), rows, tags)
+        return self._add("replace_days", replace(state, folders=kept), rows, tags, arranged)
 
     def remove(self, unwanted: DataFrame) -> None:
         """Take out the rows that match one of `unwanted`, rewriting only the folders with any."""
@@ -259,8 +274,18 @@ class Table:
             root = self._folder.root
             catalog.offer(self._spark, name, state.columns, state.day_column, root, state.folders)
 
-    def _add(self, operation: str, base: Write, rows: DataFrame, tags: Tags | None) -> Write:
+    def _add(
+        self,
+        operation: str,
+        base: Write,
+        rows: DataFrame,
+        tags: Tags | None,
+        arranged: bool = False,
+    ) -> Write:
         require_columns(rows, base.columns, allow_extra=False)
+        if base.day_column and not arranged:
+            # Few files for quiet days, and a busy day is still spread over many tasks.
+            rows = rows.hint("rebalance", base.day_column)
         added = self._store(rows, base.day_column)
         if added and self.exists and self.current.columns != base.columns:
             self._verify_new_schema(min(added), base)
@@ -280,9 +305,6 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, levels: list[str], counted: Column) -> int:
         """Write rows into subfolders by the columns `levels`, and return an aggregate of them."""
-        if levels:
-            # Few files for quiet days, and a busy day is still spread over many tasks.
-            rows = rows.hint("rebalance", *levels)
         sent = Observation()
         writer = rows.observe(sent, counted.alias("rows")).write
         with defaults(rows.sparkSession, _WRITING_BY_DAY if levels else _WRITING):
